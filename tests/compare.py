@@ -1,10 +1,9 @@
 """Compare DataFrames with DuckDB results and with each other, whatever the order of their rows."""
 
-import math
 from pathlib import Path
-from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +22,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns or all as sorted tuples. Times are not shifted into the machine's zone."""
+    table = _sorted(frame.select(*columns or ["*"]).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(actual.toArrow(), run_sql(sql, data_dir))
 
@@ -34,31 +39,29 @@ def assert_same_frame(actual: DataFrame, expected: DataFrame) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree; doubles may differ in their last digits."""
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(_rows(actual), _rows(expected))
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        assert got == wanted or _close(got, wanted), f"{tuple(got)} instead of {tuple(wanted)}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        wrong = np.flatnonzero(~_agree(actual[name], expected[name]))[:1]
+        got, wanted = actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist()
+        assert not got, f"{name} differs: {got} instead of {wanted}"
 
 
 def _columns(table: pa.Table) -> str:
     return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
-def _order(row: tuple) -> tuple:
-    exact = [str(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [value if isinstance(value, float) else -math.inf for value in row]
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that noise in doubles rarely changes the order."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat]) if flat else table
 
 
-def _close(a: Any, b: Any) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-8)
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(map(_close, a, b))
-    return a == b
+def _agree(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(a.type):
+        close = np.isclose(a.fill_null(0), b.fill_null(0), rtol=1e-9, atol=1e-8)
+        return close & np.equal(a.is_null(), b.is_null())
+    if a.type == b.type and a.equals(b):
+        return np.full(len(a), True)
+    return np.array([x == y for x, y in zip(a.to_pylist(), b.to_pylist())], bool)
