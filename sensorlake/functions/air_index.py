@@ -48,7 +48,8 @@ def _by_band(value: str, edges: Sequence[int], results: Sequence[str], if_null:
     return f"CASE {closed} WHEN ({value}) > {edges[-1]} THEN {results[-1]} ELSE {if_null} END"
 
 
-def _index_sql(concentration: str) -> str:
+def pm25_index_sql(concentration: str = "pm2_5") -> str:
+    """:func:`pm25_index` as SQL text, for use inside a larger expression."""
     capped = f"least({concentration}, {PM25_SATURATION}D)"
     lines = [
         f"{start.index_value}D + ({capped} - {start.concentration}D)"
@@ -64,7 +65,7 @@ def _category_sql(value: str, edges: Sequence[int]) -> str:
 
 def pm25_index(concentration: str = "pm2_5") -> Column:
     """The unrounded index of a PM2.5 concentration; null for null."""
-    return F.expr(_index_sql(concentration))
+    return F.expr(pm25_index_sql(concentration))
 
 
 def pm25_category(concentration: str = "pm2_5") -> Column:
@@ -79,7 +80,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     """
     index_edges = [band.index_value for band in PM25_SCALE[:-1]]
     for name, result_type, body in (
-        ("naqi_pm25", "DOUBLE", _index_sql("x")),
+        ("naqi_pm25", "DOUBLE", pm25_index_sql("x")),
         ("naqi_category", "STRING", _category_sql("x", index_edges)),
     ):
         spark.sql(

@@ -27,7 +27,7 @@ def utc_now() -> datetime:
 
 def time_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant; comparisons with it reach the Parquet scan."""
-    return F.lit(as_utc(moment).isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment)}'")
 
 
 def interval(length: timedelta) -> Column:

@@ -9,17 +9,11 @@ from sensorlake.config import TOLERANCE
 _WHOLE_DOUBLES = 2.0**52
 
 
-def round_half_away(value: Column, decimals: int = 0) -> Column:
-    """Round halves away from zero; a value within ``TOLERANCE`` of a half counts as one."""
-    scale = 10.0**decimals
-    scaled = (F.abs(value) + TOLERANCE) * scale
-    steps = F.signum(value).cast("long") * F.floor(scaled + 0.5)
-    return F.when(scaled < _WHOLE_DOUBLES, steps / scale).otherwise(value)
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value, pulled into the range from ``low`` to ``high``."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def round_half_away(value: str, decimals: int = 0) -> Column:
+    """Round a SQL expression. Halves, and values within ``TOLERANCE`` of one, go away from zero."""
+    scaled = f"(abs({value}) + {TOLERANCE}D) * 1e{decimals}"
+    steps = f"bigint(sign({value})) * floor({scaled} + 0.5D)"
+    return F.expr(f"if({scaled} < {_WHOLE_DOUBLES}D, {steps} / 1e{decimals}, {value})")
 
 
 def varies(column: str) -> Column:

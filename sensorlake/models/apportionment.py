@@ -12,11 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY
 from sensorlake.models.mixtures import complete_readings
+from sensorlake.session import small_table
 from sensorlake.sources.storage import materialize
 
 # Each source, and the pollutants that mark it. The fit starts from these, so that a profile keeps
@@ -31,6 +33,7 @@ SOURCE_MARKERS: Mapping[str, Sequence[str]] = {
 # Shares are cut into this many steps. Six that add up to one fill 18,564 cells at most.
 _SHARE_STEPS = 12
 _FIT_PASSES = 300
+_PULL = 1e-3
 _TINY = 1e-12
 
 
@@ -69,9 +72,10 @@ def apportion(
         .select(*READING_KEY, "pm2_5", "by_source.*")
         .withColumn("unexplained", F.col("pm2_5") - sum(map(F.col, sources)))
     )
-    profile_table = readings.sparkSession.createDataFrame(
+    profile_table = small_table(
+        readings.sparkSession,
         [(source, *row) for source, row in zip(sources, emissions.tolist())],
-        ", ".join(["source string", *(f"{name} double" for name in names)]),
+        pa.schema({"source": pa.string(), **dict.fromkeys(names, pa.float64())}),
     )
     return Apportionment(by_source, profile_table)
 
@@ -95,14 +99,22 @@ def _mix_histogram(
 
 
 def fit_profiles(mixes: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Profiles that add up to one each, by the multiplicative updates of Lee and Seung (2001)."""
-    weighted = mixes * np.sqrt(counts)[:, None]
+    """Profiles that add up to one each, by the multiplicative updates of Lee and Seung (2001).
+
+    Any profiles that enclose the mixes explain them equally well. A weak pull towards the mean mix
+    picks the tightest of these, and so keeps the result from depending on the start.
+    """
+    shares = counts / max(counts.sum(), 1)
+    weighted, mean_mix = mixes * np.sqrt(shares)[:, None], shares @ mixes
     profiles = start / start.sum(axis=1, keepdims=True)
     amounts = weighted @ profiles.T
     for _ in range(_FIT_PASSES):
         amounts *= (weighted @ profiles.T + _TINY) / (amounts @ (profiles @ profiles.T) + _TINY)
-        profiles *= (amounts.T @ weighted + _TINY) / (amounts.T @ amounts @ profiles + _TINY)
-    return profiles / profiles.sum(axis=1, keepdims=True)
+        wanted = amounts.T @ weighted + _PULL * mean_mix
+        profiles *= (wanted + _TINY) / (amounts.T @ amounts @ profiles + _PULL * profiles + _TINY)
+        sums = profiles.sum(axis=1, keepdims=True)
+        profiles, amounts = profiles / sums, amounts * sums.T
+    return profiles
 
 
 def strengths(values: np.ndarray, profiles: np.ndarray) -> np.ndarray:

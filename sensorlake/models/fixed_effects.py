@@ -60,7 +60,7 @@ def adjusted_levels(readings: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS)
 def _sum_over_cities(
     day_lists: DataFrame, days: np.ndarray, size: int, term: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Add up ``term`` over all cities. It gets a 0/1 matrix of some cities by the days they have."""
+    """Add up ``term`` over all cities. It gets a 0/1 matrix of some cities by their days."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import READING_KEY
+from sensorlake.functions.air_index import pm25_category
 from sensorlake.functions.clock import from_epoch_hour, time_literal
 from sensorlake.functions.numeric import varies
 from sensorlake.models import training
-from sensorlake.operators.timeline import by_hour, by_time_of_day, in_blocks
-from sensorlake.sources.parquet import write_table
+from sensorlake.operators.timeline import by_hour, by_time_of_day, in_blocks, trailing_mean
+from sensorlake.sources.storage import materialize
 
 _WEEK = 7 * 24
 
@@ -96,9 +97,7 @@ def day_ahead_examples(readings: DataFrame) -> DataFrame:
     return (
         in_blocks(readings.select(*READING_KEY, "pm2_5"), before=_WEEK, after=24)
         .withColumn("level", F.log1p("pm2_5"))
-        .withColumns(
-            {f"last_{n}h": F.avg("level").over(by_hour().rangeBetween(1 - n, 0)) for n in (3, 24)}
-        )
+        .withColumns({f"last_{n}h": trailing_mean("level", n) for n in (3, 24)})
         .withColumns(
             {
                 "same_hour_week": F.avg("level").over(week),
@@ -117,23 +116,34 @@ def day_ahead_examples(readings: DataFrame) -> DataFrame:
     )
 
 
-def day_ahead(readings: DataFrame, test_from: datetime, folder: str) -> training.Scored:
-    """Train one 24-hour forecast on all cities before ``test_from``, and test it on the rest.
+def _predict(train: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
+    """Add ``predicted`` to the wanted examples, from a model of the training examples.
 
     The model is linear in logarithms, where spikes weigh little. Without training rows, the
     forecast is the baseline: the value of 24 hours before.
     """
-    known = write_table(day_ahead_examples(readings).dropna(subset="actual"), f"{folder}/examples")
-    examples = training.with_features(known, _DAY_AHEAD_FEATURES)
-    is_test = F.col("ts_utc") >= time_literal(test_from)
-    train, test = examples.where(~is_test), examples.where(is_test)
     if train.isEmpty():
-        scored = test.withColumn("predicted", F.col("baseline"))
-    else:
-        labelled = train.withColumn("label", F.log1p("actual"))
-        model = training.fit_and_reload(training.least_squares(), labelled, folder)
-        predicted = training.concentration(F.col("prediction"))
-        scored = model.transform(test).withColumn("predicted", predicted)
+        return wanted.withColumn("predicted", F.col("baseline"))
+    train, wanted = (training.with_features(rows, _DAY_AHEAD_FEATURES) for rows in (train, wanted))
+    labelled = train.withColumn("label", F.log1p("actual"))
+    model = training.fit_and_reload(training.least_squares(), labelled, folder)
+    return model.transform(wanted).withColumn("predicted", training.concentration("prediction"))
+
+
+def day_ahead(readings: DataFrame, test_from: datetime, folder: str) -> training.Scored:
+    """Train one 24-hour forecast on all cities before ``test_from``, and test it on the rest."""
+    known = materialize(day_ahead_examples(readings).dropna(subset="actual"))
+    is_test = F.col("ts_utc") >= time_literal(test_from)
+    scored = _predict(known.where(~is_test), known.where(is_test), folder)
     predictions = scored.select(*READING_KEY, "actual", "baseline", "predicted")
     errors = training.mean_errors(predictions, F.col("predicted"), F.col("baseline"))
     return training.report(predictions, errors, folder)
+
+
+def outlook(readings: DataFrame, now: datetime, folder: str) -> DataFrame:
+    """Train the same forecast on all that is known, and predict the hours after ``now``."""
+    examples = materialize(day_ahead_examples(readings))
+    coming = examples.where(F.col("ts_utc") > time_literal(now))
+    return _predict(examples.dropna(subset="actual"), coming, folder).select(
+        *READING_KEY, "baseline", "predicted", pm25_category("predicted").alias("category")
+    )

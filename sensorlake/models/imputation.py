@@ -60,7 +60,8 @@ def impute(bronze: DataFrame, now: datetime, test_from: datetime, folder: str) -
     else:
         scored, log_estimate = wanted, F.log1p(_USUAL_FINE_SHARE * F.col("pm10"))
 
-    scored = scored.withColumn("estimate", F.least(training.concentration(log_estimate), "pm10"))
+    estimate = F.least(training.concentration("log_estimate"), "pm10")
+    scored = scored.withColumn("log_estimate", log_estimate).withColumn("estimate", estimate)
     errors = training.mean_errors(scored, F.col("estimate"), F.col("pm10") * F.lit(ratio))
     kind = F.when(is_known, "test").otherwise("missing").alias("kind")
     return training.report(scored.select(*READING_KEY, kind, "actual", "estimate"), errors, folder)

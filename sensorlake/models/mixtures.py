@@ -5,10 +5,12 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY
+from sensorlake.session import small_table
 from sensorlake.sources.storage import materialize
 
 # The 99.9% point of the chi-squared distribution with six degrees of freedom.
@@ -17,6 +19,16 @@ ANOMALY_SCORE = 22.46
 # A covariance matrix with a smaller eigenvalue has no usable inverse.
 _MIN_EIGENVALUE = 1e-9
 
+_LOADINGS = pa.schema(
+    {
+        "component": pa.int32(),
+        "pollutant": pa.string(),
+        "loading": pa.float64(),
+        "variance_share": pa.float64(),
+        "n_used": pa.int64(),
+    }
+)
+
 
 def complete_readings(readings: DataFrame, pollutants: Iterable[str]) -> DataFrame:
     """The readings in which every pollutant is present and not negative."""
@@ -66,9 +78,7 @@ def principal_components(readings: DataFrame, pollutants: Iterable[str] = POLLUT
                 (component, name, float(loading), float(value / size), n_used)
                 for name, loading in zip(names, loadings)
             ]
-    return readings.sparkSession.createDataFrame(
-        rows, "component int, pollutant string, loading double, variance_share double, n_used long"
-    )
+    return small_table(readings.sparkSession, rows, _LOADINGS)
 
 
 def mix_anomalies(
@@ -89,7 +99,8 @@ def mix_anomalies(
         return pd.Series([inverse if ok else None for inverse, ok in zip(inverses, regular)])
 
     logs = materialize(_logarithms(readings, names))
-    cities = (
+    # Stored, or else Catalyst moves the inversion behind the join and repeats it for every reading.
+    cities = materialize(
         logs.groupBy("city_slug")
         .agg(
             F.count("*").alias("n_used"),

@@ -9,10 +9,12 @@ them on every city.
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numeric import stable_uniform
+from sensorlake.session import small_table
 from sensorlake.sources.storage import materialize
 
 _HOURS = 24
@@ -20,6 +22,14 @@ _SAMPLE_SIZE = 600
 _STARTS = 40
 _MAX_PASSES = 25
 _MIN_GAIN = 0.002
+_CLUSTERS = pa.schema(
+    {
+        "cluster": pa.int32(),
+        "nearest": pa.int32(),
+        "n_cities": pa.int64(),
+        "profile": pa.list_(pa.float64()),
+    }
+)
 
 
 class Clustering(NamedTuple):
@@ -32,8 +42,10 @@ class Clustering(NamedTuple):
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """Each city's median PM2.5 by UTC hour, divided by the mean of these 24 medians."""
     medians = F.sort_array(F.collect_list(F.struct("hour", "median")))["median"]
+    # Exact medians don't shrink on the map side, so one shuffle of plain rows serves both steps.
     return (
-        readings.groupBy("city_slug", F.hour("ts_utc").alias("hour"))
+        readings.repartition("city_slug")
+        .groupBy("city_slug", F.hour("ts_utc").alias("hour"))
         .agg(F.median("pm2_5").alias("median"))
         .groupBy("city_slug")
         .agg(medians.alias("medians"), F.avg("median").alias("level"))
@@ -59,10 +71,8 @@ def cluster(profiles: DataFrame, n_clusters: int = 4) -> Clustering:
         centres, groups = means, regrouped
 
     numbered = enumerate(sorted(groups, key=lambda group: group.least_city))
-    clusters = profiles.sparkSession.createDataFrame(
-        [(number, group.nearest, group.n_cities, group.profile) for number, group in numbered],
-        "cluster int, nearest int, n_cities long, profile array<double>",
-    )
+    rows = [(number, group.nearest, group.n_cities, group.profile) for number, group in numbered]
+    clusters = small_table(profiles.sparkSession, rows, _CLUSTERS)
     cities = (
         _with_nearest(profiles, centres)
         .join(F.broadcast(clusters.withColumnRenamed("profile", "mean")), "nearest")

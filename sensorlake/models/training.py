@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import MAX_PLAUSIBLE_PM25
-from sensorlake.functions.numeric import clamp, round_half_away
+from sensorlake.functions.numeric import round_half_away
 from sensorlake.sources.parquet import write_table
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,9 @@ def fit_and_reload(estimator: Estimator, training: DataFrame, folder: str) -> Mo
     return type(model).load(f"{folder}/model")
 
 
-def concentration(log_value: Column) -> Column:
+def concentration(log_column: str) -> Column:
     """Turn a predicted ln(1 + PM2.5) into a plausible value, free of noise in the last digits."""
-    return round_half_away(clamp(F.expm1(log_value), 0.0, MAX_PLAUSIBLE_PM25), 2)
+    return round_half_away(f"least(greatest(expm1({log_column}), 0D), {MAX_PLAUSIBLE_PM25}D)", 2)
 
 
 def mean_errors(tested: DataFrame, model: Column, baseline: Column) -> dict[str, float | None]:

@@ -27,7 +27,7 @@ def mean_by_name(silver: DataFrame, since: datetime) -> DataFrame:
         .groupBy("city_name")
         .agg(F.avg("pm2_5").alias("avg_pm25"))
     )
-    return with_place(means, [round_half_away(F.col("avg_pm25"), 6).desc(), "city_name"])
+    return with_place(means, [round_half_away("avg_pm25", 6).desc(), "city_name"])
 
 
 def period_change(
@@ -149,8 +149,9 @@ def worst_cities(readings: DataFrame, places: int = 5) -> DataFrame:
     worse, and that is counted for the few leaders only.
     """
     city_days = materialize(
-        readings.groupBy("city_slug", utc_day().alias("day"))
-        .agg(round_half_away(F.avg(pm25_index())).alias("naqi_mean"), F.count("*").alias("hours"))
+        readings.withColumn("naqi", pm25_index())
+        .groupBy("city_slug", utc_day().alias("day"))
+        .agg(round_half_away("avg(naqi)").alias("naqi_mean"), F.count("*").alias("hours"))
         .where(F.col("hours") >= MIN_READINGS_PER_DAY)
         .drop("hours")
     )

@@ -1,13 +1,18 @@
 """Sub-indices of any pollutant from an editable table of breakpoints."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY, TOLERANCE
 from sensorlake.functions.clock import utc_day
+from sensorlake.functions.numeric import round_half_away
 from sensorlake.operators.bronze import to_long
+from sensorlake.operators.timeline import in_blocks, trailing, trailing_mean
+
+# The gases that are judged by their worst eight hours of a day, and not by its mean.
+PEAK_POLLUTANTS = ("co", "o3")
 
 
 def _segments(bands: DataFrame) -> DataFrame:
@@ -68,3 +73,29 @@ def daily_overall_index(
             F.min(F.when(is_worst, F.col("pollutant"))).alias("dominant"),
         )
     )
+
+
+def daily_peak_indices(
+    readings: DataFrame,
+    bands: DataFrame,
+    pollutants: Sequence[str] = PEAK_POLLUTANTS,
+    hours: int = 8,
+    min_hours: int = 6,
+) -> DataFrame:
+    """Per city, UTC day and pollutant, the greatest mean of ``hours`` hours and its sub-index.
+
+    A mean belongs to the day of the reading that ends it, and needs ``min_hours`` sound values.
+    """
+    sound = [F.when(F.col(name) >= 0, F.col(name)).alias(name) for name in pollutants]
+    means = {
+        name: F.when(trailing(F.count(name), hours) >= min_hours, trailing_mean(name, hours))
+        for name in pollutants
+    }
+    peaks = (
+        in_blocks(readings.select(*READING_KEY, *sound), before=hours - 1)
+        .withColumns(means)
+        .where("own")
+        .groupBy("city_slug", utc_day().alias("day"))
+        .agg(*(round_half_away(f"max(`{name}`)", 1).alias(name) for name in pollutants))
+    )
+    return with_sub_index(to_long(peaks, pollutants), bands)

@@ -84,3 +84,26 @@ def missed_fetches(bronze: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum("hours"), F.lit(0)).alias("n_healed"))
         .withColumn("n_lost", 24 * FETCH_WINDOW_DAYS - F.col("n_healed"))
     )
+
+
+def backfill_requests(missing: DataFrame, max_days_between: int = 1) -> DataFrame:
+    """Turn :func:`gaps` into few requests for whole UTC days, the unit that the provider serves.
+
+    Gaps with at most ``max_days_between`` complete days between them share a request, since
+    fetching a day again does no harm.
+    """
+    in_time = Window.partitionBy("city_slug").orderBy("gap_start")
+    first_day, last_day = utc_day("gap_start"), utc_day("gap_end")
+    days_between = F.datediff(first_day, F.lag(last_day).over(in_time)) - 1
+    return (
+        missing.withColumn("apart", days_between > max_days_between)
+        .withColumn("request", F.count_if("apart").over(in_time))
+        .groupBy("city_slug", "request")
+        .agg(
+            F.min(first_day).alias("first_day"),
+            F.max(last_day).alias("last_day"),
+            F.count("*").alias("n_gaps"),
+            F.sum("n_hours").alias("n_missing"),
+        )
+        .drop("request")
+    )

@@ -5,7 +5,7 @@ Lists are built per city over the trend period, so none has more than 169 entrie
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.air_index import CATEGORIES, UNKNOWN, pm25_category
@@ -79,9 +79,8 @@ def sparklines(trend: DataFrame) -> DataFrame:
     points = trend.withColumns(
         {"x": F.try_divide(SPARKLINE_WIDTH * steps, all_steps), "y": SPARKLINE_HEIGHT - height}
     )
-    return points.select(
-        "city_slug", "ts_utc", *(round_half_away(F.col(axis), 1).alias(axis) for axis in "xy")
-    )
+    rounded = [round_half_away(axis, 1).alias(axis) for axis in ("x", "y")]
+    return points.select("city_slug", "ts_utc", *rounded)
 
 
 def trend_series(trend: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import CITY_DETAILS, POLLUTANTS, TREND_PERIOD
-from sensorlake.functions.air_index import pm25_category, pm25_index
-from sensorlake.functions.clock import time_literal, utc_day
+from sensorlake.functions.air_index import pm25_category, pm25_index, pm25_index_sql
+from sensorlake.functions.clock import epoch_hour, from_epoch_hour, time_literal, utc_day
 from sensorlake.functions.numeric import round_half_away
 from sensorlake.operators.ranking import first_per_group
 
@@ -21,12 +21,12 @@ _SHOWN_FIRST = ("pm2_5", "pm10", "o3", "no2", "so2", "co")
 
 def shown(pollutant: str) -> Column:
     """A concentration as it is published: to one decimal."""
-    return round_half_away(F.col(pollutant), 1).alias(pollutant)
+    return round_half_away(f"`{pollutant}`", 1).alias(pollutant)
 
 
 def shown_index() -> Column:
     """A reading's index as it is published: a whole number."""
-    return round_half_away(pm25_index()).alias("naqi_pm25")
+    return round_half_away(pm25_index_sql()).alias("naqi_pm25")
 
 
 def in_trend(now: datetime) -> Column:
@@ -79,10 +79,10 @@ def daily_summary(readings: DataFrame) -> DataFrame:
         readings.withColumn("naqi", pm25_index())
         .groupBy("city_slug", "city_name", utc_day().alias("day"))
         .agg(
-            round_half_away(F.min("naqi")).alias("naqi_min"),
-            round_half_away(F.avg("naqi")).alias("naqi_mean"),
-            round_half_away(F.max("naqi")).alias("naqi_max"),
-            round_half_away(F.avg("pm2_5"), 1).alias("pm2_5_mean"),
+            round_half_away("min(naqi)").alias("naqi_min"),
+            round_half_away("avg(naqi)").alias("naqi_mean"),
+            round_half_away("max(naqi)").alias("naqi_max"),
+            round_half_away("avg(pm2_5)", 1).alias("pm2_5_mean"),
             F.count("*").alias("n_readings"),
         )
     )
@@ -105,11 +105,16 @@ def pm25_figures() -> list[Column]:
     ]
 
 
-def sliding_means(readings: DataFrame) -> DataFrame:
-    """PM2.5 per city over 24-hour windows that start every six hours from midnight UTC."""
-    windows = readings.groupBy("city_slug", F.window("ts_utc", "24 hours", "6 hours"))
+def sliding_means(readings: DataFrame, hours: int = 24, every: int = 6) -> DataFrame:
+    """PM2.5 per city over windows of ``hours`` that start ``every`` so many hours from midnight.
+
+    Readings are copied into their windows after the shuffle, where ``window()`` would do it before.
+    """
+    hour = epoch_hour(F.col("ts_utc"))
+    steps = F.sequence(F.floor((hour - hours) / every) + 1, F.floor(hour / every))
     return (
-        windows.agg(*pm25_figures())
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
+        readings.repartition("city_slug")
+        .withColumn("step", F.explode(steps))
+        .groupBy("city_slug", from_epoch_hour(F.col("step") * every).alias("window_start"))
+        .agg(*pm25_figures())
     )

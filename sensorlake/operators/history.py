@@ -54,12 +54,14 @@ def change_feed(
     """How silver as known at ``now`` differs from silver as known at ``since``.
 
     Each row is a whole new silver row (all null but the key for a delete), the kind of ``change``
-    and ``old_pm2_5``. Both states come from one pass over bronze.
+    and ``old_pm2_5``. Both states come from one shuffle, of only the hours from the earliest one
+    that has news on; the years before it are skipped in the scan.
     """
+    news = bronze.where(_known_from().between(time_literal(since), time_literal(now)))
     row = F.struct(*silver.precedence(pollutants), *CITY_DETAILS)
     states = {"old": since, "new": now}
     winners = (
-        bronze.where(silver.can_win())
+        bronze.where(silver.can_win() & (F.col("ts_utc") >= news.agg(F.min("ts_utc")).scalar()))
         .groupBy(*READING_KEY)
         .agg(
             *(
@@ -78,7 +80,8 @@ def change_feed(
     change = first_match({"insert": F.isnull("old"), "delete": F.isnull("new")}, "update")
     return (
         admitted.where(old != new)
-        .select(*READING_KEY, "new.*", change.alias("change"), F.col("old.pm2_5").alias("old_pm2_5"))
+        .withColumns({"change": change, "old_pm2_5": F.col("old.pm2_5")})
+        .select(*READING_KEY, "new.*", "change", "old_pm2_5")
         .withColumn("quality_flag", F.when(F.col("change") != "delete", quality_flag()))
         .select(*silver.columns(pollutants), "change", "old_pm2_5")
     )

@@ -4,30 +4,22 @@ Readings are packed into one curve per city and day before they meet their neigh
 move a 24th of the rows. Positions are those of the city list; unlisted cities take no part.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.config import READING_KEY, TOLERANCE
 from sensorlake.functions.air_index import PM25_LIMIT
 from sensorlake.functions.clock import from_epoch_hour
 from sensorlake.functions.numeric import pearson
+from sensorlake.operators import spatial
 from sensorlake.operators.graph import connected_components
-from sensorlake.operators.spatial import NEIGHBOURHOOD_KM, grid_points_within, neighbours_within
+from sensorlake.operators.spatial import NEIGHBOURHOOD_KM
 from sensorlake.operators.timeline import consecutive_runs, daily_means, day_curves
 from sensorlake.sources.storage import materialize
 
 MIN_COMMON_HOURS = 48
 
 
-def _pairs(cities: DataFrame, km: float) -> DataFrame:
-    """Nearby cities, each pair once."""
-    return (
-        neighbours_within(cities, km)
-        .select(F.col("city_slug").alias("city_a"), F.col("neighbour_slug").alias("city_b"))
-        .where(F.col("city_a") < F.col("city_b"))
-    )
-
-
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are small now but about to be exploded."""
     spark = rows.sparkSession
@@ -35,6 +27,34 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def _with_median_of_others(rows: DataFrame, *group: str) -> DataFrame:
+    """Add the number of the other rows in each row's group, and their exact median PM2.5.
+
+    A group is sorted once for all its rows. Leaving one row out moves the middle of the rest by
+    one place at most, so three values of the group are all that any row needs.
+    """
+    ascending = Window.partitionBy(*group).orderBy("pm2_5")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank, others = F.col("rank"), F.col("n_neighbours")
+    lower, upper = F.shiftright(others - 1, 1), F.shiftright(others, 1)
+    middle = (F.max(F.when(rank == lower + i, F.col("pm2_5"))).over(whole) for i in range(3))
+
+    def other_at(place: Column) -> Column:
+        return F.get("middle", (place - lower).cast("int") + (rank <= place).cast("int"))
+
+    return (
+        rows.withColumns(
+            {
+                "rank": F.row_number().over(ascending) - 1,
+                "n_neighbours": F.count("*").over(whole) - 1,
+            }
+        )
+        .where(others > 0)
+        .withColumn("middle", F.array(*middle))
+        .withColumn("neighbour_median", (other_at(lower) + other_at(upper)) / 2)
+    )
+
+
 def disagreements(
     readings: DataFrame,
     cities: DataFrame,
@@ -43,27 +63,17 @@ def disagreements(
     min_difference: float = 50.0,
 ) -> DataFrame:
     """Readings that differ from their neighbours' median by more than that median itself."""
-    curves = materialize(day_curves(readings))
-    theirs = curves.select(
-        F.col("city_slug").alias("neighbour_slug"), "day", F.col("curve").alias("their_curve")
+    members = spatial.neighbourhoods(cities, km).hint("merge")
+    hours = (
+        _spread(day_curves(readings).join(members, "city_slug"), "neighbourhood", "day")
+        .select("*", F.posexplode("curve").alias("hour", "pm2_5"))
+        .where(F.col("pm2_5").isNotNull())
     )
-    # Values aren't negative, so only one above the least difference can be that far off.
-    suspects = curves.where(F.array_max("curve") > min_difference)
     median = F.col("neighbour_median")
     allowed = F.greatest(median, F.lit(min_difference)) + TOLERANCE
     return (
-        _spread(neighbours_within(cities, km).join(theirs, "neighbour_slug"), "city_slug", "day")
-        .join(suspects, ["city_slug", "day"])
-        .select("city_slug", "day", "their_curve", F.posexplode("curve").alias("hour", "pm2_5"))
-        .withColumn("theirs", F.col("their_curve")[F.col("hour")])
-        .where((F.col("pm2_5") > min_difference) & F.col("theirs").isNotNull())
-        .groupBy("city_slug", "day", "hour")
-        .agg(
-            F.max("pm2_5").alias("pm2_5"),
-            F.count("*").alias("n_neighbours"),
-            F.median("theirs").alias("neighbour_median"),
-        )
-        .where(F.col("n_neighbours") >= min_neighbours)
+        _with_median_of_others(hours, "neighbourhood", "day", "hour")
+        .where(F.col("at_home") & (F.col("n_neighbours") >= min_neighbours))
         .where(F.abs(F.col("pm2_5") - median) > allowed)
         .withColumn("ts_utc", from_epoch_hour(F.unix_date("day") * 24 + F.col("hour")))
         .select(*READING_KEY, "pm2_5", "n_neighbours", "neighbour_median")
@@ -81,7 +91,8 @@ def lagged_correlations(
     own_day = F.slice("curve", max_lag + 1, 24)
     of_a = curves.withColumn("curve", own_day).toDF("city_a", "day", "curve")
     of_b = curves.toDF("city_b", "day", "widened")
-    common_days = _pairs(cities, km).join(of_a, "city_a").join(of_b, ["city_b", "day"])
+    pairs = spatial.nearby_pairs(cities, km)
+    common_days = pairs.join(of_a, "city_a").join(of_b, ["city_b", "day"])
     return (
         _spread(common_days, "city_a", "city_b")
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
@@ -112,7 +123,7 @@ def lead_lag(
 def grid_map(readings: DataFrame, cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """Daily PM2.5 on a quarter-degree grid, weighted by the inverse square of the distance."""
     weight = 1 / F.greatest("distance_km", F.lit(1.0)) ** 2
-    weights = grid_points_within(cities, km).withColumn("weight", weight)
+    weights = spatial.grid_points_within(cities, km).withColumn("weight", weight)
     return (
         daily_means(readings, min_readings=1)
         .join(weights.hint("merge"), "city_slug")
@@ -154,11 +165,9 @@ def smog_events(
             "city_slug", "day", F.concat_ws(" ", first_day, "city_slug").alias("node")
         )
     )
-    links = (
-        _pairs(cities, km)
-        .join(members.toDF("city_a", "day", "node_a"), "city_a")
-        .join(members.toDF("city_b", "day", "node_b"), ["city_b", "day"])
-        .select("node_a", "node_b")
+    # A hub's name sorts after every date, so that it never names an event.
+    links = spatial.hubs_in_reach(members, cities, ["day"], km).select(
+        "node", F.concat(F.lit("hub "), "hub").alias("hub")
     )
     name = F.split("component", " ", 2)
     return _with_component(members, links).select(

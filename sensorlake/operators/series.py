@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.config import MIN_READINGS_PER_DAY, READING_KEY, TOLERANCE
 from sensorlake.functions.air_index import PM25_LIMIT, pm25_index
 from sensorlake.functions.clock import epoch_hour, from_epoch_hour
-from sensorlake.operators.timeline import by_hour, consecutive_runs, in_blocks
+from sensorlake.operators.timeline import by_hour, consecutive_runs, in_blocks, trailing
 
 # Weights within one block of the fading mean span 2**64 at most, far from any overflow.
 _HALF_LIVES_PER_BLOCK = 64
@@ -24,13 +24,12 @@ def _middle(ascending: Column) -> Column:
 
 def rolling_index(readings: DataFrame) -> DataFrame:
     """The mean of the 24 hours up to each reading and its index; null with too few readings."""
-    last_day = by_hour().rangeBetween(-23, 0)
-    enough = F.col("n_hours") >= MIN_READINGS_PER_DAY
+    mean = F.when(F.col("n_hours") >= MIN_READINGS_PER_DAY, F.col("total") / F.col("n_hours"))
     return (
         in_blocks(_series(readings), before=23)
-        .withColumns({"n_hours": F.count("*").over(last_day), "mean": F.avg("pm2_5").over(last_day)})
+        .withColumns({"n_hours": trailing(F.count("*"), 24), "total": trailing(F.sum("pm2_5"), 24)})
         .where("own")
-        .select(*READING_KEY, "n_hours", F.when(enough, F.col("mean")).alias("pm2_5_24h"))
+        .select(*READING_KEY, "n_hours", mean.alias("pm2_5_24h"))
         .withColumn("naqi_24h", pm25_index("pm2_5_24h"))
     )
 
@@ -164,13 +163,12 @@ def smoothed_level(readings: DataFrame, half_life_hours: float = 12.0) -> DataFr
 
     This is a prefix sum in two levels. Running sums within blocks of time are measured from each
     block's start, which keeps the weights finite for any length of history. The totals of all
-    earlier blocks are then faded to that start and added.
+    earlier blocks are faded to that start, and open the block as one row without a time.
     """
     age = epoch_hour(F.col("ts_utc")) / half_life_hours
     weighted = (
         _series(readings)
         .withColumn("block", F.floor(age / _HALF_LIVES_PER_BLOCK))
-        .repartition("city_slug", "block")
         .withColumn("weight", F.pow(2.0, age - F.col("block") * _HALF_LIVES_PER_BLOCK))
         .withColumn("mass", F.col("weight") * F.col("pm2_5"))
     )
@@ -183,16 +181,18 @@ def smoothed_level(readings: DataFrame, half_life_hours: float = 12.0) -> DataFr
             half_lives = (F.col("block") - past["block"]) * _HALF_LIVES_PER_BLOCK
             return total + past[name] * F.pow(0.5, half_lives)
 
-        return F.aggregate("past", F.lit(0.0), add_faded).alias(f"carried_{name}")
+        return F.aggregate("past", F.lit(0.0), add_faded).alias(name)
 
-    carries = (
+    openings = (
         weighted.groupBy("city_slug", "block")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .withColumn("past", F.collect_list(F.struct("block", *sums)).over(earlier))
         .select("city_slug", "block", *map(carried, sums))
     )
-    so_far = Window.partitionBy("city_slug", "block").orderBy("ts_utc")
-    mass, weight = (F.col(f"carried_{name}") + F.sum(name).over(so_far) for name in sums)
-    return weighted.join(carries, ["city_slug", "block"]).select(
-        *READING_KEY, "pm2_5", (mass / weight).alias("smoothed")
+    so_far = Window.partitionBy("city_slug", "block").orderBy(F.asc_nulls_first("ts_utc"))
+    mass, weight = (F.sum(name).over(so_far) for name in sums)
+    return (
+        weighted.unionByName(openings, allowMissingColumns=True)
+        .select(*READING_KEY, "pm2_5", F.try_divide(mass, weight).alias("smoothed"))
+        .where(F.col("ts_utc").isNotNull())
     )

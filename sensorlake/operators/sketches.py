@@ -17,11 +17,11 @@ _HLL_BITS = 14
 def state_percentiles(
     readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS, rank_error: float = 0.002
 ) -> DataFrame:
-    """Each pollutant's percentiles per state and overall, within ``rank_error`` of the true rank."""
+    """Each pollutant's percentiles per state and overall, at most ``rank_error`` off in rank."""
+    shares, accuracy = list(PERCENTILES.values()), round(1 / rank_error)
     summaries = [
         F.struct(
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, list(PERCENTILES.values()), round(1 / rank_error)).alias("at"),
+            F.count(name).alias("n_values"), F.percentile_approx(name, shares, accuracy).alias("at")
         ).alias(name)
         for name in pollutants
     ]

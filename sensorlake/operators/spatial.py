@@ -5,6 +5,7 @@ never longer than the way over the surface, so the cubes around a point hold all
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,20 +53,77 @@ def _as_neighbours(points: DataFrame) -> DataFrame:
     return points.withColumnsRenamed({"city_slug": "neighbour_slug", "point": "neighbour_point"})
 
 
-def _measure(seekers: DataFrame, placed: DataFrame, cube: list[str]) -> DataFrame:
+def _measure(seekers: DataFrame, placed: DataFrame, cube: Sequence[str]) -> DataFrame:
     """Pair each seeker with the cities placed in its cubes, and add their ``distance_km``."""
     met = salted_join(seekers, _as_neighbours(placed), cube, "neighbour_slug", _CITIES_PER_PART)
     return met.withColumn("distance_km", distance_km(F.col("point"), F.col("neighbour_point")))
 
 
-def neighbours_within(cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
-    """Every ``city_slug`` with each other ``neighbour_slug`` at most ``km`` away, both ways."""
-    points, size = _points(cities), F.lit(max(km, _FINEST_KM))
-    seekers = _in_cubes_around(points, size, F.lit(km))
+def _cities_around(seekers: DataFrame, points: DataFrame, km: float) -> DataFrame:
+    """Repeat each seeker for every ``neighbour_slug`` at most ``km`` from its ``point``."""
+    size = F.lit(max(km, _FINEST_KM))
+    met = _measure(_in_cubes_around(seekers, size, F.lit(km)), _in_own_cube(points, size), AXES)
+    return met.where(F.col("distance_km") <= km)
+
+
+def nearby_pairs(cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+    """The cities at most ``km`` apart, each pair once: ``city_a`` has the lesser slug."""
+    points = _points(cities)
+    return (
+        _cities_around(points, points, km)
+        .select(F.col("city_slug").alias("city_a"), F.col("neighbour_slug").alias("city_b"))
+        .where(F.col("city_a") < F.col("city_b"))
+    )
+
+
+def neighbourhoods(cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+    """The distinct sets of cities within ``km`` of a city, as ``neighbourhood`` and ``city_slug``.
+
+    Every city is ``at_home`` in one of them: the set around itself. The cities of a tight cluster
+    share theirs, so the cluster gives one row per city and not one per pair. Cities that share a
+    position are searched for once.
+    """
+    points = _points(cities)
+    # A set is named by 128 bits that don't depend on the order of its members.
+    around = Window.partitionBy("point")
+    halves = (F.bit_xor(F.xxhash64(F.lit(i), "neighbour_slug")).over(around) for i in range(2))
     return (
-        _measure(seekers, _in_own_cube(points, size), list(AXES))
-        .where((F.col("city_slug") != F.col("neighbour_slug")) & (F.col("distance_km") <= km))
-        .select("city_slug", "neighbour_slug", "distance_km")
+        _cities_around(points.select("point").distinct(), points, km)
+        .withColumn("neighbourhood", F.concat_ws("-", *map(F.hex, halves)))
+        .groupBy("neighbourhood", F.col("neighbour_slug").alias("city_slug"))
+        .agg(F.bool_or(F.col("point") == F.col("neighbour_point")).alias("at_home"))
+    )
+
+
+def hubs_in_reach(
+    rows: DataFrame, cities: DataFrame, layer: Sequence[str], km: float = NEIGHBOURHOOD_KM
+) -> DataFrame:
+    """Repeat rows of cities for each ``hub`` through which they touch other rows of their layer.
+
+    Chains of shared hubs connect exactly the rows that chains of pairs within ``km`` would, but no
+    pair is emitted. A hub is a cube so small that all its cities are neighbours, and a row touches
+    it if any one row in that cube is near enough.
+    """
+    size = F.lit((_chord(km) - _MARGIN_KM) / math.sqrt(3))
+    points = _points(cities)
+    placed = _in_own_cube(points, size)
+    boxes = placed.groupBy(*AXES).agg(
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in AXES)).alias("high"),
+    )
+    gaps = (F.expr(f"greatest(low.{a} - point.{a}, point.{a} - high.{a}, 0D)") for a in AXES)
+    candidates = (
+        _in_cubes_around(points, size, F.lit(km))
+        .join(boxes.hint("merge"), list(AXES))
+        .where(F.sqrt(sum(gap * gap for gap in gaps)) <= km + _MARGIN_KM)
+        .drop("low", "high")
+    )
+    seeking = rows.join(candidates.hint("merge"), "city_slug").alias("a")
+    present = rows.join(placed, "city_slug").alias("b")
+    same_hub = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*layer, *AXES)]
+    near = distance_km(F.col("a.point"), F.col("b.point")) <= km
+    return seeking.join(present, [*same_hub, near], "left_semi").select(
+        *rows.columns, F.concat_ws(" ", *layer, *AXES).alias("hub")
     )
 
 
@@ -106,6 +164,12 @@ def nearest(cities: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def _chord(km: float) -> float:
+    """The straight line between two points that lie ``km`` apart over the surface."""
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * math.sin(min(km / diameter, math.pi / 2))
+
+
 def _arc(chord: Column) -> Column:
     """The way over the surface between two points that lie ``chord`` km apart in space."""
     diameter = 2 * EARTH_RADIUS_KM

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.config import MIN_READINGS_PER_DAY
@@ -40,6 +40,23 @@ def by_time_of_day() -> WindowSpec:
     return Window.partitionBy("city_slug", "block", F.pmod("hour", F.lit(24))).orderBy("hour")
 
 
+def trailing(total: Column, hours: int) -> Column:
+    """A sum or count over the ``hours`` hours that end with each row of :func:`in_blocks`.
+
+    It is the difference of two running totals; a sliding frame would be added up anew for each row.
+    """
+    so_far, before = (
+        F.coalesce(total.over(by_hour().rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+        for end in (0, -hours)
+    )
+    return so_far - before
+
+
+def trailing_mean(column: str, hours: int) -> Column:
+    """The mean of a column's values in the hours of :func:`trailing`; null if there are none."""
+    return F.try_divide(trailing(F.sum(column), hours), trailing(F.count(column), hours))
+
+
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     """Add ``run``, which rows of a key share exactly when their whole-number steps are unbroken."""
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy(step))
@@ -67,7 +84,14 @@ def day_curves(readings: DataFrame, margin: int = 0) -> DataFrame:
     return (
         readings.withColumn("hour", epoch_hour(F.col("ts_utc")))
         .withColumn("day_no", F.explode(days))
-        .withColumn("slot", hour - 24 * F.col("day_no"))
-        .groupBy("city_slug", F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"))
+        .select(
+            "city_slug",
+            F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"),
+            (hour - 24 * F.col("day_no")).alias("slot"),
+            "pm2_5",
+        )
+        # A day's hours lie scattered over the tasks, so partial curves would be nearly all nulls.
+        .repartition("city_slug", "day")
+        .groupBy("city_slug", "day")
         .agg(F.expr(f"array({slots})").alias("curve"), F.count("*").alias("n_readings"))
     )

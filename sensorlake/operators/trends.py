@@ -77,7 +77,8 @@ def listed_slopes(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int
     """Median slope and the numbers of rising and falling ones, for a short series."""
     earlier, later = np.triu_indices(len(days), 1)
     slopes = (values[later] - values[earlier]) / (days[later] - days[earlier])
-    return float(np.median(slopes)), int((slopes > TOLERANCE).sum()), int((slopes < -TOLERANCE).sum())
+    rising, falling = slopes > TOLERANCE, slopes < -TOLERANCE
+    return float(np.median(slopes)), int(rising.sum()), int(falling.sum())
 
 
 def searched_slopes(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:

@@ -31,14 +31,15 @@ class FetchReport(NamedTuple):
 
 
 def land_answers(
-    attempts: DataFrame, cities: DataFrame, raw_dir: str, report_dir: str, source: str
+    attempts: DataFrame, cities: DataFrame, raw_dir: str, out_dir: str, source: str
 ) -> FetchReport:
     """Add the answers of listed cities to the raw folder, and report all other attempts."""
-    spark = attempts.sparkSession
+    spark, report_dir = attempts.sparkSession, f"{out_dir}/fetch_report"
+    snapshots = attempt_rules.to_snapshots(attempts, cities, source)
     status = attempt_rules.run_status(attempt_rules.city_outcomes(attempts))
     _, runs, not_landed = run_together(
         spark,
-        lambda: RawFolder(spark, raw_dir).land(attempt_rules.to_snapshots(attempts, cities, source)),
+        lambda: RawFolder(spark, raw_dir).land(snapshots),
         lambda: write_table(status, f"{report_dir}/runs"),
         lambda: write_table(attempt_rules.not_landed(attempts, cities), f"{report_dir}/not_landed"),
     )
@@ -63,5 +64,5 @@ def fetch_and_transform(
     archive_dir: str | None = None,
 ) -> tuple[FetchReport, Layers]:
     """The hourly job: land new answers, then rebuild every layer, even after an outage."""
-    report = land_answers(attempts, cities, raw_dir, f"{out_dir}/fetch_report", source)
+    report = land_answers(attempts, cities, raw_dir, out_dir, source)
     return report, transform(attempts.sparkSession, raw_dir, out_dir, now, pollutants, archive_dir)

@@ -4,7 +4,7 @@ A fetch brings two days, so an update costs about as much as the days it touches
 archive is. Every step can be repeated after a stop.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +41,18 @@ class BronzeLoader:
             for name in ("bronze", "quarantine", "ledger")
         )
 
-    def load(self, files: DataFrame) -> DataFrame:
-        """Take those rows of ``filename`` and ``body`` that are new; return their bronze rows."""
+    def load(self, files: DataFrame) -> int:
+        """Take those rows of ``filename`` and ``body`` that are new; return the load's number."""
         return self._load(files, unbundle)
 
-    def load_folder(self, raw: RawFolder) -> DataFrame:
-        """Take a raw folder's new files, without opening the others; return their bronze rows."""
+    def load_folder(self, raw: RawFolder) -> int:
+        """Take a raw folder's new files, without opening the others; return the load's number."""
         return self._load(raw.listing(), raw.snapshots)
 
-    def bronze(self) -> DataFrame:
-        """All finished loads. A pollutant that was added later is null in the loads before."""
-        return self._bronze.read(schemas.bronze(self.pollutants), self._ledger.parts())
+    def bronze(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """Some loads, or all finished ones. A pollutant added later is null in the loads before."""
+        loads = self._ledger.parts() if loads is None else loads
+        return self._bronze.read(schemas.bronze(self.pollutants), loads)
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read(parts=self._ledger.parts())
@@ -66,7 +67,7 @@ class BronzeLoader:
         taken = self._ledger.read().select("filename", "load_no", "status")
         return taken.join(held, "filename", "left").fillna(0, ["n_rows", "n_pm2_5"])
 
-    def _load(self, files: DataFrame, open_files: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _load(self, files: DataFrame, open_files: Callable[[DataFrame], DataFrame]) -> int:
         done = self._ledger.parts()
         if done:
             taken = self._ledger.read(parts=done).select(F.col("stored_in").alias("filename"))
@@ -74,13 +75,13 @@ class BronzeLoader:
         number = max(done, default=0) + 1
         status = F.when(snapshots.is_usable(), "loaded").otherwise("rejected").alias("status")
         with parsed_once(open_files(files), self.pollutants) as parsed:
-            added, _ = run_together(
+            run_together(
                 self.spark,
                 lambda: self._bronze.write(bronze.flatten(parsed, self.pollutants), number),
                 lambda: self._quarantine.write(snapshots.unusable(parsed), number),
             )
             self._ledger.write(parsed.select("filename", "stored_in", status), number)
-        return added
+        return number
 
 
 class SilverStore:

@@ -7,7 +7,7 @@ it has made itself (:class:`RawCopy`); for any other, that step is left to the f
 
 import re
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ class ArchiveMismatchError(RuntimeError):
     """The archive lacks a raw file, or holds other bytes under its name."""
 
 
+def _first_kept(now: datetime, keep: timedelta) -> date:
+    return (as_utc(now) - keep).date()
+
+
 def _checksum() -> Column:
     return F.sha2("body", 256).alias("body_sha256")
 
@@ -52,7 +56,7 @@ class Archive:
 
         Files that an earlier or stopped run has archived already are not added again.
         """
-        first_kept = (as_utc(now) - keep).date().isoformat()
+        first_kept = _first_kept(now, keep).isoformat()
         days = [name for name in raw.day_folders() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
         expired = [day for day in days if day < first_kept]
         if not expired:
@@ -90,6 +94,18 @@ class RawCopy:
             self._folder.remove_child(day)
 
 
+def growth_by_month(listing: DataFrame, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
+    """From rows of ``filename`` and ``size``: what each month added, and how much of it is due."""
+    is_due = file_day() < F.lit(_first_kept(now, keep))
+    months = listing.groupBy(F.trunc(file_day(), "month").alias("month"))
+    return months.agg(
+        F.count("*").alias("n_files"),
+        F.sum("size").alias("n_bytes"),
+        F.max("size").alias("largest_file"),
+        F.sum(F.when(is_due, F.col("size")).otherwise(0)).alias("n_bytes_due"),
+    )
+
+
 def inventory(raw: RawFolder, archive: Archive) -> DataFrame:
     """Where each file lies, with its size and checksum as read from there."""
     stores = (

@@ -30,6 +30,29 @@ FROM missing GROUP BY city_slug, island
 """
 
 
+def backfill_requests(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = 30
+) -> DataFrame:
+    """The ranges of whole days to ask the provider for, so that few requests cover all gaps."""
+    return coverage.backfill_requests(coverage_gaps(spark, data_dir, now, days))
+
+
+BACKFILL_REQUESTS_SQL = f"""
+WITH gaps AS ({GAPS_SQL}),
+openers AS (
+    SELECT city_slug, gap_start AS opened FROM gaps g
+    WHERE NOT EXISTS (
+        SELECT 1 FROM gaps WHERE city_slug = g.city_slug
+            AND gap_end < g.gap_start AND gap_end >= g.gap_start::DATE - 2
+    )
+)
+SELECT g.city_slug, opened::DATE AS first_day, max(gap_end)::DATE AS last_day, count(*) AS n_gaps,
+    sum(n_hours)::BIGINT AS n_missing
+FROM gaps g ASOF JOIN openers o ON g.city_slug = o.city_slug AND gap_start >= opened
+GROUP BY ALL
+"""
+
+
 def state_daily_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The share of its possible readings that each state has on each day, also when it is none."""
     return coverage.by_state(readings(spark, data_dir, now), cities(spark, data_dir))
@@ -62,7 +85,8 @@ def missed_fetch_healing(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSED_FETCHES_SQL = """
 WITH fetch_days AS (SELECT DISTINCT city_slug, fetched_at_utc::DATE AS day FROM measurements),
 missed AS (
-    SELECT city_slug, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS missed_day
+    SELECT city_slug,
+        unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS missed_day
     FROM fetch_days GROUP BY city_slug
     EXCEPT SELECT * FROM fetch_days
 )

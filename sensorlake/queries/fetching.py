@@ -54,7 +54,7 @@ def fetch_land_snapshots(
     lake = output(spark, out_dir)
     raw = RawFolder(spark, lake.path("raw"))
     answers, listed = _attempts(spark, data_dir), cities(spark, data_dir)
-    fetch.land_answers(answers, listed, raw.path, lake.path("fetch_report"), SOURCE)
+    fetch.land_answers(answers, listed, raw.path, lake.root, SOURCE)
     return snapshots.parse(raw.snapshots(), {"pm2_5": "pm2_5"}).select(
         "filename",
         *(f"snapshot.{name}" for name in ("city_slug", *CITY_DETAILS)),

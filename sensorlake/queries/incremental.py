@@ -10,7 +10,7 @@ from sensorlake import schemas
 from sensorlake.config import PARTICULATES, POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import time_literal, utc_day
 from sensorlake.operators import bronze, gold, silver, snapshots
-from sensorlake.plans import refresh
+from sensorlake.plans import refresh, update
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake, parsed_once
 from sensorlake.queries.common import (
@@ -22,9 +22,10 @@ from sensorlake.queries.common import (
     output,
     raw_files,
 )
-from sensorlake.queries.layers import DAILY_SUMMARY_SQL
+from sensorlake.queries.layers import DAILY_SUMMARY_SQL, SUMMARY_OF_READINGS_SQL
 from sensorlake.session import cached, run_together
 from sensorlake.sources.parquet import PartedTable
+from sensorlake.sources.raw_folder import RawFolder
 from sensorlake.sources.versioned import VersionedTable
 
 # When the loads before the last one ran.
@@ -121,6 +122,26 @@ FROM ({DAILY_SUMMARY_SQL}) d
 """
 
 
+def hourly_update_run(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    earlier_run: datetime = EARLIER_LOADS[-1],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the incremental job at an earlier time and again now, and return the daily summary."""
+    lake, files = output(spark, out_dir), raw_files(spark, data_dir)
+    raw = RawFolder(spark, lake.path("raw"))
+    is_early = F.col("landed_at") < time_literal(earlier_run)
+    for moment, landed in ((earlier_run, is_early), (now, ~is_early)):
+        raw.restore(files.where(landed))
+        layers = update.update(spark, raw.path, lake.root, moment)
+    return layers.gold("daily_summary")
+
+
+UPDATED_DAILY_SQL = f"WITH {SNAPSHOTS_SQL}, {layers_sql('bronze')} {SUMMARY_OF_READINGS_SQL}"
+
+
 def add_pollutant_end_to_end(
     spark: SparkSession,
     data_dir: str,

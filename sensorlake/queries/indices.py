@@ -15,6 +15,7 @@ from sensorlake.queries.common import (
     index_sql,
     measurements,
     readings,
+    rounded_sql,
 )
 from sensorlake.sources.dataset import read_table
 
@@ -32,6 +33,7 @@ climbs AS (
     FROM index_bands WINDOW rising AS (PARTITION BY pollutant ORDER BY conc_high)
 )"""
 _SUB_INDEX_SQL = "sum(slope * greatest(least(concentration, conc_high) - foot, 0))"
+_BAND_CATEGORY_SQL = "arg_max(category, foot) FILTER (foot = 0 OR foot < concentration)"
 
 
 def air_index_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def band_table_index(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 SUB_INDICES_SQL = f"""
 WITH {LAYERS_SQL}, {_VALUES_SQL}, {_CLIMBS_SQL}
 SELECT city_slug, ts_utc, pollutant, concentration, {_SUB_INDEX_SQL} AS sub_index,
-    arg_max(category, foot) FILTER (foot = 0 OR foot < concentration) AS category
+    {_BAND_CATEGORY_SQL} AS category
 FROM sound_values JOIN climbs USING (pollutant)
 GROUP BY ALL
 """
@@ -91,6 +93,31 @@ GROUP BY ALL
 """
 
 
+def peak_8h_index(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each city-day's worst eight-hour mean of CO and of ozone, which a daily mean would hide."""
+    table = read_table(spark, data_dir, "index_bands")
+    return bands.daily_peak_indices(readings(spark, data_dir, now, POLLUTANTS), table)
+
+
+PEAK_INDICES_SQL = f"""
+WITH {LAYERS_SQL}, {_VALUES_SQL}, {_CLIMBS_SQL},
+means AS (
+    SELECT r.city_slug, r.day, r.ts_utc, pollutant, avg(concentration) AS mean
+    FROM (SELECT *, unnest(range(8)) AS back FROM readings) r
+    JOIN sound_values v ON v.city_slug = r.city_slug AND v.ts_utc = r.ts_utc - to_hours(back)
+    WHERE pollutant IN ('co', 'o3') GROUP BY ALL HAVING count(*) >= 6
+),
+peaks AS (
+    SELECT city_slug, day, pollutant, {rounded_sql("max(mean)", 1)} AS concentration
+    FROM means GROUP BY ALL
+)
+SELECT city_slug, day, pollutant, concentration, {_SUB_INDEX_SQL} AS sub_index,
+    {_BAND_CATEGORY_SQL} AS category
+FROM peaks JOIN climbs USING (pollutant)
+GROUP BY ALL
+"""
+
+
 def rolling_24h_index(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """For every reading, the index of the mean PM2.5 of the 24 hours that end with it."""
     return series.rolling_index(readings(spark, data_dir, now))

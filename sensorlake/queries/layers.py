@@ -106,8 +106,7 @@ def gold_daily_summary(
     return output(spark, out_dir).write_gold("daily_summary", summary)
 
 
-DAILY_SUMMARY_SQL = f"""
-WITH {LAYERS_SQL}
+SUMMARY_OF_READINGS_SQL = f"""
 SELECT city_slug, city_name, day,
     {rounded_sql("min(naqi)")} AS naqi_min, {rounded_sql("avg(naqi)")} AS naqi_mean,
     {rounded_sql("max(naqi)")} AS naqi_max, {rounded_sql("avg(pm2_5)", 1)} AS pm2_5_mean,
@@ -115,6 +114,7 @@ SELECT city_slug, city_name, day,
 FROM (SELECT *, {index_sql()} AS naqi FROM readings)
 GROUP BY ALL
 """
+DAILY_SUMMARY_SQL = f"WITH {LAYERS_SQL} {SUMMARY_OF_READINGS_SQL}"
 
 
 def dashboard_json_export(

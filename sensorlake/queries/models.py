@@ -66,6 +66,14 @@ def pm25_day_ahead_forecast(
     return forecast.day_ahead(readings(spark, data_dir, now), test_from, folder).predictions
 
 
+def pm25_outlook(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast PM2.5 and its category for each coming hour that has a reading 24 hours before."""
+    folder = output(spark, out_dir).path("outlook")
+    return forecast.outlook(readings(spark, data_dir, now), now, folder)
+
+
 def next_day_warning(
     spark: SparkSession,
     data_dir: str,

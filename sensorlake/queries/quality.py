@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from sensorlake.config import PARTICULATES, READING_KEY
 from sensorlake.functions.quality import OK
 from sensorlake.operators import audit, series, silver
+from sensorlake.plans import views
 from sensorlake.queries.common import (
     AS_OF,
+    IN_TREND_SQL,
     LAYERS_SQL,
     NOW_SQL,
     POLLUTANTS_SQL,
     PRECEDENCE_SQL,
     cities,
+    index_sql,
     measurements,
     output,
     readings,
@@ -31,7 +34,7 @@ _FLAG_SQL = """
 def silver_quarantine(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the winning rows into two tables, and list those held back from gold with the reason."""
+    """Split the winning rows into two tables, and list those held back from gold, and why."""
     lake = output(spark, out_dir)
     is_ok = F.col("quality_flag") == OK
     with cached(silver.audit_trail(measurements(spark, data_dir), now)) as winners:
@@ -53,6 +56,30 @@ FROM winners ANTI JOIN readings USING (city_slug, ts_utc)
 """
 
 
+def silver_flag_summary(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Publish silver, and sum it up by flag in SQL on its view, as a check after a run."""
+    lake = output(spark, out_dir)
+    lake.write_silver(measurements(spark, data_dir), now)
+    text = """
+        SELECT quality_flag, count(*) AS n_rows, count(DISTINCT city_slug) AS n_cities,
+            count_if(ts_utc >= :now - INTERVAL 7 DAYS) AS n_last_week,
+            max(ts_utc) AS last_hour, naqi_pm25(max(pm2_5)) AS worst_naqi
+        FROM silver GROUP BY quality_flag
+    """
+    return views.run_sql(spark, lake.root, text, now)
+
+
+FLAG_SUMMARY_SQL = f"""
+WITH {LAYERS_SQL}
+SELECT quality_flag, count(*) AS n_rows, count(DISTINCT city_slug) AS n_cities,
+    count(*) FILTER ({IN_TREND_SQL}) AS n_last_week, max(ts_utc) AS last_hour,
+    max({index_sql()}) AS worst_naqi
+FROM silver GROUP BY ALL
+"""
+
+
 def quality_report_daily(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """What became of the rows of each city and fetch day; the counts add up to all of bronze."""
     return audit.row_outcomes(measurements(spark, data_dir), now)

@@ -84,6 +84,20 @@ QUALIFY filename <> original_filename
 """
 
 
+def raw_storage_growth(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How much the raw folder grew in each month, and how much archiving would take out of it."""
+    sized = raw_files(spark, data_dir).withColumn("size", F.octet_length("body").cast("long"))
+    return retention.growth_by_month(sized, now)
+
+
+STORAGE_GROWTH_SQL = f"""
+SELECT date_trunc('month', day)::DATE AS month, count(*) AS n_files, sum(size)::BIGINT AS n_bytes,
+    max(size) AS largest_file, sum(if(day < {NOW_SQL}::DATE - 90, size, 0))::BIGINT AS n_bytes_due
+FROM (SELECT filename[5:14]::DATE AS day, strlen(body) AS size FROM raw_files)
+GROUP BY ALL
+"""
+
+
 def raw_retention_compaction(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:

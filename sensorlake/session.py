@@ -1,10 +1,11 @@
 """Spark session helpers. Every job also runs in a session that was configured elsewhere."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One micro-batch of the whole flow generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,14 +36,22 @@ def build_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting a value for the length of a ``with`` block, unless the user has set it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        spark.conf.unset(key)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files in one task per core. By default Spark spends a task on every single path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
 @contextmanager
@@ -57,3 +69,9 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(jobs)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
+    """A few rows, such as a model's parameters, as a DataFrame that needs no Python worker."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

@@ -17,3 +17,11 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_cities(spark: SparkSession, path: str) -> DataFrame:
+    """A city list from Parquet, or from a CSV file with a header, which is easier to edit."""
+    reader = spark.read.schema(schemas.CITIES)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.parquet(path)

@@ -67,8 +67,10 @@ def read_payload(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.schema("value string, piece long, records long")
-    return reader.text(path, pathGlobFilter="part-*")
+    pieces = spark.read.text(path, pathGlobFilter="part-*")
+    # An empty payload has no folders, and so no partition columns.
+    piece = F.col("piece") if "piece" in pieces.columns else F.lit(None)
+    return pieces.select("value", piece.cast("long").alias("piece"))
 
 
 def _write_index(spark: SparkSession, path: str) -> None:

@@ -91,7 +91,7 @@ def fetch_cities(
 ) -> DataFrame:
     """Send one request per city now, and return one attempt each: a payload, or why there is none.
 
-    The answers are checkpointed, so using the result again never asks the provider again.
+    The answers are stored, so using the result again never asks the provider again.
     """
     tasks = provider.tasks or cities.sparkSession.sparkContext.defaultParallelism
     requests = cities.withColumn("url", request_url(provider.endpoint, pollutants))

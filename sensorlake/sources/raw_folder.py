@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import cached, few_listing_tasks
 from sensorlake.sources.file_tree import FileTree
 from sensorlake.sources.storage import Location
 
@@ -81,13 +82,14 @@ class RawFolder:
     def watch(self, max_files_per_batch: int = 100_000) -> DataFrame:
         """The snapshots as a stream. A file is taken once, however old its day or its own date."""
         Location(self.spark, self.path).make_folder()
-        files = (
+        reader = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter="*.json", maxFileAge="36500d")
             .option("maxFilesPerTrigger", max_files_per_batch)
-            .load(self.path)
         )
+        with few_listing_tasks(self.spark):
+            files = reader.load(self.path)
         path = F.regexp_extract("path", r"[^/]+/(run=[^/]+/)?[^/]+$", 0)
         body = F.col("content").cast("string").alias("body")
         return unbundle(files.select(_filename(path), body))
@@ -107,15 +109,19 @@ class RawFolder:
 
         Only files of the same runs can clash, so only those are opened.
         """
-        records = snapshots.withColumn("run", _run_stamp())
-        runs = records.select(file_day().cast("string").alias("day"), "run").distinct().collect()
-        for day in sorted({run.day for run in runs}):
-            stamps = [run.run for run in runs if run.day == day]
+        with cached(snapshots.withColumn("run", _run_stamp())) as records:
+            runs = records.groupBy(file_day()).agg(F.collect_set("run")).collect()
+            for day, stamps in sorted(runs):
+                self._land_runs(records, day.isoformat(), stamps)
+
+    def _land_runs(self, records: DataFrame, day: str, stamps: Sequence[str]) -> None:
+        new = records.where(F.col("run").isin(stamps))
+        if day in self.day_folders():
             landed = self.snapshots(self.listing([day]).where(_run_stamp().isin(stamps)))
-            new = records.where(F.col("run").isin(stamps)).join(landed, "filename", "left_anti")
-            (
-                new.write.mode("append")
-                .partitionBy("run")
-                .options(ignoreNullFields=False, maxRecordsPerFile=SNAPSHOTS_PER_BUNDLE)
-                .json(f"{self.path}/{day}", compression="none")
-            )
+            new = new.join(landed, "filename", "left_anti")
+        (
+            new.write.mode("append")
+            .partitionBy("run")
+            .options(ignoreNullFields=False, maxRecordsPerFile=SNAPSHOTS_PER_BUNDLE)
+            .json(f"{self.path}/{day}", compression="none")
+        )

@@ -13,13 +13,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sensorlake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -28,9 +27,14 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+
+    Unlike a checkpoint, a Parquet table in the shared folder tells Spark its true size, by which
+    later joins are planned, and lets later steps read only the columns they need.
+    """
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Location:

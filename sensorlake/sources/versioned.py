@@ -15,6 +15,7 @@ import json
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,17 @@ class VersionedTable:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._publish(rows.schema, {self._write(rows): None}, notes)
 
+    def compact(self) -> None:
+        """Move the days of each month that lies in several folders into a single new one.
+
+        Updates leave about a folder per day, each also holding outdated rows of the days next to
+        it. Compacting now and then keeps reads of the whole table quick.
+        """
+        for _, in_month in groupby(self.days, key=lambda day: day.replace(day=1)):
+            days = set(in_month)
+            if len(self._folders_of(days)) > 1:
+                self.replace_days(self.read(days).hint("rebalance", "day"), days, **self.notes)
+
     def unused_folders(self) -> list[str]:
         """Folders that hold no current row, such as leftovers of earlier or stopped runs."""
         return [

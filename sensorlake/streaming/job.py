@@ -1,11 +1,21 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import session_setting
+from sensorlake.session import default_setting, few_listing_tasks
+from sensorlake.sources.storage import Location
+
+# On a mounted disk, Spark's default manager starts a process for every checkpoint file it renames.
+_MOUNTED_DISK_MANAGER = (
+    "spark.sql.streaming.checkpointFileManagerClass",
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+)
 
 
 class StreamJob(ABC):
@@ -23,25 +33,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
-        """Run until stopped."""
-        return self._checkpointed(stream).trigger(processingTime=every).start()
+    def run(self, stream: DataFrame, every: str = "1 minute") -> None:
+        """Take a batch at every interval, until the query fails or is stopped."""
+        with self.running(stream, processingTime=every) as query:
+            query.awaitTermination()
 
     def drain(self, stream: DataFrame) -> None:
         """Work off what has arrived, then stop: the way to run from a scheduler."""
-        # By default Spark spends a task on looking up each file of a batch, however small.
-        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with session_setting(
-            self.spark, listing_tasks, str(self.spark.sparkContext.defaultParallelism)
-        ):
-            query = self._checkpointed(stream).trigger(availableNow=True).start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
-
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with self.running(stream, availableNow=True) as query:
+            query.awaitTermination()
+
+    @contextmanager
+    def running(self, stream: DataFrame, **trigger: Any) -> Iterator[StreamingQuery]:
+        """Run in the background for the length of a ``with`` block."""
+        checkpoint = Location(self.spark, f"{self.folder}/checkpoint")
+        with ExitStack() as stack:
+            stack.enter_context(few_listing_tasks(self.spark))
+            if checkpoint.uri.startswith("file:"):
+                stack.enter_context(default_setting(self.spark, *_MOUNTED_DISK_MANAGER))
+            query = self.writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+            stack.callback(query.stop)
+            yield query
 
 
 class BatchwiseJob(StreamJob):
