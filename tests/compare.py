@@ -1,10 +1,14 @@
 """Compare DataFrames with DuckDB results and with each other, whatever the order of their rows."""
 
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +32,20 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def about(expected: Iterable[tuple]) -> list:
+    """Expected rows in the form of :func:`rows`, whose doubles may differ in their last digits."""
+    return [
+        tuple(pytest.approx(v, rel=1e-8, abs=1e-8) if isinstance(v, float) else v for v in row)
+        for row in expected
+    ]
+
+
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode=mode)
+    return text.getvalue()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(actual.toArrow(), run_sql(sql, data_dir))
 
