@@ -45,9 +45,10 @@ def adjusted_levels(readings: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS)
         through_cities = _distributed_product(day_lists, days)
     effects = _solve(lambda vector: counts * vector - through_cities(vector), totals, counts)
 
+    # One row per calendar day, however many cities there are.
     day_effects = pa.table({"day_no": days.astype("int32"), "effect": effects})
     return (
-        observations.join(readings.sparkSession.createDataFrame(day_effects), "day_no")
+        observations.join(F.broadcast(readings.sparkSession.createDataFrame(day_effects)), "day_no")
         .groupBy("city_slug")
         .agg(
             F.count("*").alias("n_days"),

@@ -160,9 +160,10 @@ def worst_cities(readings: DataFrame, places: int = 5) -> DataFrame:
     own_before = city_days.select(next_day, "city_slug", standing.alias("own"))
     all_before = city_days.select(next_day, standing.alias("other"))
     leaders = top_per_group(city_days, ["day"], [F.desc("naqi_mean"), "city_slug"], places)
+    # However many cities there are, the leaders are at most ``places`` rows per calendar day.
+    leaders_before = own_before.join(F.broadcast(leaders), ["day", "city_slug"], "left_semi")
     previous_places = (
-        own_before.join(leaders, ["day", "city_slug"], "left_semi")
-        .join(all_before, "day")
+        all_before.join(F.broadcast(leaders_before), "day")
         .groupBy("day", "city_slug")
         .agg(F.count_if(F.col("other") <= F.col("own")).alias("previous_place"))
     )

@@ -9,6 +9,7 @@ from sensorlake.config import POLLUTANTS, READING_KEY, TOLERANCE
 from sensorlake.functions.clock import utc_day
 from sensorlake.functions.numeric import round_half_away
 from sensorlake.operators.bronze import to_long
+from sensorlake.operators.skew import broadcast_if_small
 from sensorlake.operators.timeline import in_blocks, trailing, trailing_mean
 
 # The gases that are judged by their worst eight hours of a day, and not by its mean.
@@ -41,7 +42,7 @@ def with_sub_index(values: DataFrame, bands: DataFrame) -> DataFrame:
     sub_index = F.col("index_from") + (F.least(value, end) - start) * rise / (end - start)
     return (
         values.where(value >= 0)
-        .join(_segments(bands), "pollutant")
+        .join(broadcast_if_small(_segments(bands)), "pollutant")
         .where(in_band)
         .select(*values.columns, sub_index.alias("sub_index"), "category")
     )

@@ -87,7 +87,8 @@ def lagged_correlations(
 
     Lags with fewer than ``MIN_COMMON_HOURS`` matches or with a constant side are left out.
     """
-    curves = materialize(day_curves(readings, margin=max_lag).drop("n_readings"))
+    # Curves are many times larger in memory than on disk, so they are never to be broadcast.
+    curves = materialize(day_curves(readings, margin=max_lag).drop("n_readings")).hint("merge")
     own_day = F.slice("curve", max_lag + 1, 24)
     of_a = curves.withColumn("curve", own_day).toDF("city_a", "day", "curve")
     of_b = curves.toDF("city_b", "day", "widened")

@@ -8,35 +8,36 @@ from pyspark.sql import functions as F
 from sensorlake.config import POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import month_text, utc_day
 from sensorlake.operators.analysis import ALL, PERCENTILES
-from sensorlake.operators.bronze import to_long
 
 # 2**14 registers: 8 KB per sketch, and a standard error of 0.8%.
 _HLL_BITS = 14
 
+# A KLL sketch of this size keeps about 25 KB of values, and is off by 0.3% of the ranks at most.
+_KLL_SIZE = 1000
 
-def state_percentiles(
-    readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS, rank_error: float = 0.002
-) -> DataFrame:
-    """Each pollutant's percentiles per state and overall, at most ``rank_error`` off in rank."""
-    shares, accuracy = list(PERCENTILES.values()), round(1 / rank_error)
-    summaries = [
-        F.struct(
-            F.count(name).alias("n_values"), F.percentile_approx(name, shares, accuracy).alias("at")
-        ).alias(name)
-        for name in pollutants
-    ]
-    is_total = F.col("is_total") == 1
-    groups = readings.rollup("state").agg(F.grouping("state").alias("is_total"), *summaries)
+
+def state_percentiles(readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS) -> DataFrame:
+    """Each pollutant's percentiles per state, and overall from the states' merged sketches."""
+    states = readings.groupBy("state").agg(
+        *(F.kll_sketch_agg_double(name, _KLL_SIZE).alias(name) for name in pollutants)
+    )
+    is_total = F.col("level") == "total"
+    percentiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(PERCENTILES.values())))
     return (
-        to_long(groups, pollutants)
-        .select("is_total", "state", "pollutant", "concentration.*")
+        states.unpivot("state", list(pollutants), "pollutant", "sketch")
+        .groupingSets([["state", "pollutant"], ["pollutant"]], "state", "pollutant")
+        .agg(
+            F.when(F.grouping("state") == 1, "total").otherwise("state").alias("level"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("n_values") > 0)
         .select(
-            F.when(is_total, "total").otherwise("state").alias("level"),
+            "level",
             F.when(is_total, ALL).otherwise(F.col("state")).alias("state"),
             "pollutant",
             "n_values",
-            *(F.col("at")[i].alias(name) for i, name in enumerate(PERCENTILES)),
+            *(percentiles[i].alias(name) for i, name in enumerate(PERCENTILES)),
         )
     )
 

@@ -1,4 +1,4 @@
-"""A join for keys that are crowded on both sides."""
+"""Joins on keys that are few or crowded."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark a lookup table for broadcast after counting it. A larger one is joined by shuffle."""
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def salted_join(
     copied: DataFrame, split: DataFrame, keys: Sequence[str], split_by: str, part_rows: int
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from sensorlake import schemas
 from sensorlake.config import POLLUTANTS
 from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
-from sensorlake.session import cached
+from sensorlake.session import cached, run_together
 from sensorlake.sources import payloads
 from sensorlake.sources.parquet import read_finished, write_table
 
@@ -57,8 +57,12 @@ class Lake:
     def write_bronze(self, files: DataFrame) -> DataFrame:
         """Flatten snapshots into bronze. Unusable files go to the quarantine and stop nothing."""
         with parsed_once(files, self.pollutants) as parsed:
-            write_table(snapshots.unusable(parsed), self.path("quarantine"))
-            return write_table(bronze.flatten(parsed, self.pollutants), self.path("bronze"))
+            written, _ = run_together(
+                self.spark,
+                lambda: write_table(bronze.flatten(parsed, self.pollutants), self.path("bronze")),
+                lambda: write_table(snapshots.unusable(parsed), self.path("quarantine")),
+            )
+        return written
 
     def bronze(self) -> DataFrame:
         return read_finished(self.spark, self.path("bronze"), schemas.bronze(self.pollutants))
@@ -69,13 +73,14 @@ class Lake:
     def write_silver(self, bronze_rows: DataFrame, now: datetime) -> DataFrame:
         """Build silver, laid out by time so that questions about recent days read little.
 
-        Adaptive execution splits a busy month over many files, and gives a quiet month one.
+        Adaptive execution splits a busy day over many files, and lets quiet days share one.
         """
         rows = (
             silver.build(bronze_rows, now, self.pollutants)
-            .withColumn("month", F.trunc(utc_day(), "month"))
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", utc_day())
+            .withColumns({"month": F.trunc(utc_day(), "month"), "day": utc_day()})
+            .hint("rebalance", "day")
+            .sortWithinPartitions("month", "day")
+            .drop("day")
         )
         return write_table(rows, self.path("silver"), ["month"]).drop("month")
 

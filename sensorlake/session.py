@@ -57,7 +57,10 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, however small, and each becomes a file.
+    coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with default_setting(rows.sparkSession, coalescing, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

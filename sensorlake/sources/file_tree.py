@@ -13,12 +13,13 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.sources.storage import Location
+from sensorlake.sources.storage import Location, materialize
 
-# File contents are handed to the JVM in batches of about this size.
+# About this much is read by one task, and handed to the JVM at a time.
+_TASK_BYTES = 2**30
 _BATCH_BYTES = 8 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,8 +46,15 @@ class FileTree:
         return numbers.mapInArrow(lister, "path string, size long")
 
     def read(self, listing: DataFrame) -> DataFrame:
-        """``path`` and binary ``content`` of the listed files, spread evenly over the cluster."""
-        paths = listing.select("path").repartition(self._tasks, "path")
+        """``path`` and binary ``content`` of the listed files, spread evenly over the cluster.
+
+        The listing is fixed first, so a task that is repeated reads the same files even though new
+        ones have landed, and its total size sets the number of tasks.
+        """
+        total = Observation()
+        fixed = materialize(listing.observe(total, F.sum("size").alias("bytes")).select("path"))
+        tasks = max(self._tasks, (total.get["bytes"] or 0) // _TASK_BYTES)
+        paths = fixed.repartition(tasks, "path")
         return paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
 
     def add(self, files: DataFrame) -> int:

@@ -70,7 +70,7 @@ class RawFolder:
     def files(self, listing: DataFrame | None = None) -> DataFrame:
         """``filename`` and ``body`` of the listed files or of all, byte for byte."""
         listing = self.listing() if listing is None else listing
-        contents = self._tree.read(listing.select(_relative_path()))
+        contents = self._tree.read(listing.select(_relative_path(), "size"))
         return contents.select(
             _filename(F.col("path")), F.col("content").cast("string").alias("body")
         )
