@@ -30,3 +30,8 @@ def pearson(a: str, b: str) -> Column:
 def stable_uniform(*keys: str) -> Column:
     """A number from 0 to below 1 that looks random, but is the same for a key in every run."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value behind a generator, so that Catalyst doesn't copy it into later filters."""
+    return F.explode(F.array(value))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY
+from sensorlake.functions.numeric import computed_once
 from sensorlake.session import small_table
 from sensorlake.sources.storage import materialize
 
@@ -81,6 +82,29 @@ def principal_components(readings: DataFrame, pollutants: Iterable[str] = POLLUT
     return small_table(readings.sparkSession, rows, _LOADINGS)
 
 
+def _usual_mixes(logs: DataFrame, size: int, min_readings: int) -> DataFrame:
+    """Per city, the means ``m0``... and the inverse covariances ``w0_0``...; null if singular."""
+    entries = _upper_triangle(size)
+
+    def invert(triangles: pd.Series) -> pd.DataFrame:
+        matrices = _as_matrices(np.stack(triangles), size)
+        regular = np.linalg.eigvalsh(matrices)[:, 0] >= _MIN_EIGENVALUE
+        inverses = np.full_like(matrices, np.nan)
+        inverses[regular] = np.linalg.inv(matrices[regular])
+        return pd.DataFrame({f"w{i}_{j}": inverses[:, i, j] for i, j in entries})
+
+    inverse = F.pandas_udf(invert, ", ".join(f"w{i}_{j} double" for i, j in entries))
+    means = [F.avg(f"x{i}").alias(f"m{i}") for i in range(size)]
+    return (
+        logs.groupBy("city_slug")
+        .agg(F.count("*").alias("n_used"), *means, _covariances(size).alias("matrix"))
+        .where(F.col("n_used") >= min_readings)
+        .withColumn("matrix", inverse("matrix"))
+        .select("*", "matrix.*")
+        .drop("matrix")
+    )
+
+
 def mix_anomalies(
     readings: DataFrame,
     pollutants: Iterable[str] = POLLUTANTS,
@@ -90,32 +114,15 @@ def mix_anomalies(
     """Readings whose squared Mahalanobis distance from their city's usual mix is very large."""
     names = list(pollutants)
     size = len(names)
-
-    def invert(triangles: pd.Series) -> pd.Series:
-        matrices = _as_matrices(np.stack(triangles), size)
-        regular = np.linalg.eigvalsh(matrices)[:, 0] >= _MIN_EIGENVALUE
-        matrices[~regular] = np.eye(size)
-        inverses = np.linalg.inv(matrices).reshape(len(matrices), -1)
-        return pd.Series([inverse if ok else None for inverse, ok in zip(inverses, regular)])
-
     logs = materialize(_logarithms(readings, names))
     # Stored, or else Catalyst moves the inversion behind the join and repeats it for every reading.
-    cities = materialize(
-        logs.groupBy("city_slug")
-        .agg(
-            F.count("*").alias("n_used"),
-            F.array(*(F.avg(f"x{i}") for i in range(size))).alias("mean"),
-            _covariances(size).alias("covariances"),
-        )
-        .where(F.col("n_used") >= min_readings)
-        .withColumn("inverse", F.pandas_udf(invert, "array<double>")("covariances"))
-    )
+    cities = materialize(_usual_mixes(logs, size, min_readings))
     score = " + ".join(
-        f"{1 if i == j else 2} * inverse[{i * size + j}] * (x{i} - mean[{i}]) * (x{j} - mean[{j}])"
-        for i, j in _upper_triangle(size)
+        f"{'' if i == j else '2 * '}w{i}_{j} * d{i} * d{j}" for i, j in _upper_triangle(size)
     )
     return (
         logs.join(cities, "city_slug")
-        .select(*READING_KEY, "pm2_5", F.expr(score).alias("score"), "n_used")
+        .selectExpr("*", *(f"x{i} - m{i} AS d{i}" for i in range(size)))
+        .select(*READING_KEY, "pm2_5", computed_once(F.expr(score)).alias("score"), "n_used")
         .where(F.col("score") > min_score)
     )

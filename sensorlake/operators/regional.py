@@ -10,21 +10,35 @@ from pyspark.sql import functions as F
 from sensorlake.config import READING_KEY, TOLERANCE
 from sensorlake.functions.air_index import PM25_LIMIT
 from sensorlake.functions.clock import from_epoch_hour
-from sensorlake.functions.numeric import pearson
 from sensorlake.operators import spatial
 from sensorlake.operators.graph import connected_components
+from sensorlake.operators.lags import lagged_correlations
+from sensorlake.operators.skew import join_group_totals
 from sensorlake.operators.spatial import NEIGHBOURHOOD_KM
 from sensorlake.operators.timeline import consecutive_runs, daily_means, day_curves
+from sensorlake.session import fixed_partitions
 from sensorlake.sources.storage import materialize
 
-MIN_COMMON_HOURS = 48
 
+def _hours_in_question(curves: DataFrame, min_difference: float) -> DataFrame:
+    """Unpack the curves of neighbourhoods, but only at hours in which a city may stand out.
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for rows that are small now but about to be exploded."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    No value is negative, so one can only differ that much from a median by lying above it. It then
+    lies at least as far above the neighbourhood's lowest value, which needs no sorting.
+    """
+
+    def by_hour(aggregate: str) -> Column:
+        each = (f"{aggregate.format(h)} OVER (PARTITION BY neighbourhood, day)" for h in range(24))
+        return F.expr(f"array({', '.join(each)})")
+
+    bounds = {"low": by_hour("min(curve[{}])"), "high": by_hour("max(if(at_home, curve[{}], 0))")}
+    low, high = (F.col(name)[F.col("hour")] for name in bounds)
+    return (
+        curves.repartition(fixed_partitions(curves.sparkSession), "neighbourhood", "day")
+        .withColumns(bounds)
+        .select("*", F.posexplode("curve").alias("hour", "pm2_5"))
+        .where(F.col("pm2_5").isNotNull() & (high - low > F.greatest(low, F.lit(min_difference))))
+    )
 
 
 def _with_median_of_others(rows: DataFrame, *group: str) -> DataFrame:
@@ -64,11 +78,7 @@ def disagreements(
 ) -> DataFrame:
     """Readings that differ from their neighbours' median by more than that median itself."""
     members = spatial.neighbourhoods(cities, km).hint("merge")
-    hours = (
-        _spread(day_curves(readings).join(members, "city_slug"), "neighbourhood", "day")
-        .select("*", F.posexplode("curve").alias("hour", "pm2_5"))
-        .where(F.col("pm2_5").isNotNull())
-    )
+    hours = _hours_in_question(day_curves(readings).join(members, "city_slug"), min_difference)
     median = F.col("neighbour_median")
     allowed = F.greatest(median, F.lit(min_difference)) + TOLERANCE
     return (
@@ -80,39 +90,13 @@ def disagreements(
     )
 
 
-def lagged_correlations(
-    readings: DataFrame, cities: DataFrame, max_lag: int, km: float = NEIGHBOURHOOD_KM
-) -> DataFrame:
-    """For nearby cities, the correlation of a's PM2.5 with b's ``lag_hours`` later.
-
-    Lags with fewer than ``MIN_COMMON_HOURS`` matches or with a constant side are left out.
-    """
-    # Curves are many times larger in memory than on disk, so they are never to be broadcast.
-    curves = materialize(day_curves(readings, margin=max_lag).drop("n_readings")).hint("merge")
-    own_day = F.slice("curve", max_lag + 1, 24)
-    of_a = curves.withColumn("curve", own_day).toDF("city_a", "day", "curve")
-    of_b = curves.toDF("city_b", "day", "widened")
-    pairs = spatial.nearby_pairs(cities, km)
-    common_days = pairs.join(of_a, "city_a").join(of_b, ["city_b", "day"])
-    return (
-        _spread(common_days, "city_a", "city_b")
-        .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
-        .select("*", F.posexplode("curve").alias("hour", "a"))
-        .withColumn("b", F.col("widened")[F.col("hour") + F.col("lag_hours") + max_lag])
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy("city_a", "city_b", "lag_hours")
-        .agg(F.count("*").alias("n_matches"), pearson("a", "b").alias("correlation"))
-        .where((F.col("n_matches") >= MIN_COMMON_HOURS) & F.col("correlation").isNotNull())
-    )
-
-
 def lead_lag(
     readings: DataFrame, cities: DataFrame, max_lag: int = 6, km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
     """For nearby cities, the shift at which their series agree best. Positive: a leads b."""
     best = F.max("correlation").over(Window.partitionBy("city_a", "city_b"))
     return (
-        lagged_correlations(readings, cities, max_lag, km)
+        lagged_correlations(readings, spatial.nearby_pairs(cities, km), max_lag)
         .withColumn("is_best", F.col("correlation") >= best - TOLERANCE)
         .where("is_best")
         .groupBy("city_a", "city_b")
@@ -142,9 +126,7 @@ def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node")
     )
     sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
-    # One component may hold most members. With a shuffle of its own on both sides, adaptive
-    # execution can split that key when the sizes are too many to broadcast.
-    return grouped.join(sizes.hint("rebalance"), "component")
+    return join_group_totals(grouped, sizes, ["component"])
 
 
 def smog_events(
@@ -188,7 +170,7 @@ def airsheds(
 ) -> DataFrame:
     """Group nearby cities whose PM2.5 moves together; a region is named by its least city."""
     links = (
-        lagged_correlations(readings, cities, 0, km)
+        lagged_correlations(readings, spatial.nearby_pairs(cities, km), max_lag=0)
         .where(F.col("correlation") >= min_correlation)
         .select("city_a", "city_b")
     )

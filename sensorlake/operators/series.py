@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.config import MIN_READINGS_PER_DAY, READING_KEY, TOLERANCE
 from sensorlake.functions.air_index import PM25_LIMIT, pm25_index
 from sensorlake.functions.clock import epoch_hour, from_epoch_hour
+from sensorlake.functions.numeric import computed_once
 from sensorlake.operators.timeline import by_hour, consecutive_runs, in_blocks, trailing
 
 # Weights within one block of the fading mean span 2**64 at most, far from any overflow.
@@ -50,10 +51,10 @@ def spikes(
         in_blocks(_series(readings), before=reach, after=reach)
         .withColumn("window", F.collect_list("pm2_5").over(around))
         .where(F.col("own") & (F.array_size("window") >= min_window))
-        .withColumn("window", _computed_once(F.sort_array("window")))
+        .withColumn("window", computed_once(F.sort_array("window")))
         .withColumn("window_median", _middle(F.col("window")))
         .where(offset > deviations)
-        .withColumn("offsets", _computed_once(offsets))
+        .withColumn("offsets", computed_once(offsets))
         .withColumn("window_mad", _middle(F.col("offsets")))
         .where(offset > deviations * F.greatest("window_mad", F.lit(1.0)) + TOLERANCE)
         .select(
@@ -66,11 +67,6 @@ def spikes(
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """The value behind a generator, so that Catalyst doesn't copy it into later filters."""
-    return F.explode(F.array(value))
-
-
 def stuck_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Unbroken stretches of hours in which a city's PM2.5 stays exactly the same."""
     hours = _series(readings).withColumn("hour", epoch_hour(F.col("ts_utc")))

@@ -11,6 +11,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def join_group_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with aggregates of their own groups, of which one may hold most of the rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, so the
+    totals get one of their own.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys))
+
+
 def salted_join(
     copied: DataFrame, split: DataFrame, keys: Sequence[str], split_by: str, part_rows: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from sensorlake.config import POLLUTANTS
 from sensorlake.functions.clock import parse_fetch_time, parse_hour
 from sensorlake.functions.json_text import json_object
 from sensorlake.functions.quality import OK, first_match
+from sensorlake.operators.skew import join_group_totals
 
 
 def _parse(files: DataFrame, **payload_fields: DataType) -> DataFrame:
@@ -123,7 +124,7 @@ def redundant(prints: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        prints.join(groups, ["city_slug", "digest"])
+        join_group_totals(prints, groups, ["city_slug", "digest"])
         .where(F.col("filename") != F.col("original_filename"))
         .select("filename", "city_slug", "original_filename", "group_size")
     )

@@ -17,7 +17,7 @@ from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.plans.lake import parsed_once
 from sensorlake.session import run_together
 from sensorlake.sources.parquet import PartedTable
-from sensorlake.sources.raw_folder import RawFolder, unbundle
+from sensorlake.sources.raw_folder import FILENAME_PREFIX, RawFolder, unbundle
 from sensorlake.sources.versioned import VersionedTable
 
 
@@ -47,7 +47,8 @@ class BronzeLoader:
 
     def load_folder(self, raw: RawFolder) -> int:
         """Take a raw folder's new files, without opening the others; return the load's number."""
-        return self._load(raw.listing(), raw.snapshots)
+        days = raw.day_folders()
+        return self._load(raw.listing(days), raw.snapshots, FILENAME_PREFIX + min(days, default=""))
 
     def bronze(self, loads: Sequence[int] | None = None) -> DataFrame:
         """Some loads, or all finished ones. A pollutant added later is null in the loads before."""
@@ -67,10 +68,14 @@ class BronzeLoader:
         taken = self._ledger.read().select("filename", "load_no", "status")
         return taken.join(held, "filename", "left").fillna(0, ["n_rows", "n_pm2_5"])
 
-    def _load(self, files: DataFrame, open_files: Callable[[DataFrame], DataFrame]) -> int:
+    def _load(
+        self, files: DataFrame, open_files: Callable[[DataFrame], DataFrame], first_name: str = ""
+    ) -> int:
+        """The ledger is read only from ``first_name`` on, which skips days long since archived."""
         done = self._ledger.parts()
         if done:
             taken = self._ledger.read(parts=done).select(F.col("stored_in").alias("filename"))
+            taken = taken.where(F.col("filename") >= first_name)
             files = files.join(taken, "filename", "left_anti")
         number = max(done, default=0) + 1
         status = F.when(snapshots.is_usable(), "loaded").otherwise("rejected").alias("status")

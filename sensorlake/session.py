@@ -48,6 +48,12 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How wide to shuffle where Spark can't adapt: as the user has set, or else once per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """List files in one task per core. By default Spark spends a task on every single path."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -1,6 +1,9 @@
 """The shared folder for working data, and small metadata operations on any Hadoop file system."""
 
+import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it gets a folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -17,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+    temporary = tempfile.TemporaryDirectory(prefix="sensorlake-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -106,3 +111,13 @@ class OwnFolder(Location):
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"{name!r} is not an entry of {self.path}")
         self._system.delete(self._path.suffix(f"/{name}"), True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again after the ``with`` block."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/sensorlake", label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import default_setting, few_listing_tasks
+from sensorlake.session import default_setting, few_listing_tasks, fixed_partitions
 from sensorlake.sources.storage import Location
 
 # On a mounted disk, Spark's default manager starts a process for every checkpoint file it renames.
@@ -24,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = Location(spark, f"{folder}/checkpoint")
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -46,12 +47,14 @@ class StreamJob(ABC):
     @contextmanager
     def running(self, stream: DataFrame, **trigger: Any) -> Iterator[StreamingQuery]:
         """Run in the background for the length of a ``with`` block."""
-        checkpoint = Location(self.spark, f"{self.folder}/checkpoint")
+        writer = self.writer(stream).trigger(**trigger)
+        partitions = str(fixed_partitions(self.spark))
         with ExitStack() as stack:
             stack.enter_context(few_listing_tasks(self.spark))
-            if checkpoint.uri.startswith("file:"):
+            if self.checkpoint.uri.startswith("file:"):
                 stack.enter_context(default_setting(self.spark, *_MOUNTED_DISK_MANAGER))
-            query = self.writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+            with default_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+                query = writer.start(checkpointLocation=self.checkpoint.path)
             stack.callback(query.stop)
             yield query
 

@@ -1,13 +1,16 @@
 """Asking the provider and landing its answers. No test opens a network connection."""
 
 import json
+from io import BytesIO
+from unittest.mock import patch
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 from sensorlake.config import POLLUTANTS
 from sensorlake.operators import attempts as attempt_rules
 from sensorlake.operators import snapshots
 from sensorlake.plans import fetch
-from sensorlake.sources.provider import Answer, Provider, fetch_cities, request_url
+from sensorlake.sources.provider import Answer, Provider, fetch_cities, http_get, request_url
 from sensorlake.sources.raw_folder import RawFolder
 from tests.builders import (
     NOW,
@@ -46,6 +49,13 @@ def test_a_request_asks_for_two_past_days_of_every_pollutant_in_utc(spark):
     }
 
 
+def test_an_error_status_is_an_answer_and_the_timeout_is_passed_on():
+    refusal = HTTPError(ENDPOINT, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
+    with patch("sensorlake.sources.provider.urlopen", side_effect=refusal) as urlopen:
+        assert http_get({"url": ENDPOINT}, 30.0) == Answer(429, "slow down")
+    urlopen.assert_called_once_with(ENDPOINT, timeout=30.0)
+
+
 def test_each_city_is_asked_once_and_failures_are_recorded(spark, tmp_path):
     payload = json.dumps({"hourly": ONE_HOUR})
     answers = {"busy": (503, "try later"), "cut": (200, payload[:-1]), "fine": (200, payload)}

@@ -2,7 +2,6 @@
 
 from functools import partial
 from itertools import count
-from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,15 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake import schemas
+from sensorlake.operators.attempts import to_snapshots
 from sensorlake.sources.raw_folder import RawFolder
 from sensorlake.streaming import feeds, ingest, monitors, replay, upserts
 from tests.builders import (
     NOW,
     at,
     attempt,
+    attempts,
     bronze,
     cities,
     city,
+    filename,
     hourly,
     land,
     raw_file,
@@ -72,7 +74,7 @@ def at_now(kind):
 
 
 def state_rows(job):
-    return job.spark.read.format("statestore").load(str(Path(job.folder, "checkpoint"))).count()
+    return job.spark.read.format("statestore").load(job.checkpoint.path).count()
 
 
 def test_ingest_takes_every_file_once_also_late_and_empty_ones(spark, tmp_path):
@@ -93,6 +95,17 @@ def test_ingest_takes_every_file_once_also_late_and_empty_ones(spark, tmp_path):
     assert rows(job.quarantine.read(), "body") == [("",), ("{",)]
 
 
+def test_a_running_job_takes_the_bundles_that_the_fetch_job_lands(spark, tmp_path):
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    answers = attempts(attempt(1, 10, "alpha", hourly({0: 1.0})))
+    job = ingest.BronzeIngest(spark, str(tmp_path / "job"))
+    with job.running(raw.watch(), processingTime="1 second") as query:
+        raw.land(to_snapshots(answers, cities(city()), "testfeed"))
+        query.processAllAvailable()
+    assert not query.isActive
+    assert rows(job.result(), "filename", "pm2_5") == [(filename("alpha", 10), 1)]
+
+
 def test_an_older_fetch_does_not_revive_a_deleted_hour(feed, feed_twice):
     job = at_now(upserts.SilverUpsert)
     feed(job, row(0, 5, fetched=2), row(1, 5, fetched=2))
@@ -187,3 +200,9 @@ def test_replay_slices_are_in_order_and_keep_equal_times_together(spark, times):
     found = [rows(part, "fetched_at_utc") for part in slices]
     assert sum(found, []) == [(at(time),) for time in times]
     assert sum(len(set(part)) for part in found) == len(set(times))
+
+
+def test_history_is_not_replayed_into_a_job_that_has_run(spark, feed):
+    folder = feed(feeds.TimelinessRoutes, row(0, 1)).folder
+    with pytest.raises(FileExistsError):
+        replay.replay_rows(bronze(row(0, 1)), partial(feeds.TimelinessRoutes, spark, folder))
