@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so long chains take few passes. Each pass first lets every task
-    contract the links that it holds, which settles most local structure at once.
+    collapse the links that it holds, which settles most local structure at once.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))

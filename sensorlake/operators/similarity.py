@@ -83,6 +83,7 @@ def _compare_in_tiles(queries: DataFrame, candidates: DataFrame, count: int) ->
 
     def tiles(days: DataFrame, others: DataFrame) -> DataFrame:
         sized = days.join(n_parts(days, "n_own"), "cell").join(n_parts(others, "n_other"), "cell")
+        # The aliases make new columns, so that Spark can tell the two sides of the cogroup apart.
         return sized.select(
             *(F.col(name).alias(name) for name in days.columns),
             F.pmod(F.xxhash64("city_slug", "day"), F.col("n_own")).alias("own_part"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.config import POLLUTANTS
+from sensorlake.config import POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.session import cached, run_together
@@ -79,7 +79,7 @@ class Lake:
             silver.build(bronze_rows, now, self.pollutants)
             .withColumns({"month": F.trunc(utc_day(), "month"), "day": utc_day()})
             .hint("rebalance", "day")
-            .sortWithinPartitions("month", "day")
+            .sortWithinPartitions("month", "day", *READING_KEY)
             .drop("day")
         )
         return write_table(rows, self.path("silver"), ["month"]).drop("month")

@@ -4,18 +4,19 @@ Each function recomputes what the ``touched`` days can have changed, from silver
 differences. So revisions and removals need no special care, and a repeat changes nothing.
 """
 
-from collections.abc import Iterable
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import TREND_PERIOD
 from sensorlake.functions.clock import as_utc, utc_day
 from sensorlake.operators import gold
+from sensorlake.operators.skew import broadcast_if_small
 from sensorlake.plans.incremental import SilverStore
 from sensorlake.session import cached
+from sensorlake.sources.storage import materialize
 from sensorlake.sources.versioned import VersionedTable, on_days
 
 # A city whose newest reading was spoiled is first looked for in this many recent days.
@@ -60,35 +61,36 @@ def refresh_newest(
     has no reading left on that day or later.
     """
     days = _stale_days(store, table, touched, now)
-    with ExitStack() as caches:
-        contenders = gold.newest(store.readings(now, days))
+    with cached(gold.newest(store.readings(now, days))) as fresh:
+        contenders = fresh
         if table.exists:
-            contenders = caches.enter_context(cached(contenders))
             before = table.read()
-            reached = contenders.select("city_slug", F.col("day").alias("reached"))
+            reached = fresh.select("city_slug", F.col("day").alias("reached"))
             spoiled = (
                 before.where(on_days(days))
                 .join(reached, "city_slug", "left")
-                .where(_falls_short(F.col("reached")))
+                .where("reached IS NULL OR reached < day")
                 .select("city_slug")
             )
-            contenders = contenders.unionByName(
-                before.where(~on_days(days)), allowMissingColumns=True
-            )
-            others = sorted(set(store.table.days) - days, reverse=True)
-            for older in (others[:_FALLBACK_DAYS], others[_FALLBACK_DAYS:]):
-                if not older or spoiled.isEmpty():
-                    break
-                theirs = store.readings(now, older).join(spoiled, "city_slug", "left_semi")
-                found = caches.enter_context(cached(gold.newest(theirs)))
-                contenders = contenders.unionByName(found)
-                spoiled = spoiled.join(found, "city_slug", "left_anti")
-            contenders = gold.newest(contenders)
-        table.replace_all(contenders, **_clock_note(now))
-
-
-def _falls_short(reached: Column) -> Column:
-    return reached.isNull() | (reached < F.col("day"))
+            fallbacks = _fallbacks(store, spoiled, set(store.table.days) - days, now)
+            for others in (before.where(~on_days(days)), *fallbacks):
+                contenders = contenders.unionByName(others, allowMissingColumns=True)
+        table.replace_all(gold.newest(contenders), **_clock_note(now))
+
+
+def _fallbacks(
+    store: SilverStore, cities: DataFrame, days: set[date], now: datetime
+) -> Iterator[DataFrame]:
+    """These cities' newest readings on these days; older days are read only if need be."""
+    newest_first = sorted(days, reverse=True)
+    for some_days in (newest_first[:_FALLBACK_DAYS], newest_first[_FALLBACK_DAYS:]):
+        if not some_days or cities.isEmpty():
+            return
+        wanted = broadcast_if_small(cities)
+        theirs = store.readings(now, some_days).join(wanted, "city_slug", "left_semi")
+        found = materialize(gold.newest(theirs))
+        yield found
+        cities = cities.join(found, "city_slug", "left_anti")
 
 
 def _clock_note(now: datetime) -> dict[str, str]:

@@ -4,9 +4,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.config import PARTICULATES
-from sensorlake.operators import dashboard, gold
-from sensorlake.queries.common import AS_OF, LAYERS_SQL, NOW_SQL, readings, rounded_sql
+from sensorlake.config import PARTICULATES, TREND_PERIOD
+from sensorlake.operators import dashboard, gold, silver
+from sensorlake.queries.common import (
+    AS_OF,
+    LAYERS_SQL,
+    NOW_SQL,
+    measurements,
+    readings,
+    rounded_sql,
+)
 from sensorlake.queries.layers import HOURLY_TREND_SQL, LATEST_SQL
 from sensorlake.sources.dataset import read_table
 
@@ -18,7 +25,7 @@ _COLOUR_SQL = """coalesce(
 
 def dashboard_headline(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The city with the worst air at the moment, its colour, and when the data was last updated."""
-    latest = gold.latest(readings(spark, data_dir, now), PARTICULATES)
+    latest = gold.latest(silver.recent_readings(measurements(spark, data_dir), now), PARTICULATES)
     return dashboard.headline(latest, read_table(spark, data_dir, "category_colours"))
 
 
@@ -34,7 +41,8 @@ ORDER BY naqi_pm25 DESC, city_slug LIMIT 1
 def dashboard_city_cards(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """A card for each city: its newest reading, the colour for it, and the week's indices."""
     colours = read_table(spark, data_dir, "category_colours")
-    return dashboard.city_cards(readings(spark, data_dir, now), colours, now)
+    recent = silver.recent_readings(measurements(spark, data_dir), now, period=TREND_PERIOD)
+    return dashboard.city_cards(recent, colours, now)
 
 
 CITY_CARDS_SQL = f"""
@@ -86,7 +94,8 @@ def city_freshness(
     viewed_after: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """The age of each city's newest reading for someone who looks a while after the last run."""
-    return dashboard.freshness(readings(spark, data_dir, now), now + viewed_after)
+    recent = silver.recent_readings(measurements(spark, data_dir), now)
+    return dashboard.freshness(recent, now + viewed_after)
 
 
 FRESHNESS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY
-from sensorlake.operators import bronze, gold
+from sensorlake.operators import bronze, gold, silver
 from sensorlake.plans import transform
 from sensorlake.queries.common import (
     AS_OF,
@@ -67,7 +67,7 @@ def gold_latest(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each city's newest good reading with its index and category."""
-    latest = gold.latest(readings(spark, data_dir, now, POLLUTANTS))
+    latest = gold.latest(silver.recent_readings(measurements(spark, data_dir), now, POLLUTANTS))
     return output(spark, out_dir).write_gold("latest", latest)
 
 

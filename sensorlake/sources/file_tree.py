@@ -49,12 +49,15 @@ class FileTree:
         """``path`` and binary ``content`` of the listed files, spread evenly over the cluster.
 
         The listing is fixed first, so a task that is repeated reads the same files even though new
-        ones have landed, and its total size sets the number of tasks.
+        ones have landed, and its total size sets the number of tasks. Files of one top folder with
+        similar names are read by the same task.
         """
         total = Observation()
         fixed = materialize(listing.observe(total, F.sum("size").alias("bytes")).select("path"))
         tasks = max(self._tasks, (total.get["bytes"] or 0) // _TASK_BYTES)
-        paths = fixed.repartition(tasks, "path")
+        folder_and_name = [F.substring_index("path", "/", end) for end in (1, -1)]
+        paths = fixed.repartitionByRange(tasks, *folder_and_name)
+        paths = paths.sortWithinPartitions(*folder_and_name)
         return paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
 
     def add(self, files: DataFrame) -> int:

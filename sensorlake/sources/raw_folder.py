@@ -2,12 +2,15 @@
 
 A day folder holds two kinds of file::
 
-    2025-11-10/delhi_20251110T090640Z.json           one snapshot, on any number of lines
-    2025-11-10/run=20251110T090640Z/part-*.json      a bundle: one snapshot per line
+    2025-11-10/pune_20251110T090640Z.json    one snapshot, on any number of lines
+    2025-11-10/hour=09/part-*.json           a bundle: one snapshot per line
 
 The fetch job writes bundles, because a file per city and hour would swamp any file system once the
 network is large. A bundled snapshot carries the name that it would have had as a file, and every
 reader here gives both kinds as ``filename`` (``raw/YYYY-MM-DD/NAME.json``) and ``body``.
+
+A city's snapshots of one day lie in files with similar names, so they are read together and stay
+together in bronze. Nearly all their copies of an hour are then dropped before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -30,7 +33,7 @@ def file_day() -> Column:
 
 def unbundle(files: DataFrame) -> DataFrame:
     """One row per snapshot of these files; ``stored_in`` names the file that holds it."""
-    bundled = F.col("stored_in").contains("/run=")
+    bundled = F.col("stored_in").rlike(r"/hour=\d\d/")
     lines = F.array_remove(F.split("body", "\n"), "")
     snapshots = files.withColumnRenamed("filename", "stored_in").withColumn(
         "body", F.explode(F.when(bundled, lines).otherwise(F.array("body")))
@@ -47,8 +50,9 @@ def _filename(path: Column) -> Column:
     return F.concat(F.lit(FILENAME_PREFIX), path).alias("filename")
 
 
-def _run_stamp() -> Column:
-    return F.regexp_extract("filename", r"[_=](\d{8}T\d{6}Z)(?:/|\.json$)", 1)
+def _run_hour() -> Column:
+    """The hour in the ``filename`` of a snapshot or a bundle, as two digits."""
+    return F.regexp_extract("filename", r"(?:_\d{8}T|/hour=)(\d\d)(?:\d{4}Z\.json$|/)", 1)
 
 
 class RawFolder:
@@ -90,7 +94,7 @@ class RawFolder:
         )
         with few_listing_tasks(self.spark):
             files = reader.load(self.path)
-        path = F.regexp_extract("path", r"[^/]+/(run=[^/]+/)?[^/]+$", 0)
+        path = F.regexp_extract("path", r"[^/]+/(hour=\d\d/)?[^/]+$", 0)
         body = F.col("content").cast("string").alias("body")
         return unbundle(files.select(_filename(path), body))
 
@@ -107,21 +111,20 @@ class RawFolder:
     def land(self, snapshots: DataFrame) -> None:
         """Append snapshot records as bundles, except those whose ``filename`` is there already.
 
-        Only files of the same runs can clash, so only those are opened.
+        Only files of the same day and hour can clash, so only those are opened.
         """
-        with cached(snapshots.withColumn("run", _run_stamp())) as records:
-            runs = records.groupBy(file_day()).agg(F.collect_set("run")).collect()
-            for day, stamps in sorted(runs):
-                self._land_runs(records, day.isoformat(), stamps)
+        with cached(snapshots.withColumn("hour", _run_hour())) as records:
+            for day, hours in records.groupBy(file_day()).agg(F.collect_set("hour")).collect():
+                self._land_day(records.where(file_day() == day), day.isoformat(), hours)
 
-    def _land_runs(self, records: DataFrame, day: str, stamps: Sequence[str]) -> None:
-        new = records.where(F.col("run").isin(stamps))
+    def _land_day(self, records: DataFrame, day: str, hours: Sequence[str]) -> None:
         if day in self.day_folders():
-            landed = self.snapshots(self.listing([day]).where(_run_stamp().isin(stamps)))
-            new = new.join(landed, "filename", "left_anti")
+            landed = self.snapshots(self.listing([day]).where(_run_hour().isin(hours)))
+            records = records.join(landed, "filename", "left_anti")
         (
-            new.write.mode("append")
-            .partitionBy("run")
+            records.hint("rebalance", "city_slug")
+            .write.mode("append")
+            .partitionBy("hour")
             .options(ignoreNullFields=False, maxRecordsPerFile=SNAPSHOTS_PER_BUNDLE)
             .json(f"{self.path}/{day}", compression="none")
         )

@@ -6,7 +6,8 @@ from datetime import timedelta
 from sensorlake.operators import bronze, gold, series, snapshots
 from sensorlake.plans.lake import Lake
 from sensorlake.queries.common import measurements, raw_files, readings
-from tests.builders import NOW
+from sensorlake.sources.raw_folder import RawFolder
+from tests.builders import NOW, land, text_file
 from tests.compare import physical_plan
 
 
@@ -25,6 +26,13 @@ def test_copies_of_an_hour_are_dropped_before_the_only_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*, 1, Partial", before_shuffle)
 
 
+def test_a_citys_fetches_of_a_day_are_read_by_the_same_task(spark, tmp_path):
+    fetches = [text_file("{}", hour, f"c{number}") for number in range(50) for hour in range(24)]
+    files = RawFolder(spark, land(tmp_path, *fetches)).files()
+    places = files.selectExpr("split(filename, '_')[0]", "spark_partition_id()").distinct()
+    assert places.count() < 50 + spark.sparkContext.defaultParallelism
+
+
 def test_the_trend_scans_only_its_week_and_its_columns(spark, data_dir):
     trend = gold.hourly_trend(readings(spark, data_dir, NOW), NOW)
     assert "GreaterThanOrEqual(ts_utc,2025-11-03T12:00)" in scan_detail(trend, "PushedFilters")
