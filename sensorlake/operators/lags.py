@@ -24,14 +24,20 @@ _SCHEMA = "city_a string, city_b string, lag_hours int, " + ", ".join(
 )
 
 
-def lagged_correlations(readings: DataFrame, pairs: DataFrame, max_lag: int) -> DataFrame:
+def stored_curves(readings: DataFrame, max_lag: int) -> DataFrame:
+    """Each city's daily curves, wide enough for shifts of up to ``max_lag`` hours either way."""
+    # Curves are many times larger in memory than on disk, so they are never to be broadcast.
+    return materialize(day_curves(readings, margin=max_lag).drop("n_readings")).hint("merge")
+
+
+def lagged_correlations(curves: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each pair, the correlation of ``city_a``'s PM2.5 with ``city_b``'s ``lag_hours`` later.
 
-    Lags with fewer than ``MIN_COMMON_HOURS`` matches or with a constant side are left out.
+    Every lag is tried that the :func:`stored_curves` allow. Those with fewer than
+    ``MIN_COMMON_HOURS`` matches or with a constant side are left out.
     """
-    # Curves are many times larger in memory than on disk, so they are never to be broadcast.
-    curves = materialize(day_curves(readings, margin=max_lag).drop("n_readings")).hint("merge")
-    of_a = curves.withColumn("curve", F.slice("curve", max_lag + 1, 24)).toDF("city_a", "day", "a")
+    own_day = F.expr("slice(curve, (size(curve) - 24) div 2 + 1, 24)")
+    of_a = curves.withColumn("curve", own_day).toDF("city_a", "day", "a")
     of_b = curves.toDF("city_b", "day", "b")
 
     n, a, b, aa, ab, bb = map(F.sum, _SUMS)

@@ -12,7 +12,8 @@ from sensorlake.functions.air_index import PM25_LIMIT
 from sensorlake.functions.clock import from_epoch_hour
 from sensorlake.operators import spatial
 from sensorlake.operators.graph import connected_components
-from sensorlake.operators.lags import lagged_correlations
+from sensorlake.operators.lags import lagged_correlations, stored_curves
+from sensorlake.operators.ranking import top_per_group
 from sensorlake.operators.skew import join_group_totals
 from sensorlake.operators.spatial import NEIGHBOURHOOD_KM
 from sensorlake.operators.timeline import consecutive_runs, daily_means, day_curves
@@ -96,7 +97,7 @@ def lead_lag(
     """For nearby cities, the shift at which their series agree best. Positive: a leads b."""
     best = F.max("correlation").over(Window.partitionBy("city_a", "city_b"))
     return (
-        lagged_correlations(readings, spatial.nearby_pairs(cities, km), max_lag)
+        lagged_correlations(stored_curves(readings, max_lag), spatial.nearby_pairs(cities, km))
         .withColumn("is_best", F.col("correlation") >= best - TOLERANCE)
         .where("is_best")
         .groupBy("city_a", "city_b")
@@ -120,9 +121,9 @@ def grid_map(readings: DataFrame, cities: DataFrame, km: float = NEIGHBOURHOOD_K
     )
 
 
-def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add each member's ``component``, which is its own ``node`` if unlinked, and its ``size``."""
-    grouped = members.join(connected_components(links), "node", "left").withColumn(
+    grouped = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
@@ -153,7 +154,7 @@ def smog_events(
         "node", F.concat(F.lit("hub "), "hub").alias("hub")
     )
     name = F.split("component", " ", 2)
-    return _with_component(members, links).select(
+    return _with_component(members, connected_components(links)).select(
         "city_slug",
         "day",
         name[0].cast("date").alias("event_day"),
@@ -167,14 +168,33 @@ def airsheds(
     cities: DataFrame,
     min_correlation: float = 0.6,
     km: float = NEIGHBOURHOOD_KM,
+    first_partners: int = 24,
 ) -> DataFrame:
-    """Group nearby cities whose PM2.5 moves together; a region is named by its least city."""
-    links = (
-        lagged_correlations(readings, spatial.nearby_pairs(cities, km), max_lag=0)
-        .where(F.col("correlation") >= min_correlation)
-        .select("city_a", "city_b")
-    )
+    """Group nearby cities whose PM2.5 moves together; a region is named by its least city.
+
+    Each city is first compared with some of its neighbours, which connects a dense cluster if it
+    shares its air. Of the other pairs, all those that are still apart are compared next. So the
+    result is exact for any ``first_partners``.
+    """
+    curves, pairs = stored_curves(readings, max_lag=0), spatial.nearby_pairs(cities, km)
+
+    def linked(some_pairs: DataFrame) -> DataFrame:
+        correlations = lagged_correlations(curves, some_pairs.select(*pairs.columns))
+        return correlations.where(F.col("correlation") >= min_correlation).select(*pairs.columns)
+
+    at_random = [F.xxhash64(*pairs.columns)]
+    tried = materialize(top_per_group(pairs, ["city_b"], at_random, first_partners))
+    regions = connected_components(linked(tried))
+    if not tried.where(F.col("place") == first_partners).isEmpty():
+        apart = (
+            pairs.join(regions.toDF("city_a", "region_a"), "city_a", "left")
+            .join(regions.toDF("city_b", "region_b"), "city_b", "left")
+            .where("(region_a = region_b) IS NOT TRUE")
+            .join(tried, pairs.columns, "left_anti")
+        )
+        regions = connected_components(regions.where("node != component").union(linked(apart)))
+
     members = cities.select("city_slug", F.col("city_slug").alias("node"))
-    return _with_component(members, links).select(
+    return _with_component(members, regions).select(
         "city_slug", F.col("component").alias("region"), F.col("size").alias("region_size")
     )

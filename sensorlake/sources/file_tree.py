@@ -9,6 +9,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from uuid import uuid4
 
 import pyarrow as pa
@@ -46,19 +47,26 @@ class FileTree:
         return numbers.mapInArrow(lister, "path string, size long")
 
     def read(self, listing: DataFrame) -> DataFrame:
-        """``path`` and binary ``content`` of the listed files, spread evenly over the cluster.
+        """``path`` and binary ``content`` of the listed files.
 
         The listing is fixed first, so a task that is repeated reads the same files even though new
-        ones have landed, and its total size sets the number of tasks. Files of one top folder with
-        similar names are read by the same task.
+        ones have landed. Each task gets about as many bytes, from files that follow each other by
+        top folder and name.
         """
-        total = Observation()
-        fixed = materialize(listing.observe(total, F.sum("size").alias("bytes")).select("path"))
-        tasks = max(self._tasks, (total.get["bytes"] or 0) // _TASK_BYTES)
-        folder_and_name = [F.substring_index("path", "/", end) for end in (1, -1)]
-        paths = fixed.repartitionByRange(tasks, *folder_and_name)
-        paths = paths.sortWithinPartitions(*folder_and_name)
-        return paths.mapInArrow(partial(_read_files, self.uri), "path string, content binary")
+        sizes = Observation()
+        fixed = materialize(
+            listing.observe(sizes, F.sum("size").alias("total"), F.avg("size").alias("mean"))
+        )
+        tasks = max(self._tasks, (sizes.get["total"] or 0) // _TASK_BYTES)
+        # Ranges are cut by rows, so a path is repeated in proportion to its file's size.
+        repeats = (1 + 4 * F.col("size") / (sizes.get["mean"] or 1)).cast("int")
+        in_order = [*(F.substring_index("path", "/", end) for end in (1, -1)), "path"]
+        return (
+            fixed.select(F.explode(F.array_repeat("path", repeats)).alias("path"))
+            .repartitionByRange(tasks, *in_order)
+            .sortWithinPartitions(*in_order)
+            .mapInArrow(partial(_read_files, self.uri), "path string, content binary")
+        )
 
     def add(self, files: DataFrame) -> int:
         """Write each ``content`` to its ``path``, and count the files that were new.
@@ -109,9 +117,10 @@ def _list_folders(uri: str, folders: list[str], suffix: str, numbers: Batches) -
 
 
 def _read_files(uri: str, paths: Batches) -> Batches:
+    """Read each file of a sorted list once, however often it is repeated there."""
     system, root = _connect(uri)
     files, size = [], 0
-    for (path,) in _rows(paths):
+    for (path,), _ in groupby(_rows(paths)):
         with system.open_input_file(f"{root}/{path}") as file:
             content = file.read()
         files.append((path, content))

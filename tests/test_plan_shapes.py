@@ -3,12 +3,14 @@
 import re
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from sensorlake.operators import bronze, gold, series, snapshots
 from sensorlake.plans.lake import Lake
 from sensorlake.queries.common import measurements, raw_files, readings
 from sensorlake.sources.raw_folder import RawFolder
 from tests.builders import NOW, land, text_file
-from tests.compare import physical_plan
+from tests.compare import physical_plan, rows
 
 
 def scan_detail(frame, name):
@@ -33,6 +35,15 @@ def test_a_citys_fetches_of_a_day_are_read_by_the_same_task(spark, tmp_path):
     assert places.count() < 50 + spark.sparkContext.defaultParallelism
 
 
+def test_a_few_large_files_are_spread_over_several_tasks(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    small = [text_file("{}", slug=f"a{number}") for number in range(50 * tasks)]
+    large = [text_file(" " * 50_000, slug=f"b{number}") for number in range(2 * tasks)]
+    files = RawFolder(spark, land(tmp_path, *small, *large)).files()
+    per_task = files.where("length(body) > 2").groupBy(F.spark_partition_id()).count()
+    assert max(rows(per_task, "count")) <= (4,)
+
+
 def test_the_trend_scans_only_its_week_and_its_columns(spark, data_dir):
     trend = gold.hourly_trend(readings(spark, data_dir, NOW), NOW)
     assert "GreaterThanOrEqual(ts_utc,2025-11-03T12:00)" in scan_detail(trend, "PushedFilters")

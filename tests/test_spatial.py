@@ -140,6 +140,13 @@ def test_airsheds_follow_chains_and_list_every_city(spark):
     ]
 
 
+def test_airsheds_are_exact_however_few_partners_are_tried_first(spark):
+    waves = np.random.default_rng(9).uniform(10, 90, (5, 48))
+    series = {f"c{number:02d}": waves[number % 5] for number in range(20)}
+    regions = regional.airsheds(readings(**series), cities(*map(city, series)), first_partners=2)
+    assert rows(regions) == [(slug, f"c{n % 5:02d}", 4) for n, slug in enumerate(series)]
+
+
 def test_components_of_long_chains_that_are_scattered_over_tasks(spark):
     names = [f"n{number:05d}" for number in np.random.default_rng(8).permutation(90_000)]
     chains = [names[:60_000], names[60_000:]]
