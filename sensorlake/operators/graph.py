@@ -8,32 +8,45 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.sources.storage import materialize
+from sensorlake.operators.skew import join_group_totals
+from sensorlake.sources.storage import discard, materialize
 
 # A task contracts this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a frame of two string columns, each ``node`` in it and its ``component``'s least node.
+    """For a frame of two columns of nodes, each ``node`` in it and its ``component``'s least node.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so long chains take few passes. Each pass first lets every task
-    collapse the links that it holds, which settles most local structure at once.
+    Nodes are strings or integers, and not null. Alternates the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so long chains take few
+    passes. Each pass first lets every task collapse the links that it holds, which settles most
+    local structure at once.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+    links = _contracted(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
     while True:
-        spread = links.hint("rebalance", "node")
-        links = materialize(spread.mapInPandas(_contract, "node string, parent string"))
         parents = (
             links.union(links.select("parent", "parent"))
             .groupBy("node")
             .agg(F.min("parent").alias("component"), F.max("parent").alias("other"))
         )
-        if parents.where(F.col("component") != F.col("other")).isEmpty():
+        if not parents.where(F.col("component") != F.col("other")).count():
             return parents.drop("other")
-        links = _small_star(_large_star(links))
+        earlier, links = links, _contracted(_small_star(_large_star(links)))
+        discard(earlier)
+
+
+def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes below ``n_nodes`` and links that fit in memory, the least node each reaches."""
+    least = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+        a, b = least[a], least[b]
+        a, b = a[a != b], b[a != b]
+    return least
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -43,7 +56,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node on its parent's least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select(
+    return join_group_totals(links, above, ["parent"], "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
@@ -52,21 +65,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(_least_parents(links), "node")
+        join_group_totals(links, _least_parents(links), ["node"])
         .select(moved.alias("node"), F.col("least").alias("parent"))
         .distinct()
     )
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return materialize(links.hint("rebalance", "node").mapInPandas(_contract, links.schema))
+
+
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace links with links from each node to the least node that they connect it with."""
     while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         numbers, names = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-        ends = numbers.reshape(-1, 2)
-        least = np.arange(len(names))
-        while (least[ends[:, 0]] != least[ends[:, 1]]).any():
-            np.minimum.at(least, least[ends].max(axis=1), least[ends].min(axis=1))
-            while (least != least[least]).any():
-                least = least[least]
+        least = least_connected(len(names), numbers[::2], numbers[1::2])
         has_children = np.bincount(least, minlength=len(names)) > 1
         yield pd.DataFrame({"node": names, "parent": names[least]})[~has_children]

@@ -11,13 +11,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
-def join_group_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_group_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows with aggregates of their own groups, of which one may hold most of the rows.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, so the
     totals get one of their own.
     """
-    return rows.join(totals.hint("rebalance"), list(keys))
+    return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
 def salted_join(
@@ -44,3 +46,15 @@ def salted_join(
     # Spark's size estimates ignore exploded rows, so it must not choose a broadcast by them.
     joined = copies.drop("n_parts").join(parts.drop("n_parts").hint("merge"), [*keys, "part"])
     return joined.drop("part")
+
+
+def with_chunks(rows: DataFrame, keys: Sequence[str], split_by: str, chunk_rows: int) -> DataFrame:
+    """Cut each group of several rows into ``n_chunks`` chunks of up to about ``chunk_rows`` rows.
+
+    A row's ``chunk`` comes from a hash of ``split_by``. Rows that are alone in their group have
+    nothing to be compared with, and are left out.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    totals = sizes.select(*keys, F.ceil(F.col("count") / chunk_rows).cast("int").alias("n_chunks"))
+    chunk = F.pmod(F.xxhash64(split_by), F.col("n_chunks")).cast("int")
+    return join_group_totals(rows, totals, keys).withColumn("chunk", chunk)

@@ -1,9 +1,10 @@
 """The shared folder for working data, and small metadata operations on any Hadoop file system."""
 
 import atexit
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it gets a folder that ends with the process.
+    Only a local session may leave the setting out. It then works in the folder that the variable
+    ``SENSORLAKE_WORK_DIR`` names, or else in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    temporary = tempfile.TemporaryDirectory(prefix="sensorlake-", ignore_cleanup_errors=True)
-    atexit.register(temporary.cleanup)
-    context.setCheckpointDir(temporary.name)
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = os.environ.get("SENSORLAKE_WORK_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -31,17 +30,6 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/sensorlake/{job}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
-
-    Unlike a checkpoint, a Parquet table in the shared folder tells Spark its true size, by which
-    later joins are planned, and lets later steps read only the columns they need.
-    """
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Location:
     """One path on the file system that Spark would use for it."""
 
@@ -121,3 +109,55 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder.path
     finally:
         folder.remove()
+
+
+class _Steps:
+    """The intermediate tables of one job, each with the folder that holds it."""
+
+    def __init__(self):
+        self.folders: dict[DataFrame, OwnFolder] = {}
+
+    def remove_all(self) -> None:
+        while self.folders:
+            self.folders.popitem()[1].remove()
+
+
+_PROCESS_STEPS = _Steps()
+_STEPS = ContextVar("steps", default=_PROCESS_STEPS)
+atexit.register(_PROCESS_STEPS.remove_all)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+
+    Unlike a checkpoint, a Parquet table in the shared folder tells Spark its true size, by which
+    later joins are planned, and lets later steps read only the columns they need. The table lasts
+    until it is discarded, or the :func:`temporary_steps` block around it or the process ends.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/sensorlake", "step")
+    try:
+        rows.write.parquet(folder.path, mode="append", compression="zstd")
+    except Exception:
+        folder.remove()
+        raise
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _STEPS.get().folders[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a result of :func:`materialize` that nothing will read any more."""
+    _STEPS.get().folders.pop(stored).remove()
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove at the end of a job, or of a ``with`` block, what it has materialized on the way."""
+    steps = _Steps()
+    outer = _STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _STEPS.reset(outer)
+        steps.remove_all()
