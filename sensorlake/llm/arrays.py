@@ -7,11 +7,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = ord(" ")
 END_OF_TEXT = 0
+BATCH_BYTES = 3 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python ``BATCH_BYTES`` at a time, unless the user has chosen a size.
+
+    By default a batch of documents takes dozens of MB, of which the JVM and the worker each hold
+    several copies outside the heap. The setting stays in the session, as results are lazy.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def map_texts(
@@ -25,6 +37,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(text)
 
 

@@ -11,6 +11,7 @@ import json
 import re
 import string
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlake.llm.arrays import as_lists, bounded_runs, map_texts, offsets_of, text_slices
+from sensorlake.llm.arrays import (
+    as_lists,
+    bound_batches,
+    bounded_runs,
+    map_texts,
+    offsets_of,
+    text_slices,
+)
 from sensorlake.llm.corpus import document_key
 from sensorlake.session import freeing_shuffles
 from sensorlake.sources.storage import discard, materialize
@@ -29,6 +37,7 @@ COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 128
 _SLICE_BYTES = 1 << 22
+_SLICES_PER_COUNT = 5
 _CODE_BYTES = 3
 _TOKENS_PER_BATCH = 1 << 19
 
@@ -143,10 +152,11 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     marks, spec = vocabulary.marks, docs.sparkSession.sparkContext.broadcast(vocabulary.json)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = text_slices(batch["text"], _SLICE_BYTES)
-            words = pa.chunked_array([split_words(part, marks).values for part in parts])
-            yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
+        parts = (part for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
+        words = (split_words(part, marks).values for part in parts)
+        while some := list(islice(words, _SLICES_PER_COUNT)):
+            counts = pa.chunked_array(some).value_counts()
+            yield pa.record_batch(counts.flatten(), names=["word", "count"])
 
     @F.arrow_udf("array<int>")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,6 +165,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = [tokenizer.encode(w, add_special_tokens=False).ids for w in words.to_pylist()]
             yield pa.array(ids, pa.list_(pa.int32()))
 
+    bound_batches(docs.sparkSession)
     counted = docs.select("text").mapInArrow(count_words, "word string, count long")
     distinct = counted.groupBy("word").agg(F.sum("count").alias("count"))
     return distinct.withColumn("ids", encode_words("word"))

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import END_OF_TEXT, fold, map_texts, random_words, text_slices
+from sensorlake.llm.arrays import (
+    END_OF_TEXT,
+    bound_batches,
+    fold,
+    map_texts,
+    random_words,
+    text_slices,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -92,6 +99,7 @@ def fit(
         if sums:
             yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
 
+    bound_batches(examples.sparkSession)
     totals = (
         sample.mapInArrow(bundle, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector").alias("axis", "value"))

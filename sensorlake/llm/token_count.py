@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sensorlake.llm.arrays import bound_batches
+
 # A task remembers the counts of this many words, if they are no longer than that.
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_LENGTH = 32
@@ -43,6 +45,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("n_tokens", count_tokens("text"))
 
 
