@@ -39,7 +39,7 @@ _COMMON_WORD_BYTES = 128
 _SLICE_BYTES = 1 << 22
 _SLICES_PER_COUNT = 5
 _CODE_BYTES = 3
-_TOKENS_PER_BATCH = 1 << 19
+_IDS_PER_ROW = 16
 
 # The characters that the tokenizer takes as white space (Unicode's White_Space).
 _WHITE_SPACE = string.whitespace + "".join(
@@ -134,17 +134,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For rows of ``doc_id`` and ``token_ids``, these two and the decoded ``text``.
 
-    Special tokens are spelt out. Null and unknown ids are left out of both, a null list is an
-    empty one, and bytes that aren't UTF-8 become U+FFFD. The ids are joined with the pieces, whose
-    number the vocabulary fixes, by broadcast. That keeps a document's rows together and in order,
-    so they are stitched together again without a shuffle.
+    Special tokens are spelt out. Null and unknown ids give no text, a null list becomes an empty
+    one, and bytes that aren't UTF-8 become U+FFFD.
+
+    The ids are joined with the pieces, whose number the vocabulary fixes, by broadcast. That keeps
+    a document's rows together and in order, so they are stitched together again without a shuffle.
+    Handing a row on costs far more than a look-up, so each row joins several neighbouring ids.
     """
-    ids = F.posexplode_outer(F.col("token_ids").cast("array<int>")).alias("position", "id")
-    pieces = F.broadcast(vocabulary.pieces(encoded.sparkSession))
-    tokens = encoded.select(F.col("doc_id").cast("long"), ids).join(pieces, "id", "left")
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    tokens = tokens.select("doc_id", is_first.alias("is_first"), "id", "piece")
-    return tokens.mapInArrow(_stitch, "doc_id long, token_ids array<int>, text string")
+    pieces = F.broadcast(materialize(vocabulary.pieces(encoded.sparkSession)))
+    ids, start, places = F.col("token_ids"), F.col("start"), range(_IDS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    rows = (
+        encoded.select(F.col("doc_id").cast("long"), ids)
+        .withColumn("token_ids", F.coalesce(ids.cast("array<int>"), F.array()))
+        .withColumn("start", F.explode(starts))
+        .select(
+            "doc_id",
+            F.when(start == 0, ids).alias("token_ids"),
+            *(F.get(ids, start + place).alias(f"id_{place}") for place in places),
+        )
+    )
+    for place in places:
+        rows = rows.join(pieces.toDF(f"id_{place}", f"piece_{place}"), f"id_{place}", "left")
+    data = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places))
+    bound_batches(encoded.sparkSession)
+    return rows.select("doc_id", "token_ids", data.alias("data")).mapInArrow(
+        _stitch, "doc_id long, token_ids array<int>, text string"
+    )
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -254,26 +270,26 @@ def _fill(skeletons: pa.Array, common_ids: pa.ListArray, rare_ids: pa.ListArray)
 
 
 def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather a stream of tokens into documents, which may reach over several batches."""
-    waiting, n_waiting = [], 0
+    """Gather rows into documents. Each begins with the row that has its ids, and may span batches."""
+    waiting = []
     for batch in batches:
-        if n_waiting >= _TOKENS_PER_BATCH and (start := batch["is_first"].index(True).as_py()) >= 0:
-            yield _documents([*waiting, batch[:start]])
-            waiting, n_waiting, batch = [], 0, batch[start:]
+        firsts = _first_rows(batch)
+        if len(firsts):
+            yield _documents([*waiting, batch[: firsts[-1]]])
+            waiting, batch = [], batch[firsts[-1] :]
         waiting.append(batch)
-        n_waiting += len(batch)
-    if n_waiting:
+    if waiting:
         yield _documents(waiting)
 
 
+def _first_rows(rows: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(rows["token_ids"].is_valid())
+
+
 def _documents(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(batches)
-    starts = pc.indices_nonzero(tokens["is_first"]).to_numpy().astype(np.int64)
-    doc_ids, offsets = tokens["doc_id"].take(starts), np.append(starts, len(tokens))
-    if tokens["piece"].null_count:
-        known = pc.indices_nonzero(tokens["piece"].is_valid())
-        tokens, offsets = tokens.take(known), np.searchsorted(known, offsets)
-    joined = pc.binary_join(as_lists(offsets, tokens["piece"].cast(pa.binary())), b"")
-    texts = pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
-    columns = {"doc_id": doc_ids, "token_ids": as_lists(offsets, tokens["id"]), "text": texts}
-    return pa.record_batch(columns)
+    rows = pa.concat_batches(batches)
+    firsts = _first_rows(rows)
+    parts = as_lists(np.append(firsts, len(rows)), rows["data"].cast(pa.binary()))
+    texts = [data.decode(errors="replace") for data in pc.binary_join(parts, b"").to_pylist()]
+    documents = rows.select(["doc_id", "token_ids"]).take(firsts)
+    return documents.append_column("text", pa.array(texts, pa.string()))
