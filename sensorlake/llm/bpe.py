@@ -116,16 +116,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         table = materialize(word_table(docs, vocabulary))
         common = spark.sparkContext.broadcast(_commonest(table, common_words))
         words = map_texts(rare_words, "text", "array<string>", _SLICE_BYTES)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-        rare = materialize(
-            keyed.select("key", words.alias("words"))
-            .distinct()
-            .select("key", F.posexplode("words").alias("position", "word"))
+        placed = materialize(
+            keyed.select("key", F.posexplode(words).alias("position", "word"))
             .join(table.hint("merge"), "word")
-            .groupBy("key")
-            .agg(in_order.alias("rare_ids"))
+            .select("key", "position", "ids")
         )
-    discard(table)
+        discard(table)
+        # A set, since repeated rows share their key.
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        rare = materialize(placed.groupBy("key").agg(in_order.alias("rare_ids")))
+        discard(placed)
     packed = map_texts(skeleton, "text", "binary", _SLICE_BYTES)
     joined = keyed.select("key", packed.alias("skeleton")).join(rare.hint("merge"), "key", "left")
     return joined.select("key.doc_id", fill("skeleton", "rare_ids").alias("token_ids"))
