@@ -76,8 +76,8 @@ def fit(
     """Learn prototypes from rows of ``text`` and ``lang``; ``dimensions`` is a multiple of 64.
 
     Of a language with more than ``examples_per_language`` rows, a hash of the text picks about
-    that many. Rows without a language or without a letter teach nothing. Tasks add up their own
-    profiles, so only sums are shuffled, and one vector per language is collected.
+    that many. Copies count once, and rows without a language or without a letter teach nothing.
+    Tasks add up their own profiles, and one vector per language is collected.
     """
     if dimensions < 64 * _GRAM_LETTERS or dimensions % 64:
         raise ValueError(f"dimensions must be a multiple of 64, from {64 * _GRAM_LETTERS} on")
@@ -86,7 +86,7 @@ def fit(
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     chosen = F.pmod(F.xxhash64("text"), F.col("count")) < examples_per_language
-    sample = examples.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang")
+    sample = examples.join(F.broadcast(sizes), "lang").where(chosen).drop("count").distinct()
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
