@@ -139,11 +139,19 @@ def with_secrets(
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
-def redact(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
-    """All rows, with each secret in ``text`` replaced by the mask and nothing else changed."""
+def redact(
+    docs: DataFrame, model: SecretModel, path: str = "source", length: str | None = None
+) -> DataFrame:
+    """All rows, with each secret in ``text`` replaced by the mask. Clean rows stay as they are.
+
+    ``length`` may name a column with the text's length, which then follows the change.
+    """
     scanned = with_secrets(docs.select(F.struct("*").alias("whole"), "text", path), model, path)
     changed = F.col("whole").withField("text", F.col("redacted"))
-    return scanned.select(F.inline(F.array(changed)))
+    if length:
+        changed = changed.withField(length, F.length("redacted"))
+    row = F.when(F.size("secrets") > 0, changed).otherwise(F.col("whole"))
+    return scanned.select(F.inline(F.array(row)))
 
 
 def _candidates(text: str, path: str) -> Column:
