@@ -39,9 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and bring ``n_chars`` up to date. Every row stays, and a null text null."""
-    redacted = secret_scan.redact(docs, secret_scan.fit(starter_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, and let ``n_chars`` follow. Every row stays, and a null text null."""
+    return secret_scan.redact(docs, secret_scan.fit(starter_findings(spark)), length="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
