@@ -40,14 +40,18 @@ class UrlModel:
 
     def block_score(self, host: Column, path: Column) -> Column:
         """The probability that an address should be blocked."""
-        weights = _constant(self.weights, "array<double>")
-        # For a long, hash() is the function by which HashingTF chose the bucket in training.
-        margin = F.aggregate(
-            grams(host, path),
-            F.lit(self.intercept),
-            lambda total, gram: total + weights[F.pmod(F.hash(gram), len(self.weights))],
-        )
-        return 1 / (1 + F.exp(-margin))
+
+        def margin(weights: Column) -> Column:
+            # For a long, hash() is the function by which HashingTF chose the bucket in training.
+            return F.aggregate(
+                grams(host, path),
+                F.lit(self.intercept),
+                lambda total, gram: total + weights[F.pmod(F.hash(gram), len(self.weights))],
+            )
+
+        # Passed through a list of one, the weights aren't parsed for each gram of a local table.
+        margins = F.transform(_constant([self.weights], "array<array<double>>"), margin)
+        return 1 / (1 + F.exp(-margins[0]))
 
 
 def fit(
