@@ -1,88 +1,107 @@
-"""Correlate the PM2.5 series of pairs of cities, at several shifts in time.
+"""Correlate the PM2.5 series of nearby cities, at several shifts in time.
 
-Hours never become rows. Spark brings together the two curves of each pair and day, NumPy reduces
-each batch of them to a few sums per pair and shift, and Spark adds those up.
+Pairs of cities are never shuffled. Spark brings together the series of two neighbouring tiles, and
+a few matrix products then give the sums for all their pairs at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.timeline import day_curves
-from sensorlake.sources.storage import materialize
+from sensorlake.functions.clock import epoch_hour
+from sensorlake.operators.spatial import are_near, coordinates, tiling
+from sensorlake.session import fixed_partitions
 
 MIN_COMMON_HOURS = 48
 
-_PAIR = ["city_a", "city_b"]
-_SUMS = ("n", "a", "b", "aa", "ab", "bb")
-_FIGURES = (*_SUMS, "a_min", "a_max", "b_min", "b_max")
-_SCHEMA = "city_a string, city_b string, lag_hours int, " + ", ".join(
-    f"{name} double" for name in _FIGURES
-)
+_TILE_CITIES = 128
+_HOURS_AT_ONCE = 512
 
 
-def stored_curves(readings: DataFrame, max_lag: int) -> DataFrame:
-    """Each city's daily curves, wide enough for shifts of up to ``max_lag`` hours either way."""
-    # Curves are many times larger in memory than on disk, so they are never to be broadcast.
-    return materialize(day_curves(readings, margin=max_lag).drop("n_readings")).hint("merge")
+class Correlations(NamedTuple):
+    """Pairs ``a`` < ``b`` of places in the sorted ``slugs``, with a row of figures for each lag.
 
-
-def lagged_correlations(curves: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair, the correlation of ``city_a``'s PM2.5 with ``city_b``'s ``lag_hours`` later.
-
-    Every lag is tried that the :func:`stored_curves` allow. Those with fewer than
-    ``MIN_COMMON_HOURS`` matches or with a constant side are left out.
+    At lag k, a's hour t is matched with b's hour t + k. The correlation is minus infinity if there
+    are under ``MIN_COMMON_HOURS`` matches, or a side is constant in them.
     """
-    own_day = F.expr("slice(curve, (size(curve) - 24) div 2 + 1, 24)")
-    of_a = curves.withColumn("curve", own_day).toDF("city_a", "day", "a")
-    of_b = curves.toDF("city_b", "day", "b")
 
-    n, a, b, aa, ab, bb = map(F.sum, _SUMS)
-    correlation = F.try_divide(n * ab - a * b, F.sqrt((n * aa - a * a) * (n * bb - b * b)))
-    both_vary = (F.min("a_min") < F.max("a_max")) & (F.min("b_min") < F.max("b_max"))
+    slugs: pa.Array
+    a: np.ndarray
+    b: np.ndarray
+    n_matches: np.ndarray
+    correlation: np.ndarray
+
+
+def compare_neighbours(
+    readings: DataFrame,
+    cities: DataFrame,
+    km: float,
+    max_lag: int,
+    summarise: Callable[[Correlations], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``summarise`` makes of the pairs within ``km``, at lags from -``max_lag`` upwards."""
+    members, reach = tiling(cities, km, _TILE_CITIES)
+    meetings = reach.where("tile != other OR n_cities > 1").select(
+        "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    )
+    reading = F.struct(epoch_hour(F.col("ts_utc")).alias("hour"), "pm2_5")
+    series = readings.groupBy("city_slug").agg(F.collect_list(reading).alias("series"))
     return (
-        pairs.join(of_a, "city_a")
-        .join(of_b, ["city_b", "day"])
-        .repartition(*_PAIR)
-        .sortWithinPartitions(*_PAIR)
-        .mapInArrow(_figures_by_lag, _SCHEMA)
-        .groupBy(*_PAIR, "lag_hours")
-        .agg(n.cast("long").alias("n_matches"), F.when(both_vary, correlation).alias("correlation"))
-        .where(F.col("n_matches") >= MIN_COMMON_HOURS)
-        .dropna(subset="correlation")
+        series.select("city_slug", "series.hour", "series.pm2_5")
+        .join(members.join(meetings, "tile").hint("merge"), "city_slug")
+        .repartition(fixed_partitions(cities.sparkSession), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(lambda tiles: summarise(_correlate(tiles, km, max_lag)), schema)
     )
 
 
-def _figures_by_lag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        own, widened = (_hours_by_days(batch[side]) for side in "ab")
-        firsts = np.flatnonzero(~batch.select(_PAIR).to_pandas().duplicated())
-        pairs = {name: batch[name].take(firsts) for name in _PAIR}
-        max_lag = (len(widened) - len(own)) // 2
-        for lag in range(-max_lag, max_lag + 1):
-            figures = _matched_figures(own, widened[max_lag + lag :][: len(own)], firsts)
-            lags = np.full(len(firsts), lag, "int32")
-            yield pa.record_batch({**pairs, "lag_hours": lags, **figures})
-
-
-def _hours_by_days(curves: pa.ListArray) -> np.ndarray:
-    values = curves.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(curves), -1).T)
-
-
-def _matched_figures(a: np.ndarray, b: np.ndarray, firsts: np.ndarray) -> dict[str, np.ndarray]:
-    """The figures of the hours that both sides have, for runs of days that begin at ``firsts``."""
-    matched = ~np.isnan(a + b)
-    a, b = np.where(matched, a, 0), np.where(matched, b, 0)
-    unmatched = np.where(matched, 0, np.inf)
-
-    def per_run(combine: np.ufunc, hours: np.ndarray) -> np.ndarray:
-        return combine.reduceat(combine.reduce(hours, dtype=float), firsts)
-
-    figures = [per_run(np.add, term) for term in (matched, a, b, a * a, a * b, b * b)]
-    for side in (a, b):
-        figures += [per_run(np.minimum, side + unmatched), per_run(np.maximum, side - unmatched)]
-    return dict(zip(_FIGURES, figures))
+def _correlate(tiles: pa.Table, km: float, max_lag: int) -> Correlations:
+    tiles = tiles.sort_by("city_slug").combine_chunks().to_batches()[0]
+    left, right = (np.flatnonzero(pc.equal(tiles["tile"], tiles[end])) for end in ("low", "high"))
+    points = coordinates(tiles["point"])
+    near = are_near(points[left], points[right], km)
+    i, j = np.nonzero(np.triu(near, 1) if tiles["low"][0] == tiles["high"][0] else near)
+
+    sums = np.zeros((11, 2 * max_lag + 1, len(i)))
+    for terms in _blocks_of_terms(tiles, max_lag) if len(i) else ():
+        own, others = terms[:, left, max_lag : max_lag + _HOURS_AT_ONCE], terms[:, right]
+        for shift in range(2 * max_lag + 1):
+            theirs = others[:, :, shift : shift + _HOURS_AT_ONCE].transpose(0, 2, 1)
+            products = np.concatenate([own @ theirs[0], own[0] @ theirs, own[1:2] @ theirs[1]])
+            sums[:, shift] += products[:, i, j]
+
+    n, a, aa, ranks_a, squares_a, _, b, bb, ranks_b, squares_b, ab = sums
+    with np.errstate(all="ignore"):
+        correlation = (n * ab - a * b) / np.sqrt((n * aa - a * a) * (n * bb - b * b))
+        eligible = (n >= MIN_COMMON_HOURS) & np.isfinite(correlation)
+        for ranks, squares in ((ranks_a, squares_a), (ranks_b, squares_b)):
+            eligible &= (ranks % n != 0) | (squares != ranks / n * ranks)
+    figures = np.stack([n, np.where(eligible, correlation, -np.inf)])
+    figures = np.where(left[i] < right[j], figures, figures[:, ::-1])
+    return Correlations(tiles["city_slug"], *np.sort([left[i], right[j]], axis=0), *figures)
+
+
+def _blocks_of_terms(tiles: pa.RecordBatch, margin: int) -> Iterator[np.ndarray]:
+    """For each block of hours, matrices of cities by hours: 1, x, x², rank of x and its square.
+
+    All are 0 where there is no reading. Sums of ranks are exact, and tell if a side is constant.
+    """
+    series = [values.values.to_numpy() for values in tiles["pm2_5"]]
+    centred = np.concatenate([values - np.median(values) for values in series])
+    ranks = np.concatenate([np.unique(values, return_inverse=True)[1] for values in series])
+    terms = np.stack([np.ones(len(ranks)), centred, centred**2, ranks, ranks**2])
+    city = np.arange(len(series)).repeat(list(map(len, series)))
+    hours = tiles["hour"].flatten().to_numpy()
+    in_time = np.argsort(hours)
+    for start in np.unique(hours // _HOURS_AT_ONCE) * _HOURS_AT_ONCE - margin:
+        block = np.zeros((len(terms), len(series), _HOURS_AT_ONCE + 2 * margin))
+        first, last = np.searchsorted(hours, [start, start + block.shape[2]], sorter=in_time)
+        some = in_time[first:last]
+        block[:, city[some], hours[some] - start] = terms[:, some]
+        yield block

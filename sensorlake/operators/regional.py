@@ -1,73 +1,44 @@
 """What nearby cities' readings say about each other.
 
-Readings are packed into one curve per city and day before they meet their neighbours, so the joins
-move a 24th of the rows. Positions are those of the city list; unlisted cities take no part.
+Readings travel as whole curves between tiles of cities, and pairs of cities are formed only inside
+a task. Positions are those of the city list; unlisted cities take no part.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.config import READING_KEY, TOLERANCE
 from sensorlake.functions.air_index import PM25_LIMIT
 from sensorlake.functions.clock import from_epoch_hour
 from sensorlake.operators import spatial
-from sensorlake.operators.graph import connected_components
-from sensorlake.operators.lags import lagged_correlations, stored_curves
-from sensorlake.operators.ranking import top_per_group
+from sensorlake.operators.graph import connected_components, least_connected
+from sensorlake.operators.lags import Correlations, compare_neighbours
 from sensorlake.operators.skew import join_group_totals
-from sensorlake.operators.spatial import NEIGHBOURHOOD_KM
+from sensorlake.operators.spatial import NEIGHBOURHOOD_KM, are_near, coordinates
 from sensorlake.operators.timeline import consecutive_runs, daily_means, day_curves
 from sensorlake.session import fixed_partitions
 from sensorlake.sources.storage import materialize
 
+# A task checks up to this many cities against their surroundings, on as many days as give that many
+# curves, and looks at so many values at a time.
+_HOME_CITIES = 4096
+_CURVES_PER_TASK = 20_000
+_VALUES_AT_ONCE = 1 << 20
 
-def _hours_in_question(curves: DataFrame, min_difference: float) -> DataFrame:
-    """Unpack the curves of neighbourhoods, but only at hours in which a city may stand out.
-
-    No value is negative, so one can only differ that much from a median by lying above it. It then
-    lies at least as far above the neighbourhood's lowest value, which needs no sorting.
-    """
-
-    def by_hour(aggregate: str) -> Column:
-        each = (f"{aggregate.format(h)} OVER (PARTITION BY neighbourhood, day)" for h in range(24))
-        return F.expr(f"array({', '.join(each)})")
-
-    bounds = {"low": by_hour("min(curve[{}])"), "high": by_hour("max(if(at_home, curve[{}], 0))")}
-    low, high = (F.col(name)[F.col("hour")] for name in bounds)
-    return (
-        curves.repartition(fixed_partitions(curves.sparkSession), "neighbourhood", "day")
-        .withColumns(bounds)
-        .select("*", F.posexplode("curve").alias("hour", "pm2_5"))
-        .where(F.col("pm2_5").isNotNull() & (high - low > F.greatest(low, F.lit(min_difference))))
-    )
-
-
-def _with_median_of_others(rows: DataFrame, *group: str) -> DataFrame:
-    """Add the number of the other rows in each row's group, and their exact median PM2.5.
-
-    A group is sorted once for all its rows. Leaving one row out moves the middle of the rest by
-    one place at most, so three values of the group are all that any row needs.
-    """
-    ascending = Window.partitionBy(*group).orderBy("pm2_5")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank, others = F.col("rank"), F.col("n_neighbours")
-    lower, upper = F.shiftright(others - 1, 1), F.shiftright(others, 1)
-    middle = (F.max(F.when(rank == lower + i, F.col("pm2_5"))).over(whole) for i in range(3))
-
-    def other_at(place: Column) -> Column:
-        return F.get("middle", (place - lower).cast("int") + (rank <= place).cast("int"))
-
-    return (
-        rows.withColumns(
-            {
-                "rank": F.row_number().over(ascending) - 1,
-                "n_neighbours": F.count("*").over(whole) - 1,
-            }
-        )
-        .where(others > 0)
-        .withColumn("middle", F.array(*middle))
-        .withColumn("neighbour_median", (other_at(lower) + other_at(upper)) / 2)
-    )
+_MEDIANS = pa.schema(
+    {
+        "city_slug": pa.string(),
+        "hour": pa.int64(),
+        "pm2_5": pa.float64(),
+        "n_neighbours": pa.int64(),
+        "neighbour_median": pa.float64(),
+    }
+)
 
 
 def disagreements(
@@ -78,32 +49,93 @@ def disagreements(
     min_difference: float = 50.0,
 ) -> DataFrame:
     """Readings that differ from their neighbours' median by more than that median itself."""
-    members = spatial.neighbourhoods(cities, km).hint("merge")
-    hours = _hours_in_question(day_curves(readings).join(members, "city_slug"), min_difference)
+    members, reach = spatial.tiling(cities, km, _HOME_CITIES)
+    around = F.sum("n_cities").over(Window.partitionBy("other"))
+    routes = members.join(reach.withColumn("n_days", F.ceil(_CURVES_PER_TASK / around)), "tile")
+    curves = (
+        day_curves(readings)
+        .join(routes.hint("merge"), "city_slug")
+        .withColumns({"day": F.unix_date("day"), "at_home": F.col("tile") == F.col("other")})
+        .withColumn("period", F.floor(F.col("day") / F.col("n_days")))
+        .select("other", "period", "city_slug", "point", "at_home", "day", "curve")
+    )
+
+    def medians(group: pa.Table) -> pa.Table:
+        batches = _neighbour_medians(group.combine_chunks().to_batches()[0], km, min_difference)
+        return pa.Table.from_batches(batches, _MEDIANS)
+
     median = F.col("neighbour_median")
     allowed = F.greatest(median, F.lit(min_difference)) + TOLERANCE
     return (
-        _with_median_of_others(hours, "neighbourhood", "day", "hour")
-        .where(F.col("at_home") & (F.col("n_neighbours") >= min_neighbours))
+        curves.repartition(fixed_partitions(cities.sparkSession), "other", "period")
+        .groupBy("other", "period")
+        .applyInArrow(medians, from_arrow_schema(_MEDIANS))
+        .where(F.col("n_neighbours") >= max(min_neighbours, 1))
         .where(F.abs(F.col("pm2_5") - median) > allowed)
-        .withColumn("ts_utc", from_epoch_hour(F.unix_date("day") * 24 + F.col("hour")))
+        .withColumn("ts_utc", from_epoch_hour(F.col("hour")))
         .select(*READING_KEY, "pm2_5", "n_neighbours", "neighbour_median")
     )
 
 
+def _neighbour_medians(
+    curves: pa.RecordBatch, km: float, min_difference: float
+) -> Iterator[pa.RecordBatch]:
+    """The neighbours' median for each reading at home that may stand out. An hour is sorted once.
+
+    No value is negative, so one can only differ that much from a median by lying above it. It then
+    lies at least as far above the hour's lowest value.
+    """
+    slugs = curves["city_slug"].dictionary_encode()
+    _, first_row, city_of = np.unique(slugs.indices, return_index=True, return_inverse=True)
+    days, day_of = np.unique(curves["day"], return_inverse=True)
+    points = coordinates(curves["point"])[first_row]
+    values = np.full((len(points), len(days), 24), np.nan)
+    values[city_of, day_of] = np.reshape(np.asarray(curves["curve"].flatten()), (-1, 24))
+    values = values.reshape(len(points), -1)
+    order, ascending = np.argsort(values.T), np.sort(values.T)
+
+    lowest, at_home = ascending[:, 0], np.asarray(curves["at_home"])[first_row, None]
+    suspects = np.argwhere(at_home & (values - lowest > np.maximum(lowest, min_difference)))
+    step = max(_VALUES_AT_ONCE // len(points), 1)
+    for first in range(0, len(suspects), step):
+        city, hour = suspects[first : first + step].T
+        homes, home = np.unique(city, return_inverse=True)
+        near = are_near(points[homes], points, km)
+        near[np.arange(len(homes)), homes] = False
+        so_far = np.cumsum(near[home[:, None], order[hour]] & ~np.isnan(ascending[hour]), axis=1)
+        count = so_far[:, -1:]
+        middle = (np.argmax(so_far > place, axis=1) for place in ((count - 1) // 2, count // 2))
+        found = [
+            slugs.dictionary.take(city),
+            days[hour // 24] * 24 + hour % 24,
+            values[city, hour],
+            count.ravel(),
+            sum(ascending[hour, place] for place in middle) / 2,
+        ]
+        yield pa.record_batch(found, schema=_MEDIANS)
+
+
 def lead_lag(
     readings: DataFrame, cities: DataFrame, max_lag: int = 6, km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
     """For nearby cities, the shift at which their series agree best. Positive: a leads b."""
-    best = F.max("correlation").over(Window.partitionBy("city_a", "city_b"))
-    return (
-        lagged_correlations(stored_curves(readings, max_lag), spatial.nearby_pairs(cities, km))
-        .withColumn("is_best", F.col("correlation") >= best - TOLERANCE)
-        .where("is_best")
-        .groupBy("city_a", "city_b")
-        .agg(F.min(F.struct("lag_hours", "n_matches", "correlation")).alias("best"))
-        .select("city_a", "city_b", "best.*")
-    )
+
+    def best_lags(pairs: Correlations) -> pa.Table:
+        greatest = pairs.correlation.max(axis=0)
+        pair = np.flatnonzero(np.isfinite(greatest))
+        lag = np.argmax(pairs.correlation >= greatest - TOLERANCE, axis=0)[pair]
+        return pa.table(
+            {
+                "city_a": pairs.slugs.take(pairs.a[pair]),
+                "city_b": pairs.slugs.take(pairs.b[pair]),
+                "lag_hours": (lag - max_lag).astype(np.int32),
+                "n_matches": pairs.n_matches[lag, pair].astype(np.int64),
+                "correlation": pairs.correlation[lag, pair],
+            }
+        )
+
+    schema = "city_a string, city_b string, lag_hours int, n_matches long, correlation double"
+    return compare_neighbours(readings, cities, km, max_lag, best_lags, schema)
 
 
 def grid_map(readings: DataFrame, cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
@@ -168,32 +200,20 @@ def airsheds(
     cities: DataFrame,
     min_correlation: float = 0.6,
     km: float = NEIGHBOURHOOD_KM,
-    first_partners: int = 24,
 ) -> DataFrame:
     """Group nearby cities whose PM2.5 moves together; a region is named by its least city.
 
-    Each city is first compared with some of its neighbours, which connects a dense cluster if it
-    shares its air. Of the other pairs, all those that are still apart are compared next. So the
-    result is exact for any ``first_partners``.
+    A task returns a spanning forest of the links that it finds, so no pairs are emitted.
     """
-    curves, pairs = stored_curves(readings, max_lag=0), spatial.nearby_pairs(cities, km)
-
-    def linked(some_pairs: DataFrame) -> DataFrame:
-        correlations = lagged_correlations(curves, some_pairs.select(*pairs.columns))
-        return correlations.where(F.col("correlation") >= min_correlation).select(*pairs.columns)
-
-    at_random = [F.xxhash64(*pairs.columns)]
-    tried = materialize(top_per_group(pairs, ["city_b"], at_random, first_partners))
-    regions = connected_components(linked(tried))
-    if not tried.where(F.col("place") == first_partners).isEmpty():
-        apart = (
-            pairs.join(regions.toDF("city_a", "region_a"), "city_a", "left")
-            .join(regions.toDF("city_b", "region_b"), "city_b", "left")
-            .where("(region_a = region_b) IS NOT TRUE")
-            .join(tried, pairs.columns, "left_anti")
-        )
-        regions = connected_components(regions.where("node != component").union(linked(apart)))
 
+    def forest(pairs: Correlations) -> pa.Table:
+        linked = pairs.correlation[0] >= min_correlation
+        least = least_connected(len(pairs.slugs), pairs.a[linked], pairs.b[linked])
+        links = pa.table({"a": pairs.slugs, "b": pairs.slugs.take(least)})
+        return links.filter(least != np.arange(len(least)))
+
+    links = compare_neighbours(readings, cities, km, 0, forest, "a string, b string")
+    regions = connected_components(links)
     members = cities.select("city_slug", F.col("city_slug").alias("node"))
     return _with_component(members, regions).select(
         "city_slug", F.col("component").alias("region"), F.col("size").alias("region_size")

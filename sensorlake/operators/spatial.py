@@ -6,13 +6,17 @@ never longer than the way over the surface, so the cubes around a point hold all
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, surface_point
 from sensorlake.operators.ranking import top_per_group
-from sensorlake.operators.skew import salted_join
+from sensorlake.operators.skew import join_group_totals, salted_join
+from sensorlake.sources.storage import materialize
 
 NEIGHBOURHOOD_KM = 30.0
 
@@ -59,40 +63,60 @@ def _measure(seekers: DataFrame, placed: DataFrame, cube: Sequence[str]) -> Data
     return met.withColumn("distance_km", distance_km(F.col("point"), F.col("neighbour_point")))
 
 
-def _cities_around(seekers: DataFrame, points: DataFrame, km: float) -> DataFrame:
-    """Repeat each seeker for every ``neighbour_slug`` at most ``km`` from its ``point``."""
-    size = F.lit(max(km, _FINEST_KM))
-    met = _measure(_in_cubes_around(seekers, size, F.lit(km)), _in_own_cube(points, size), AXES)
-    return met.where(F.col("distance_km") <= km)
+def _box() -> Column:
+    """Aggregate: the corners ``low`` and ``high`` of the least box around the points."""
+    corners = {"low": F.min, "high": F.max}
+    return F.struct(
+        *(
+            F.struct(*(end(f"point.{axis}").alias(axis) for axis in AXES)).alias(name)
+            for name, end in corners.items()
+        )
+    )
 
 
-def nearby_pairs(cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
-    """The cities at most ``km`` apart, each pair once: ``city_a`` has the lesser slug."""
-    points = _points(cities)
-    return (
-        _cities_around(points, points, km)
-        .select(F.col("city_slug").alias("city_a"), F.col("neighbour_slug").alias("city_b"))
-        .where(F.col("city_a") < F.col("city_b"))
-    )
+def _reaches_box(low: str, high: str, km: float) -> Column:
+    """Whether anything between two corners may lie within ``km`` of ``box``."""
+    gaps = (f"greatest(box.low.{a} - {high}.{a}, {low}.{a} - box.high.{a}, 0D)" for a in AXES)
+    return F.sqrt(sum(gap * gap for gap in map(F.expr, gaps))) <= km + _MARGIN_KM
 
 
-def neighbourhoods(cities: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
-    """The distinct sets of cities within ``km`` of a city, as ``neighbourhood`` and ``city_slug``.
+class Tiling(NamedTuple):
+    """Each city's ``point`` and ``tile``, and each ``other`` in a tile's reach, itself too."""
 
-    Every city is ``at_home`` in one of them: the set around itself. The cities of a tight cluster
-    share theirs, so the cluster gives one row per city and not one per pair. Cities that share a
-    position are searched for once.
+    members: DataFrame
+    reach: DataFrame
+
+
+def tiling(cities: DataFrame, km: float, tile_cities: int) -> Tiling:
+    """Deal the cities of each cube into tiles of up to about ``tile_cities``.
+
+    Cities within ``km`` lie in tiles that reach each other, so data can travel once per pair of
+    tiles and not once per pair of cities. A row of ``reach`` also has its tile's ``n_cities``.
     """
-    points = _points(cities)
-    # A set is named by 128 bits that don't depend on the order of its members.
-    around = Window.partitionBy("point")
-    halves = (F.bit_xor(F.xxhash64(F.lit(i), "neighbour_slug")).over(around) for i in range(2))
-    return (
-        _cities_around(points.select("point").distinct(), points, km)
-        .withColumn("neighbourhood", F.concat_ws("-", *map(F.hex, halves)))
-        .groupBy("neighbourhood", F.col("neighbour_slug").alias("city_slug"))
-        .agg(F.bool_or(F.col("point") == F.col("neighbour_point")).alias("at_home"))
+    placed = _in_own_cube(_points(cities), F.lit(km + _MARGIN_KM))
+    sizes = placed.groupBy(*AXES).agg(F.ceil(F.count("*") / tile_cities).alias("n_tiles"))
+    tile = F.concat_ws(" ", *AXES, F.pmod(F.xxhash64("city_slug"), F.col("n_tiles")))
+    members = materialize(join_group_totals(placed, sizes, AXES).withColumn("tile", tile))
+
+    tiles = members.groupBy(*AXES, "tile").agg(_box().alias("box"), F.count("*").alias("n_cities"))
+    others = tiles.drop("n_cities").withColumnsRenamed({"tile": "other", "box": "theirs"})
+    for axis in AXES:
+        others = others.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    reach = (
+        tiles.join(others.hint("merge"), list(AXES))
+        .where(_reaches_box("theirs.low", "theirs.high", km))
+        .select("tile", "other", "n_cities")
     )
+    return Tiling(members.select("city_slug", "point", "tile"), reach)
+
+
+def coordinates(points: pa.StructArray) -> np.ndarray:
+    return np.column_stack([axis.to_numpy() for axis in points.flatten()])
+
+
+def are_near(a: np.ndarray, b: np.ndarray, km: float) -> np.ndarray:
+    """For two lists of :func:`coordinates`, a matrix of whether they are at most ``km`` apart."""
+    return ((a[:, None] - b) ** 2).sum(axis=2) <= _chord(km) ** 2
 
 
 def hubs_in_reach(
@@ -107,20 +131,21 @@ def hubs_in_reach(
     size = F.lit((_chord(km) - _MARGIN_KM) / math.sqrt(3))
     points = _points(cities)
     placed = _in_own_cube(points, size)
-    boxes = placed.groupBy(*AXES).agg(
-        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in AXES)).alias("high"),
+    n_parts = F.ceil(F.count("*") / _CITIES_PER_PART).alias("n_parts")
+    boxes = placed.groupBy(*AXES).agg(_box().alias("box"), n_parts).hint("merge")
+    # The rows that seek a crowded cube are spread over parts, each of which gets all its cities.
+    seekers = (
+        join_group_totals(_in_cubes_around(points, size, F.lit(km)), boxes, AXES)
+        .where(_reaches_box("point", "point", km))
+        .withColumn("part", F.pmod(F.xxhash64("city_slug"), F.col("n_parts")))
     )
-    gaps = (F.expr(f"greatest(low.{a} - point.{a}, point.{a} - high.{a}, 0D)") for a in AXES)
-    candidates = (
-        _in_cubes_around(points, size, F.lit(km))
-        .join(boxes.hint("merge"), list(AXES))
-        .where(F.sqrt(sum(gap * gap for gap in gaps)) <= km + _MARGIN_KM)
-        .drop("low", "high")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    hosts = join_group_totals(placed, boxes, AXES).withColumn("part", every_part)
+    seeking, present = (
+        rows.join(side.drop("box", "n_parts").hint("merge"), "city_slug").alias(name)
+        for name, side in (("a", seekers), ("b", hosts))
     )
-    seeking = rows.join(candidates.hint("merge"), "city_slug").alias("a")
-    present = rows.join(placed, "city_slug").alias("b")
-    same_hub = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*layer, *AXES)]
+    same_hub = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*layer, *AXES, "part")]
     near = distance_km(F.col("a.point"), F.col("b.point")) <= km
     return seeking.join(present, [*same_hub, near], "left_semi").select(
         *rows.columns, F.concat_ws(" ", *layer, *AXES).alias("hub")

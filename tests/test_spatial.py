@@ -46,13 +46,15 @@ def close_pairs(places):
 def least_connected(nodes, links):
     groups = {node: {node} for node in nodes}
     for a, b in links:
-        merged = groups[a] | groups[b]
-        groups.update(dict.fromkeys(merged, merged))
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
     return {node: (min(group), len(group)) for node, group in groups.items()}
 
 
-def test_nearby_pairs(spark, places):
-    assert rows(spatial.nearby_pairs(listed(places))) == close_pairs(places)
+def test_every_nearby_pair_is_compared_once(spark, places):
+    good = readings(**dict.fromkeys(places, range(48)))
+    assert rows(regional.lead_lag(good, listed(places)), "city_a", "city_b") == close_pairs(places)
 
 
 def test_nearest_cities_at_any_distance(spark, places):
@@ -81,11 +83,35 @@ def test_grid_points_wrap_at_the_meridian_and_around_the_pole(spark):
     assert rows(spatial.grid_points_within(listed(edges)).drop("distance_km")) == expected
 
 
-def test_a_tight_cluster_gives_rows_per_city_and_not_per_pair(spark):
-    positions = np.random.default_rng(3).normal((20, 80), 0.002, (600, 2))
-    cluster = listed({f"c{number}": position for number, position in enumerate(positions.tolist())})
-    assert spatial.neighbourhoods(cluster).count() == 600
-    assert spatial.hubs_in_reach(cluster.select("city_slug"), cluster, []).count() <= 8 * 600
+def test_the_map_weighs_cities_by_their_inverse_squared_distance(spark):
+    positions = {"on": (20.0, 80.0), "off": (20.02, 80.0)}
+    grid = regional.grid_map(readings(on=[10, 30], off=[80]), listed(positions))
+    weight = km(*positions.values()) ** -2
+    found = rows(grid.where("lat_step = 80 AND lon_step = 320"), "n_cities", "pm2_5")
+    assert found == about([(2, (20 + 80 * weight) / (1 + weight))])
+
+
+def test_two_thousand_cities_in_a_55_km_square_meet_by_tiles_and_not_by_pairs(spark):
+    random = np.random.default_rng(3)
+    positions = (20, 80) + random.uniform(0, 0.5, (2000, 2))
+    values = np.tile(random.uniform(0, 50, (40, 48)), (50, 1)) + random.uniform(0, 45, (2000, 48))
+    slugs = np.array([f"c{number:04d}" for number in range(2000)])
+    region, good = listed(dict(zip(slugs, positions))), readings(**dict(zip(slugs, values)))
+    near = (km(positions.T[:, :, None], positions.T) <= 30) & ~np.eye(2000, dtype=bool)
+
+    members, reach = spatial.tiling(region, 30, tile_cities=128)
+    assert members.join(reach, "tile").count() < near.sum() / 30
+    assert spatial.hubs_in_reach(region.select("city_slug"), region, []).count() < near.sum() / 30
+
+    correlations = np.corrcoef(values)
+    pairs = regional.lead_lag(good, region, max_lag=0).agg(F.count("*"), F.sum("correlation"))
+    assert rows(pairs) == about([(near.sum() // 2, correlations[near].sum() / 2)])
+    regions = least_connected(slugs, slugs[np.argwhere(np.triu(near & (correlations >= 0.6)))])
+    assert rows(regional.airsheds(good, region)) == [(slug, *regions[slug]) for slug in slugs]
+    medians = np.array([np.median(values[neighbours], axis=0) for neighbours in near])
+    odd = np.argwhere(np.abs(values - medians) > np.maximum(medians, 10))
+    expected = [(slugs[c], at(int(h)), values[c, h], near[c].sum(), medians[c, h]) for c, h in odd]
+    assert expected and rows(regional.disagreements(good, region, min_difference=10)) == expected
 
 
 def test_disagreements_leave_a_city_out_of_its_own_median(spark, places):
@@ -124,7 +150,7 @@ def test_smog_events_connect_what_chains_of_pairs_connect(spark, places):
 def test_a_planted_delay_is_found_and_constant_or_short_series_are_skipped(spark):
     wave = np.random.default_rng(6).uniform(10, 90, 80)
     delayed = {hour + 5: 2 * value for hour, value in enumerate(wave)}
-    good = readings(a=wave, b=delayed, constant=[7.7] * 80, short=wave[:47])
+    good = readings(a=wave, b=delayed, constant=[7.7] * 91 + [1.1] * 200, short=wave[:47])
     result = regional.lead_lag(good, cities(*map(city, ["a", "b", "constant", "short"])))
     assert rows(result) == about([("a", "b", 5, 80, 1.0)])
 
@@ -140,10 +166,10 @@ def test_airsheds_follow_chains_and_list_every_city(spark):
     ]
 
 
-def test_airsheds_are_exact_however_few_partners_are_tried_first(spark):
+def test_cities_at_one_position_can_lie_in_different_airsheds(spark):
     waves = np.random.default_rng(9).uniform(10, 90, (5, 48))
     series = {f"c{number:02d}": waves[number % 5] for number in range(20)}
-    regions = regional.airsheds(readings(**series), cities(*map(city, series)), first_partners=2)
+    regions = regional.airsheds(readings(**series), cities(*map(city, series)))
     assert rows(regions) == [(slug, f"c{n % 5:02d}", 4) for n, slug in enumerate(series)]
 
 
