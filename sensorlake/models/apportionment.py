@@ -1,12 +1,11 @@
 """Split readings into the contributions of a few pollution sources.
 
 This is a non-negative matrix factorisation: each reading is taken for a sum of source profiles,
-each with a strength of its own. The profiles depend only on which mixes of pollutants occur how
-often. So Spark condenses all readings into a histogram of mixes, whose size is fixed, the profiles
-are fitted to that, and Spark then solves for the strengths reading by reading.
+each with a strength of its own. It is fitted by alternating least squares. In each pass the tasks
+solve for the strengths of all readings, and sum up the two small matrices that the profiles need.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -30,9 +29,8 @@ SOURCE_MARKERS: Mapping[str, Sequence[str]] = {
     "photochemical": ("o3",),
 }
 
-# Shares are cut into this many steps. Six that add up to one fill 18,564 cells at most.
-_SHARE_STEPS = 12
-_FIT_PASSES = 300
+# The fit ends when a pass lowers its cost by less than this share.
+_MIN_GAIN = 0.005
 _PULL = 1e-3
 _TINY = 1e-12
 
@@ -49,8 +47,9 @@ def apportion(
 ) -> Apportionment:
     """Learn the source profiles from all complete readings, and apply them to every reading.
 
-    A reading's source columns and its ``unexplained`` rest add up to its PM2.5. Pollutants that
-    are missing or negative are left out of that reading's fit.
+    A reading's source columns and its ``unexplained`` rest add up to its PM2.5, and none is
+    negative: sources that would exceed the reading are scaled down together. Pollutants that are
+    missing or negative are left out of that reading's fit.
     """
     names = list(POLLUTANTS)
     readings = materialize(readings.select(*READING_KEY, *names))
@@ -58,19 +57,21 @@ def apportion(
     # Each pollutant is measured in units of its mean, so that none outweighs the others.
     units = np.array([mean or 1.0 for mean in complete.agg(*map(F.avg, names)).first()])
     start = np.array([[1.0 if n in marked else 0.1 for n in names] for marked in markers.values()])
-    profiles = fit_profiles(*_mix_histogram(complete, names, units), start)
+    profiles = _fit_profiles(complete.select(*names), units, start)
     emissions = profiles * units
     sources = list(markers)
 
     def contributions(values: pd.DataFrame) -> pd.DataFrame:
         found = strengths(values.to_numpy(float) / units, profiles)
-        return pd.DataFrame(found * emissions[:, names.index("pm2_5")], columns=sources)
+        parts, measured = found * emissions[:, names.index("pm2_5")], values["pm2_5"].to_numpy()
+        scale = np.minimum(measured / np.maximum(parts.sum(axis=1), _TINY), 1)
+        return pd.DataFrame(parts * scale[:, None], columns=sources)
 
     solve = F.pandas_udf(contributions, ", ".join(f"{source} double" for source in sources))
     by_source = (
         readings.withColumn("by_source", solve(F.struct(*names)))
         .select(*READING_KEY, "pm2_5", "by_source.*")
-        .withColumn("unexplained", F.col("pm2_5") - sum(map(F.col, sources)))
+        .withColumn("unexplained", F.greatest(F.col("pm2_5") - sum(map(F.col, sources)), F.lit(0)))
     )
     profile_table = small_table(
         readings.sparkSession,
@@ -80,58 +81,68 @@ def apportion(
     return Apportionment(by_source, profile_table)
 
 
-def _mix_histogram(
-    complete: DataFrame, names: Sequence[str], units: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean mix, as shares that add up to one, and the number of readings in each cell."""
-    scaled = {name: F.col(name) / float(unit) for name, unit in zip(names, units)}
-    shares = (
-        complete.withColumns(scaled)
-        .withColumn("total", sum(map(F.col, names)))
-        .where(F.col("total") > 0)
-        .withColumns({name: F.col(name) / F.col("total") for name in names})
-    )
-    cells = shares.groupBy(*(F.floor(F.col(name) * _SHARE_STEPS) for name in names)).agg(
-        F.count("*"), *map(F.avg, names)
-    )
-    table = np.array(sorted(cells.collect()), float).reshape(-1, 2 * len(names) + 1)
-    return table[:, len(names) + 1 :], table[:, len(names)]
-
-
-def fit_profiles(mixes: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Profiles that add up to one each, by the multiplicative updates of Lee and Seung (2001).
+def _fit_profiles(complete: DataFrame, units: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Profiles that add up to one each, fitted to every reading's mix of pollutants.
 
     Any profiles that enclose the mixes explain them equally well. A weak pull towards the mean mix
     picks the tightest of these, and so keeps the result from depending on the start.
     """
-    shares = counts / max(counts.sum(), 1)
-    weighted, mean_mix = mixes * np.sqrt(shares)[:, None], shares @ mixes
-    profiles = start / start.sum(axis=1, keepdims=True)
-    amounts = weighted @ profiles.T
-    for _ in range(_FIT_PASSES):
-        amounts *= (weighted @ profiles.T + _TINY) / (amounts @ (profiles @ profiles.T) + _TINY)
-        wanted = amounts.T @ weighted + _PULL * mean_mix
-        profiles *= (wanted + _TINY) / (amounts.T @ amounts @ profiles + _PULL * profiles + _TINY)
-        sums = profiles.sum(axis=1, keepdims=True)
-        profiles, amounts = profiles / sums, amounts * sums.T
+    profiles, last_cost = start / start.sum(axis=1, keepdims=True), np.inf
+    sources, pollutants = slice(len(start)), slice(len(start), -1)
+    while (moments := _moments(complete, units, profiles)) is not None:
+        among, across = moments[sources, sources], moments[sources, pollutants]
+        mean_mix = moments[-1, pollutants]
+        explained = (profiles * (2 * across - among @ profiles)).sum()
+        pull = _PULL * ((profiles - mean_mix) ** 2).sum()
+        cost = moments[pollutants, pollutants].trace() - explained + pull
+        if cost >= last_cost * (1 - _MIN_GAIN) - _TINY:
+            break
+        root = np.linalg.cholesky(among + _PULL * np.eye(len(start)))
+        targets = np.linalg.solve(root, across + _PULL * mean_mix)
+        solved = _non_negative_fit(targets.T, root).T + _TINY
+        profiles, last_cost = solved / solved.sum(axis=1, keepdims=True), cost
     return profiles
 
 
+def _moments(complete: DataFrame, units: np.ndarray, profiles: np.ndarray) -> np.ndarray | None:
+    """The mean products among a reading's strengths, its mix and a one; None without readings."""
+    size = sum(profiles.shape) + 1
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            values = batch.to_numpy(float) / units
+            values = values[values.any(axis=1)]
+            mixes = values / values.sum(axis=1, keepdims=True)
+            terms = np.column_stack([strengths(mixes, profiles), mixes, np.ones(len(mixes))])
+            total += terms.T @ terms
+        yield pd.DataFrame({"cell": np.arange(size * size), "value": total.ravel()})
+
+    parts = complete.mapInPandas(partial_sums, "cell long, value double")
+    sums = [value for _, value in sorted(parts.groupBy("cell").sum("value").collect())]
+    return np.reshape(sums, (size, size)) / sums[-1] if any(sums) else None
+
+
 def strengths(values: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-    """Exact non-negative least squares for each row: with few sources, every subset is tried."""
-    n_sources = len(profiles)
-    subsets = [list(s) for n in range(n_sources) for s in combinations(range(n_sources), n + 1)]
+    """Each row's non-negative strengths, from those of its values that are present and sound."""
     sound = values >= 0
     patterns = sound @ (1 << np.arange(values.shape[1]))
-    result = np.zeros((len(values), n_sources))
+    result = np.zeros((len(values), len(profiles)))
     for pattern in np.unique(patterns):
         rows = np.flatnonzero(patterns == pattern)
-        seen, basis = values[rows][:, sound[rows[0]]], profiles[:, sound[rows[0]]]
-        least_error = (seen**2).sum(axis=1)
-        for subset in subsets:
-            trial = np.zeros((len(rows), n_sources))
-            trial[:, subset] = seen @ np.linalg.pinv(basis[subset])
-            error = ((seen - trial @ basis) ** 2).sum(axis=1)
+        columns = sound[rows[0]]
+        result[rows] = _non_negative_fit(values[rows][:, columns], profiles[:, columns])
+    return result
+
+
+def _non_negative_fit(targets: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Exact non-negative least squares for each row: with few sources, every subset is tried."""
+    result, least_error = np.zeros((len(targets), len(basis))), (targets**2).sum(axis=1)
+    for size in range(1, len(basis) + 1):
+        for subset in map(list, combinations(range(len(basis)), size)):
+            trial = np.zeros_like(result)
+            trial[:, subset] = targets @ np.linalg.pinv(basis[subset])
+            error = ((targets - trial @ basis) ** 2).sum(axis=1)
             better = (trial >= 0).all(axis=1) & (error < least_error - _TINY)
-            result[rows[better]], least_error[better] = trial[better], error[better]
+            result[better], least_error[better] = trial[better], error[better]
     return result

@@ -8,7 +8,6 @@ work that grows with cities; conjugate gradients combine vectors of one number p
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +15,12 @@ from pyspark.sql import functions as F
 from sensorlake.operators.timeline import daily_means
 from sensorlake.sources.storage import materialize
 
-# Up to this many days, the day-by-day matrix (32 MB) is summed once. Beyond, it is never formed,
-# and every step of the solver is a Spark job.
-MAX_MATRIX_DAYS = 2000
-
-_CITIES_AT_A_TIME = 1000
 _RESIDUAL = 1e-13
 
 Product = Callable[[np.ndarray], np.ndarray]
 
 
-def adjusted_levels(readings: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> DataFrame:
+def adjusted_levels(readings: DataFrame) -> DataFrame:
     """Each city's geometric mean of 1 + daily PM2.5, as observed and with day effects removed."""
     cities = materialize(
         daily_means(readings)
@@ -38,12 +32,9 @@ def adjusted_levels(readings: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS)
     by_day = observations.groupBy("day_no").agg(F.count("*"), F.sum(F.col("y") - F.col("mean")))
     days, counts, totals = np.array(sorted(by_day.collect()), float).reshape(-1, 3).T
 
-    day_lists = cities.select("days.day_no")
-    if len(days) <= max_matrix_days:
-        through_cities = _matrix_product(day_lists, days)
-    else:
-        through_cities = _distributed_product(day_lists, days)
-    effects = _solve(lambda vector: counts * vector - through_cities(vector), totals, counts)
+    # Cities that were observed on the same days act alike, so each step visits them once.
+    patterns = materialize(cities.groupBy(F.sort_array("days.day_no").alias("days")).count())
+    effects = _solve(lambda v: counts * v - _through_cities(patterns, days, v), totals, counts)
 
     # One row per calendar day, however many cities there are.
     day_effects = pa.table({"day_no": days.astype("int32"), "effect": effects})
@@ -58,44 +49,25 @@ def adjusted_levels(readings: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS)
     )
 
 
-def _sum_over_cities(
-    day_lists: DataFrame, days: np.ndarray, size: int, term: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Add up ``term`` over all cities. It gets a 0/1 matrix of some cities by their days."""
+def _through_cities(patterns: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each day, the sum over its cities of their means of these values of the days."""
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(days))
         for batch in batches:
-            for start in range(0, len(batch), _CITIES_AT_A_TIME):
-                lists = batch["day_no"].iloc[start : start + _CITIES_AT_A_TIME]
-                present = np.zeros((len(lists), len(days)))
-                for row, own_days in zip(present, lists):
-                    row[np.searchsorted(days, own_days)] = 1
-                total += term(present).ravel()
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "value": total[slots]})
-
-    parts = day_lists.mapInPandas(partial_sums, "slot long, value double")
-    sums = parts.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(size)
-    result[sums["slot"].to_numpy()] = sums["value"].to_numpy()
+            slots = np.searchsorted(days, batch["days"].flatten().to_numpy())
+            lengths = batch["days"].value_lengths().to_numpy()
+            means = np.add.reduceat(values[slots], np.cumsum(lengths) - lengths) / lengths
+            np.add.at(total, slots, np.repeat(means * batch["count"].to_numpy(), lengths))
+        yield pa.record_batch({"slot": np.flatnonzero(total), "value": total[total != 0]})
+
+    parts = patterns.mapInArrow(partial_sums, "slot long, value double")
+    result = np.zeros(len(days))
+    for slot, value in parts.groupBy("slot").sum("value").collect():
+        result[slot] = value
     return result
 
 
-def _matrix_product(day_lists: DataFrame, days: np.ndarray) -> Product:
-    """The map from day values to, for each day, the sum of its cities' means of those values."""
-    n = len(days)
-    matrix = _sum_over_cities(day_lists, days, n * n, lambda m: (m.T / m.sum(axis=1)) @ m)
-    return matrix.reshape(n, n).dot
-
-
-def _distributed_product(day_lists: DataFrame, days: np.ndarray) -> Product:
-    """The same map as :func:`_matrix_product`, without the matrix."""
-    return lambda vector: _sum_over_cities(
-        day_lists, days, len(days), lambda m: (m @ vector / m.sum(axis=1)) @ m
-    )
-
-
 def _solve(product: Product, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Conjugate gradients, preconditioned by the days' observation counts.
 

@@ -1,27 +1,29 @@
 """Cluster cities by the shape of their daily PM2.5 cycle, with k-means.
 
-One start of k-means often ends in a poor local optimum, and many starts over all cities are dear.
-So the starts compete on a small weighted sample that favours unusual profiles (Bachem et al.,
-"Scalable k-Means Clustering via Lightweight Coresets", 2018), and Spark then refines the best of
-them on every city.
+One start of k-means often ends in a poor local optimum, so several compete. They are seeded by
+k-means++ and refined side by side, which lets each pass over the cities serve all of them.
 """
 
+import json
+from itertools import groupby
+from math import dist
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sensorlake.config import TOLERANCE
 from sensorlake.functions.numeric import stable_uniform
 from sensorlake.session import small_table
 from sensorlake.sources.storage import materialize
 
 _HOURS = 24
-_SAMPLE_SIZE = 600
-_STARTS = 40
-_MAX_PASSES = 25
+_STARTS = 16
+
+# A start is finished when a pass lowers its cost by less than this share.
 _MIN_GAIN = 0.002
+
 _CLUSTERS = pa.schema(
     {
         "cluster": pa.int32(),
@@ -31,6 +33,9 @@ _CLUSTERS = pa.schema(
     }
 )
 
+Centres = list[list[float]]
+Starts = dict[int, Centres]
+
 
 class Clustering(NamedTuple):
     """Each city's ``cluster`` and ``distance``, and each cluster's mean ``profile``."""
@@ -58,103 +63,74 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 def cluster(profiles: DataFrame, n_clusters: int = 4) -> Clustering:
     """Form non-empty clusters, numbered by their least city. Reruns give the same clusters."""
     profiles = materialize(profiles)
-    centres = _best_start(*_weighted_sample(profiles), n_clusters)
-    groups = _summarise(profiles, centres)
-    for _ in range(_MAX_PASSES):
-        means = np.array([group.profile for group in groups]).reshape(-1, _HOURS)
-        gain = sum(g.n_cities * ((g.profile - centres[g.nearest]) ** 2).sum() for g in groups)
-        if gain <= _MIN_GAIN * sum(group.cost for group in groups):
-            break
-        regrouped = _summarise(profiles, means)
-        if len(regrouped) < len(groups):
-            break
-        centres, groups = means, regrouped
-
+    centres, groups = _best_fit(profiles, _seeds(profiles, n_clusters))
     numbered = enumerate(sorted(groups, key=lambda group: group.least_city))
     rows = [(number, group.nearest, group.n_cities, group.profile) for number, group in numbered]
     clusters = small_table(profiles.sparkSession, rows, _CLUSTERS)
     cities = (
-        _with_nearest(profiles, centres)
+        _with_nearest(profiles, {0: centres})
         .join(F.broadcast(clusters.withColumnRenamed("profile", "mean")), "nearest")
         .select("city_slug", "cluster", F.sqrt(_squared_distance(F.col("mean"))).alias("distance"))
     )
     return Clustering(cities, clusters.drop("nearest"))
 
 
-def _constant(values: np.ndarray) -> Column:
-    kind = "array<" * values.ndim + "double" + ">" * values.ndim
-    return F.from_json(F.lit(str(values.tolist())), kind)
-
-
 def _squared_distance(centre: Column) -> Column:
     squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _by_hour(aggregate: str) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}(profile[{i}])' for i in range(_HOURS))})")
-
-
-def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+def _with_nearest(profiles: DataFrame, starts: Starts) -> DataFrame:
+    """Repeat each city for each ``start``, with its ``nearest`` centre and the ``cost`` of that."""
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
+    kind = "array<struct<start: int, centres: array<array<double>>>>"
     choices = F.transform(
-        _constant(centres.reshape(-1, _HOURS)),
+        "centres",
         lambda centre, i: F.struct(_squared_distance(centre).alias("cost"), i.alias("nearest")),
     )
-    return profiles.select("*", F.inline(F.array(F.array_min(choices))))
-
-
-def _summarise(profiles: DataFrame, centres: np.ndarray) -> list[Row]:
-    """One pass of Lloyd's algorithm over all cities: a row per centre that attracts any."""
-    groups = (
-        _with_nearest(profiles, centres)
-        .groupBy("nearest")
-        .agg(
-            F.count("*").alias("n_cities"),
-            F.min("city_slug").alias("least_city"),
-            F.sum("cost").alias("cost"),
-            _by_hour("avg").alias("profile"),
+    repeated = profiles.select("*", F.inline(F.from_json(F.lit(listed), kind)))
+    return repeated.select("*", F.inline(F.array(F.array_min(choices)))).drop("centres")
+
+
+def _seeds(profiles: DataFrame, n_clusters: int) -> Starts:
+    """Draw each start's centres from all cities, in proportion to their cost so far."""
+    starts = {start: [] for start in range(_STARTS)}
+    cost = F.coalesce("cost", F.lit(1.0))
+    for draw in range(n_clusters):
+        # The first of exponential clocks to ring is chosen in proportion to its rate.
+        rings = -F.log1p(-stable_uniform("city_slug", "start", "draw")) / cost
+        unchosen = _with_nearest(profiles, starts).where(cost > 0).withColumn("draw", F.lit(draw))
+        for start, seed in unchosen.groupBy("start").agg(F.min_by("profile", rings)).collect():
+            starts[start].append(seed)
+    return starts
+
+
+def _best_fit(profiles: DataFrame, starts: Starts) -> tuple[Centres, list[Row]]:
+    """Run Lloyd's algorithm from every start: the cheapest one's centres, and their groups."""
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
+    fits = {}
+    while starts:
+        summaries = (
+            _with_nearest(profiles, starts)
+            .groupBy("start", "nearest")
+            .agg(
+                F.count("*").alias("n_cities"),
+                F.min("city_slug").alias("least_city"),
+                F.sum("cost").alias("cost"),
+                mean.alias("profile"),
+            )
         )
-    )
-    return sorted(groups.collect())
-
-
-def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SAMPLE_SIZE`` distinct profiles at most, and how many cities each stands for."""
-    distinct = profiles.groupBy("profile").agg(F.count("*").alias("n_cities"))
-    n, mean, variances = distinct.agg(F.count("*"), _by_hour("avg"), _by_hour("var_pop")).first()
-    if n == 0:
-        return np.empty((0, _HOURS)), np.empty(0)
-    oddness = _squared_distance(_constant(np.array(mean))) / (sum(variances) or 1.0)
-    chance = F.least((1 + oddness) / 2 * _SAMPLE_SIZE / n, F.lit(1.0))
-    sample = distinct.where(stable_uniform("profile") < chance)
-    rows = sorted(sample.select("profile", F.col("n_cities") / chance).collect())
-    return np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The cheapest of several k-means++ runs on the sample."""
-    if len(points) <= n_clusters:
-        return points
-    random = np.random.default_rng(0)
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights[:, None] * ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        for _ in range(n_clusters):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = costs(centres).min(axis=1)
-        nearest = costs(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            members = (nearest == np.arange(n_clusters)[:, None]) * weights
-            moved = members @ points / members.sum(axis=1, keepdims=True)
-            before, nearest = nearest, costs(moved).argmin(axis=1)
-            if len(np.unique(nearest)) < n_clusters:
-                break
-            centres = moved
-            if (nearest == before).all():
-                break
-        return centres
-
-    return min((one_run() for _ in range(_STARTS)), key=lambda c: costs(c).min(axis=1).sum())
+        moving = {}
+        for start, rows in groupby(sorted(summaries.collect()), key=lambda group: group.start):
+            centres, groups = starts[start], list(rows)
+            if len(groups) < len(centres):
+                continue  # A cluster has run empty, so the pass before stands.
+            cost = sum(group.cost for group in groups)
+            gain = sum(g.n_cities * dist(g.profile, centres[g.nearest]) ** 2 for g in groups)
+            fits[start] = cost - gain, centres, groups
+            if gain > _MIN_GAIN * cost + TOLERANCE:
+                moving[start] = [group.profile for group in groups]
+        starts = moving
+    least = min((cost for cost, *_ in fits.values()), default=0)
+    best = (fit for cost, *fit in fits.values() if cost <= least + TOLERANCE * (1 + least))
+    return tuple(next(best, ([], [])))

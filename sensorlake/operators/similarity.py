@@ -16,8 +16,10 @@ from sensorlake.operators.ranking import first_per_group, top_per_group
 from sensorlake.operators.timeline import day_curves
 from sensorlake.sources.storage import materialize
 
-# Cells grow with the root of the number of curves. The greatest number has 12 MB of centres.
-_MIN_CELLS, _MAX_CELLS = 32, 2**16
+# Cells grow with the root of the number of curves. Their centres are broadcast, and would reach
+# this size at some eight trillion curves.
+_MIN_CELLS = 32
+_BROADCAST_BYTES = 2**30
 
 # A task compares about this many queries with this many candidates at a time, at most.
 _TILE_ROWS = 2000
@@ -52,23 +54,26 @@ def similar_days(readings: DataFrame, count: int = 5, visits: int = 12) -> DataF
 
 def _pick_centres(curves: DataFrame) -> np.ndarray:
     n_curves = curves.count()
-    n_cells = min(max(2 * math.isqrt(n_curves), _MIN_CELLS), _MAX_CELLS)
+    n_cells = max(2 * math.isqrt(n_curves), _MIN_CELLS)
+    if n_cells * 24 * 8 > _BROADCAST_BYTES:
+        raise ValueError(f"the centres for {n_curves:,} curves are too large to broadcast")
     picked = curves.where(stable_uniform("city_slug", "day") * n_curves < n_cells)
-    rows = picked.select("curve").limit(_MAX_CELLS).collect()
+    rows = picked.select("curve").collect()
     return np.unique(np.array([row.curve for row in rows]).reshape(-1, 24), axis=0)
 
 
 def _with_cells(days: DataFrame, centres: np.ndarray, first_days: np.ndarray, n: int) -> DataFrame:
     """Repeat each day for its ``n`` nearest cells among those whose first day lies before it."""
+    cells = days.sparkSession.sparkContext.broadcast((centres, first_days))
+    step = max(_TILE_ROWS**2 // max(len(centres), 1), 1)
 
     def nearest_cells(curves: pd.Series, day_numbers: pd.Series) -> pd.Series:
         curves, day_numbers = np.stack(curves), day_numbers.to_numpy()
         found: list[np.ndarray] = []
-        step = max(_TILE_ROWS**2 // len(centres), 1)
         for start in range(0, len(curves), step):
             some = slice(start, start + step)
-            found += _closest(curves[some], day_numbers[some], centres, first_days, n)
-        return pd.Series([cells.astype("int32") for cells in found], dtype=object)
+            found += _closest(curves[some], day_numbers[some], *cells.value, n)
+        return pd.Series([nearest.astype("int32") for nearest in found], dtype=object)
 
     find = F.pandas_udf(nearest_cells, "array<int>")
     return days.withColumn("cell", F.explode(find("curve", F.unix_date("day"))))
@@ -78,7 +83,7 @@ def _compare_in_tiles(queries: DataFrame, candidates: DataFrame, count: int) ->
     """Each query's best matches in each cell. Crowded cells are cut up along both sides."""
 
     def n_parts(days: DataFrame, name: str) -> DataFrame:
-        # One row per cell, so never more than _MAX_CELLS.
+        # One row per cell, so less than the centres, whose size has been checked.
         return F.broadcast(days.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name)))
 
     def tiles(days: DataFrame, others: DataFrame) -> DataFrame:

@@ -160,10 +160,9 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     assert rows(clustering.cities) == about([("a", 0, 0.0), ("b", 1, 0.0), ("c", 1, 0.0)])
 
 
-@pytest.mark.parametrize("max_matrix_days", [fixed_effects.MAX_MATRIX_DAYS, 0])
-def test_adjusted_levels_are_the_least_squares_fit_of_each_connected_set(spark, max_matrix_days):
+def test_adjusted_levels_are_the_least_squares_fit_of_each_connected_set(spark):
     random = np.random.default_rng(4)
-    sets = [{"a": [0, 1, 2], "b": [1, 2, 3], "c": [3]}, {"d": [9, 10]}]
+    sets = [{"a": [0, 1, 2], "b": [1, 2, 3], "c": [3], "c2": [3]}, {"d": [9, 10]}]
     series, expected = {}, []
     for days_of in sets:
         cells = [(slug, day) for slug, days in days_of.items() for day in days]
@@ -174,7 +173,7 @@ def test_adjusted_levels_are_the_least_squares_fit_of_each_connected_set(spark,
         effects, *_ = np.linalg.lstsq(np.hstack([of_city, of_day]), np.log1p(means))
         mean_day_effect = (of_day @ effects[len(days_of) :]).mean()
         expected += zip(days_of, np.exp(effects + mean_day_effect))
-    levels = fixed_effects.adjusted_levels(readings(**series, few=[1]), max_matrix_days)
+    levels = fixed_effects.adjusted_levels(readings(**series, few=[1]))
     assert rows(levels, "city_slug", "adjusted_level") == about(expected)
 
 
@@ -222,11 +221,11 @@ def test_apportionment_recovers_planted_sources_and_accounts_for_every_reading(s
     )
     strengths = np.random.default_rng(7).gamma(0.5, size=(1500, 4))
     values = (strengths @ emissions.T.to_numpy()).tolist()
-    odd = [[20, None, None, None, None, None], [20, 30, -5, 1, 1, 1], [0] * 6]
+    odd = [[20, *[None] * 5], [20, 30, -5, 1, 1, 1], [0] * 6, [1, 900, 1, 1, 1, 1]]
     result = as_pandas(apportionment.apportion(bronze(*mixes(values + odd))).contributions)
 
     shares = result[emissions.columns]
-    assert len(result) == 1503 and (shares >= 0).all(axis=None)
+    assert len(result) == 1504 and (shares >= 0).all(axis=None) and result.unexplained.min() >= 0
     assert np.allclose(shares.sum(axis=1) + result.unexplained, result.pm2_5)
     assert result.unexplained.abs().mean() < 0.03 * result.pm2_5.mean()
     planted = pd.DataFrame(strengths, columns=emissions.columns)
