@@ -40,21 +40,14 @@ def by_time_of_day() -> WindowSpec:
     return Window.partitionBy("city_slug", "block", F.pmod("hour", F.lit(24))).orderBy("hour")
 
 
-def trailing(total: Column, hours: int) -> Column:
-    """A sum or count over the ``hours`` hours that end with each row of :func:`in_blocks`.
-
-    It is the difference of two running totals; a sliding frame would be added up anew for each row.
-    """
-    so_far, before = (
-        F.coalesce(total.over(by_hour().rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-        for end in (0, -hours)
-    )
-    return so_far - before
+def trailing(aggregate: Column, hours: int) -> Column:
+    """An aggregate over the ``hours`` hours that end with each row of :func:`in_blocks`."""
+    return aggregate.over(by_hour().rangeBetween(1 - hours, 0))
 
 
 def trailing_mean(column: str, hours: int) -> Column:
     """The mean of a column's values in the hours of :func:`trailing`; null if there are none."""
-    return F.try_divide(trailing(F.sum(column), hours), trailing(F.count(column), hours))
+    return trailing(F.avg(column), hours)
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:

@@ -137,3 +137,20 @@ def test_a_peak_needs_six_sound_hours_out_of_eight(ozone_bands):
     assert rows(bands.daily_peak_indices(good, ozone_bands)) == [
         ("alpha", at(24).date(), "o3", 45, 125, "High")
     ]
+
+
+def test_an_extreme_value_spoils_no_later_mean(spark, ozone_bands):
+    good = bronze(*(row(hour, 1, o3=50 if hour else 1e20) for hour in range(96)))
+    peaks = rows(bands.daily_peak_indices(good, ozone_bands), "day", "concentration")
+    assert peaks[1:] == [(at(24 * day).date(), 50) for day in (1, 2, 3)]
+
+
+def test_the_overall_index_is_the_worst_sub_index_of_the_daily_means(spark):
+    edges = {"conc_low": 0, "index_low": 0, "index_high": 100, "category": "Fair"}
+    limits = [{"pollutant": "pm2_5", "conc_high": 50}, {"pollutant": "o3", "conc_high": 200}]
+    table = frame(schemas.INDEX_BANDS, [edges | limit for limit in limits])
+    good = bronze(row(0, 10, o3=100), row(1, 30, o3=140), row(2, 20, o3=-5), row(24, 35))
+    assert rows(bands.daily_overall_index(good, table)) == [
+        ("alpha", at(0).date(), 2, 60, "o3"),
+        ("alpha", at(24).date(), 1, 70, "pm2_5"),
+    ]
