@@ -2,9 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, and strings of any length.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -12,16 +17,18 @@ def json_object(text: Column, schema: StructType) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first object and may return part of a
     cut-off one. So the text goes into an envelope, whose closing field is reached only if all of
-    the text was well-formed.
+    the text was well-formed. That field holds a hash of the text, so the text cannot forge it.
 
     The result is a generator of one row per input row, and needs a column of its own. That keeps
     Catalyst from copying the parse into every later filter.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = StructType().add("values", ArrayType(schema)).add("seal", LongType())
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.format_string('],"seal":%d}', seal))
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        is_whole = (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1)
+        return F.when(is_whole, parsed["values"][0])
 
-    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
+    parsed = F.array(F.from_json(wrapped, envelope, JSON_OPTIONS))
     return F.explode_outer(F.transform(parsed, only_value))

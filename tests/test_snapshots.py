@@ -107,3 +107,9 @@ def test_redundant_files_are_found_by_value_and_not_by_spelling(spark):
     assert rows(snapshots.redundant(snapshots.fingerprints(files))) == [
         (respelt["filename"], "alpha", filename("alpha", 2), 2)
     ]
+
+
+def test_nothing_that_follows_an_object_can_pass_for_its_end(spark):
+    tails = ['],"closed":true} junk', '],"seal":0} junk', ",{}", "]"]
+    files = raw_files(*(text_file(INTACT + tail) for tail in tails))
+    assert rows(snapshots.validate(files), "verdict") == [("NOT_JSON",)] * len(tails)
