@@ -220,7 +220,7 @@ def split_words(texts: pa.Array, marks: str) -> pa.ListArray:
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short words with their ids, most frequent first.
 
-    The least count that qualifies comes from a histogram on a log scale, so nothing large is sorted.
+    The least count that qualifies comes from a log-scale histogram, so nothing large is sorted.
     """
     short = table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
     level = F.floor(F.log2("count") * 8)
@@ -270,7 +270,7 @@ def _fill(skeletons: pa.Array, common_ids: pa.ListArray, rare_ids: pa.ListArray)
 
 
 def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather rows into documents. Each begins with the row that has its ids, and may span batches."""
+    """Gather rows into documents. Each begins with the row of its ids, and may span batches."""
     waiting = []
     for batch in batches:
         firsts = _first_rows(batch)

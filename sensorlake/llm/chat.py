@@ -69,7 +69,9 @@ INSTRUCT = Template(
     roles={
         "system": Role("[SYS]", "[/SYS]", after=(START,)),
         "user": Role("[INST]", "[/INST]", after=(START, "system", "assistant")),
-        "assistant": Role("[REPLY]", "</s>", after=("user", "tool"), may_end=True, loss_on_text=True),
+        "assistant": Role(
+            "[REPLY]", "</s>", after=("user", "tool"), may_end=True, loss_on_text=True
+        ),
         "tool": Role("[TOOL]", "[/TOOL]", after=("assistant", "tool")),
     },
 )

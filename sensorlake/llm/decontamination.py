@@ -214,7 +214,7 @@ def _search(texts: list[str], index: _Index, matching: Matching) -> list[list[di
 def _hits(
     symbols: np.ndarray, index: _Index, matching: Matching
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in the texts with the equal q-grams of the index, in runs that overlap a passage."""
+    """Positions in the texts with the index's equal q-grams, in runs that overlap a passage."""
     hashes = _gram_hashes(symbols, matching.q)
     slots = _slots(hashes, len(index.slot_used))
     found = np.flatnonzero(index.slot_used.take(slots))
@@ -233,7 +233,7 @@ def _hits(
 def _regions(
     positions: np.ndarray, grams: np.ndarray, index: _Index, matching: Matching
 ) -> np.ndarray:
-    """Rows of item, passage offset, passage length and first diagonal that meet the lemma's bound."""
+    """Rows of item, passage offset and length, and first diagonal that meet the lemma's bound."""
     step, longest = 1 << matching.step_bits, int(index.item_length.max())
     origin = positions[0] - longest - step
     offsets = index.gram_offset[grams]

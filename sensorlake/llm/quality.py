@@ -117,7 +117,8 @@ def _describe(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
             words = line.split()
             doubled = sum(map(eq, words, words[1:]))
             ends_well = line[-1] in _SENTENCE_ENDS
-            tallies.append((len(line), len(words), len(set(words)), doubled, copies[line], ends_well))
+            distinct = len(set(words))
+            tallies.append((len(line), len(words), distinct, doubled, copies[line], ends_well))
         lines += own
         counts.append(len(own))
 

@@ -51,8 +51,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each document and decode it again: its length in tokens, and digests of both results."""
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document and decode it again: its length in tokens, and digests of both."""
     vocabulary = bpe.Vocabulary(tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
@@ -114,7 +116,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     predicted = docs.withColumn("found", language_model(docs).predict("text"))
     held_out = in_fold(2, 4).alias("held_out")
-    return predicted.select("doc_id", held_out, F.col("found.lang").alias("lang_pred"), "found.score")
+    lang = F.col("found.lang").alias("lang_pred")
+    return predicted.select("doc_id", held_out, lang, "found.score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -76,7 +76,7 @@ _CASES = [
 
 
 def starter_findings(spark: SparkSession, count: int = 3600, seed: int = 0) -> DataFrame:
-    """Rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``, drawn from the cases."""
+    """Rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``, from the cases."""
 
     def one_of(options: list[str], salt: str) -> str:
         return f"elt(1 + pmod(hash(n, '{salt}'), {len(options)}), {', '.join(options)})"
@@ -93,7 +93,8 @@ def starter_findings(spark: SparkSession, count: int = 3600, seed: int = 0) -> D
     return (
         spark.range(count, numPartitions=1)
         .select(F.pmod(F.xxhash64("id", F.lit(seed)), 10**9).cast("int").alias("n"))
-        .withColumns({"hex": F.sha2(F.col("n").cast("string"), 512), "w": F.expr(f"array({words})")})
+        .withColumn("hex", F.sha2(F.col("n").cast("string"), 512))
+        .withColumn("w", F.expr(f"array({words})"))
         .withColumn("alnum", F.regexp_replace(F.base64(F.unhex("hex")), "[^A-Za-z0-9]", ""))
         .selectExpr(f"inline(array(array({', '.join(cases)})[n % {len(cases)}]))")
         .select(

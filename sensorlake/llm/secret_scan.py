@@ -110,7 +110,7 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``n_candidates``, the ``secrets`` among them, and ``redacted``, the text without these.
 
-    A secret is given by ``start`` and ``stop`` in code points from 0 and its ``score``, never by its
+    A secret has its ``start`` and ``stop`` in code points from 0 and its ``score``, but never its
     value. ``path`` names the column that says where a document came from; it may hold nulls. A
     null text has no candidates and stays null.
     """
@@ -130,9 +130,10 @@ def with_secrets(
         return F.concat(c.gap, F.when(c.score >= min_score, MASK).otherwise(c.value))
 
     rest = F.substr("row.text", F.coalesce(F.try_element_at("stops", F.lit(-1)), F.lit(0)) + 1)
+    spans = F.zip_with("candidates", "stops", span)
     added = {
         "n_candidates": F.size("candidates"),
-        "secrets": F.filter(F.zip_with("candidates", "stops", span), lambda s: s.score >= min_score),
+        "secrets": F.filter(spans, lambda s: s.score >= min_score),
         "redacted": F.concat(F.array_join(F.transform("candidates", rewritten), ""), rest),
     }
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)

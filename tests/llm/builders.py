@@ -26,8 +26,8 @@ CLASHING_NAMES = """
 
 def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     """Lines of sentences in an invented language."""
-    chance = random.Random(f"{lang} {seed}")
-    words = ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words)]
+    chance, syllables = random.Random(f"{lang} {seed}"), SYLLABLES[lang]
+    words = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words)]
     return "\n".join(" ".join(words[i : i + 15]).capitalize() + "." for i in range(0, n_words, 15))
 
 

@@ -14,7 +14,7 @@ from tests.llm.builders import ODD_TEXTS, table, with_clashes
 
 
 def conversations(*dialogues):
-    turns = [(n, i, *turn) for n, dialogue in enumerate(dialogues) for i, turn in enumerate(dialogue)]
+    turns = [(n, i, *turn) for n, own in enumerate(dialogues) for i, turn in enumerate(own)]
     return with_clashes(table("conversations", reversed(turns)))
 
 

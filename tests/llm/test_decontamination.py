@@ -49,7 +49,8 @@ def test_the_filter_finds_exactly_what_a_full_alignment_finds(spark):
     matching = Matching(passage_length=40, stride=10, q=5)
     found = decontamination.with_leaks(documents(texts), benchmark(*items), matching)
     assert 50 < len(expected) < 140
-    assert rows(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "edits") == expected
+    leaks = found.selectExpr("doc_id", "inline(leaks)")
+    assert rows(leaks, "doc_id", "item_id", "edits") == expected
 
 
 def test_a_leak_is_located_at_the_end_of_a_very_long_text(spark):

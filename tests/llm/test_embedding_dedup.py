@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     alone = [*((n, value, 0) for n, value in enumerate(unusable)), (20, [1.0]), (21, [1.0])]
     alone += [(22, [1.0, 0.0], 1), (23, [1.0, 0.0, 0.0], 0)]
-    linked = [(30, [1.0, 0.0], 0), (30, [1.0, 0.0], 0), (31, [3e38, -0.0], 0), (None, [1e-40, 0], 0)]
+    linked = [(30, [1.0, 0.0], 0)] * 2 + [(31, [3e38, -0.0], 0), (None, [1e-40, 0], 0)]
     found = embedding_dedup.near_duplicates(with_clashes(table("embeddings", alone + linked)))
     assert rows(found) == [
         *((n, 0, n, True) for n, *_ in alone),

@@ -31,7 +31,7 @@ def test_a_profile_bundles_bound_and_permuted_letter_vectors():
 
     padded = " banana é "
     grams = Counter(padded[i : i + 3] for i in range(len(padded) - 2))
-    bundle = sum(n**0.5 * np.prod(list(map(vector, gram, range(3))), 0) for gram, n in grams.items())
+    bundle = sum(n**0.5 * np.prod(list(map(vector, g, range(3))), 0) for g, n in grams.items())
     _, profile = language_id.profiles(["other", "Banana, 12 É"], 256)
     assert profile == pytest.approx(bundle / np.linalg.norm(bundle), abs=1e-6)
 

@@ -18,7 +18,7 @@ def junk(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [*enumerate(junk(n) if n % 2 else prose(n) for n in range(60)), (0, prose(0)), (70, None)]
+    texts = [(n, junk(n) if n % 2 else prose(n)) for n in [0, *range(60)]] + [(70, None)]
     labels = [*((n, 1 - n % 2) for n in range(60)), (0, 1), (1, 1), (2, None), (None, 1), (70, 0)]
     return quality.fit(*map(with_clashes, (table("documents", texts), table("labels", labels))))
 

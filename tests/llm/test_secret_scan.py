@@ -47,7 +47,8 @@ def test_the_forest_learns_from_the_findings_that_it_is_given(spark):
     reviewed = [(HEX, "token=", None, path, path == ".env") for path in (".env", "tests/a.py")] * 50
     schema = "value string, before string, after string, path string, is_secret boolean"
     own = secret_scan.fit(table(schema, [*reviewed, (None, "", "", "", True), (HEX,)]), n_trees=1)
-    docs = table("documents", [(0, f"token={HEX}", None, ".env"), (1, f"token={HEX}", None, "test")])
+    paths = enumerate([".env", "test"])
+    docs = table("documents", [(doc_id, f"token={HEX}", None, path) for doc_id, path in paths])
     assert rows(secret_scan.redact(docs, own), "doc_id", "text") == [
         (0, f"token={MASK}"),
         (1, f"token={HEX}"),
@@ -63,7 +64,8 @@ def test_only_rows_with_secrets_change(model):
     redacted = secret_scan.redact(docs, model, length="n_chars")
     masked = leaky.replace(HEX, MASK)
     assert redacted.dtypes == docs.dtypes
-    assert rows(redacted, *docs.columns[:5]) == clean + [(None, masked, None, None, len(masked))] * 2
+    changed = (None, masked, None, None, len(masked))
+    assert rows(redacted, *docs.columns[:5]) == [*clean, changed, changed]
 
 
 def test_an_empty_table_stays_empty(model):

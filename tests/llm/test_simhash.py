@@ -66,7 +66,7 @@ def test_any_four_changed_bits_leave_a_choice_of_blocks_untouched(n_fingerprints
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     long, other = prose(1, 3000), prose(2)
-    given = [(7, long), (5, long + " more"), (None, long), (1, other), (1, other), (9, None), (8, "")]
+    given = [(7, long), (5, long + " more"), (None, long), (9, None), (8, "")] + [(1, other)] * 2
     docs = with_clashes(table("documents", given))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -25,7 +25,7 @@ def examples(seed):
     shapes = {"{}casino.example/a": True, "{}.example/pills": True, "{}.example/casino": False}
     shapes["{}.example/a"] = False
     names = re.findall("[a-z]+", prose(seed, 60))
-    return [(f"http://{shape.format(name)}", label) for name in names for shape, label in shapes.items()]
+    return [(f"http://{shape.format(name)}", shapes[shape]) for name in names for shape in shapes]
 
 
 @pytest.fixture(scope="module")
