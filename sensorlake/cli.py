@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,15 +80,27 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Like update, with Structured Streaming; it keeps watching if --every is given."""
     raw = RawFolder(spark, args.raw)
     job = RawToDashboard(spark, args.out, lambda: _now(args), _pollutants(args))
-    job.drain(raw.watch())
-    job.sweep(raw)
     if args.every:
-        job.run(raw.watch(), args.every)
+        job.follow(raw, args.every)
+    else:
+        job.drain(raw.watch())
+        job.sweep(raw)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Let the rows of faulty raw files count no more, and correct all layers after bronze."""
+    files = spark.read.text(args.files).toDF("filename")
+    layers = views.published(spark, args.out, _pollutants(args))
+    if isinstance(layers, Lake):
+        layers.record_withdrawal(files)
+        transform.rebuild(layers, layers.bronze(), _now(args))
+    else:
+        layers.withdraw(files, _now(args))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Pack the tables of update or stream, and print the folders that may now be deleted."""
-    print(*update.LiveLayers(spark, args.out).compact(), sep="\n")
+    print(*update.LiveLayers(spark, args.out).compact(args.file_mb * 2**20), sep="\n")
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -103,10 +115,20 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(views.run_sql(spark, args.out, args.text, _now(args), _pollutants(args)), args)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Give each city's recent mean, festival ratio, stability and correlation with ozone."""
+    _deliver(views.archive_report(spark, args.out, args.festival, _now(args)), args)
+
+
+def _lineage(spark: SparkSession, args: Namespace) -> None:
+    """Trace every daily summary to the bronze rows and raw files behind it."""
+    _deliver(views.lineage(spark, args.out, _now(args)), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on the published tables, or on a data folder."""
     query = all_queries()[args.name]
-    takes_now = args.now and "now" in inspect.signature(query).parameters
+    takes_now = "now" in inspect.signature(query).parameters
     _deliver(query(spark, args.data, **({"now": _now(args)} if takes_now else {})), args)
 
 
@@ -123,7 +145,10 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the provider's name, to be stamped on snapshots"},
     "--raw": {"required": True, "help": "the folder that holds the raw day folders"},
     "--out": {"required": True, "help": "the folder of the tables, payloads and reports"},
-    "--data": {"required": True, "help": "a folder of <table>.parquet"},
+    "--data": {"required": True, "help": "a job's output folder, or one of <table>.parquet"},
+    "--files": {"required": True, "help": "text with one raw/YYYY-MM-DD/NAME.json on each line"},
+    "--festival": {"required": True, "type": date.fromisoformat, "help": "the week's first day"},
+    "--file-mb": {"type": int, "default": 256, "help": "the size of bronze's packed files"},
     "--to": {"required": True, "help": "the folder of the archive"},
     "--with-archive": {"metavar": "FOLDER", "help": "also read the raw files of this archive"},
     "--keep-days": {"type": int, "default": retention.RETENTION.days, "help": "days to leave raw"},
@@ -151,9 +176,12 @@ _COMMANDS = {
     "rebuild": (_rebuild, _LAYERS),
     "update": (_update, ("--raw", *_LAYERS)),
     "stream": (_stream, ("--raw", *_LAYERS, "--every")),
-    "compact": (_compact, ("--out",)),
+    "withdraw": (_withdraw, ("--files", *_LAYERS)),
+    "compact": (_compact, ("--out", "--file-mb")),
     "archive": (_archive, ("--raw", "--to", "--keep-days", "--now")),
     "sql": (_sql, ("text", *_LAYERS, "--rows", "--save")),
+    "report": (_report, ("--out", "--festival", "--now", "--rows", "--save")),
+    "lineage": (_lineage, ("--out", "--now", "--rows", "--save")),
     "query": (_query, ("name", "--data", "--now", "--rows", "--save")),
 }
 

@@ -56,8 +56,11 @@ def epoch_micros(time: Column) -> Column:
 
 
 def event_time(time: Column) -> Column:
-    """The same instant as ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
+    """A ``timestamp``, the only type that watermarks accept, that runs in step with the time.
+
+    A watermark starts at 1970 and drops what is earlier, so this one lies 2,000 years ahead.
+    """
+    return F.timestamp_micros(epoch_micros(time) + 2000 * 365 * 24 * MICROS_PER_HOUR)
 
 
 def time_text(time: Column) -> Column:

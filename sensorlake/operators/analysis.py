@@ -4,13 +4,14 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.config import LOCAL_OFFSET, MIN_READINGS_PER_DAY, POLLUTANTS, TOLERANCE
 from sensorlake.functions.air_index import CATEGORIES, PM25_LIMIT, pm25_category, pm25_index
 from sensorlake.functions.clock import interval, month_text, time_literal, utc_day
 from sensorlake.functions.numeric import pearson, round_half_away, varies
+from sensorlake.functions.quality import OK
 from sensorlake.operators.attempts import with_listed_state
 from sensorlake.operators.ranking import top_per_group, with_place
 from sensorlake.operators.timeline import consecutive_runs, daily_means
@@ -92,6 +93,40 @@ def correlations(readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS) ->
     )
 
 
+def archive_report(silver: DataFrame, now: datetime, festival_start: date) -> DataFrame:
+    """Four answers per city from one pass over silver; those that are undefined are null.
+
+    ``mean_30d`` is the mean PM2.5 of the last 30 days, flagged rows included. ``festival_ratio``
+    sets the week from ``festival_start`` against the two before, ``cv`` is the relative spread in
+    the last 365 days, and ``o3_correlation`` covers all time.
+    """
+
+    def in_last(days: int) -> Column:
+        return F.col("ts_utc") >= time_literal(now - timedelta(days=days))
+
+    nth_day = F.datediff(utc_day(), F.lit(festival_start))
+    good = F.when(F.col("quality_flag") == OK, F.col("pm2_5"))
+    values = {
+        "recent": F.when(in_last(30), F.col("pm2_5")),
+        "before": F.when(nth_day.between(-14, -1), good),
+        "during": F.when(nth_day.between(0, 6), good),
+        "of_year": F.when(in_last(365), good),
+        "with_ozone": F.when(F.col("o3").isNotNull(), good),
+        "ozone": F.when(good.isNotNull(), F.col("o3")),
+    }
+    deviation = F.stddev_samp("of_year") * varies("of_year").cast("int")
+    return (
+        silver.withColumns(values)
+        .groupBy("city_slug")
+        .agg(
+            F.avg("recent").alias("mean_30d"),
+            F.try_divide(F.avg("during"), F.avg("before")).alias("festival_ratio"),
+            F.try_divide(deviation, F.avg("of_year")).alias("cv"),
+            pearson("with_ozone", "ozone").alias("o3_correlation"),
+        )
+    )
+
+
 def local_hour_profile(readings: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Each city's mean PM2.5 by local hour, on weekdays and weekends, against its overall mean."""
     city = Window.partitionBy("city_slug")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.config import CITY_DETAILS
 from sensorlake.functions.clock import file_stamp, iso_text, utc_day
 from sensorlake.functions.quality import attempt_succeeded
+from sensorlake.operators import answers
 from sensorlake.operators.ranking import first_per_group
 
 UNLISTED = "Unlisted"
@@ -27,24 +27,21 @@ def _snapshot_name() -> Column:
 
 
 def to_snapshots(attempts: DataFrame, cities: DataFrame, source: str) -> DataFrame:
-    """One record per listed city and run that got an answer; of several, the last attempt's.
+    """One snapshot per listed city and run that got an answer; of several, the last attempt's.
 
-    The city's details are stamped on the record, so that later edits of the list don't rewrite
-    history.
+    It holds the text of the ``answer``, or the ``payload`` if attempts were logged without one. The
+    city's details are stamped on it, so that later edits of the list don't rewrite history.
     """
-    answers = attempts.where(attempt_succeeded()).withColumn("filename", _snapshot_name())
-    return (
-        first_per_group(answers, ["filename"], [F.desc("attempt_id")])
+    if "answer" not in attempts.columns:
+        logged = F.to_json("payload", {"ignoreNullFields": "false"})
+        attempts = attempts.withColumn("answer", logged)
+    succeeded = attempts.where(attempt_succeeded()).withColumn("filename", _snapshot_name())
+    requests = (
+        first_per_group(succeeded, ["filename"], [F.desc("attempt_id")])
         .join(cities, "city_slug")
-        .select(
-            "filename",
-            "city_slug",
-            *CITY_DETAILS,
-            iso_text(F.col("fetched_at_utc")).alias("fetched_at_utc"),
-            F.lit(source).alias("source"),
-            "payload",
-        )
+        .withColumns({"fetched_at_utc": iso_text(F.col("fetched_at_utc")), "source": F.lit(source)})
     )
+    return answers.wrap(requests).select("filename", "city_slug", "body")
 
 
 def not_landed(attempts: DataFrame, cities: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.config import CITY_DETAILS, PARTICULATES, POLLUTANTS
+from sensorlake.config import CITY_DETAILS, PARTICULATES, POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import time_literal, utc_day
-from sensorlake.functions.quality import first_match
+from sensorlake.functions.quality import first_match, is_plausible
 from sensorlake.operators import silver
 from sensorlake.operators.bronze import to_long
 
@@ -108,7 +108,9 @@ def forecast_leaks(bronze: DataFrame, now: datetime) -> DataFrame:
     """
     is_forecast = F.col("ts_utc") > F.col("fetched_at_utc")
     key = ["city_slug", "filename", "ts_utc"]
-    admitted = silver.admit(silver.winners(bronze, PARTICULATES), now)
+    hours = bronze.where(is_forecast).select(*READING_KEY).distinct()
+    rivals = bronze.join(hours, list(READING_KEY), "left_semi")
+    admitted = silver.admit(silver.winners(rivals, PARTICULATES), now)
     sent = bronze.where(is_forecast).select(*key, F.lit(False).alias("in_silver"))
     leaked = admitted.where(is_forecast).select(*key, F.lit(True).alias("in_silver"))
     return (
@@ -125,6 +127,47 @@ def forecast_leaks(bronze: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def withdrawal_effects(
+    winners_before: DataFrame, withdrawn: DataFrame, after: DataFrame, daily: DataFrame
+) -> DataFrame:
+    """Per city and day, what withdrawing some files did to silver and to the daily summary.
+
+    ``winners_before`` are the due winners with their ``filename``, implausible ones included. An
+    hour is *restored* if it is in silver now, and a withdrawn file had won it.
+    """
+    marks = withdrawn.select("filename", F.lit(True).alias("withdrawn")).distinct()
+    before = winners_before.join(marks, "filename", "left")
+    before = before.select(*READING_KEY, "withdrawn", is_plausible().alias("was_in_silver"))
+    summarised = daily.groupBy("city_slug", "day").agg(F.sum("n_readings").alias("n_gold"))
+    return (
+        before.join(after.select(*READING_KEY, "pm2_5"), list(READING_KEY), "full")
+        .where(F.col("was_in_silver") | F.col("pm2_5").isNotNull())
+        .groupBy("city_slug", utc_day().alias("day"))
+        .agg(
+            F.count_if("was_in_silver").alias("n_before"),
+            F.count("pm2_5").alias("n_after"),
+            F.count_if(F.col("withdrawn") & F.col("pm2_5").isNotNull()).alias("n_restored"),
+            F.avg("pm2_5").alias("pm2_5_mean"),
+        )
+        .join(summarised, ["city_slug", "day"], "left")
+        .fillna({"n_gold": 0})
+    )
+
+
+def control_totals(bronze: DataFrame, pollutants: Iterable[str] = POLLUTANTS) -> DataFrame:
+    """Figures per city and fetch day by which two copies of bronze can be compared."""
+    n_values = sum(F.col(name).isNotNull().cast("long") for name in pollutants)
+    abs_sum = sum(F.coalesce(F.abs(name), F.lit(0.0)) for name in pollutants)
+    return bronze.groupBy("city_slug", _fetch_day()).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("filename").alias("n_snapshots"),
+        F.count_distinct("ts_utc").alias("n_hours"),
+        F.sum(n_values).alias("n_values"),
+        F.sum(abs_sum).alias("abs_sum"),
+        F.max("fetched_at_utc").alias("last_fetch"),
+    )
+
+
 def route_counts(routed: DataFrame) -> DataFrame:
     """Rows and cities per fetch day and ``route`` of bronze rows that were routed by timeliness."""
     return routed.groupBy(_fetch_day(), "route").agg(

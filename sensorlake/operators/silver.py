@@ -5,18 +5,12 @@ so a refetch that blanks a value changes nothing, while one that spoils it remov
 """
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.config import (
-    CITY_DETAILS,
-    MAX_DELIVERY_DELAY,
-    PARTICULATES,
-    POLLUTANTS,
-    READING_KEY,
-)
+from sensorlake.config import CITY_DETAILS, PARTICULATES, POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import time_literal
 from sensorlake.functions.quality import OK, is_plausible, quality_flag
 from sensorlake.operators.ranking import first_per_group
@@ -37,16 +31,18 @@ def can_win() -> Column:
     return F.col("pm2_5").isNotNull() & F.col("ts_utc").isNotNull()
 
 
-def winners(bronze: DataFrame, pollutants: Iterable[str] = POLLUTANTS) -> DataFrame:
+def winners(
+    bronze: DataFrame, pollutants: Iterable[str] = POLLUTANTS, then_by: Iterable[str] = ()
+) -> DataFrame:
     """The winning row of every city and hour, whether or not it is plausible or due yet.
 
     Winners of winners are the winners of all the rows, which is what incremental merges rest on.
     Only ``pollutants`` are kept. Any leading part of the full list picks the same values for them,
-    and spares the scan and the shuffle the other columns.
+    and spares the scan and the shuffle the other columns. ``then_by`` decides between equal rows.
     """
     pollutants = list(pollutants)
     unwanted = [name for name in POLLUTANTS if name not in pollutants]
-    order = [F.desc(name) for name in precedence(pollutants)]
+    order = [F.desc(name) for name in (*precedence(pollutants), *then_by)]
     return first_per_group(bronze.drop(*unwanted).where(can_win()), READING_KEY, order)
 
 
@@ -78,29 +74,6 @@ def readings(
     return good(build(bronze, now, pollutants))
 
 
-def recent_readings(
-    bronze: DataFrame,
-    now: datetime,
-    pollutants: Iterable[str] = PARTICULATES,
-    period: timedelta = MAX_DELIVERY_DELAY,
-    max_silent: int = 100_000,
-) -> DataFrame:
-    """The readings of the last ``period``, and enough older ones to include each city's newest.
-
-    The archive is sorted and shuffled only for cities without a recent reading. If these are too
-    many to broadcast, all readings are returned.
-    """
-    is_recent = F.col("ts_utc") >= time_literal(now - period)
-    heard = readings(bronze.where(is_recent), now).select("city_slug").distinct()
-    silent = bronze.select("city_slug").distinct().join(heard, "city_slug", "left_anti")
-    slugs = silent.limit(max_silent + 1).toArrow()
-    if len(slugs) <= max_silent:
-        few = F.broadcast(bronze.sparkSession.createDataFrame(slugs))
-        theirs = bronze.where(~is_recent).join(few, "city_slug", "left_semi")
-        bronze = bronze.where(is_recent).unionByName(theirs)
-    return readings(bronze, now, pollutants)
-
-
 def audit_trail(
     bronze: DataFrame, now: datetime, pollutants: Iterable[str] = POLLUTANTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Lasting changes in a city's daily mean PM2.5."""
 
-from bisect import bisect_left, insort
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.config import TOLERANCE
 from sensorlake.operators.timeline import daily_means
 
-# Up to this many days, listing a city's slopes (a few MB at most) beats searching among them.
-_MAX_LISTED_DAYS = 1000
+_SLOPES_AT_ONCE = 1 << 20
 
 # Splits whose squared errors are this close count as equally good.
 _SPLIT_TOLERANCE = 1e-6
@@ -73,46 +72,48 @@ def level_shifts(readings: DataFrame, min_part: int = 3) -> DataFrame:
     )
 
 
-def listed_slopes(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
-    """Median slope and the numbers of rising and falling ones, for a short series."""
-    earlier, later = np.triu_indices(len(days), 1)
-    slopes = (values[later] - values[earlier]) / (days[later] - days[earlier])
-    rising, falling = slopes > TOLERANCE, slopes < -TOLERANCE
-    return float(np.median(slopes)), int(rising.sum()), int(falling.sum())
+def _summarise_slopes(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
+    """The median slope, and the numbers of rising and falling ones. They come in blocks."""
+    step = max(_SLOPES_AT_ONCE // len(days), 1)
 
+    def blocks() -> Iterator[np.ndarray]:
+        for first in range(0, len(days), step):
+            spans, rises = (x[first:] - x[first : first + step, None] for x in (days, values))
+            yield rises[spans > 0] / spans[spans > 0]
 
-def searched_slopes(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
-    """Like :func:`listed_slopes`, in linear memory.
+    n_pairs = len(days) * (len(days) - 1) // 2
+    middle = {(n_pairs - 1) // 2, n_pairs // 2}
+    median = np.mean([_select(blocks, n_pairs, rank) for rank in middle])
+    rising, falling = np.sum([((s > TOLERANCE).sum(), (s < -TOLERANCE).sum()) for s in blocks()], 0)
+    return median, rising, falling
 
-    A pair's slope is at most s exactly when the series does not rise between the two once a line
-    of slope s is taken off. Such pairs can be counted without listing them, so the median is found
-    by bisection, down to the precision of a double.
-    """
 
-    def count_up_to(slope: float) -> int:
-        seen: list[float] = []
-        count = 0
-        for rest in (values - slope * (days - days[0])).tolist():
-            count += len(seen) - bisect_left(seen, rest)
-            insort(seen, rest)
-        return count
-
-    def nth_least(n: int) -> float:
-        high = float(np.ptp(values))
-        low = -high
-        for _ in range(64):
-            middle = (low + high) / 2
-            low, high = (low, middle) if count_up_to(middle) >= n else (middle, high)
-        return high
+def _select(blocks: Callable[[], Iterator[np.ndarray]], count: int, rank: int) -> float:
+    """The value of a rank, from 0, among ``count`` values that come in blocks.
 
-    n_pairs = len(days) * (len(days) - 1) // 2
-    median = np.mean([nth_least(n) for n in {(n_pairs + 1) // 2, n_pairs // 2 + 1}])
-    return float(median), n_pairs - count_up_to(TOLERANCE), count_up_to(-TOLERANCE)
+    This is quickselect. Its pivot is the weighted median of the blocks' own values of that relative
+    rank, which is close at once and bounds the passes by the logarithm of the count.
+    """
+    low, high = -np.inf, np.inf
+
+    def remaining() -> Iterator[np.ndarray]:
+        return filter(len, (block[(low < block) & (block < high)] for block in blocks()))
+
+    while True:
+        guesses = []
+        for block in remaining():
+            place = rank * len(block) // count
+            guesses.append((np.partition(block, place)[place], len(block)))
+        pivots, weights = zip(*sorted(guesses))
+        pivot = pivots[np.searchsorted(np.cumsum(weights), count / 2)]
+        below, up_to = np.sum([((s < pivot).sum(), (s <= pivot).sum()) for s in remaining()], 0)
+        if rank < below:
+            high, count = pivot, below
+        elif rank >= up_to:
+            low, count, rank = pivot, count - up_to, rank - up_to
+        else:
+            return pivot
 
 
 def _summarise_cities(day_lists: pd.Series, value_lists: pd.Series) -> pd.DataFrame:
-    summaries = [
-        (listed_slopes if len(days) <= _MAX_LISTED_DAYS else searched_slopes)(days, values)
-        for days, values in zip(day_lists, value_lists)
-    ]
-    return pd.DataFrame(summaries, columns=list(_SLOPE_FIELDS))
+    return pd.DataFrame(map(_summarise_slopes, day_lists, value_lists), columns=list(_SLOPE_FIELDS))

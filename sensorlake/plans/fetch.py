@@ -6,19 +6,21 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS
+from sensorlake.operators import answers
 from sensorlake.operators import attempts as attempt_rules
 from sensorlake.plans.transform import Layers, transform
-from sensorlake.session import run_together
-from sensorlake.sources.parquet import write_table
+from sensorlake.session import cached, run_together
+from sensorlake.sources.parquet import append_new, write_table
 from sensorlake.sources.raw_folder import RawFolder
 
 log = logging.getLogger(__name__)
 
 
 class FetchReport(NamedTuple):
-    """How a fetch went: the status of each run, and the attempts that gave no snapshot."""
+    """How a fetch went: the status of each run, and all attempts so far that gave no snapshot."""
 
     runs: DataFrame
     not_landed: DataFrame
@@ -37,11 +39,12 @@ def land_answers(
     spark, report_dir = attempts.sparkSession, f"{out_dir}/fetch_report"
     snapshots = attempt_rules.to_snapshots(attempts, cities, source)
     status = attempt_rules.run_status(attempt_rules.city_outcomes(attempts))
+    left_out = attempt_rules.not_landed(attempts, cities)
     _, runs, not_landed = run_together(
         spark,
         lambda: RawFolder(spark, raw_dir).land(snapshots),
         lambda: write_table(status, f"{report_dir}/runs"),
-        lambda: write_table(attempt_rules.not_landed(attempts, cities), f"{report_dir}/not_landed"),
+        lambda: append_new(left_out, f"{report_dir}/not_landed", "attempt_id"),
     )
     failed_runs = runs.where("exit_code = 1").count()
     log.log(
@@ -53,6 +56,20 @@ def land_answers(
     return FetchReport(runs, not_landed, failed_runs)
 
 
+def store_answers(requests: DataFrame, raw_dir: str, out_dir: str) -> DataFrame:
+    """Keep answers that were fetched as text elsewhere, and describe all that are kept.
+
+    A request has a ``filename``, the fields of a snapshot and its ``answer``. Good answers land in
+    the raw folder, and the others go whole into the fetch report. A repeat adds nothing.
+    """
+    raw, is_ok = RawFolder(requests.sparkSession, raw_dir), F.col("outcome") == answers.OK
+    with cached(answers.judge(requests)) as judged:
+        raw.land(answers.wrap(judged.where(is_ok)))
+        failed = append_new(judged.where(~is_ok), f"{out_dir}/fetch_report/failed", "filename")
+    landed = answers.unwrap(raw.snapshots()).withColumn("outcome", F.lit(answers.OK))
+    return answers.describe(landed.unionByName(failed, allowMissingColumns=True))
+
+
 def fetch_and_transform(
     attempts: DataFrame,
     cities: DataFrame,

@@ -4,10 +4,12 @@ A fetch brings two days, so an update costs about as much as the days it touches
 archive is. Every step can be repeated after a stop.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -15,79 +17,141 @@ from sensorlake.config import POLLUTANTS
 from sensorlake.functions.clock import utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.plans.lake import parsed_once
-from sensorlake.session import run_together
-from sensorlake.sources.parquet import PartedTable
+from sensorlake.session import cached, run_together
+from sensorlake.sources.packed import TARGET_BYTES, Compaction, PackedTable
 from sensorlake.sources.raw_folder import FILENAME_PREFIX, RawFolder, unbundle
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.storage import temporary_steps
+from sensorlake.sources.versioned import Slices, VersionedTable, slices_of, within
 
+log = logging.getLogger(__name__)
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The values of ``day``, of which there are only as many as the calendar has."""
-    return sorted(row.day for row in rows.select("day").distinct().collect())
+
+class _Intake(NamedTuple):
+    """Where the files of loads, or those of a stream's batches, end up."""
+
+    bronze: PackedTable
+    quarantine: PackedTable
 
 
 class BronzeLoader:
-    """A bronze table that grows in numbered loads, with a ledger of the files it has taken.
+    """A bronze table that grows by numbered loads, or by the batches of a stream.
 
-    A load counts once its part of the ledger is finished, which is written last. After a stop, the
-    next load gets the same number and replaces what was left behind.
+    Loads keep a ledger of the files they have taken. A load counts once its part of the ledger is
+    finished, which is written last. After a stop, the next load gets the same number and replaces
+    what was left behind. A stream has its checkpoint instead.
     """
 
     def __init__(self, spark: SparkSession, root: str, pollutants: Mapping[str, str] = POLLUTANTS):
         self.spark = spark
         self.pollutants = pollutants
-        self._bronze, self._quarantine, self._ledger = (
-            PartedTable(spark, f"{root}/{name}", "load_no")
-            for name in ("bronze", "quarantine", "ledger")
+        self._ledger = PackedTable(spark, f"{root}/ledger", "load_no", schemas.LEDGER)
+        self._loads, self._batches = (
+            _Intake(
+                PackedTable(spark, f"{root}/bronze", column, schemas.bronze(pollutants)),
+                PackedTable(spark, f"{root}/quarantine", column, schemas.QUARANTINE),
+            )
+            for column in ("load_no", "batch")
         )
 
+    @property
+    def last_load(self) -> int:
+        """The number of the last finished load, or 0."""
+        return max(self._ledger.parts(), default=0)
+
     def load(self, files: DataFrame) -> int:
         """Take those rows of ``filename`` and ``body`` that are new; return the load's number."""
-        return self._load(files, unbundle)
+        return self._load(unbundle(self._untaken(files)))
 
-    def load_folder(self, raw: RawFolder) -> int:
-        """Take a raw folder's new files, without opening the others; return the load's number."""
+    @temporary_steps()
+    def load_folder(self, raw: RawFolder, only: Column | None = None) -> None:
+        """Take a raw folder's new files, if any, without opening the others.
+
+        ``only`` picks files by ``filename`` and ``size``.
+        """
         days = raw.day_folders()
-        return self._load(raw.listing(days), raw.snapshots, FILENAME_PREFIX + min(days, default=""))
+        listing = raw.listing(days) if only is None else raw.listing(days).where(only)
+        with cached(self._untaken(listing, FILENAME_PREFIX + min(days, default=""))) as new:
+            if not new.isEmpty():
+                self._load(raw.snapshots(new))
+
+    def load_rows(self, rows: DataFrame) -> int:
+        """Take bronze rows that were flattened elsewhere, unless their file has been taken."""
+        new, number = self._untaken(rows, known_as="filename"), self.last_load + 1
+        files = self._write_bronze(self._loads, new, number).select("filename").distinct()
+        taken = files.selectExpr("filename", "filename AS stored_in", "'loaded' AS status")
+        self._ledger.write(taken, number)
+        return number
+
+    def write_batch(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """Store a stream's batch of snapshots, in place of any earlier try, and return its rows."""
+        with parsed_once(files, self.pollutants) as parsed:
+            return self._write(self._batches, parsed, batch_id)
 
-    def bronze(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """Some loads, or all finished ones. A pollutant added later is null in the loads before."""
-        loads = self._ledger.parts() if loads is None else loads
-        return self._bronze.read(schemas.bronze(self.pollutants), loads)
+    def loaded_after(self, load_no: int) -> DataFrame:
+        """The rows of later loads. A pollutant that was added since is null in earlier ones."""
+        return self._loads.bronze.between(load_no + 1, self.last_load).drop("load_no")
+
+    def bronze(self) -> DataFrame:
+        return self.loaded_after(0).union(self._batches.bronze.read().drop("batch"))
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read(parts=self._ledger.parts())
+        of_loads = self._loads.quarantine.between(1, self.last_load).drop("load_no")
+        return of_loads.union(self._batches.quarantine.read().drop("batch"))
 
     def report(self) -> DataFrame:
         """For each file taken: its load, its status, and the rows that bronze holds from it."""
         held = (
-            self.bronze()
+            self.loaded_after(0)
             .groupBy("filename")
             .agg(F.count("*").alias("n_rows"), F.count("pm2_5").alias("n_pm2_5"))
         )
         taken = self._ledger.read().select("filename", "load_no", "status")
         return taken.join(held, "filename", "left").fillna(0, ["n_rows", "n_pm2_5"])
 
-    def _load(
-        self, files: DataFrame, open_files: Callable[[DataFrame], DataFrame], first_name: str = ""
-    ) -> int:
-        """The ledger is read only from ``first_name`` on, which skips days long since archived."""
-        done = self._ledger.parts()
-        if done:
-            taken = self._ledger.read(parts=done).select(F.col("stored_in").alias("filename"))
-            taken = taken.where(F.col("filename") >= first_name)
-            files = files.join(taken, "filename", "left_anti")
-        number = max(done, default=0) + 1
+    def compact(self, target_bytes: int = TARGET_BYTES) -> Compaction:
+        """Between loads, pack small files into few, and count those of bronze before and after."""
+        last_load, last_batch = self.last_load, max(self._batches.bronze.parts(), default=0)
+        counts = []
+        for intake, last in ((self._loads, last_load), (self._batches, last_batch)):
+            counts.append(intake.bronze.compact(last, "filename", target_bytes))
+            intake.quarantine.compact(last, "filename", target_bytes)
+        self._ledger.compact(last_load, "stored_in", target_bytes)
+        total = Compaction(*map(sum, zip(*counts)))
+        log.info("bronze had %d files, and now has %d", *total)
+        return total
+
+    def unused_folders(self) -> list[str]:
+        tables = (*self._loads, *self._batches, self._ledger)
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def _untaken(self, files: DataFrame, first: str = "", known_as: str = "stored_in") -> DataFrame:
+        """The ledger is read only from the name ``first`` on, which skips days long archived."""
+        taken = self._ledger.read().select(F.col(known_as).alias("taken"))
+        taken = taken.where(F.col("taken") >= first)
+        is_taken = F.col("filename") == F.col("taken")
+        return files.join(taken, is_taken, "left_anti") if self.last_load else files
+
+    def _load(self, files: DataFrame) -> int:
+        number = self.last_load + 1
         status = F.when(snapshots.is_usable(), "loaded").otherwise("rejected").alias("status")
-        with parsed_once(open_files(files), self.pollutants) as parsed:
-            run_together(
-                self.spark,
-                lambda: self._bronze.write(bronze.flatten(parsed, self.pollutants), number),
-                lambda: self._quarantine.write(snapshots.unusable(parsed), number),
-            )
+        with parsed_once(files, self.pollutants) as parsed:
+            self._write(self._loads, parsed, number)
             self._ledger.write(parsed.select("filename", "stored_in", status), number)
         return number
 
+    def _write(self, intake: _Intake, parsed: DataFrame, number: int) -> DataFrame:
+        added, _ = run_together(
+            self.spark,
+            lambda: self._write_bronze(intake, bronze.flatten(parsed, self.pollutants), number),
+            lambda: intake.quarantine.write(snapshots.unusable(parsed), number),
+        )
+        return added
+
+    @staticmethod
+    def _write_bronze(intake: _Intake, rows: DataFrame, number: int) -> DataFrame:
+        dated = rows.withColumn("fetch_day", utc_day("fetched_at_utc"))
+        return intake.bronze.write(dated, number, ["fetch_day"]).drop("fetch_day")
+
 
 class SilverStore:
     """A silver table into which bronze rows are merged, in any order and any number of times.
@@ -101,20 +165,39 @@ class SilverStore:
         self.table = VersionedTable(spark, path)
         self.pollutants = list(pollutants)
 
-    def merge(self, bronze_rows: DataFrame) -> list[date]:
-        """Insert, update and delete hours; return the days touched, the only ones rewritten."""
-        rows = bronze_rows.where(silver.can_win()).withColumn("day", utc_day())
-        days = distinct_days(rows)
-        if self.table.exists:
-            stored = self.table.read(days)
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        self.table.replace_days(silver.winners(rows, self.pollutants), days)
-        return days
+    def merge(self, bronze_rows: DataFrame) -> Slices:
+        """Insert, update and delete hours, and return the slices that were rewritten.
+
+        These are only the slices in which a row beats the stored winner. So a city's back-fill
+        leaves the other buckets alone, and a repeated load writes nothing.
+        """
+        rows = self._contenders(bronze_rows)
+        touched = slices_of(rows)
+        if not self.table.exists:
+            self.table.replace_days(silver.winners(rows, self.pollutants), touched)
+            return touched
+        stored = self.table.read(touched).withColumn("is_stored", F.lit(True))
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+        with cached(silver.winners(rows, self.pollutants, then_by=["is_stored"])) as winners:
+            changed = slices_of(winners.where(F.col("is_stored").isNull()))
+            self.table.replace_days(within(winners, changed).drop("is_stored"), changed)
+        return changed
+
+    def retract(self, files: DataFrame, other_rows: DataFrame) -> Slices:
+        """Choose anew, from the rest of bronze, the slices in which one of these files had won."""
+        affected = slices_of(self.table.read().join(files, "filename", "left_semi"))
+        contenders = within(self._contenders(other_rows), affected)
+        self.table.replace_days(silver.winners(contenders, self.pollutants), affected)
+        return affected
 
     def read(self, now: datetime, days: Iterable[date] | None = None) -> DataFrame:
-        """Silver at ``now``: all of it, or some days."""
+        """Silver at ``now``: all of it, or some days or slices."""
         return silver.admit(self.table.read(days), now)
 
     def readings(self, now: datetime, days: Iterable[date] | None = None) -> DataFrame:
         """The unflagged rows of :meth:`read`."""
         return silver.good(self.read(now, days))
+
+    @staticmethod
+    def _contenders(bronze_rows: DataFrame) -> DataFrame:
+        return bronze_rows.where(silver.can_win()).withColumn("day", utc_day())

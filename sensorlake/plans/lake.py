@@ -2,17 +2,19 @@
 
 ::
 
-    bronze/                  every fetched value
+    bronze/fetch_month=.../  every fetched value
     quarantine/              raw files that bronze could not use
+    withdrawn/               raw files whose rows no longer count
     silver/month=.../        one row per city and hour
     gold/<table>/            latest, hourly_trend and daily_summary
     dashboard/<table>/       the same three as JSON payloads
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.session import cached, run_together
 from sensorlake.sources import payloads
-from sensorlake.sources.parquet import read_finished, write_table
+from sensorlake.sources.parquet import append_new, is_finished, read_finished, write_table
+from sensorlake.sources.storage import Location
 
 GOLD_TABLES = ("latest", "hourly_trend", "daily_summary")
 
@@ -37,7 +40,7 @@ def parsed_once(files: DataFrame, pollutants: Mapping[str, str]) -> AbstractCont
 def payload_order(name: str) -> list[Column | str]:
     """The order of a gold table's records in its payload."""
     return {
-        "latest": [F.desc("naqi_pm25"), "city_slug"],
+        "latest": [(-F.col("naqi_pm25")).alias("rank"), "city_slug"],
         "hourly_trend": ["city_slug", "ts_utc"],
         "daily_summary": ["city_slug", "day", "city_name"],
     }[name]
@@ -54,18 +57,37 @@ class Lake:
     def path(self, *names: str) -> str:
         return "/".join([self.root, *names])
 
+    def write(self, rows: DataFrame, *names: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace one table. Its partition columns only serve the layout, and aren't returned."""
+        return write_table(rows, self.path(*names), partition_by).drop(*partition_by)
+
     def write_bronze(self, files: DataFrame) -> DataFrame:
         """Flatten snapshots into bronze. Unusable files go to the quarantine and stop nothing."""
+        month = F.trunc(utc_day("fetched_at_utc"), "month")
         with parsed_once(files, self.pollutants) as parsed:
+            rows = bronze.flatten(parsed, self.pollutants).withColumn("fetch_month", month)
             written, _ = run_together(
                 self.spark,
-                lambda: write_table(bronze.flatten(parsed, self.pollutants), self.path("bronze")),
-                lambda: write_table(snapshots.unusable(parsed), self.path("quarantine")),
+                lambda: self.write(rows, "bronze", partition_by=["fetch_month"]),
+                lambda: self.write(snapshots.unusable(parsed), "quarantine"),
             )
         return written
 
-    def bronze(self) -> DataFrame:
-        return read_finished(self.spark, self.path("bronze"), schemas.bronze(self.pollutants))
+    def bronze(self, since: datetime | None = None) -> DataFrame:
+        """Bronze, withdrawn rows included; with ``since``, only what was fetched from then on."""
+        schema = schemas.bronze(self.pollutants).add("fetch_month", "date")
+        rows = read_finished(self.spark, self.path("bronze"), schema)
+        return _from(rows, since, "fetched_at_utc", "fetch_month")
+
+    def record_withdrawal(self, files: DataFrame) -> DataFrame:
+        """Note these values of ``filename`` as withdrawn for good, and return all that are."""
+        return append_new(files.select("filename").distinct(), self.path("withdrawn"), "filename")
+
+    def without_withdrawn(self, bronze_rows: DataFrame) -> DataFrame:
+        if not Location(self.spark, self.path("withdrawn")).exists():
+            return bronze_rows
+        withdrawn = self.spark.read.schema("filename string").parquet(self.path("withdrawn"))
+        return bronze_rows.join(withdrawn, "filename", "left_anti")
 
     def quarantine(self) -> DataFrame:
         return read_finished(self.spark, self.path("quarantine"))
@@ -76,34 +98,47 @@ class Lake:
         Adaptive execution splits a busy day over many files, and lets quiet days share one.
         """
         rows = (
-            silver.build(bronze_rows, now, self.pollutants)
+            silver.build(self.without_withdrawn(bronze_rows), now, self.pollutants)
             .withColumns({"month": F.trunc(utc_day(), "month"), "day": utc_day()})
             .hint("rebalance", "day")
             .sortWithinPartitions("month", "day", *READING_KEY)
             .drop("day")
         )
-        return write_table(rows, self.path("silver"), ["month"]).drop("month")
+        return self.write(rows, "silver", partition_by=["month"])
 
-    def silver(self, since: datetime | None = None) -> DataFrame:
-        """The published silver table; with ``since``, earlier months aren't even listed."""
+    def silver(self, since: datetime | None = None, now: datetime | None = None) -> DataFrame:
+        """The published silver table, or its hours from ``since`` up to ``now``."""
         rows = read_finished(self.spark, self.path("silver"), schemas.silver(self.pollutants))
-        if since is not None:
-            first_month = F.lit(as_utc(since).date().replace(day=1))
-            rows = rows.where(F.col("month") >= first_month)
-            rows = rows.where(F.col("ts_utc") >= time_literal(since))
-        return rows.drop("month")
+        if now is not None:
+            rows = rows.where(F.col("ts_utc") <= time_literal(now))
+        return _from(rows, since, "ts_utc", "month")
 
     def write_gold(self, name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, self.path("gold", name))
+        return self.write(rows, "gold", name)
 
     def gold(self, name: str) -> DataFrame:
         return read_finished(self.spark, self.path("gold", name))
 
+    def tables(self, now: datetime) -> dict[str, DataFrame]:
+        """The finished layers by the names that they have in SQL."""
+        readers = {"bronze": self.bronze, "silver": partial(self.silver, now=now)}
+        readers |= {f"gold/{name}": partial(self.gold, name) for name in GOLD_TABLES}
+        finished = (name for name in readers if is_finished(self.spark, self.path(name)))
+        return {name.replace("/", "_"): readers[name]() for name in finished}
+
     def export(self, name: str, table: DataFrame) -> None:
-        """Replace a gold table's JSON payload."""
+        """Bring a gold table's JSON payload up to date."""
         payloads.write_payload(table, payload_order(name), self.path("dashboard", name))
 
     def payload(self, name: str, like: DataFrame) -> DataFrame:
         """Read a payload back; ``like`` is a table with the columns that were exported."""
         schema = payloads.as_records(like).schema
         return payloads.read_payload(self.spark, self.path("dashboard", name), schema)
+
+
+def _from(rows: DataFrame, since: datetime | None, time: str, month: str) -> DataFrame:
+    """The rows from a time on, without opening the folders of earlier months."""
+    if since is not None:
+        first_month = F.lit(as_utc(since).date().replace(day=1))
+        rows = rows.where((F.col(month) >= first_month) & (F.col(time) >= time_literal(since)))
+    return rows.drop(month)

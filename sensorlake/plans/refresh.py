@@ -1,11 +1,13 @@
-"""Bring stored gold tables up to date after a merge into silver.
+"""Bring stored gold tables up to date with silver.
 
-Each function recomputes what the ``touched`` days can have changed, from silver and not from
-differences. So revisions and removals need no special care, and a repeat changes nothing.
+A table notes the version of silver and the time that it reflects. Each function recomputes the
+slices that have changed since, from silver and not from differences. So revisions, removals and
+stopped runs need no special care, and a repeat changes nothing.
 """
 
-from collections.abc import Iterable, Iterator
-from datetime import date, datetime, timedelta
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,73 +18,64 @@ from sensorlake.operators import gold
 from sensorlake.operators.skew import broadcast_if_small
 from sensorlake.plans.incremental import SilverStore
 from sensorlake.session import cached
-from sensorlake.sources.storage import materialize
-from sensorlake.sources.versioned import VersionedTable, on_days
+from sensorlake.sources.storage import materialize, temporary_steps
+from sensorlake.sources.versioned import Slices, VersionedTable, as_slices, united, within
 
 # A city whose newest reading was spoiled is first looked for in this many recent days.
 _FALLBACK_DAYS = 7
 
 
-def refresh_daily(
-    store: SilverStore, table: VersionedTable, touched: Iterable[date], now: datetime
-) -> None:
-    """Replace the daily summaries of the touched days; those without readings disappear."""
-    days = _stale_days(store, table, touched, now)
-    table.replace_days(gold.daily_summary(store.readings(now, days)), days, **_clock_note(now))
+def refresh_daily(store: SilverStore, table: VersionedTable, now: datetime) -> None:
+    """Replace the stale daily summaries; those without readings disappear."""
+    stale = _stale(store, table, now)
+    table.replace_days(gold.daily_summary(store.readings(now, stale)), stale, **_notes(store, now))
 
 
-def refresh_sliding_means(
-    store: SilverStore, table: VersionedTable, touched: Iterable[date], now: datetime
-) -> None:
-    """Replace the windows that overlap a touched day. They are filed by the day they start on."""
-    starts = _widened(_stale_days(store, table, touched, now), -1)
+def refresh_sliding_means(store: SilverStore, table: VersionedTable, now: datetime) -> None:
+    """Replace the windows that overlap a stale day. They are filed by the day they start on."""
+    starts = _widened(_stale(store, table, now), -1)
     windows = gold.sliding_means(store.readings(now, _widened(starts, 1)))
-    complete = windows.withColumn("day", utc_day("window_start")).where(on_days(starts))
-    table.replace_days(complete, starts, **_clock_note(now))
+    complete = within(windows.withColumn("day", utc_day("window_start")), starts)
+    table.replace_days(complete, starts, **_notes(store, now))
 
 
-def refresh_trend(
-    store: SilverStore, table: VersionedTable, touched: Iterable[date], now: datetime
-) -> None:
-    """Replace the touched days of the trend, cut its first day anew, and drop the days before."""
+def refresh_trend(store: SilverStore, table: VersionedTable, now: datetime) -> None:
+    """Replace the stale parts of the trend, cut its first day anew, and drop the days before."""
     first = (as_utc(now) - TREND_PERIOD).date()
-    changed = _stale_days(store, table, touched, now) | (set(store.table.days) - set(table.days))
-    current = {day for day in changed if day > first} | {first}
+    missing = set(store.table.days) - set(table.days)
+    changed = united(_stale(store, table, now), as_slices({first, *missing}))
+    current = {day: mask for day, mask in changed.items() if day >= first}
     rows = gold.hourly_trend(store.readings(now, current), now).withColumn("day", utc_day())
-    table.replace_days(rows, current, drop_before=first, **_clock_note(now))
+    table.replace_days(rows, current, drop_before=first, **_notes(store, now))
 
 
-def refresh_newest(
-    store: SilverStore, table: VersionedTable, touched: Iterable[date], now: datetime
-) -> None:
+@temporary_steps()
+def refresh_newest(store: SilverStore, table: VersionedTable, now: datetime) -> None:
     """Keep each city's newest reading, unrounded.
 
-    Untouched days are read only for a city whose newest reading was on a touched day, and which
-    has no reading left on that day or later.
+    Unchanged days are read only for a city whose newest reading was on a stale day, and which has
+    no reading left on that day or later.
     """
-    days = _stale_days(store, table, touched, now)
-    with cached(gold.newest(store.readings(now, days))) as fresh:
+    stale = _stale(store, table, now)
+    with cached(gold.newest(store.readings(now, stale))) as fresh:
         contenders = fresh
         if table.exists:
             before = table.read()
             reached = fresh.select("city_slug", F.col("day").alias("reached"))
             spoiled = (
-                before.where(on_days(days))
+                within(before, stale)
                 .join(reached, "city_slug", "left")
                 .where("reached IS NULL OR reached < day")
                 .select("city_slug")
             )
-            fallbacks = _fallbacks(store, spoiled, set(store.table.days) - days, now)
-            for others in (before.where(~on_days(days)), *fallbacks):
+            for others in (within(before, stale, "left_anti"), *_fallbacks(store, spoiled, now)):
                 contenders = contenders.unionByName(others, allowMissingColumns=True)
-        table.replace_all(gold.newest(contenders), **_clock_note(now))
+        table.replace_all(gold.newest(contenders), **_notes(store, now))
 
 
-def _fallbacks(
-    store: SilverStore, cities: DataFrame, days: set[date], now: datetime
-) -> Iterator[DataFrame]:
-    """These cities' newest readings on these days; older days are read only if need be."""
-    newest_first = sorted(days, reverse=True)
+def _fallbacks(store: SilverStore, cities: DataFrame, now: datetime) -> Iterator[DataFrame]:
+    """These cities' newest readings; older days are read only if need be."""
+    newest_first = store.table.days[::-1]
     for some_days in (newest_first[:_FALLBACK_DAYS], newest_first[_FALLBACK_DAYS:]):
         if not some_days or cities.isEmpty():
             return
@@ -93,20 +86,18 @@ def _fallbacks(
         cities = cities.join(found, "city_slug", "left_anti")
 
 
-def _clock_note(now: datetime) -> dict[str, str]:
-    return {"now": as_utc(now).isoformat()}
+def _notes(store: SilverStore, now: datetime) -> dict[str, Any]:
+    return {"silver_version": store.table.version, "now": as_utc(now).isoformat()}
 
 
-def _stale_days(
-    store: SilverStore, table: VersionedTable, touched: Iterable[date], now: datetime
-) -> set[date]:
-    """The touched days, and those in which the clock has made hours due since the last refresh."""
+def _stale(store: SilverStore, table: VersionedTable, now: datetime) -> Slices:
+    """What silver has changed since the last refresh, and the days of hours that became due."""
     if not table.exists:
-        return set(store.table.days)
+        return as_slices(store.table.days)
     start, end = sorted([datetime.fromisoformat(table.notes["now"]), as_utc(now)])
     passed = (day for day in store.table.days if start < end and start.date() <= day <= end.date())
-    return {*touched, *passed}
+    return united(store.table.changed_since(table.notes["silver_version"]), as_slices(passed))
 
 
-def _widened(days: set[date], by: int) -> set[date]:
-    return days | {day + timedelta(days=by) for day in days}
+def _widened(slices: Slices, by: int) -> Slices:
+    return united(slices, {day + timedelta(days=by): mask for day, mask in slices.items()})

@@ -21,6 +21,7 @@ from sensorlake.plans.lake import Lake
 from sensorlake.plans.retention import Archive
 from sensorlake.session import run_together
 from sensorlake.sources.raw_folder import RawFolder, unbundle
+from sensorlake.sources.storage import temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,7 @@ def gold_tables(
     }
 
 
+@temporary_steps()
 def transform(
     spark: SparkSession,
     raw_dir: str,

@@ -8,15 +8,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS
-from sensorlake.operators import gold
+from sensorlake.functions.clock import as_utc, time_literal
+from sensorlake.operators import gold, silver
 from sensorlake.plans import refresh
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
 from sensorlake.session import run_together
+from sensorlake.sources.packed import TARGET_BYTES
 from sensorlake.sources.raw_folder import RawFolder
-from sensorlake.sources.storage import Location
+from sensorlake.sources.storage import Manifests
 from sensorlake.sources.versioned import VersionedTable
 
 _REFRESHES = {
@@ -31,20 +34,55 @@ class LiveLayers:
 
     def __init__(self, spark: SparkSession, root: str, pollutants: Mapping[str, str] = POLLUTANTS):
         self._lake = Lake(spark, root, pollutants)
-        self.silver = SilverStore(spark, self._lake.path("silver"), pollutants)
+        self.loader = BronzeLoader(spark, root, pollutants)
+        self.store = SilverStore(spark, self._lake.path("silver"), pollutants)
         self._gold = {
             name: VersionedTable(spark, self._lake.path("gold", name)) for name in _REFRESHES
         }
+        self._applied = Manifests(spark, self._lake.path("applied_loads"))
 
-    def apply(self, bronze_rows: DataFrame, now: datetime) -> None:
-        """Merge the rows, and refresh all that follows from them. A repeat changes nothing."""
-        touched = self.silver.merge(bronze_rows)
+    @property
+    def exist(self) -> bool:
+        return self.store.table.exists
 
-        def publish(name: str) -> None:
-            _REFRESHES[name](self.silver, self._gold[name], touched, now)
-            self._lake.export(name, self.gold(name))
+    @property
+    def last_applied(self) -> int:
+        """The last load that has reached all layers, or 0."""
+        return self._applied.current.get("load_no", 0)
 
-        run_together(self._lake.spark, *(partial(publish, name) for name in _REFRESHES))
+    def apply(self, bronze_rows: DataFrame, now: datetime) -> None:
+        """Merge the rows, and refresh all that follows from them. A repeat changes nothing."""
+        self.store.merge(self._lake.without_withdrawn(bronze_rows))
+        self._refresh(now)
+
+    def apply_new_loads(self, now: datetime) -> None:
+        """Apply what has been loaded since the last time, by a stopped run too."""
+        newest = self.loader.last_load
+        self.apply(self.loader.loaded_after(self.last_applied), now)
+        if newest > self.last_applied:
+            self._applied.publish({"load_no": newest})
+
+    def withdraw(self, files: DataFrame, now: datetime) -> None:
+        """Let no row of these values of ``filename`` count any more, so that older fetches do.
+
+        Bronze keeps the rows. Only slices in which one of them had won are rewritten, and after a
+        stop the same call finishes the work.
+        """
+        withdrawn = self._lake.record_withdrawal(files)
+        self.store.retract(withdrawn, self._lake.without_withdrawn(self.bronze()))
+        self._refresh(now)
+
+    def bronze(self) -> DataFrame:
+        return self.loader.bronze()
+
+    def silver(self, since: datetime | None, now: datetime) -> DataFrame:
+        """Silver's hours from ``since``, if given, up to ``now``."""
+        if since is None:
+            rows = self.store.read(now)
+        else:
+            days = [day for day in self.store.table.days if day >= as_utc(since).date()]
+            rows = self.store.read(now, days).where(F.col("ts_utc") >= time_literal(since))
+        return rows.select(*silver.columns(self._lake.pollutants))
 
     def gold(self, name: str) -> DataFrame:
         """A gold table, with the columns that the full rebuild gives it."""
@@ -57,13 +95,26 @@ class LiveLayers:
         """A payload's records as read back, with their ``seq``."""
         return self._lake.payload(name, like=self.gold(name))
 
-    def compact(self) -> list[str]:
+    def tables(self, now: datetime) -> dict[str, DataFrame]:
+        """The stored layers by the names that they have in SQL."""
+        stored = {f"gold_{name}": self.gold(name) for name in self._gold if self._gold[name].exists}
+        return {"bronze": self.bronze(), "silver": self.silver(None, now)} | stored
+
+    def compact(self, target_bytes: int = TARGET_BYTES) -> list[str]:
         """Pack the tables that only ever grow, and list the folders that may then be deleted."""
-        for table in (self.silver.table, self._gold["daily_summary"]):
+        self.loader.compact(target_bytes)
+        for table in (self.store.table, self._gold["daily_summary"]):
             table.compact()
-        tables = (self.silver.table, *self._gold.values())
+        tables = (self.loader, self.store.table, *self._gold.values())
         return [folder for table in tables for folder in table.unused_folders()]
 
+    def _refresh(self, now: datetime) -> None:
+        def publish(name: str) -> None:
+            _REFRESHES[name](self.store, self._gold[name], now)
+            self._lake.export(name, self.gold(name))
+
+        run_together(self._lake.spark, *(partial(publish, name) for name in _REFRESHES))
+
 
 def update(
     spark: SparkSession,
@@ -73,12 +124,7 @@ def update(
     pollutants: Mapping[str, str] = POLLUTANTS,
 ) -> LiveLayers:
     """Load the raw folder's new files, and apply them with any that a stopped run had loaded."""
-    loader = BronzeLoader(spark, out_dir, pollutants)
-    newest = loader.load_folder(RawFolder(spark, raw_dir))
-    marks = Location(spark, f"{out_dir}/applied_loads")
-    applied = max((int(name) for name in marks.children() if name.isdigit()), default=0)
-
     layers = LiveLayers(spark, out_dir, pollutants)
-    layers.apply(loader.bronze(range(applied + 1, newest + 1)), now)
-    Location(spark, f"{marks.path}/{newest}").create_text(now.isoformat())
+    layers.loader.load_folder(RawFolder(spark, raw_dir))
+    layers.apply_new_loads(now)
     return layers

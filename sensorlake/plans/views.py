@@ -1,36 +1,38 @@
-"""Ad-hoc SQL on the published tables."""
+"""Read what has been published in an output folder, whichever job keeps it. Nothing is changed."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.config import POLLUTANTS
 from sensorlake.functions.air_index import register_sql_functions
-from sensorlake.functions.clock import time_literal
-from sensorlake.operators import silver
-from sensorlake.plans.lake import GOLD_TABLES, Lake
+from sensorlake.functions.clock import time_literal, utc_now
+from sensorlake.operators import analysis
+from sensorlake.plans.lake import Lake
 from sensorlake.plans.update import LiveLayers
-from sensorlake.sources.parquet import is_finished
+
+
+def published(
+    spark: SparkSession, out_dir: str, pollutants: Mapping[str, str] = POLLUTANTS
+) -> Lake | LiveLayers:
+    """The folder as the incremental jobs keep it, or else as the full rebuild does."""
+    live = LiveLayers(spark, out_dir, pollutants)
+    return live if live.exist else Lake(spark, out_dir, pollutants)
+
+
+def published_silver(
+    spark: SparkSession, out_dir: str, now: datetime, since: datetime | None = None
+) -> DataFrame:
+    """Silver up to ``now``. With ``since``, folders of earlier times aren't opened."""
+    return published(spark, out_dir).silver(since, now)
 
 
 def published_tables(
     spark: SparkSession, out_dir: str, now: datetime, pollutants: Mapping[str, str] = POLLUTANTS
 ) -> dict[str, DataFrame]:
-    """The finished tables of an output folder by name, whichever job keeps the folder."""
-    live = LiveLayers(spark, out_dir, pollutants)
-    if live.silver.table.exists:
-        tables = {"silver": live.silver.read(now).select(*silver.columns(pollutants))}
-        return tables | {f"gold_{name}": live.gold(name) for name in GOLD_TABLES}
-
-    lake = Lake(spark, out_dir, pollutants)
-    tables = {
-        name: read()
-        for name, read in (("bronze", lake.bronze), ("silver", lake.silver))
-        if is_finished(spark, lake.path(name))
-    }
-    finished = (name for name in GOLD_TABLES if is_finished(spark, lake.path("gold", name)))
-    return tables | {f"gold_{name}": lake.gold(name) for name in finished}
+    """Bronze, silver and the gold tables by name, as far as they are finished."""
+    return published(spark, out_dir, pollutants).tables(now)
 
 
 def run_sql(
@@ -45,3 +47,38 @@ def run_sql(
     for name, table in published_tables(spark, out_dir, now, pollutants).items():
         table.createOrReplaceTempView(name)
     return spark.sql(text, args={"now": time_literal(now)})
+
+
+def archive_report(
+    spark: SparkSession, out_dir: str, festival_start: date, now: datetime | None = None
+) -> DataFrame:
+    """The archive's standard questions, answered from silver alone; by default as of the clock."""
+    now = now or utc_now()
+    return analysis.archive_report(published_silver(spark, out_dir, now), now, festival_start)
+
+
+# Silver doesn't name its files. A reading came from the greatest that has its value and fetch time.
+_LINEAGE = """
+WITH hours AS (
+    SELECT city_slug, ts_utc, s.city_name, count(*) AS n_bronze,
+        count_if(b.pm2_5 <> s.pm2_5) AS n_conflicting,
+        max(filename) FILTER (WHERE b.fetched_at_utc = s.fetched_at_utc AND b.pm2_5 = s.pm2_5)
+            AS source_file
+    FROM silver s JOIN bronze b USING (city_slug, ts_utc)
+    WHERE quality_flag = 'OK'
+    GROUP BY ALL
+),
+days AS (
+    SELECT city_slug, city_name, CAST(ts_utc AS DATE) AS day, sum(n_bronze) AS n_bronze,
+        sum(n_conflicting) AS n_conflicting, sort_array(collect_set(source_file)) AS source_files
+    FROM hours GROUP BY ALL
+)
+SELECT g.city_slug, g.city_name, g.day, n_readings, n_bronze, n_conflicting, source_files
+FROM gold_daily_summary g
+LEFT JOIN days d ON g.city_slug = d.city_slug AND g.city_name <=> d.city_name AND g.day = d.day
+"""
+
+
+def lineage(spark: SparkSession, out_dir: str, now: datetime | None = None) -> DataFrame:
+    """For each daily summary, the bronze rows of its hours and the raw files of its readings."""
+    return run_sql(spark, out_dir, _LINEAGE, now or utc_now())

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.config import POLLUTANTS
 from sensorlake.operators import analysis, trends
+from sensorlake.plans import views
 from sensorlake.queries.common import (
     AS_OF,
     LAYERS_SQL,
     NOW_SQL,
     cities,
     index_sql,
+    is_output_folder,
     measurements,
     output,
     readings,
@@ -29,10 +31,13 @@ def archive_mean_30d(
     days: int = 30,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Publish silver, then rank the city names in its files by their recent mean PM2.5."""
-    lake, since = output(spark, out_dir), now - timedelta(days=days)
-    lake.write_silver(measurements(spark, data_dir), now)
-    return analysis.mean_by_name(lake.silver(since), since)
+    """Rank the city names by their recent mean PM2.5 in silver, which is published if need be."""
+    since = now - timedelta(days=days)
+    if not is_output_folder(spark, data_dir):
+        lake = output(spark, out_dir)
+        lake.write_silver(measurements(spark, data_dir), now)
+        data_dir = lake.root
+    return analysis.mean_by_name(views.published_silver(spark, data_dir, now, since), since)
 
 
 MEAN_BY_NAME_SQL = f"""
@@ -64,7 +69,8 @@ def city_stability_rank(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = 365
 ) -> DataFrame:
     """Rank the cities by how little their PM2.5 has varied, relative to its mean."""
-    return analysis.stability(readings(spark, data_dir, now), now - timedelta(days=days))
+    since = now - timedelta(days=days)
+    return analysis.stability(readings(spark, data_dir, now, since=since), since)
 
 
 STABILITY_SQL = f"""

@@ -4,21 +4,31 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.config import PARTICULATES, POLLUTANTS
-from sensorlake.operators import silver
+from sensorlake.config import PARTICULATES, POLLUTANTS, TREND_PERIOD
+from sensorlake.functions.clock import time_literal
+from sensorlake.operators import gold, silver
+from sensorlake.plans import update, views
 from sensorlake.plans.lake import Lake
 from sensorlake.sources.dataset import read_table
 from sensorlake.sources.raw_folder import RawFolder
-from sensorlake.sources.storage import work_folder
+from sensorlake.sources.storage import Location, work_folder
 
 # The moment at which queries look at a data folder unless told otherwise. It is fixed so that
-# their results can be reproduced; the scheduled jobs use the wall clock.
+# their results can be reproduced; the commands use the wall clock.
 AS_OF = datetime(2025, 11, 10, 12)
 
 
+def is_output_folder(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds the layers that a job has published, and not plain tables."""
+    return Location(spark, f"{data_dir}/silver").exists()
+
+
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's bronze table."""
+    if is_output_folder(spark, data_dir):
+        return views.published(spark, data_dir).bronze()
     return read_table(spark, data_dir, "measurements")
 
 
@@ -33,12 +43,27 @@ def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings(
-    spark: SparkSession, data_dir: str, now: datetime, pollutants: Iterable[str] = PARTICULATES
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime,
+    pollutants: Iterable[str] = PARTICULATES,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """The good readings of the folder's bronze table at ``now``."""
+    """The folder's good readings at ``now``: from silver if it is published, or else from bronze.
+
+    A caller that will drop what lies before ``since`` says so, which spares silver's older folders.
+    """
+    if is_output_folder(spark, data_dir):
+        published = views.published_silver(spark, data_dir, now, since)
+        return silver.good(published).select(*silver.columns(pollutants))
     return silver.readings(measurements(spark, data_dir), now, pollutants)
 
 
+def trend(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    """The folder's readings of the trend period, with index and category."""
+    return gold.hourly_trend(readings(spark, data_dir, now, since=now - TREND_PERIOD), now)
+
+
 def output(spark: SparkSession, out_dir: str | None) -> Lake:
     """Where a query writes: the given folder, or else a new one."""
     return Lake(spark, out_dir or work_folder(spark, "output"))
@@ -51,6 +76,16 @@ def restored_raw_folder(lake: Lake, data_dir: str) -> RawFolder:
     return raw
 
 
+def updated_twice(lake: Lake, data_dir: str, earlier: datetime, now: datetime) -> update.LiveLayers:
+    """Run the incremental job at two times, each on the raw files that had landed by then."""
+    files, raw = raw_files(lake.spark, data_dir), RawFolder(lake.spark, lake.path("raw"))
+    is_early = F.col("landed_at") < time_literal(earlier)
+    for moment, landed in ((earlier, is_early), (now, ~is_early)):
+        raw.restore(files.where(landed))
+        layers = update.update(lake.spark, raw.path, lake.root, moment)
+    return layers
+
+
 NOW_SQL = f"TIMESTAMP '{AS_OF}'"
 IN_TREND_SQL = f"ts_utc >= {NOW_SQL} - INTERVAL 7 DAY"
 POLLUTANTS_SQL = ", ".join(POLLUTANTS)

@@ -4,16 +4,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.config import PARTICULATES, TREND_PERIOD
-from sensorlake.operators import dashboard, gold, silver
-from sensorlake.queries.common import (
-    AS_OF,
-    LAYERS_SQL,
-    NOW_SQL,
-    measurements,
-    readings,
-    rounded_sql,
-)
+from sensorlake.config import PARTICULATES
+from sensorlake.operators import dashboard, gold
+from sensorlake.queries.common import AS_OF, LAYERS_SQL, NOW_SQL, readings, rounded_sql, trend
 from sensorlake.queries.layers import HOURLY_TREND_SQL, LATEST_SQL
 from sensorlake.sources.dataset import read_table
 
@@ -25,7 +18,7 @@ _COLOUR_SQL = """coalesce(
 
 def dashboard_headline(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The city with the worst air at the moment, its colour, and when the data was last updated."""
-    latest = gold.latest(silver.recent_readings(measurements(spark, data_dir), now), PARTICULATES)
+    latest = gold.latest(readings(spark, data_dir, now), PARTICULATES)
     return dashboard.headline(latest, read_table(spark, data_dir, "category_colours"))
 
 
@@ -41,8 +34,7 @@ ORDER BY naqi_pm25 DESC, city_slug LIMIT 1
 def dashboard_city_cards(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """A card for each city: its newest reading, the colour for it, and the week's indices."""
     colours = read_table(spark, data_dir, "category_colours")
-    recent = silver.recent_readings(measurements(spark, data_dir), now, period=TREND_PERIOD)
-    return dashboard.city_cards(recent, colours, now)
+    return dashboard.city_cards(readings(spark, data_dir, now), colours, now)
 
 
 CITY_CARDS_SQL = f"""
@@ -58,7 +50,7 @@ LEFT JOIN (
 
 def dashboard_sparklines(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The points of each city's sparkline, in a box 100 wide and 30 high."""
-    return dashboard.sparklines(gold.hourly_trend(readings(spark, data_dir, now), now))
+    return dashboard.sparklines(trend(spark, data_dir, now))
 
 
 SPARKLINES_SQL = f"""
@@ -76,7 +68,7 @@ FROM (
 
 def dashboard_trend_series(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The lines of the trend chart: a label, a palette slot and the week's points per city."""
-    return dashboard.trend_series(gold.hourly_trend(readings(spark, data_dir, now), now))
+    return dashboard.trend_series(trend(spark, data_dir, now))
 
 
 TREND_SERIES_SQL = f"""
@@ -94,8 +86,7 @@ def city_freshness(
     viewed_after: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """The age of each city's newest reading for someone who looks a while after the last run."""
-    recent = silver.recent_readings(measurements(spark, data_dir), now)
-    return dashboard.freshness(recent, now + viewed_after)
+    return dashboard.freshness(readings(spark, data_dir, now), now + viewed_after)
 
 
 FRESHNESS_SQL = f"""

@@ -10,7 +10,7 @@ from sensorlake import schemas
 from sensorlake.config import PARTICULATES, POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import time_literal, utc_day
 from sensorlake.operators import bronze, gold, silver, snapshots
-from sensorlake.plans import refresh, update
+from sensorlake.plans import refresh
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake, parsed_once
 from sensorlake.queries.common import (
@@ -21,11 +21,11 @@ from sensorlake.queries.common import (
     measurements,
     output,
     raw_files,
+    updated_twice,
 )
 from sensorlake.queries.layers import DAILY_SUMMARY_SQL, SUMMARY_OF_READINGS_SQL
-from sensorlake.session import cached, run_together
-from sensorlake.sources.parquet import PartedTable
-from sensorlake.sources.raw_folder import RawFolder
+from sensorlake.session import cached
+from sensorlake.sources.packed import PackedTable
 from sensorlake.sources.versioned import VersionedTable
 
 # When the loads before the last one ran.
@@ -105,7 +105,8 @@ def gold_daily_refresh(
     )
     is_new = F.col("fetched_at_utc") >= time_literal(built_at)
     for fetched in (rows.where(~is_new), rows.where(is_new)):
-        refresh.refresh_daily(store, daily, store.merge(fetched), now)
+        store.merge(fetched)
+        refresh.refresh_daily(store, daily, now)
     touched = rows.where(is_new).select(
         "city_slug", utc_day().alias("day"), F.lit(True).alias("touched")
     )
@@ -130,13 +131,7 @@ def hourly_update_run(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run the incremental job at an earlier time and again now, and return the daily summary."""
-    lake, files = output(spark, out_dir), raw_files(spark, data_dir)
-    raw = RawFolder(spark, lake.path("raw"))
-    is_early = F.col("landed_at") < time_literal(earlier_run)
-    for moment, landed in ((earlier_run, is_early), (now, ~is_early)):
-        raw.restore(files.where(landed))
-        layers = update.update(spark, raw.path, lake.root, moment)
-    return layers.gold("daily_summary")
+    return updated_twice(output(spark, out_dir), data_dir, earlier_run, now).gold("daily_summary")
 
 
 UPDATED_DAILY_SQL = f"WITH {SNAPSHOTS_SQL}, {layers_sql('bronze')} {SUMMARY_OF_READINGS_SQL}"
@@ -157,15 +152,12 @@ def add_pollutant_end_to_end(
     """
     extended = {**POLLUTANTS, column: list_name}
     lake = Lake(spark, output(spark, out_dir).root, extended)
-    stored = PartedTable(spark, lake.path("bronze"), "layout")
+    stored = PackedTable(spark, lake.path("bronze"), "layout", schemas.bronze(extended))
     lacks_list = snapshots.hourly_list(list_name).isNull()
     with parsed_once(raw_files(spark, data_dir), extended) as parsed:
-        run_together(
-            spark,
-            lambda: stored.write(bronze.flatten(parsed.where(lacks_list), POLLUTANTS), 1),
-            lambda: stored.write(bronze.flatten(parsed.where(~lacks_list), extended), 2),
-        )
-    good = silver.good(lake.write_silver(stored.read(schemas.bronze(extended)), now))
+        stored.write(bronze.flatten(parsed.where(lacks_list), POLLUTANTS), 1)
+        stored.write(bronze.flatten(parsed.where(~lacks_list), extended), 2)
+    good = silver.good(lake.write_silver(stored.read(), now))
     daily = lake.write_gold("daily_pollutants", gold.daily_pollutants(good, extended))
     return daily.select(
         "city_slug", "day", "n_readings", f"n_{column}", f"{column}_mean", "pm2_5_mean"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.config import POLLUTANTS, READING_KEY
-from sensorlake.operators import bronze, gold, silver
+from sensorlake.operators import bronze, gold
 from sensorlake.plans import transform
 from sensorlake.queries.common import (
     AS_OF,
@@ -25,6 +25,7 @@ from sensorlake.queries.common import (
     readings,
     restored_raw_folder,
     rounded_sql,
+    trend,
 )
 from sensorlake.session import cached, run_together
 from sensorlake.sources.parquet import write_table
@@ -67,7 +68,7 @@ def gold_latest(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each city's newest good reading with its index and category."""
-    latest = gold.latest(silver.recent_readings(measurements(spark, data_dir), now, POLLUTANTS))
+    latest = gold.latest(readings(spark, data_dir, now, POLLUTANTS))
     return output(spark, out_dir).write_gold("latest", latest)
 
 
@@ -86,8 +87,7 @@ def gold_hourly_trend(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the good readings of the seven days up to ``now`` with index and category."""
-    trend = gold.hourly_trend(readings(spark, data_dir, now), now)
-    return output(spark, out_dir).write_gold("hourly_trend", trend)
+    return output(spark, out_dir).write_gold("hourly_trend", trend(spark, data_dir, now))
 
 
 HOURLY_TREND_SQL = f"""

@@ -75,6 +75,8 @@ def silver(pollutants: Iterable[str] = POLLUTANTS) -> StructType:
 
 CITIES = _struct(**_CITY)
 RAW_FILES = _struct(filename=_TEXT, landed_at=_TIME, body=_TEXT)
+QUARANTINE = _struct(filename=_TEXT, verdict=_TEXT, body=_TEXT)
+LEDGER = _struct(filename=_TEXT, stored_in=_TEXT, status=_TEXT)
 FETCH_ATTEMPTS = _struct(
     attempt_id=LongType(),
     run_started_at=_TIME,

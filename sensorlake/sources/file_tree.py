@@ -8,8 +8,10 @@ before a single file is opened. Paths are relative to the root of the tree.
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import groupby
+from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,8 +21,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.sources.storage import Location, materialize
 
-# About this much is read by one task, and handed to the JVM at a time.
-_TASK_BYTES = 2**30
+# A task reads about this much at most, as opening a small file costs far more than reading it.
+TASK_BYTES = 2**28
+TASK_FILES = 10_000
+
+# A task has this many files open at a time, and hands about this much to the JVM.
+_OPEN_FILES = 8
 _BATCH_BYTES = 8 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
@@ -55,14 +61,15 @@ class FileTree:
         """
         sizes = Observation()
         fixed = materialize(
-            listing.observe(sizes, F.sum("size").alias("total"), F.avg("size").alias("mean"))
+            listing.observe(sizes, F.count("size").alias("count"), F.avg("size").alias("mean"))
         )
-        tasks = max(self._tasks, (sizes.get["total"] or 0) // _TASK_BYTES)
+        count, mean = sizes.get["count"], sizes.get["mean"] or 1
+        tasks = max(self._tasks, ceil(count * mean / TASK_BYTES), ceil(count / TASK_FILES))
         # Ranges are cut by rows, so a path is repeated in proportion to its file's size.
-        repeats = (1 + 4 * F.col("size") / (sizes.get["mean"] or 1)).cast("int")
+        repeats = (1 + 4 * F.col("size") / mean).cast("int")
         in_order = [*(F.substring_index("path", "/", end) for end in (1, -1)), "path"]
         return (
-            fixed.select(F.explode(F.array_repeat("path", repeats)).alias("path"))
+            fixed.select(F.explode(F.array_repeat("path", repeats)).alias("path"), "size")
             .repartitionByRange(tasks, *in_order)
             .sortWithinPartitions(*in_order)
             .mapInArrow(partial(_read_files, self.uri), "path string, content binary")
@@ -79,6 +86,26 @@ class FileTree:
         return counts.agg(F.sum("added")).first()[0] or 0
 
 
+def write_file(uri: str, path: str, content: bytes) -> None:
+    """Create or replace one file of a tree, such that it appears whole or not at all."""
+    system, root = _connect(uri)
+    _write_whole(system, f"{root}/{path}", content)
+
+
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _write_whole(system: fs.FileSystem, target: str, content: bytes) -> None:
+    folder = posixpath.dirname(target)
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid4().hex}"
+    with system.open_output_stream(draft) as file:
+        file.write(content)
+    system.move(draft, target)
+
+
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return system, root.rstrip("/")
@@ -95,18 +122,13 @@ def _walk(system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
         yield from _walk(system, entry.path)
 
 
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def _batch(rows: Iterable[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
 
 
 def _list_folders(uri: str, folders: list[str], suffix: str, numbers: Batches) -> Batches:
     system, root = _connect(uri)
-    for (number,) in _rows(numbers):
+    for (number,) in rows_of(numbers):
         for files in _walk(system, f"{root}/{folders[number]}"):
             found = [
                 (file.path[len(root) + 1 :], file.size)
@@ -116,35 +138,39 @@ def _list_folders(uri: str, folders: list[str], suffix: str, numbers: Batches) -
             yield _batch(found, path=pa.string(), size=pa.int64())
 
 
-def _read_files(uri: str, paths: Batches) -> Batches:
-    """Read each file of a sorted list once, however often it is repeated there."""
+def _portions(listed: Batches) -> Iterator[list[str]]:
+    """Each path of a sorted listing once, however often it is repeated, in bounded lists."""
+    paths, total = [], 0
+    for (path, size), _ in groupby(rows_of(listed)):
+        paths.append(path)
+        total += len(path) + size
+        if total >= _BATCH_BYTES:
+            yield paths
+            paths, total = [], 0
+    yield paths
+
+
+def _read_files(uri: str, listed: Batches) -> Batches:
     system, root = _connect(uri)
-    files, size = [], 0
-    for (path,), _ in groupby(_rows(paths)):
+
+    def read(path: str) -> tuple[str, bytes]:
         with system.open_input_file(f"{root}/{path}") as file:
-            content = file.read()
-        files.append((path, content))
-        size += len(path) + len(content)
-        if size >= _BATCH_BYTES:
-            yield _batch(files, path=pa.string(), content=pa.binary())
-            files, size = [], 0
-    yield _batch(files, path=pa.string(), content=pa.binary())
+            return path, file.read()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as readers:
+        for paths in _portions(listed):
+            yield _batch(list(readers.map(read, paths)), path=pa.string(), content=pa.binary())
 
 
 def _add_files(uri: str, files: Batches) -> Batches:
     system, root = _connect(uri)
     added = 0
-    for path, content in _rows(files):
+    for path, content in rows_of(files):
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the folder")
         target = f"{root}/{path}"
         if system.get_file_info(target).is_file:
             continue
-        folder = posixpath.dirname(target)
-        system.create_dir(folder)
-        draft = f"{folder}/.{uuid4().hex}"
-        with system.open_output_stream(draft) as file:
-            file.write(content)
-        system.move(draft, target)
+        _write_whole(system, target, content)
         added += 1
     yield _batch([(added,)], added=pa.int64())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorlake.session import few_listing_tasks
 from sensorlake.sources.storage import Location
 
 _WRITE_OPTIONS = {
@@ -21,7 +22,17 @@ class UnfinishedTableError(RuntimeError):
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ZSTD Parquet, and return it as read from there."""
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    with few_listing_tasks(rows.sparkSession):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table lacks, so a repeat adds nothing; return it all."""
+    spark, reader = rows.sparkSession, rows.sparkSession.read.schema(rows.schema)
+    if Location(spark, path).exists():
+        rows = rows.join(reader.parquet(path), key, "left_anti")
+    rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(path)
+    return reader.parquet(path)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -39,34 +50,35 @@ def read_finished(spark: SparkSession, path: str, schema: StructType | None = No
 class PartedTable:
     """An append-only table of numbered parts, such as ``batch=7``.
 
-    Writing a part again replaces it, so a repeated batch adds no row twice. Readers only see
-    parts that were written to the end.
+    Writing a part again replaces it, so a repeated batch adds no row twice. Parts are written in
+    order, so only the last can be unfinished, and readers then don't see it.
     """
 
     def __init__(self, spark: SparkSession, path: str, part_column: str = "batch"):
         self.spark = spark
         self.path = path
-        self._prefix = f"{part_column}="
+        self.part_column = part_column
 
     def part_path(self, number: int) -> str:
-        return f"{self.path}/{self._prefix}{number}"
+        return f"{self.path}/{self.part_column}={number}"
 
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
+    def write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one part, and return it as read from there."""
-        return write_table(rows, self.part_path(number))
+        return write_table(rows, self.part_path(number), partition_by)
 
     def parts(self) -> list[int]:
         """The numbers of the finished parts, in order."""
-        names = Location(self.spark, self.path).children()
-        numbers = (int(n.removeprefix(self._prefix)) for n in names if n.startswith(self._prefix))
-        return sorted(n for n in numbers if is_finished(self.spark, self.part_path(n)))
-
-    def read(
-        self, schema: StructType | None = None, parts: Sequence[int] | None = None
-    ) -> DataFrame:
-        """Some parts or all, with the part column. Declared columns that a part lacks are null."""
-        parts = self.parts() if parts is None else parts
+        names = (name.partition("=") for name in Location(self.spark, self.path).children())
+        numbers = sorted(int(number) for column, _, number in names if column == self.part_column)
+        if numbers and not is_finished(self.spark, self.part_path(numbers[-1])):
+            numbers.pop()
+        return numbers
+
+    def read(self) -> DataFrame:
+        """All finished parts, with the part column."""
+        parts = self.parts()
         if not parts:
             raise UnfinishedTableError(f"{self.path} has no finished part")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*map(self.part_path, parts))
+        with few_listing_tasks(self.spark):
+            reader = self.spark.read.option("basePath", self.path)
+            return reader.parquet(*map(self.part_path, parts))

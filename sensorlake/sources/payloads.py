@@ -1,23 +1,34 @@
 """Ordered JSON payloads for a static dashboard.
 
 A payload is a folder of pieces, each one JSON array of objects, and an ``index.json`` that lists
-the pieces in order. The index is written last, so a payload without one is unfinished. Pieces keep
-every file small enough for a browser, and let the whole cluster write one payload.
+the pieces in order. Pieces keep every file small enough for a browser, and let the whole cluster
+write one payload.
+
+The index also has each piece's first key and checksum, so the next export can tell without a
+shuffle which pieces have changed. It writes only those, to a subfolder that the index doesn't use,
+and switches the index last. So the payload is readable at all times.
 """
 
 import json
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import accumulate, count, groupby, islice
+from operator import itemgetter, xor
+from typing import Any
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType
 
 from sensorlake.functions.clock import time_text
+from sensorlake.sources.file_tree import Batches, rows_of, write_file
 from sensorlake.sources.storage import Location
 
 RECORDS_PER_PIECE = 2**15
 
-_INDEX_SCHEMA = "piece long, first_seq long"
+Piece = dict[str, Any]
 
 
 def as_records(table: DataFrame) -> DataFrame:
@@ -32,61 +43,89 @@ def write_payload(
     path: str,
     records_per_piece: int = RECORDS_PER_PIECE,
 ) -> None:
-    """Replace the payload at ``path``. ``order`` must be total, so that retries agree."""
-    # Over sorted partitions the id rises with the order, and it jumps between partitions. So a
-    # range of ids is an ordered piece, and no task has to number the whole table.
-    numbered = as_records(table.orderBy(*order)).select(
-        F.monotonically_increasing_id().alias("id"), F.struct("*").alias("record")
-    )
-    piece = F.call_function("div", F.col("id"), F.lit(records_per_piece)).alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "record")))["record"]
-    pieces = (
-        numbered.withColumn("piece", piece)
-        .repartition("piece")
-        .groupBy("piece")
-        .agg(
-            F.count("*").alias("records"),
-            F.to_json(in_order, {"ignoreNullFields": "false"}).alias("value"),
-        )
+    """Make the payload at ``path`` hold the table. ``order`` is ascending and must be total."""
+    uri, old = Location(table.sparkSession, path).uri, _index(table.sparkSession, path)
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    records = as_records(table).select(F.struct(*order).alias("key"), text.alias("text"))
+    records = records.withColumn("piece", _old_piece(records, old))
+    kept = _unchanged(records, old) if old else []
+    if old and len(kept) == len(old):
+        return
+
+    # Neighbouring pieces that have changed form a run, which is cut anew as a whole.
+    runs = [None] * max(len(old), 1)
+    for before, after in zip([-1, *kept], [*kept, len(runs)]):
+        runs[before + 1 : after] = [before + 1] * (after - before - 1)
+    in_use = {piece["path"].partition("/")[0] for piece in old}
+    subfolder = next(name for name in map(str, count()) if name not in in_use)
+    write = partial(_write_pieces, uri, subfolder, records_per_piece)
+    run_of = F.from_json(F.lit(json.dumps(runs)), "array<int>")
+    written = (
+        records.withColumn("run", F.get(run_of, "piece"))
+        .where(F.col("run").isNotNull())
+        .orderBy("key")
+        .select("run", F.to_json("key"), "text", F.xxhash64("text"))
+        .mapInArrow(write, "run long, piece string")
+        .collect()
     )
-    writer = pieces.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("piece", "records").text(path, compression="none")
-    _write_index(table.sparkSession, path)
+    placed = [(n, old[n]) for n in kept] + [(run, json.loads(piece)) for run, piece in written]
+    _write_index(uri, [piece for _, piece in sorted(placed, key=itemgetter(0))])
 
 
 def read_payload(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A payload's records, with ``seq``: each record's place in the whole payload, from 1."""
-    index = spark.read.schema(_INDEX_SCHEMA).json(f"{path}/index.json", multiLine=True)
+    index = spark.read.json(f"{path}/index.json", "path string, first_seq long", multiLine=True)
+    pieces = spark.read.text([f"{path}/{piece['path']}" for piece in _index(spark, path)])
     records = F.posexplode(F.from_json("value", ArrayType(schema))).alias("position", "record")
     return (
-        _pieces(spark, path)
-        .join(index, "piece")
+        pieces.withColumn("path", F.substring_index("_metadata.file_path", "/", -2))
+        .join(index, "path")
         .select("first_seq", records)
         .select((F.col("first_seq") + F.col("position")).alias("seq"), "record.*")
     )
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    pieces = spark.read.text(path, pathGlobFilter="part-*")
-    # An empty payload has no folders, and so no partition columns.
-    piece = F.col("piece") if "piece" in pieces.columns else F.lit(None)
-    return pieces.select("value", piece.cast("long").alias("piece"))
+def _index(spark: SparkSession, path: str) -> list[Piece]:
+    file = Location(spark, f"{path}/index.json")
+    return json.loads(file.read_text()) if file.exists() else []
+
+
+def _write_index(uri: str, pieces: list[Piece]) -> None:
+    firsts = accumulate((piece["records"] for piece in pieces), initial=1)
+    index = [piece | {"first_seq": first} for piece, first in zip(pieces, firsts)]
+    write_file(uri, "index.json", json.dumps(index, indent=1).encode())
+
+
+def _old_piece(records: DataFrame, old: list[Piece]) -> Column:
+    """The number of the piece in whose range a record's key lies, by binary search."""
+    if len(old) < 2:
+        return F.lit(0)
+    keys = json.dumps([piece["first_key"] for piece in old])
+    firsts = F.from_json(F.lit(keys), ArrayType(records.schema["key"].dataType))
+    return F.aggregate(
+        F.lit([2**power for power in reversed(range(len(old).bit_length()))]),
+        F.lit(0),
+        lambda at, step: F.when(F.get(firsts, at + step) <= F.col("key"), at + step).otherwise(at),
+    )
+
+
+def _unchanged(records: DataFrame, old: list[Piece]) -> list[int]:
+    checksum = F.bit_xor(F.xxhash64("text")).cast("string")
+    found = set(records.groupBy("piece").agg(F.count("*"), checksum).collect())
+    return [n for n, piece in enumerate(old) if (n, piece["records"], piece["checksum"]) in found]
 
 
-def _write_index(spark: SparkSession, path: str) -> None:
-    entries = []
-    for uri in _pieces(spark, path).inputFiles():
-        piece, records, file = uri.split("/")[-3:]
-        entries.append(
-            {
-                "path": f"{piece}/{records}/{file}",
-                "piece": int(piece.removeprefix("piece=")),
-                "records": int(records.removeprefix("records=")),
+def _write_pieces(uri: str, subfolder: str, size: int, records: Batches) -> Batches:
+    """Write a task's sorted records. Its pieces have the same names and content in a retry."""
+    paths = (f"{subfolder}/{TaskContext.get().partitionId()}-{n}.json" for n in count())
+    for run, rows in groupby(rows_of(records), itemgetter(0)):
+        while some := list(islice(rows, size)):
+            _, keys, texts, hashes = zip(*some)
+            piece = {
+                "path": next(paths),
+                "records": len(texts),
+                "first_key": json.loads(keys[0]),
+                "checksum": str(reduce(xor, hashes)),
             }
-        )
-    entries.sort(key=lambda entry: entry["piece"])
-    next_seq = 1
-    for entry in entries:
-        entry["first_seq"] = next_seq
-        next_seq += entry["records"]
-    Location(spark, f"{path}/index.json").create_text(json.dumps(entries, indent=1))
+            write_file(uri, piece["path"], f"[{','.join(texts)}]".encode())
+            yield pa.record_batch({"run": [run], "piece": [json.dumps(piece)]})

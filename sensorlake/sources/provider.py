@@ -22,17 +22,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sensorlake import schemas
 from sensorlake.config import FETCH_WINDOW_DAYS, POLLUTANTS
 from sensorlake.functions.clock import time_literal, utc_now
-from sensorlake.functions.json_text import json_object
+from sensorlake.functions.json_text import JSON_OPTIONS
+from sensorlake.operators import answers
 from sensorlake.sources.storage import materialize
 
-_ERROR_TEXT_LENGTH = 5000
 _REQUESTS_PER_BATCH = 256
 _OUTCOME = pa.schema(
     {
         "city_slug": pa.string(),
         "fetched_at_utc": pa.timestamp("us"),
         "http_status": pa.int32(),
-        "body": pa.string(),
+        "answer": pa.string(),
         "failure": pa.string(),
     }
 )
@@ -91,38 +91,39 @@ def fetch_cities(
 ) -> DataFrame:
     """Send one request per city now, and return one attempt each: a payload, or why there is none.
 
-    The answers are stored, so using the result again never asks the provider again.
+    ``answer`` is the whole text that came, also for a failure, and ``payload`` the known fields in
+    it. The answers are stored, so using the result again never asks the provider again.
     """
     tasks = provider.tasks or cities.sparkSession.sparkContext.defaultParallelism
     requests = cities.withColumn("url", request_url(provider.endpoint, pollutants))
     outcomes = requests.repartition(tasks, "city_slug").mapInArrow(
         partial(_send_all, provider), from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)
     )
-    parsed = materialize(outcomes).withColumn(
-        "payload", json_object(F.col("body"), schemas.payload(pollutants))
-    )
-    status = F.col("http_status")
+    judged = answers.judge(materialize(outcomes))
+    status, outcome = F.col("http_status"), F.col("outcome")
     error = (
         F.when(F.col("failure").isNotNull(), F.col("failure"))
-        .when(~status.between(200, 299), F.format_string("HTTP %d: %s", status, "body"))
-        .when(F.col("payload").isNull(), "answer is not a JSON object")
+        .when(~status.between(200, 299), F.format_string("HTTP %d: %s", status, "answer"))
+        .when(outcome != answers.OK, F.concat_ws(": ", outcome, "failure_text"))
     )
+    payload = F.from_json("answer", schemas.payload(pollutants), JSON_OPTIONS)
     run = time_literal(run_started_at)
-    return parsed.select(
+    return judged.select(
         F.xxhash64(run, "city_slug").alias("attempt_id"),
         run.alias("run_started_at"),
         "city_slug",
         "fetched_at_utc",
         "http_status",
-        error.substr(1, _ERROR_TEXT_LENGTH).alias("error_text"),
-        F.when(error.isNull(), F.col("payload")).alias("payload"),
+        error.alias("error_text"),
+        F.when(error.isNull(), payload).alias("payload"),
+        "answer",
     )
 
 
 def _send(provider: Provider, request: Mapping[str, Any]) -> dict[str, Any]:
     try:
         answer = provider.transport(request, provider.timeout_seconds)
-        outcome = {"http_status": answer.status, "body": answer.body}
+        outcome = {"http_status": answer.status, "answer": answer.body}
     except Exception as error:
         # Whatever goes wrong with one city is recorded, and must not fail the task's other cities.
         outcome = {"failure": f"{type(error).__name__}: {error}"}

@@ -14,13 +14,14 @@ together in bronze. Nearly all their copies of an hour are then dropped before a
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.session import cached, few_listing_tasks
 from sensorlake.sources.file_tree import FileTree
-from sensorlake.sources.storage import Location
+from sensorlake.sources.storage import Location, temporary_steps
 
 FILENAME_PREFIX = "raw/"
 SNAPSHOTS_PER_BUNDLE = 2000
@@ -42,6 +43,11 @@ def unbundle(files: DataFrame) -> DataFrame:
     return snapshots.withColumn("filename", F.coalesce(own_name, "stored_in"))
 
 
+def is_unwatched() -> Column:
+    """Whether a stream cannot see a listed file: Spark skips empty ones, ``_x`` and ``.x``."""
+    return (F.col("size") == 0) | F.col("filename").rlike(r"/(\.[^/]*|_[^/=]*)$")
+
+
 def _relative_path() -> Column:
     return F.regexp_replace("filename", f"^{FILENAME_PREFIX}", "").alias("path")
 
@@ -50,9 +56,10 @@ def _filename(path: Column) -> Column:
     return F.concat(F.lit(FILENAME_PREFIX), path).alias("filename")
 
 
-def _run_hour() -> Column:
-    """The hour in the ``filename`` of a snapshot or a bundle, as two digits."""
-    return F.regexp_extract("filename", r"(?:_\d{8}T|/hour=)(\d\d)(?:\d{4}Z\.json$|/)", 1)
+def _hour_folder() -> Column:
+    """``YYYY-MM-DD/hour=HH`` for the ``filename`` of a snapshot or bundle; 00 without an hour."""
+    hour = F.regexp_extract("filename", r"(?:_\d{8}T|/hour=)(\d\d)(?:\d{4}Z\.json$|/)", 1)
+    return F.concat(file_day().cast("string"), F.lit("/hour="), F.lpad(hour, 2, "0"))
 
 
 class RawFolder:
@@ -98,33 +105,32 @@ class RawFolder:
         body = F.col("content").cast("string").alias("body")
         return unbundle(files.select(_filename(path), body))
 
-    def unwatched_snapshots(self) -> DataFrame:
-        """What :meth:`watch` cannot see: Spark skips empty files and names like ``_x``, ``.x``."""
-        skipped = (F.col("size") == 0) | F.col("filename").rlike(r"/(\.[^/]*|_[^/=]*)$")
-        return self.snapshots(self.listing().where(skipped))
-
     def restore(self, files: DataFrame) -> int:
         """Turn rows of ``filename`` and ``body``, such as an archive's, back into files."""
         content = F.col("body").cast("binary").alias("content")
         return self._tree.add(files.select(_relative_path(), content))
 
+    @temporary_steps()
     def land(self, snapshots: DataFrame) -> None:
-        """Append snapshot records as bundles, except those whose ``filename`` is there already.
+        """Bundle rows of ``filename``, ``city_slug`` and a one-line ``body``, unless already there.
 
         Only files of the same day and hour can clash, so only those are opened.
         """
-        with cached(snapshots.withColumn("hour", _run_hour())) as records:
-            for day, hours in records.groupBy(file_day()).agg(F.collect_set("hour")).collect():
-                self._land_day(records.where(file_day() == day), day.isoformat(), hours)
-
-    def _land_day(self, records: DataFrame, day: str, hours: Sequence[str]) -> None:
-        if day in self.day_folders():
-            landed = self.snapshots(self.listing([day]).where(_run_hour().isin(hours)))
-            records = records.join(landed, "filename", "left_anti")
-        (
-            records.hint("rebalance", "city_slug")
-            .write.mode("append")
-            .partitionBy("hour")
-            .options(ignoreNullFields=False, maxRecordsPerFile=SNAPSHOTS_PER_BUNDLE)
-            .json(f"{self.path}/{day}", compression="none")
-        )
+        with cached(snapshots.select("filename", "city_slug", "body")) as new:
+            sizes = dict(new.groupBy(_hour_folder()).count().collect())
+            if days := {folder.partition("/")[0] for folder in sizes} & set(self.day_folders()):
+                landed = self.listing(sorted(days)).where(_hour_folder().isin(*sizes))
+                new = new.join(self.snapshots(landed), "filename", "left_anti")
+            n_bundles = ceil(max(sizes.values(), default=1) / SNAPSHOTS_PER_BUNDLE)
+            # A city that is fetched far more often than hourly gets bundles of its own.
+            nth = F.row_number().over(Window.partitionBy("folder", "number").orderBy("filename"))
+            lines = F.array_join(F.sort_array(F.collect_list("body")), "\n")
+            bundles = (
+                new.withColumn("folder", _hour_folder())
+                .withColumn("number", F.pmod(F.xxhash64("city_slug"), n_bundles))
+                .withColumn("overflow", F.floor(nth / (2 * SNAPSHOTS_PER_BUNDLE)))
+                .groupBy("folder", "number", "overflow")
+                .agg(lines.cast("binary").alias("content"))
+            )
+            path = F.format_string("%s/part-%05d-%s.json", "folder", "number", F.md5("content"))
+            self._tree.add(bundles.withColumn("path", path))

@@ -1,6 +1,7 @@
 """The shared folder for working data, and small metadata operations on any Hadoop file system."""
 
 import atexit
+import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -85,9 +86,11 @@ class Location:
 class OwnFolder(Location):
     """A folder that this object has made itself, and the only kind the library removes from."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str, add_id: bool = True):
+        self.name = f"{label}-{uuid4().hex}" if add_id else label
         super().__init__(spark, f"{parent}/{self.name}")
+        if self.exists():
+            raise FileExistsError(self.path)
         self.make_folder()
 
     def remove(self) -> None:
@@ -101,6 +104,24 @@ class OwnFolder(Location):
         self._system.delete(self._path.suffix(f"/{name}"), True)
 
 
+class Manifests:
+    """A folder of numbered JSON objects, of which the last is ``current``; at first it is empty."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        names = (name for name in Location(spark, path).children() if name.endswith(".json"))
+        self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.current = json.loads(self._file(self.version).read_text()) if self.version else {}
+
+    def publish(self, manifest: dict) -> None:
+        """Add the next version in one step. It fails if someone else has done so meanwhile."""
+        self._file(self.version + 1).create_text(json.dumps(manifest))
+        self.version, self.current = self.version + 1, manifest
+
+    def _file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._path}/{version:010d}.json")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the shared folder, which is removed again after the ``with`` block."""

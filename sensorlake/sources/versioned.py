@@ -1,56 +1,97 @@
-"""A Parquet table whose days can be replaced in one atomic step.
+"""A Parquet table whose days, or some cities' shares of them, can be replaced in one atomic step.
 
 Spark's dynamic partition overwrite deletes a day before it moves the new files in, so a stop in
-between loses stored rows, and it cannot empty a day. Here an update writes its days to a new
-folder, and then publishes a small manifest that says which folder holds which day::
+between loses stored rows, and it cannot empty a day. Here a hash deals the cities into buckets, and
+a bucket's rows of one day are a *slice*. An update writes its slices to a new folder, and then
+publishes a small manifest that says which folder holds which slice::
 
-    table/rows-<id>/part-*.parquet
+    table/folder=rows-<id>/part-*.parquet
     table/_manifests/0000000007.json
 
-Until the manifest exists, readers see the table as it was. Files of other days are not touched.
+Until the manifest exists, readers see the table as it was. Files of other slices are not touched.
 A table has one writer at a time; a second one fails when it tries to publish.
 """
 
-import json
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.sources.storage import Location, OwnFolder
+from sensorlake.session import few_listing_tasks, small_table
+from sensorlake.sources.storage import Location, Manifests, OwnFolder
 
-# Folder name -> the days for which it is current, or None in a table that isn't kept by day.
-Folders = dict[str, list[str] | None]
+N_BUCKETS = 32
+WHOLE_DAY = 2**N_BUCKETS - 1
 
+# Day -> a mask with a bit for each of its buckets that is meant.
+Slices = dict[date, int]
 
-def on_days(days: Iterable[date]) -> Column:
-    """Whether a row's ``day`` is one of these."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"day IN ({listed})") if listed else F.lit(False)
+_LABEL = "folder=rows"
+_LISTED = pa.schema({"listed_day": pa.date32(), "mask": pa.int64(), "listed_folder": pa.string()})
+
+
+def as_slices(days: Iterable[date]) -> Slices:
+    """Slices as they are, and plain days as wholes."""
+    return dict(days) if isinstance(days, Mapping) else dict.fromkeys(days, WHOLE_DAY)
+
+
+def united(*several: Slices) -> Slices:
+    result = {}
+    for slices in several:
+        result |= {day: result.get(day, 0) | mask for day, mask in slices.items()}
+    return result
+
+
+def slices_of(rows: DataFrame) -> Slices:
+    """The slices that hold these rows. There are only as many entries as the calendar has days."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bucket(rows))
+    return dict(rows.groupBy("day").agg(F.bit_or(bit)).collect())
+
+
+def within(rows: DataFrame, slices: Slices, how: str = "left_semi") -> DataFrame:
+    """The rows that lie in these slices, or with ``left_anti`` those that don't."""
+    listed = small_table(rows.sparkSession, slices.items(), _LISTED)
+    return rows.join(F.broadcast(listed), _is_listed(_bucket(rows)), how)
+
+
+def _bucket(rows: DataFrame) -> Column:
+    if "city_slug" not in rows.columns:
+        return F.lit(0)
+    return F.pmod(F.xxhash64("city_slug"), N_BUCKETS).cast("int")
+
+
+def _is_listed(bucket: Column) -> Column:
+    return (F.col("day") == F.col("listed_day")) & (F.getbit("mask", bucket) == 1)
+
+
+class _Folder(NamedTuple):
+    """The version that last changed a folder's rows, and the slices for which it is current."""
+
+    changed_in: int
+    slices: Slices
 
 
 class VersionedTable:
     """The table as it was when this object was opened, plus the object's own updates.
 
     A table is either kept by its ``day`` column with :meth:`replace_days`, or as a whole with
-    :meth:`replace_all`.
+    :meth:`replace_all`. Wherever days are asked for, slices may be given.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._own_folders: list[OwnFolder] = []
-        names = Location(spark, f"{path}/_manifests").children()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
-        self._manifest: dict[str, Any] = {"folders": {}, "notes": {}}
-        if self.exists:
-            self._manifest = json.loads(self._manifest_file(self.version).read_text())
+        self._manifests = Manifests(spark, f"{path}/_manifests")
+
+    @property
+    def version(self) -> int:
+        return self._manifests.version
 
     @property
     def exists(self) -> bool:
@@ -59,88 +100,108 @@ class VersionedTable:
     @property
     def notes(self) -> dict[str, Any]:
         """What the last update stored beside its rows, such as the batch it came from."""
-        return self._manifest["notes"]
+        return self._manifests.current.get("notes", {})
 
     @property
     def days(self) -> list[date]:
         """The days that have been stored, in order. Some may hold no rows."""
-        held = self._manifest["folders"].values()
-        return sorted(date.fromisoformat(day) for days in held for day in days or ())
+        return sorted(self.changed_since(0))
+
+    def changed_since(self, version: int) -> Slices:
+        """The slices that later versions have replaced."""
+        return united(*(f.slices for f in self._folders().values() if f.changed_in > version))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days; only the folders that hold these days are opened."""
+        """All rows, or those of some days, in one scan of only the folders that hold them."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        folders = self._manifest["folders"]
-        if days is not None:
-            folders = self._folders_of(set(days))
-        parts = [self._read_folder(name, held, schema) for name, held in folders.items()]
-        if not parts:
-            return self.spark.read.schema(schema).parquet()
-        return reduce(DataFrame.union, parts)
+        schema, folders = StructType.fromJson(self._manifests.current["schema"]), self._folders()
+        wanted = as_slices(self.days if days is None else days)
+        current = [
+            (day, shared, name)
+            for name, folder in folders.items()
+            for day, mask in folder.slices.items()
+            if (shared := mask & wanted.get(day, 0))
+        ]
+        if current:
+            return self._read_slices(current, schema)
+        whole = (f"{self.path}/{name}" for name, folder in folders.items() if not folder.slices)
+        return self.spark.read.schema(schema).parquet(*whole)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[date], drop_before: date = date.min, **notes: Any
+        self, rows: DataFrame, days: Iterable[date], drop_before: date = date.min, **notes: Any
     ) -> None:
         """Make ``rows`` the whole content of ``days``; one of them without rows becomes empty."""
-        folders = self._folders_of({day for day in self.days if day >= drop_before} - set(days))
-        if days:
-            # Sorted by day, so that Parquet's statistics skip days that later move elsewhere.
-            name = self._write(rows.sortWithinPartitions("day"))
-            folders[name] = sorted(day.isoformat() for day in days)
-        self._publish(rows.schema, folders, notes)
+        self._replace(rows, _Folder(self.version + 1, as_slices(days)), drop_before, notes)
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish(rows.schema, {self._write(rows): None}, notes)
+        self._publish(rows.schema, {self._write(rows): _Folder(self.version + 1, {})}, notes)
 
     def compact(self) -> None:
         """Move the days of each month that lies in several folders into a single new one.
 
         Updates leave about a folder per day, each also holding outdated rows of the days next to
-        it. Compacting now and then keeps reads of the whole table quick.
+        it. Compacting now and then keeps reads of the whole table quick, and counts as no change.
         """
         for _, in_month in groupby(self.days, key=lambda day: day.replace(day=1)):
-            days = set(in_month)
-            if len(self._folders_of(days)) > 1:
-                self.replace_days(self.read(days).hint("rebalance", "day"), days, **self.notes)
+            days = as_slices(in_month)
+            changes = [f.changed_in for f in self._folders().values() if f.slices.keys() & days]
+            if len(changes) > 1:
+                self._replace(self.read(days), _Folder(max(changes), days), date.min, self.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that hold no current row, such as leftovers of earlier or stopped runs."""
-        return [
-            f"{self.path}/{name}"
-            for name in Location(self.spark, self.path).children()
-            if name.startswith("rows-") and name not in self._manifest["folders"]
-        ]
+        unused = set(Location(self.spark, self.path).children()) - self._folders().keys()
+        return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith(_LABEL)]
 
-    def _manifest_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/_manifests/{version:010d}.json")
-
-    def _folders_of(self, days: set[date]) -> Folders:
-        wanted = {day.isoformat() for day in days}
+    def _folders(self) -> dict[str, _Folder]:
         return {
-            name: sorted(wanted.intersection(held))
-            for name, held in self._manifest["folders"].items()
-            if not wanted.isdisjoint(held)
+            name: _Folder(changed_in, {date.fromisoformat(day): mask for day, mask in slices})
+            for name, changed_in, slices in self._manifests.current.get("folders", [])
         }
 
-    def _read_folder(self, name: str, days: list[str] | None, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        return rows if days is None else rows.where(on_days(map(date.fromisoformat, days)))
+    def _read_slices(self, current: list[tuple[date, int, str]], schema: StructType) -> DataFrame:
+        days, masks, names = (sorted(set(values)) for values in zip(*current))
+        stored = StructType(list(schema)).add("bucket", "integer").add("folder", "string")
+        with few_listing_tasks(self.spark):
+            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        # The two filters reach the files. The join then drops what has since moved elsewhere.
+        buckets = [str(n) for n in range(N_BUCKETS) if any(mask >> n & 1 for mask in masks)]
+        dates = [f"DATE '{day}'" for day in days]
+        rows = rows.where(f"day IN ({', '.join(dates)}) AND bucket IN ({', '.join(buckets)})")
+        listed = F.broadcast(small_table(self.spark, current, _LISTED))
+        in_folder = F.col("folder") == F.substring_index("listed_folder", "=", -1)
+        rows = rows.join(listed, in_folder & _is_listed(F.col("bucket")), "left_semi")
+        return rows.drop("bucket", "folder")
+
+    def _replace(self, rows: DataFrame, new: _Folder, first: date, notes: dict[str, Any]) -> None:
+        folders = {}
+        for name, folder in self._folders().items():
+            rest = {day: mask & ~new.slices.get(day, 0) for day, mask in folder.slices.items()}
+            if rest := {day: mask for day, mask in rest.items() if mask and day >= first}:
+                folders[name] = folder._replace(slices=rest)
+        if new.slices:
+            # Clustered, so that Parquet's statistics skip the slices that a reader doesn't want.
+            clustered = rows.withColumn("bucket", _bucket(rows)).hint("rebalance", "day")
+            folders[self._write(clustered.sortWithinPartitions("day", "bucket"))] = new
+        self._publish(rows.schema, folders, notes)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = OwnFolder(self.spark, self.path, "rows")
+        folder = OwnFolder(self.spark, self.path, _LABEL)
         self._own_folders.append(folder)
         rows.write.mode("append").parquet(folder.path, compression="zstd")
         return folder.name
 
-    def _publish(self, schema: StructType, folders: Folders, notes: dict[str, Any]) -> None:
-        manifest = {"schema": schema.jsonValue(), "folders": folders, "notes": notes}
-        self._manifest_file(self.version + 1).create_text(json.dumps(manifest))
+    def _publish(self, schema: StructType, folders: dict[str, _Folder], notes: dict) -> None:
         # The version before stays readable, for queries that are still running on it.
-        in_use = folders.keys() | self._manifest["folders"].keys()
-        self.version, self._manifest = self.version + 1, manifest
+        in_use = folders.keys() | self._folders().keys()
+        listed = [
+            (name, changed_in, [(day.isoformat(), mask) for day, mask in sorted(slices.items())])
+            for name, (changed_in, slices) in folders.items()
+        ]
+        self._manifests.publish({"schema": schema.jsonValue(), "folders": listed, "notes": notes})
         for folder in self._own_folders:
             if folder.name not in in_use:
                 folder.remove()

@@ -1,7 +1,7 @@
 """Jobs that keep a stored table equal to its batch version, however late and unordered rows come.
 
 There is no watermark, because a back-fill may revise any hour. What has been seen therefore lives
-in tables that are kept by day, of which a batch rewrites only the days it touches, and not in a
+in tables that are kept by day, of which a batch rewrites only the slices it changes, and not in a
 state store that would grow for ever.
 """
 
@@ -15,8 +15,8 @@ from sensorlake.functions.air_index import pm25_index
 from sensorlake.functions.clock import utc_day, utc_now
 from sensorlake.operators import attempts, silver
 from sensorlake.plans import refresh
-from sensorlake.plans.incremental import SilverStore, distinct_days
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.plans.incremental import SilverStore
+from sensorlake.sources.versioned import VersionedTable, slices_of
 from sensorlake.streaming.job import BatchwiseJob
 
 
@@ -57,7 +57,8 @@ class _SilverView(SilverUpsert):
         self.table = VersionedTable(spark, f"{folder}/table")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.refresh_table(self.silver, self.table, self.silver.merge(batch), self.clock())
+        self.silver.merge(batch)
+        self.refresh_table(self.silver, self.table, self.clock())
 
 
 class DailySummary(_SilverView):
@@ -103,7 +104,7 @@ class FetchHealth(BatchwiseJob):
         return attempts.health_marks(stream).withColumn("day", utc_day("run_started_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch)
+        days = list(slices_of(batch))
         marks = self._seen.read(days).unionByName(batch) if self._seen.exists else batch
         self._seen.replace_days(marks.distinct(), days)
         counts = attempts.health(self._seen.read(days), self.cities)

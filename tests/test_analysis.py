@@ -1,12 +1,11 @@
 """Statistics per city, where the data is constant, short or tied."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analysis, trends
+from sensorlake.operators import analysis, silver, trends
 from sensorlake.operators.ranking import with_place
-from tests.builders import START, at, bronze, cities, city, readings, row
+from tests.builders import NOW, START, at, bronze, cities, city, readings, row
 from tests.compare import about, rows
 
 
@@ -104,12 +103,33 @@ def test_one_bad_day_does_not_tilt_the_trend(spark):
     assert rows(trends.trend_slopes(good)) == [("alpha", 6, 2, 13, 2)]
 
 
-@pytest.mark.parametrize("n_days", [3, 4, 60, 201])
-def test_searching_for_the_median_slope_equals_listing_all_slopes(n_days):
-    random = np.random.default_rng(n_days)
-    days = np.sort(random.choice(np.arange(20_000, 21_000), n_days, replace=False))
-    values = random.integers(0, 12, n_days).astype(float)
-    assert trends.searched_slopes(days, values) == pytest.approx(trends.listed_slopes(days, values))
+def test_the_median_slope_equals_that_of_all_slopes_however_long_the_series(spark):
+    random, series, expected = np.random.default_rng(1), {}, []
+    for n_days in (3, 4, 60, 2500):
+        days = np.sort(random.choice(3000, n_days, replace=False))
+        values = random.integers(0, 12, n_days) + days // 300
+        series[f"c{n_days:04d}"] = {24 * d + h: v for d, v in zip(days, values) for h in range(16)}
+        earlier, later = np.triu_indices(n_days, 1)
+        slopes = (values[later] - values[earlier]) / (days[later] - days[earlier])
+        expected.append((n_days, np.median(slopes), np.sum(slopes > 0), np.sum(slopes < 0)))
+    assert rows(trends.trend_slopes(readings(**series)).drop("city_slug")) == about(expected)
+
+
+def test_hours_are_counted_by_category_and_month(spark):
+    good = readings(alpha={-1: 30, 0: 30.1, 1: 60, 2: 90, 3: 120, 4: 250, 5: 250.1})
+    assert rows(analysis.category_hours(good)) == [
+        ("alpha", at(-31 * 24).date(), 1, 0, 0, 0, 0, 0, 1),
+        ("alpha", START.date(), 0, 2, 1, 1, 1, 1, 6),
+    ]
+
+
+def test_the_archive_report_leaves_undefined_answers_null(spark):
+    varied = [row(-1, 10, o3=-1), row(0, 30, o3=3), row(1, 20), row(2, 100, pm10=1, o3=-9)]
+    constant = [row(hour, 0, slug="zero", o3=hour) for hour in (-1, 0)]
+    published = silver.build(bronze(*varied, *constant, row(-5000, 1, slug="once")), NOW)
+    assert rows(analysis.archive_report(published, NOW, START.date())) == about(
+        [("alpha", 40.0, 2.5, 0.5, 1.0), ("once", *[None] * 4), ("zero", 0.0, None, None, None)]
+    )
 
 
 def test_the_level_shift_is_the_best_split_and_the_earliest_among_equals(spark):

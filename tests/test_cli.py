@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from sensorlake import cli
+from sensorlake.functions.clock import utc_now
 from sensorlake.sources.provider import Answer, Provider
-from tests.builders import NOW, hourly, land, raw_file
+from tests.builders import NOW, at, contents, hourly, land, raw_file
 
 AS_OF = ("--now", NOW.isoformat())
 
@@ -75,13 +76,28 @@ def test_archived_days_still_count_in_a_rebuild(spark, tmp_path, capsys, select)
     assert select(out, "SELECT count(*), sum(pm2_5) FROM bronze") == [[2, 15]]
 
 
-@pytest.mark.parametrize("job", ["update", "stream"])
-def test_sql_works_on_the_tables_of_incremental_jobs(spark, tmp_path, select, job):
-    raw, out = land(tmp_path, raw_file(hourly({0: 6.0, 200: 95.0}))), tmp_path / "out"
+@pytest.mark.parametrize("job", ["transform", "update", "stream"])
+def test_the_tables_of_every_job_can_be_questioned_and_corrected(spark, tmp_path, select, job):
+    def answer(*words):
+        saved = tmp_path / words[0]
+        assert command(*words, "--save", saved) == 0
+        return pd.read_parquet(saved)
+
+    sound, faulty = raw_file(hourly({0: 5.0, 200: 95.0})), raw_file(hourly({200: 500.0}), 210)
+    raw, out = land(tmp_path, sound, faulty), tmp_path / "out"
+    (tmp_path / "faulty.txt").write_text(faulty["filename"])
     assert command(job, "--raw", raw, "--out", out, *AS_OF) == 0
+    assert command("withdraw", "--files", tmp_path / "faulty.txt", "--out", out, *AS_OF) == 0
     assert command("compact", "--out", out) == 0
+
+    before = contents(out)
     text = "SELECT naqi_category(naqi_pm25(pm2_5)) FROM silver WHERE ts_utc > :now - INTERVAL 2 DAY"
     assert select(out, text) == [["Poor"]]
+    assert answer("report", "--out", out, "--festival", "2025-11-05").festival_ratio.item() == 19
+    assert sorted(answer("lineage", "--out", out).n_conflicting) == [0, 1]
+    age = answer("query", "city_freshness", "--data", out).age_minutes.item()
+    assert age == pytest.approx((utc_now() - at(200)).total_seconds() / 60 + 30, abs=5)
+    assert contents(out) == before
 
 
 def test_a_ready_made_query_is_shown_as_of_the_given_time(spark, data_dir, capsys):

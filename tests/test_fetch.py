@@ -17,6 +17,7 @@ from tests.builders import (
     at,
     attempt,
     attempts,
+    bronze,
     cities,
     city,
     contents,
@@ -24,6 +25,7 @@ from tests.builders import (
     hourly,
     land,
     raw_file,
+    row,
 )
 from tests.compare import rows
 
@@ -71,12 +73,47 @@ def test_each_city_is_asked_once_and_failures_are_recorded(spark, tmp_path):
     for _ in range(2):
         assert rows(result, "city_slug", "http_status", "error_text", "payload.hourly.pm2_5") == [
             ("busy", 503, "HTTP 503: try later", None),
-            ("cut", 200, "answer is not a JSON object", None),
+            ("cut", 200, f"unreadable: {payload[:-1]}", None),
             ("fine", 200, None, [1.0]),
             ("slow", None, "TimeoutError: 30.0 s", None),
         ]
 
 
+def test_answers_and_failures_are_kept_whole_from_run_to_run(spark, tmp_path):
+    surprising = json.dumps({"model": "v2", "hourly": {**ONE_HOUR, "dust": [1.50, None]}}, indent=1)
+    page, refusal = "<html>" + "x" * 9000 + "</html>", '{"error": true, "reason": "quota"}'
+    bodies = {"fine": surprising, "page": page, "refused": refusal}
+    provider = Provider(ENDPOINT, transport=lambda sent, _: Answer(200, bodies[sent["city_slug"]]))
+    listed, raw = cities(*map(city, bodies)), RawFolder(spark, str(tmp_path / "raw"))
+    for run in (1, 2):
+        answers = fetch_cities(listed, provider, at(run))
+        report = fetch.land_answers(answers, listed, raw.path, str(tmp_path), "testfeed")
+
+    assert rows(report.not_landed, "error_text", "answer") == [
+        *[("error: quota", refusal)] * 2,
+        *[(f"unreadable: {page}", page)] * 2,
+    ]
+    assert all(surprising.replace("\n", " ") in body for (body,) in rows(raw.snapshots(), "body"))
+    drift = snapshots.schema_drift(raw.snapshots()).where("NOT expected")
+    assert rows(drift, "variable", "n_files") == [("dust", 2)]
+
+
+def test_answers_given_as_text_are_stored_once_and_described(spark, tmp_path):
+    lists = '{"hourly":{"b":[1,null,"x"],"a":[],"c":3,"d":null},"error":"true"}'
+    texts = [lists, '{"hourly":1}', '{"error": true}', "", "{} {}"]
+    requests = bronze(*(row(0, 1, slug=f"c{n}", city_name=text) for n, text in enumerate(texts)))
+    requests = requests.withColumn("answer", requests.city_name)
+    for _ in range(2):
+        stored = fetch.store_answers(requests, str(tmp_path / "raw"), str(tmp_path))
+        assert [found[1:] for found in rows(stored)] == [
+            ("ok", None, lists, ["a", "b"], 2),
+            ("ok", None, texts[1], [], 0),
+            ("error", None, texts[2], [], 0),
+            ("unreadable", "", None, None, None),
+            ("unreadable", "{} {}", None, None, None),
+        ]
+
+
 def test_landing_reports_what_it_leaves_out_and_can_be_repeated(spark, tmp_path):
     raw_dir = land(tmp_path, raw_file(hourly({0: 99.0}), fetched=10))
     answers = attempts(

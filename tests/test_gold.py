@@ -96,3 +96,9 @@ def test_palette_slots_wrap_and_the_label_is_the_earliest_name(spark):
 def test_freshness_counts_elapsed_time_across_a_clock_change(spark):
     ages = dashboard.freshness(readings(alpha={0: 1, 24: 1}), at(40.5))
     assert rows(ages) == [("alpha", at(24), 990, "17 hr ago")]
+
+
+def test_worked_values_of_the_latest_table(spark):
+    worked = [(6.1, 10), (10.2, 17), (11.1, 19), (21.2, 35), (39.5, 66), (53.8, 90)]
+    latest = gold.latest(readings(**{str(index): [pm2_5] for pm2_5, index in worked}))
+    assert rows(latest, "pm2_5", "naqi_pm25") == worked

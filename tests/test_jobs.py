@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,10 @@ from sensorlake.operators import gold, silver
 from sensorlake.plans import refresh, retention, transform, update, views
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import GOLD_TABLES, Lake
+from sensorlake.sources import packed
 from sensorlake.sources.parquet import UnfinishedTableError
 from sensorlake.sources.raw_folder import RawFolder
-from sensorlake.sources.storage import work_folder
+from sensorlake.sources.storage import shared_folder, work_folder
 from sensorlake.sources.versioned import VersionedTable
 from tests.builders import (
     NOW,
@@ -75,11 +77,11 @@ def test_a_snapshot_with_32_mib_of_lists_is_accepted(spark, tmp_path):
     assert written.dropna().count() == 300_000
 
 
-def test_a_string_too_long_for_the_json_parser_is_quarantined_and_not_lost(spark, tmp_path):
+def test_a_snapshot_with_a_string_of_32_mib_is_accepted(spark, tmp_path):
     file = raw_file(hourly({0: 1.0}), city_name="x" * (2**25 - 1000))
     lake = Lake(spark, str(tmp_path / "out"))
-    lake.write_bronze(RawFolder(spark, land(tmp_path, file)).snapshots())
-    assert rows(lake.quarantine().selectExpr("length(body)")) == [(len(file["body"]),)]
+    written = lake.write_bronze(RawFolder(spark, land(tmp_path, file)).snapshots())
+    assert rows(written.selectExpr("length(city_name)")) == [(2**25 - 1000,)]
 
 
 def test_leftovers_of_a_stopped_run_are_never_read_and_add_no_rows(spark, tmp_path):
@@ -138,16 +140,32 @@ def test_a_refresh_rewrites_touched_days_only_and_removes_emptied_ones(spark, tm
     store = SilverStore(spark, str(tmp_path / "silver"))
     daily = VersionedTable(spark, str(tmp_path / "daily"))
     first = bronze(row(0, 6, 1), row(24, 6, 1), row(48, 6, 1))
-    refresh.refresh_daily(store, daily, store.merge(first), NOW)
+    store.merge(first)
+    refresh.refresh_daily(store, daily, NOW)
     untouched = daily.read([at(0).date()]).inputFiles()
-    for _ in range(2):
-        touched = store.merge(bronze(row(24, -1, 2), row(49, 12, 2)))
-        refresh.refresh_daily(store, daily, touched, NOW)
-        assert touched == [at(24).date(), at(48).date()]
+    for changed in ([at(24).date(), at(48).date()], []):
+        assert sorted(store.merge(bronze(row(24, -1, 2), row(49, 12, 2)))) == changed
+        refresh.refresh_daily(store, daily, NOW)
         assert rows(daily.read(), "day", "pm2_5_mean") == [(at(0).date(), 6), (at(48).date(), 9)]
     assert daily.read([at(0).date()]).inputFiles() == untouched
 
 
+def test_a_back_fill_rewrites_only_its_bucket_and_a_repeat_nothing(spark, tmp_path):
+    def rows_written(load):
+        before = set(tmp_path.rglob("*.parquet"))
+        store.merge(bronze(*load))
+        new = set(tmp_path.rglob("*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in new)
+
+    store, hours = SilverStore(spark, str(tmp_path)), range(0, -92 * 24, -24)
+    network = [row(hour, 5, 1, f"c{number}") for number in range(160) for hour in hours]
+    back_fill = [row(hour, 9, 2, "c7") for hour in hours]
+    assert rows_written(network) == 160 * 92
+    assert 92 <= rows_written(back_fill) <= 10 * 92
+    assert rows_written(back_fill) == rows_written(network[:500]) == 0
+    assert rows(store.read(NOW).groupBy("pm2_5").count()) == [(9, 92), (5, 159 * 92)]
+
+
 def test_a_spoiled_newest_reading_falls_back_however_far(spark, tmp_path):
     store = SilverStore(spark, str(tmp_path / "silver"))
     newest = VersionedTable(spark, str(tmp_path / "newest"))
@@ -157,7 +175,8 @@ def test_a_spoiled_newest_reading_falls_back_however_far(spark, tmp_path):
     first += [row(200, 5, 1, slug) for slug in spoiled]
     second = [row(-6000, 5, 2, "far"), *(row(200, -1, 2, slug) for slug in spoiled)]
     for load in (first, second):
-        refresh.refresh_newest(store, newest, store.merge(bronze(*load)), NOW)
+        store.merge(bronze(*load))
+        refresh.refresh_newest(store, newest, NOW)
     expected = gold.newest(silver.readings(bronze(*first, *second), NOW))
     assert rows(newest.read(), "city_slug", "ts_utc") == rows(expected, "city_slug", "ts_utc")
 
@@ -165,7 +184,10 @@ def test_a_spoiled_newest_reading_falls_back_however_far(spark, tmp_path):
 def test_updates_equal_the_rebuild_despite_a_stop_a_moving_clock_and_a_new_pollutant(
     spark, tmp_path
 ):
-    raw_dir, out_dir = land(tmp_path, *FILES[:3]), str(tmp_path / "live")
+    def steps():
+        return set(Path(shared_folder(spark)).glob("sensorlake/step-*"))
+
+    raw_dir, out_dir, steps_before = land(tmp_path, *FILES[:3]), str(tmp_path / "live"), steps()
     update.update(spark, raw_dir, out_dir, at(120))
 
     extended = {**POLLUTANTS, "nh3": "ammonia"}
@@ -180,7 +202,51 @@ def test_updates_equal_the_rebuild_despite_a_stop_a_moving_clock_and_a_new_pollu
         assert_same_frame(live.payload(name), lake.payload(name, like=lake.gold(name)))
     assert live.compact()
     published = views.published_tables(spark, out_dir, NOW, extended)
-    assert_same_frame(published["silver"], lake.silver())
+    rebuilt = lake.tables(NOW)
+    assert len(rebuilt) == 5
+    for name, table in rebuilt.items():
+        assert_same_frame(published[name], table)
+    assert steps() == steps_before
+
+
+def test_withdrawn_files_stop_counting_despite_a_stop_and_never_come_back(spark, tmp_path):
+    sound = [row(200, 5, fetched=1), row(100, 6, fetched=1), row(0, 7, fetched=1)]
+    faulty = [row(200, 80, fetched=2), row(201, 90, fetched=2), row(100, -1, fetched=2)]
+    live = update.LiveLayers(spark, str(tmp_path))
+    live.loader.load_rows(bronze(*sound, *faulty))
+    live.apply_new_loads(NOW)
+    with patch.object(VersionedTable, "replace_all", side_effect=OSError), pytest.raises(OSError):
+        live.withdraw(bronze(*faulty), NOW)
+    live.withdraw(bronze(*faulty), NOW)
+    live.apply(bronze(*faulty), NOW)
+
+    assert sorted(live.store.table.changed_since(1)) == [at(100).date(), at(200).date()]
+    assert_same_frame(live.silver(None, NOW), silver.build(bronze(*sound), NOW))
+    assert rows(live.payload("latest"), "pm2_5") == [(5,)]
+    assert rows(live.payload("daily_summary"), "pm2_5_mean") == [(5,), (6,), (7,)]
+    assert live.bronze().count() == 6
+
+
+def test_compaction_keeps_every_row_through_stops_and_leaves_compact_files_alone(spark, tmp_path):
+    loads = [[row(None, 1, fetched)] * 2 + [row(0, None, fetched + 24)] for fetched in (0, 50, 99)]
+    BronzeLoader(spark, str(tmp_path)).load_rows(bronze(*loads[0]))
+    loader = BronzeLoader(spark, str(tmp_path))
+    loader.load_rows(bronze(*loads[1]))
+    with patch.object(packed, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
+        loader.compact()
+    assert_same_frame(loader.bronze(), bronze(*loads[0], *loads[1]))
+
+    before, after = loader.compact()
+    assert before >= 4 and after == len(loader.bronze().inputFiles()) == 1
+    assert f"{tmp_path}/bronze/load_no=1" in loader.unused_folders()
+    assert not (tmp_path / "bronze" / "load_no=2").exists()
+
+    (pack,) = loader.bronze().inputFiles()
+    assert loader.load_rows(bronze(*sum(loads, []))) == 3
+    loader.compact(target_bytes=2 * Path(urlsplit(pack).path).stat().st_size)
+    assert pack in loader.bronze().inputFiles()
+    assert_same_frame(loader.bronze(), bronze(*sum(loads, [])))
+    assert_same_frame(loader.loaded_after(1), bronze(*loads[1], *loads[2]))
 
 
 def test_rotation_after_a_stop_neither_loses_nor_doubles_a_file(spark, tmp_path):

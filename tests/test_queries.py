@@ -13,6 +13,7 @@ from sensorlake.queries import (
     indices,
     layers,
     models,
+    published,
     quality,
     raw,
     regional,
@@ -73,6 +74,9 @@ SQL_OF = {
     layers.silver_build: layers.SILVER_SQL,
     layers.transform_full_run: layers.COUNTS_BY_CITY_SQL,
     models.forecast_backtest: models.BACKTEST_SQL,
+    published.gold_lineage_trace: published.LINEAGE_SQL,
+    published.published_archive_report: published.ARCHIVE_REPORT_SQL,
+    published.snapshot_withdrawal: published.WITHDRAWAL_EFFECTS_SQL,
     quality.city_list_reconciliation: quality.CITY_RECONCILIATION_SQL,
     quality.forecast_leak_audit: quality.FORECAST_LEAKS_SQL,
     quality.pollutant_profile: quality.POLLUTANT_PROFILE_SQL,
@@ -113,11 +117,25 @@ SQL_OF = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every frame that the test writes."""
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def record(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(frame)
+
+    monkeypatch.setattr(kind, "write", property(record))
+    return plans
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, written_plans, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, SQL_OF[query], data_dir)
-    plan = physical_plan(result)
+    plan = "".join([*written_plans, physical_plan(result)])
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 

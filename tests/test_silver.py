@@ -1,9 +1,7 @@
 """Which row of an hour wins, and what becomes of the others."""
 
-import pytest
-
 from sensorlake.config import PARTICULATES
-from sensorlake.operators import audit, silver
+from sensorlake.operators import audit, gold, silver
 from tests.builders import NOW, at, bronze, cities, city, filename, row
 from tests.compare import assert_same_frame, rows
 
@@ -55,13 +53,12 @@ def test_ties_go_by_filename_and_then_by_value_with_nulls_least(spark):
     assert_same_frame(narrow, full.select(*narrow.columns))
 
 
-@pytest.mark.parametrize(("max_silent", "extra"), [(2, []), (1, [("live", at(0))])])
-def test_older_readings_are_kept_for_cities_without_a_recent_good_one(spark, max_silent, extra):
+def test_older_readings_are_the_newest_of_cities_without_a_recent_good_one(spark):
     old = [row(0, 5, slug=slug) for slug in ("live", "silent", "spoiled")]
     recent = [row(220, 5, slug="live"), row(220, 5, 1, "spoiled"), row(220, -1, 2, "spoiled")]
-    found = silver.recent_readings(bronze(*old, *recent), NOW, max_silent=max_silent)
+    found = gold.newest(silver.readings(bronze(*old, *recent), NOW))
     needed = [("live", at(220)), ("silent", at(0)), ("spoiled", at(0))]
-    assert rows(found, "city_slug", "ts_utc") == extra + needed
+    assert rows(found, "city_slug", "ts_utc") == needed
 
 
 def test_the_audit_trail_keeps_rejected_winners_but_not_corrected_values(spark):

@@ -4,11 +4,12 @@ import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.sources import payloads, storage
+from sensorlake.sources import file_tree, payloads, storage
 from sensorlake.sources.parquet import PartedTable, UnfinishedTableError, read_finished, write_table
 from sensorlake.sources.raw_folder import RawFolder
 from sensorlake.sources.versioned import VersionedTable
@@ -66,6 +67,35 @@ def test_a_payload_is_json_arrays_in_the_order_of_its_index(spark, tmp_path):
     assert rows(read_back) == [(n, *record.values()) for n, record in enumerate(expected, start=1)]
 
 
+def test_an_export_writes_only_changed_pieces_and_a_failed_one_changes_nothing(spark, tmp_path):
+    def export(table):
+        before = contents(tmp_path)
+        payloads.write_payload(table, ["id"], str(tmp_path), records_per_piece=10)
+        read_back = payloads.read_payload(spark, str(tmp_path), table.schema)
+        assert_same_frame(read_back.drop("seq"), table)
+        return sorted(path.name for path, _ in contents(tmp_path).items() - before.items())
+
+    table = spark.range(0, 200, 2).withColumn("value", F.lit(1))
+    assert len(export(table)) == 11
+    assert export(table) == []
+    changed = table.where("id NOT BETWEEN 40 AND 58").replace({0: -7, 150: 151}, subset="id")
+    assert len(export(changed)) == 3
+
+    failing = changed.withColumn("value", F.lit(2))
+    with patch.object(payloads, "_write_index", side_effect=OSError), pytest.raises(OSError):
+        export(failing)
+    kept = rows(payloads.read_payload(spark, str(tmp_path), table.schema))
+    assert kept == [(seq, *record) for seq, record in enumerate(rows(changed), start=1)]
+
+
+def test_tasks_are_bounded_by_their_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "TASK_FILES", 5)
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    raw_dir = land(tmp_path, *(text_file("{}", slug=f"c{n}") for n in range(5 * n_tasks)))
+    per_task = RawFolder(spark, raw_dir).files().groupBy(F.spark_partition_id()).count()
+    assert max(rows(per_task, "count")) <= (7,)
+
+
 def test_an_empty_table_gives_an_empty_payload(spark, tmp_path):
     table = bronze().select("city_slug")
     payloads.write_payload(table, ["city_slug"], str(tmp_path))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from sensorlake import schemas
 from sensorlake.operators.attempts import to_snapshots
+from sensorlake.plans import retention
 from sensorlake.sources.raw_folder import RawFolder
 from sensorlake.streaming import feeds, ingest, monitors, replay, upserts
 from tests.builders import (
@@ -24,6 +25,7 @@ from tests.builders import (
     hourly,
     land,
     raw_file,
+    raw_files,
     row,
     table,
     text_file,
@@ -92,7 +94,38 @@ def test_ingest_takes_every_file_once_also_late_and_empty_ones(spark, tmp_path):
         2: second[0]["filename"],
         3: second[1]["filename"],
     }
-    assert rows(job.quarantine.read(), "body") == [("",), ("{",)]
+    assert rows(job.loader.quarantine(), "body") == [("",), ("{",)]
+
+
+def test_swept_files_outlast_the_rotation_of_their_day(spark, tmp_path):
+    files = raw_files(raw_file(hourly({0: 3.0}), -9000, "_odd"), text_file("", -9000))
+    copy = retention.RawCopy(files, str(tmp_path))
+    for _ in range(2):
+        job = ingest.BronzeIngest(spark, str(tmp_path / "job"))
+        job.drain(copy.raw.watch())
+        job.sweep(copy.raw)
+        assert rows(job.result(), "pm2_5") == [(3,)]
+        assert rows(job.loader.quarantine(), "body") == [("",)]
+        copy.rotate(retention.Archive(spark, str(tmp_path / "archive")), NOW)
+        assert copy.raw.day_folders() == []
+
+
+def test_a_job_that_keeps_running_sweeps_again(spark, tmp_path):
+    class LandsAfterEachSweep(ingest.BronzeIngest):
+        def sweep(self, raw):
+            super().sweep(raw)
+            if raw.day_folders():
+                spark.streams.active[0].stop()
+            land(tmp_path, raw_file(hourly({0: 3.0}), slug="_late"))
+
+    job = LandsAfterEachSweep(spark, str(tmp_path / "job"))
+    job.follow(RawFolder(spark, str(tmp_path / "raw")), sweep_seconds=1)
+    assert rows(job.result(), "city_slug") == [("_late",)]
+
+
+def test_hours_before_1970_are_not_taken_for_late(feed):
+    job = feed(feeds.FirstSeen, row(-600_000, 1, -599_999))
+    assert rows(job.result(), "ts_utc") == [(at(-600_000),)]
 
 
 def test_a_running_job_takes_the_bundles_that_the_fetch_job_lands(spark, tmp_path):
