@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,18 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_BYTES)
 
 
+def once_per_worker(spark: SparkSession, make: Callable, content: str | bytes) -> Callable[[], Any]:
+    """Broadcast a file's content, and give tasks ``make(content)`` as their worker last made it."""
+    shared = spark.sparkContext.broadcast({"content": content})
+
+    def made() -> Any:
+        if "made" not in shared.value:
+            shared.value["made"] = make(shared.value["content"])
+        return shared.value["made"]
+
+    return made
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, slice_bytes: int
 ) -> Column:

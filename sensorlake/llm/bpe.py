@@ -27,6 +27,7 @@ from sensorlake.llm.arrays import (
     bounded_runs,
     map_texts,
     offsets_of,
+    once_per_worker,
     text_slices,
 )
 from sensorlake.llm.corpus import document_key
@@ -165,7 +166,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of the texts with its ``count`` and its token ``ids``."""
-    marks, spec = vocabulary.marks, docs.sparkSession.sparkContext.broadcast(vocabulary.json)
+    marks = vocabulary.marks
+    # Each tokenizer leaves a few MB behind in its process, so tasks must not build their own.
+    shared_tokenizer = once_per_worker(docs.sparkSession, Tokenizer.from_str, vocabulary.json)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
@@ -176,7 +179,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(spec.value)
+        tokenizer = shared_tokenizer()
         for words in batches:
             ids = [tokenizer.encode(w, add_special_tokens=False).ids for w in words.to_pylist()]
             yield pa.array(ids, pa.list_(pa.int32()))
