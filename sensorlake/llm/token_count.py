@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sensorlake.llm.arrays import bound_batches
+from sensorlake.llm.arrays import bound_batches, once_per_worker
 
-# A task remembers the counts of this many words, if they are no longer than that.
+# A worker remembers the counts of this many words, if they are no longer than that.
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_LENGTH = 32
 
@@ -37,11 +37,11 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     make_counter = _json_counter if tokenizer_path.endswith(".json") else _piece_counter
     content = Path(tokenizer_path).read_bytes()
     make_counter(content)  # Refuses an unfit vocabulary before any task starts.
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    shared_counter = once_per_worker(docs.sparkSession, make_counter, content)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = make_counter(shared.value)
+        count = shared_counter()
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
