@@ -25,7 +25,6 @@ from sensorlake.llm.arrays import (
     as_lists,
     bound_batches,
     bounded_runs,
-    map_texts,
     offsets_of,
     once_per_worker,
     text_slices,
@@ -38,7 +37,7 @@ COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 128
 _SLICE_BYTES = 1 << 22
-_SLICES_PER_COUNT = 5
+_SLICES_AT_ONCE = 5
 _CODE_BYTES = 3
 _IDS_PER_ROW = 16
 
@@ -97,15 +96,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     spark, marks = docs.sparkSession, vocabulary.marks
     keyed = docs.select(document_key().alias("key"), "text")
 
-    def rare_words(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, marks)
-        rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, common.value["word"])))
-        return as_lists(np.searchsorted(rare, words.offsets), words.values.take(rare))
+    def coded(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+        for some in _split_slices(batches, marks):
+            words = pa.chunked_array([lists.values for lists in some])
+            codes = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
+            yield from zip(some, np.split(codes, np.cumsum([len(lists.values) for lists in some])))
 
-    def skeleton(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, marks)
-        places = pc.index_in(words.values, common.value["word"]).fill_null(-1)
-        return _pack(places.to_numpy() + 1, words.offsets.to_numpy())
+    @F.arrow_udf("array<string>")
+    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words, codes in coded(batches):
+            rare = np.flatnonzero(codes == 0)
+            yield as_lists(np.searchsorted(rare, words.offsets), words.values.take(rare))
+
+    @F.arrow_udf("binary")
+    def skeleton(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words, codes in coded(batches):
+            yield _pack(codes, words.offsets.to_numpy())
 
     @F.arrow_udf("array<int>")
     def fill(skeletons: pa.Array, rare_ids: pa.Array) -> pa.Array:
@@ -116,9 +122,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     with freeing_shuffles(spark):
         table = materialize(word_table(docs, vocabulary))
         common = spark.sparkContext.broadcast(_commonest(table, common_words))
-        words = map_texts(rare_words, "text", "array<string>", _SLICE_BYTES)
         placed = materialize(
-            keyed.select("key", F.posexplode(words).alias("position", "word"))
+            keyed.select("key", F.posexplode(rare_words("text")).alias("position", "word"))
             .join(table.hint("merge"), "word")
             .select("key", "position", "ids")
         )
@@ -127,8 +132,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = materialize(placed.groupBy("key").agg(in_order.alias("rare_ids")))
         discard(placed)
-    packed = map_texts(skeleton, "text", "binary", _SLICE_BYTES)
-    joined = keyed.select("key", packed.alias("skeleton")).join(rare.hint("merge"), "key", "left")
+    skeletons = keyed.select("key", skeleton("text").alias("skeleton"))
+    joined = skeletons.join(rare.hint("merge"), "key", "left")
     return joined.select("key.doc_id", fill("skeleton", "rare_ids").alias("token_ids"))
 
 
@@ -171,10 +176,8 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared_tokenizer = once_per_worker(docs.sparkSession, Tokenizer.from_str, vocabulary.json)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
-        words = (split_words(part, marks).values for part in parts)
-        while some := list(islice(words, _SLICES_PER_COUNT)):
-            counts = pa.chunked_array(some).value_counts()
+        for some in _split_slices((batch["text"] for batch in batches), marks):
+            counts = pa.chunked_array([lists.values for lists in some]).value_counts()
             yield pa.record_batch(counts.flatten(), names=["word", "count"])
 
     @F.arrow_udf("array<int>")
@@ -220,6 +223,13 @@ def split_words(texts: pa.Array, marks: str) -> pa.ListArray:
     return as_lists(np.searchsorted(offsets, starts), words)
 
 
+def _split_slices(batches: Iterator[pa.Array], marks: str) -> Iterator[list[pa.ListArray]]:
+    """The words of several slices at a time, as each count or look-up builds a new hash table."""
+    parts = (part for texts in batches for part in text_slices(texts, _SLICE_BYTES))
+    while some := [split_words(part, marks) for part in islice(parts, _SLICES_AT_ONCE)]:
+        yield some
+
+
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short words with their ids, most frequent first.
 
