@@ -82,13 +82,14 @@ def drop_near_duplicates(
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     firsts = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
     winners = firsts.join(groups, "fingerprint").groupBy("group").agg(F.min("rank").alias("rank"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With a key of text, an inner join shares the window's shuffle, so rows move only once.
+    rows = docs.select(document_key().cast("string").alias("key"), F.struct("*").alias("row"))
     # The limit applies before the shuffle too, so a much repeated row makes no hot key.
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))
     return (
         rows.withColumn("place", F.row_number().over(repeats))
         .where(F.col("place") == 1)
-        .join(winners.select("rank.key"), "key", "left_semi")
+        .join(winners.select(F.col("rank.key").cast("string").alias("key")), "key")
         .select("row.*")
     )
 
