@@ -41,13 +41,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The smallest folder of generated tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
     """A folder with enough cities and days to train and test models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated_tables("sf0.01")
