@@ -6,7 +6,7 @@ comes too late. In return, a watermark bounds their state.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,6 +20,11 @@ from sensorlake.sources.parquet import PartedTable
 from sensorlake.streaming.job import BatchwiseJob, StreamJob
 
 
+def _watermark_time(time: Column) -> Column:
+    """The time moved 2,000 years ahead, as a watermark starts at 1970 and drops what is earlier."""
+    return event_time(time + interval(timedelta(days=2000 * 365)))
+
+
 def _parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink, whose log makes each batch appear exactly once."""
     return rows.writeStream.format("parquet").options(path=path, compression="zstd")
@@ -51,7 +56,7 @@ class FirstSeen(StreamJob):
         firsts = (
             stream.select(*self.input_columns())
             .where(F.col("pm2_5").isNotNull() & (timeliness() == ON_TIME))
-            .withColumn("hour", event_time(F.col("ts_utc")))
+            .withColumn("hour", _watermark_time(F.col("ts_utc")))
             .withWatermark("hour", f"{memory.total_seconds():.0f} seconds")
             .dropDuplicates(["city_slug", "hour"])
             .drop("hour")
@@ -89,7 +94,7 @@ class ClosedDays(BatchwiseJob):
         length = F.make_interval(secs=F.col("micros").cast("decimal(18,0)") * F.expr("0.000001"))
         return (
             stream.select(*self.input_columns())
-            .withColumns({"clock": event_time(just_before), "micros": micros})
+            .withColumns({"clock": _watermark_time(just_before), "micros": micros})
             .withWatermark("clock", "0 seconds")
             .groupBy(*READING_KEY, F.session_window("clock", length))
             .agg(F.max(F.struct(*silver.precedence(PARTICULATES))).alias("winner"))
