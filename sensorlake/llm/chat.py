@@ -85,8 +85,8 @@ def format_conversations(
     A conversation is cut into parts by ``turn`` divided by ``turns_per_part``, so an ordinary one
     is a single row and an endless one spreads over many tasks. A part has ``conv_id``, ``part``,
     ``n_turns``, its ``segments`` of ``text`` and ``loss``, ``n_misplaced`` (turns that may not come
-    after the one before) and ``unfinished`` (the conversation ends here, but may not). Nothing is
-    dropped for being out of order.
+    after the one before), ``unfinished`` (the conversation ends here, but may not) and ``is_whole``
+    (it has no other part). Nothing is dropped for being out of order.
 
     A null text or role is an empty one, and an unknown role is always misplaced. Turns without a
     number come last, turns of one number are ordered by role and text, and repeated rows stay
@@ -107,26 +107,33 @@ def format_conversations(
 
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     parts = turns.groupBy("key").agg(ordered.alias("turns")).join(entries, "key")
-    parts = parts.withColumn("machine", _run(F.col("turns"), F.col("entry"), template))
+    reading = F.col("turns"), F.col("entry"), template
+    parts = parts.withColumns({"machine": _run(*reading), "segments": _emit(*reading)})
     may_end = F.col("machine.state").isin([n for n, role in template.roles.items() if role.may_end])
     return parts.select(
         "key.*",
         F.size("turns").cast("long").alias("n_turns"),
-        "machine.segments",
+        "segments",
         "machine.n_misplaced",
         (F.col("is_last") & ~may_end).alias("unfinished"),
+        (F.col("is_last") & (F.col("entry") == START)).alias("is_whole"),
     )
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
-    """One row per conversation, for readers that need each whole and can hold it in memory."""
+    """One row per conversation, for readers that need each whole and can hold it in memory.
+
+    Only conversations of several parts are shuffled again.
+    """
+    whole, cut = parts.where("is_whole"), parts.where(~F.col("is_whole"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))["segments"]
-    return parts.groupBy("conv_id").agg(
+    joined = cut.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.flatten(in_order).alias("segments"),
         F.sum("n_misplaced").alias("n_misplaced"),
         F.max("unfinished").alias("unfinished"),
     )
+    return whole.select(*joined.columns).union(joined)
 
 
 def formatted_text(segments: Column) -> Column:
@@ -163,24 +170,22 @@ def parse(formatted: Column, template: Template = INSTRUCT) -> Column:
 def _run(turns: Column, entry: Column, template: Template) -> Column:
     """Fold the machine over turns, from the state ``entry``."""
 
-    def machine(state: Column, n_misplaced: Column, segments: Column) -> Column:
-        return F.struct(
-            state.alias("state"),
-            n_misplaced.cast("long").alias("n_misplaced"),
-            segments.cast(_SEGMENTS_TYPE).alias("segments"),
-        )
+    def machine(state: Column, n_misplaced: Column) -> Column:
+        return F.struct(state.alias("state"), n_misplaced.cast("long").alias("n_misplaced"))
 
     def step(before: Column, turn: Column) -> Column:
         moves = {name: before["state"].isin(*role.after) for name, role in template.roles.items()}
-        misplaced = ~_choose(turn["role"], moves, F.lit(False))
-        return machine(
-            _state_of(turn["role"], template),
-            before["n_misplaced"] + misplaced.cast("long"),
-            F.concat(before["segments"], _segments_of(turn, template)),
-        )
+        misplaced = (~_choose(turn["role"], moves, F.lit(False))).cast("long")
+        return machine(_state_of(turn["role"], template), before["n_misplaced"] + misplaced)
+
+    return F.aggregate(turns, machine(entry, F.lit(0)), step)
+
 
+def _emit(turns: Column, entry: Column, template: Template) -> Column:
+    """The machine's output. It follows from the state entered, so the fold needn't carry it."""
     begin = _choose(entry, {START: F.array(_segment(template.begin))}, F.array())
-    return F.aggregate(turns, machine(entry, F.lit(0), begin), step)
+    of_turns = F.transform(turns, lambda turn: _segments_of(turn, template))
+    return F.concat(begin, F.flatten(of_turns)).cast(_SEGMENTS_TYPE)
 
 
 def _segments_of(turn: Column, template: Template) -> Column:

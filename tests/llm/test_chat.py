@@ -70,6 +70,20 @@ def test_nulls_ties_and_repeated_rows(spark):
     ]
 
 
+def test_a_turn_that_is_repeated_very_often_stays_repeated(spark):
+    turns = table("conversations", [(1, 0, "user", "?"), *[(1, 1, "assistant", "a")] * 50_000])
+    assert rows(queries.chat_digests(turns), "n_turns", "loss_chars", "n_misplaced") == [
+        (50_001, 50_000, 49_999)
+    ]
+
+
+def test_only_a_conversation_of_one_part_is_whole(spark):
+    turns = conversations(*([("user", "?")] * n_turns for n_turns in (2, 5)))
+    parts = chat.format_conversations(turns, turns_per_part=2)
+    assert rows(parts, "conv_id", "is_whole") == [(0, True), *[(1, False)] * 3]
+    assert rows(chat.join_parts(parts), "conv_id", "n_turns") == [(0, 2), (1, 5)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(queries.chat_digests(conversations())) == []
 
