@@ -1,8 +1,9 @@
 """Near-duplicate vectors, found in a forest of random-projection trees with spill.
 
 A tree halves the vectors of a label again and again by random hyperplanes. A vector near a plane
-spills to both sides, so close vectors are seldom parted, and hardly ever in all trees. Vectors are
-then compared exactly within each leaf, and the links are united into components.
+spills to both sides, so close vectors are seldom parted, and hardly ever in all trees. Within each
+leaf, sketches of four bits a component rule out the pairs that can't be close. The others are
+verified with the full vectors, and the links are united into components.
 """
 
 from collections.abc import Iterator
@@ -14,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm import vector_sketches
 from sensorlake.llm.arrays import bounded_runs, offsets_of, random_words
 from sensorlake.llm.groups import with_groups
 from sensorlake.operators.graph import least_connected
 from sensorlake.operators.skew import join_group_totals, with_chunks
+from sensorlake.session import freeing_shuffles
 from sensorlake.sources.storage import discard, materialize
 
 _VALUES_AT_ONCE = 1 << 17
@@ -57,27 +60,46 @@ def near_duplicates(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     ``component_id`` (the least id reachable) and ``kept`` (that is the row's own id). A row with a
     null id is linked like any other, but names no component and is never kept.
     """
-    rows = vectors.select("vec_id", "label", "embedding", _norm("embedding").alias("norm"))
-    has_direction = (F.col("norm") > 0) & (F.col("norm") < inf)
-    usable = F.col("label").isNotNull() & has_direction.eqNullSafe(True)
-    copies = rows.where(usable).groupBy("label", "embedding", "norm")
-    points = materialize(
-        copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn(
-            "point", F.monotonically_increasing_id()
-        )
-    )
-
-    found = materialize(_compare_within_leaves(points, _leaves(points, forest), forest))
+    with freeing_shuffles(vectors.sparkSession):
+        points = materialize(_points(vectors))
+        leaves = _leaves(points, forest)
+        clusters = materialize(_clusters(leaves, forest))
+        discard(leaves)
+        found = materialize(_compare_within_leaves(points, clusters, forest))
+        discard(clusters)
     links = found.where(F.col("point") != F.col("root")).select("point", "root")
     partners = found.groupBy("point").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     results = with_groups(points, "point", links).join(partners, "point", "left")
-    results = results.select("label", "embedding", n_links.alias("n_links"), "component_id")
+    results = results.select("digest", n_links.alias("n_links"), "component_id")
+
+    rows = vectors.select("vec_id", _digest())
+    linked = join_group_totals(rows, results.where(F.col("n_links") > 0), ["digest"], "left")
+    component_id = F.coalesce("component_id", "vec_id")
+    return linked.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        (F.col("vec_id") == component_id).eqNullSafe(True).alias("kept"),
+    )
+
+
+def _points(vectors: DataFrame) -> DataFrame:
+    """The distinct vectors that can have links, each numbered as a ``point``."""
+    return (
+        vectors.where(F.col("label").isNotNull())
+        .groupBy("label", "embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"norm": _norm("embedding"), "point": F.monotonically_increasing_id()})
+        .where((F.col("norm") > 0) & (F.col("norm") < inf))
+        .select("*", _digest())
+    )
+
 
-    linked = rows.where(usable).join(results, ["label", "embedding"])
-    alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-    kept = (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)
-    return linked.select("vec_id", "n_links", "component_id").union(alone).withColumn("kept", kept)
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that results join back without vectors."""
+    content = F.col("label").isNull(), "label", F.size("embedding"), "embedding"
+    return F.array(*(F.xxhash64(F.lit(half), *content) for half in range(2))).alias("digest")
 
 
 def _norm(vector: str) -> Column:
@@ -86,21 +108,26 @@ def _norm(vector: str) -> Column:
 
 
 def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
-    """Grow the trees: a row for each ``point`` and each leaf ``node`` that it falls into."""
+    """Grow the trees: each ``point`` with its ``sketch``, for each leaf ``node`` that holds it."""
     roots = points.withColumn("node", F.xxhash64(F.lit(forest.seed), "label", F.size("embedding")))
     leaves = materialize(_descend(roots, _splits(roots, forest), forest, forest.n_trees))
     for _ in range(forest.refinements):
-        crowded = leaves.groupBy("node").count().where(F.col("count") > 4 * forest.leaf_size)
+        crowded = _crowded(leaves, forest)
         members = join_group_totals(leaves, crowded, ["node"], "left_semi").join(points, "point")
         splits = materialize(_splits(members, forest).where(F.col("depth") > 0))
         if not splits.count():
             break
         stay = leaves.join(splits, "node", "left_anti")
-        earlier, leaves = leaves, materialize(stay.union(_descend(members, splits, forest, 1)))
+        moved = _descend(members, splits, forest, 1)
+        earlier, leaves = leaves, materialize(stay.unionByName(moved))
         discard(earlier)
     return leaves
 
 
+def _crowded(leaves: DataFrame, forest: Forest) -> DataFrame:
+    return leaves.groupBy("node").count().where(F.col("count") > 4 * forest.leaf_size)
+
+
 def _splits(members: DataFrame, forest: Forest) -> DataFrame:
     """Each node's ``centre``, and the ``depth`` at which even splits give leaves of the right size.
 
@@ -124,13 +151,14 @@ def _descend(members: DataFrame, splits: DataFrame, forest: Forest, n_trees: int
 
     A node's plane and its children's ids follow from its own id, so no tree is ever stored.
     """
-    margin = forest.spill * forest.radius
+    margin, names = forest.spill * forest.radius, ["point", "node", "sketch"]
 
     def descend(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         points, depths = rows["point"].to_numpy(), rows["depth"].to_numpy()
         units = _matrix(rows["embedding"]) / rows["norm"].to_numpy()[:, None]
         centred = units - _matrix(rows["centre"])
-        yield rows.select(["point", "node"]).filter(depths == 0)
+        sketches = vector_sketches.sketch(units)
+        yield rows.select(["point", "node"]).append_column("sketch", sketches).filter(depths == 0)
         row = np.flatnonzero(depths)
         node, row = random_words(rows["node"].to_numpy()[row], n_trees).ravel(), row.repeat(n_trees)
         for level in range(1, depths.max() + 1):
@@ -141,7 +169,7 @@ def _descend(members: DataFrame, splits: DataFrame, forest: Forest, n_trees: int
             side, at = np.nonzero([along <= margin, along > -margin])
             row, node = row[at], words[own[at], side].view(np.int64)
             done = depths[row] == level
-            yield pa.record_batch({"point": points[row[done]], "node": node[done]})
+            yield pa.record_batch([points[row[done]], node[done], sketches.take(row[done])], names)
             row, node = row[~done], node[~done]
 
     def descend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +178,32 @@ def _descend(members: DataFrame, splits: DataFrame, forest: Forest, n_trees: int
             for run in bounded_runs(lengths, _VALUES_AT_ONCE):
                 for length in np.unique(lengths[run]):
                     for leaves in descend(batch[run].filter(lengths[run] == length)):
-                        yield pa.record_batch(leaves.columns, names=["point", "node"])
+                        yield pa.record_batch(leaves.columns, names)
 
     placed = join_group_totals(members, splits, ["node"])
     placed = placed.select("point", "node", "embedding", "norm", "centre", "depth")
-    return placed.mapInArrow(descend_all, "point long, node long")
+    return placed.mapInArrow(descend_all, "point long, node long, sketch binary")
+
+
+def _clusters(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Thin leaves out to clusters of points that their sketches can't tell apart; no link is lost.
+
+    A cluster's ``node`` is a hash of its members, so one that many trees find is verified once.
+    Crowded leaves don't fit into one task, and stay as they are.
+    """
+
+    def thin_out(leaf: pa.Table) -> pa.Table:
+        points = leaf["point"].to_numpy()
+        pairs = vector_sketches.possibly_within(leaf["sketch"].combine_chunks(), forest.radius)
+        root = least_connected(len(points), *pairs)
+        hashes = np.zeros(len(points), np.int64)
+        np.add.at(hashes, root, random_words(points, 1).ravel().view(np.int64))
+        return pa.table({"point": points, "node": hashes[root]}).filter(np.bincount(root)[root] > 1)
+
+    crowded = materialize(_crowded(leaves, forest))
+    small, large = (leaves.join(crowded, "node", how) for how in ("left_anti", "left_semi"))
+    clusters = small.groupBy("node").applyInArrow(thin_out, "point long, node long")
+    return clusters.distinct().unionByName(large.drop("sketch"))
 
 
 def _compare_within_leaves(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
