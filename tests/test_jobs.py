@@ -1,5 +1,6 @@
 """Batch jobs from end to end, run twice and stopped half-way. The broken files are made up."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlsplit
@@ -272,3 +273,15 @@ def test_nothing_is_removed_if_the_archive_holds_other_bytes(spark, tmp_path):
     with pytest.raises(retention.ArchiveMismatchError):
         copy.rotate(archive, NOW)
     assert list(contents(copy.raw.path).values()) == [b"mine"]
+
+
+def test_growth_counts_bytes_by_month_and_those_of_days_over_90_days_old(spark, tmp_path):
+    # August 12 is 90 days before NOW, and so the oldest day that stays.
+    bodies = {"07-31/a": "é", "08-11/a": "abc", "08-11/b": "", "08-12/a": "abcde", "11-10/a": "a"}
+    files = ({"filename": f"raw/2025-{name}.json", "body": body} for name, body in bodies.items())
+    listing = RawFolder(spark, land(tmp_path, *files)).listing()
+    assert set(rows(retention.growth_by_month(listing, NOW))) == {
+        (date(2025, 7, 1), 1, 2, 2, 2),
+        (date(2025, 8, 1), 3, 8, 5, 3),
+        (date(2025, 11, 1), 1, 1, 1, 0),
+    }
