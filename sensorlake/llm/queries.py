@@ -57,10 +57,12 @@ def bpe_round_trip(
     """Encode each document and decode it again: its length in tokens, and digests of both."""
     vocabulary = bpe.Vocabulary(tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    # The brackets are cut off as bytes, since trimming text would index every character first.
+    listed = F.to_json("token_ids").cast("binary")
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(F.substring(listed, 2, F.length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

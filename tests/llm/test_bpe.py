@@ -71,6 +71,18 @@ def test_decoding_needs_no_shuffle_and_bears_broken_ids(spark, vocabulary, libra
     assert "Exchange hashpartitioning" not in physical_plan(decoded)
 
 
+def test_lists_of_every_length_decode_in_order(spark, vocabulary, library):
+    lists = [list(range(300, 300 + length)) for length in range(100)]
+    decoded = bpe.decode(table("doc_id long, token_ids array<int>", enumerate(lists)), vocabulary)
+    assert rows(decoded) == [(n, ids, library.decode(ids)) for n, ids in enumerate(lists)]
+
+
+def test_the_report_digests_null_and_empty_texts_as_empty(spark, tmp_path):
+    table("documents", enumerate([None, ""])).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.bpe_round_trip(spark, str(tmp_path))
+    assert rows(report) == [(n, 0, digest(""), digest("")) for n in range(2)]
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert rows(bpe.decode(bpe.encode(documents([]), vocabulary), vocabulary)) == []
 
