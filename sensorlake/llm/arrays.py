@@ -38,6 +38,12 @@ def once_per_worker(spark: SparkSession, make: Callable, content: str | bytes) -
     return made
 
 
+def release_memory() -> None:
+    """Give back to the system what this worker has freed, which its allocators would else keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, slice_bytes: int
 ) -> Column:

@@ -27,6 +27,7 @@ from sensorlake.llm.arrays import (
     bounded_runs,
     offsets_of,
     once_per_worker,
+    release_memory,
     text_slices,
 )
 from sensorlake.llm.corpus import document_key
@@ -38,6 +39,7 @@ COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 128
 _SLICE_BYTES = 1 << 22
 _SLICES_AT_ONCE = 5
+_SKELETON_BYTES = 1 << 18
 _CODE_BYTES = 3
 _IDS_PER_ROW = 16
 
@@ -114,10 +116,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
             yield _pack(codes, words.offsets.to_numpy())
 
     @F.arrow_udf("array<int>")
-    def fill(skeletons: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        runs = bounded_runs(pc.binary_length(skeletons).to_numpy(), _SLICE_BYTES // 4)
-        common_ids = common.value["ids"].combine_chunks()
-        return pa.concat_arrays([_fill(skeletons[run], common_ids, rare_ids[run]) for run in runs])
+    def fill(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        release_memory()
+        known = common.value["ids"].combine_chunks()
+        for skeletons, rare_ids in batches:
+            runs = bounded_runs(pc.binary_length(skeletons).to_numpy(), _SKELETON_BYTES)
+            yield pa.concat_arrays([_fill(skeletons[run], known, rare_ids[run]) for run in runs])
 
     with freeing_shuffles(spark):
         table = materialize(word_table(docs, vocabulary))
@@ -228,6 +232,7 @@ def _split_slices(batches: Iterator[pa.Array], marks: str) -> Iterator[list[pa.L
     parts = (part for texts in batches for part in text_slices(texts, _SLICE_BYTES))
     while some := [split_words(part, marks) for part in islice(parts, _SLICES_AT_ONCE)]:
         yield some
+    release_memory()
 
 
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
@@ -284,6 +289,7 @@ def _fill(skeletons: pa.Array, common_ids: pa.ListArray, rare_ids: pa.ListArray)
 
 def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather rows into documents. Each begins with the row of its ids, and may span batches."""
+    release_memory()
     waiting = []
     for batch in batches:
         firsts = _first_rows(batch)
