@@ -32,18 +32,25 @@ def can_win() -> Column:
 
 
 def winners(
-    bronze: DataFrame, pollutants: Iterable[str] = POLLUTANTS, then_by: Iterable[str] = ()
+    bronze: DataFrame,
+    pollutants: Iterable[str] = POLLUTANTS,
+    then_by: Iterable[str] = (),
+    sorted_by: Iterable[str] = (),
 ) -> DataFrame:
     """The winning row of every city and hour, whether or not it is plausible or due yet.
 
     Winners of winners are the winners of all the rows, which is what incremental merges rest on.
     Only ``pollutants`` are kept. Any leading part of the full list picks the same values for them,
     and spares the scan and the shuffle the other columns. ``then_by`` decides between equal rows.
+
+    ``sorted_by`` are columns that follow from city and hour, such as the day. They lead the order
+    within each task, and rows that are already partitioned by them aren't shuffled again.
     """
     pollutants = list(pollutants)
     unwanted = [name for name in POLLUTANTS if name not in pollutants]
     order = [F.desc(name) for name in (*precedence(pollutants), *then_by)]
-    return first_per_group(bronze.drop(*unwanted).where(can_win()), READING_KEY, order)
+    contenders = bronze.drop(*unwanted).where(can_win())
+    return first_per_group(contenders, [*sorted_by, *READING_KEY], order)
 
 
 def judge(winning_rows: DataFrame, now: datetime) -> DataFrame:

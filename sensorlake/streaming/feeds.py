@@ -16,7 +16,9 @@ from sensorlake.config import MAX_DELIVERY_DELAY, PARTICULATES, READING_KEY
 from sensorlake.functions.clock import epoch_micros, event_time, interval, utc_day
 from sensorlake.functions.quality import ON_TIME, is_good, timeliness
 from sensorlake.operators import gold, silver
+from sensorlake.sizing import spread_by_hash
 from sensorlake.sources.parquet import PartedTable
+from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.job import BatchwiseJob, StreamJob
 
 
@@ -72,13 +74,15 @@ class ClosedDays(BatchwiseJob):
     """Emit each city's day once, after it has closed. Rows must come in fetch order.
 
     The fetch time is the clock, since forecast hours would run ahead of it. Each row opens a
-    session from its fetch to the close of its day. So the rows of an hour merge into one session,
-    which keeps only their winner, and Spark emits and forgets it when the clock passes the close.
+    session from its fetch to the close of its day. So the rows of a day merge into one session,
+    which Spark emits and forgets when the clock passes the close. That is all the state store
+    holds: the hours' winners, which are far too many for it, wait in a table until then.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._days = PartedTable(spark, f"{folder}/days")
+        self.open_hours = VersionedTable(spark, f"{folder}/open_hours")
 
     @classmethod
     def input_columns(cls) -> list[str]:
@@ -92,19 +96,34 @@ class ClosedDays(BatchwiseJob):
         counts = silver.can_win() & (F.col("fetched_at_utc") < close)
         micros = F.when(counts, epoch_micros(close) - epoch_micros(just_before)).otherwise(0)
         length = F.make_interval(secs=F.col("micros").cast("decimal(18,0)") * F.expr("0.000001"))
-        return (
-            stream.select(*self.input_columns())
-            .withColumns({"clock": _watermark_time(just_before), "micros": micros})
+        rows = stream.select(*self.input_columns(), utc_day().alias("day"))
+        closings = (
+            rows.withColumns({"clock": _watermark_time(just_before), "micros": micros})
+            .select("day", "clock", "micros")
             .withWatermark("clock", "0 seconds")
-            .groupBy(*READING_KEY, F.session_window("clock", length))
-            .agg(F.max(F.struct(*silver.precedence(PARTICULATES))).alias("winner"))
-            .select(*READING_KEY, "winner.*")
+            .groupBy("day", F.session_window("clock", length))
+            .count()
+            .select(F.col("day").alias("closed_day"))
         )
+        return rows.where(counts).unionByName(closings, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # All hours of a day close together, so each batch holds whole days.
-        days = batch.where(is_good()).groupBy("city_slug", utc_day().alias("day"))
-        self._days.write(days.agg(*gold.pm25_figures()), batch_id)
+        is_row = F.col("closed_day").isNull()
+        n_rows, closed = batch.agg(F.count_if(is_row), F.collect_set("closed_day")).first()
+        if n_rows or not self.open_hours.exists:
+            self._merge(batch.where(is_row).drop("closed_day"))
+        # A repeated batch may already have dropped the hours from which its days were written.
+        if batch_id not in self._days.parts():
+            hours = self.open_hours.read().where(F.col("day").isin(closed) & is_good())
+            self._days.write(hours.groupBy("city_slug", "day").agg(*gold.pm25_figures()), batch_id)
+        if closed:
+            self.open_hours.replace_all(self.open_hours.read().where(F.col("day") > max(closed)))
+
+    def _merge(self, rows: DataFrame) -> None:
+        if self.open_hours.exists:
+            rows = self.open_hours.read().unionByName(rows)
+        together = spread_by_hash(rows, "day", "city_slug")
+        self.open_hours.replace_all(silver.winners(together, PARTICULATES, sorted_by=["day"]))
 
     def result(self) -> DataFrame:
         return self._days.read().drop("batch")

@@ -187,6 +187,25 @@ def test_a_day_is_emitted_once_the_clock_has_passed_its_close(feed):
     assert state_rows(job) == 1
 
 
+def test_an_open_day_is_one_row_of_state_and_a_repeated_closing_loses_nothing(feed):
+    slugs = ["alpha", "beta"]
+    job = feed(feeds.ClosedDays, *(row(hour, 5, 50, slug) for slug in slugs for hour in range(48)))
+    assert state_rows(job) == 2
+
+    class StopsAfterClosing(feeds.ClosedDays):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            if not self.result().isEmpty():
+                raise OSError("stopped")
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        feed(StopsAfterClosing, row(24, 7, 100))
+    job = feed(feeds.ClosedDays)
+    assert rows(job.result()) == [(slug, at(0).date(), 24, 5, 5) for slug in slugs]
+    assert rows(job.open_hours.read().groupBy("day").count()) == [(at(24).date(), 48)]
+    assert state_rows(job) == 1
+
+
 def test_every_row_is_kept_on_its_route(feed):
     feed(feeds.TimelinessRoutes, row(None, 1), row(199, None), row(199, None))
     result = feed(feeds.TimelinessRoutes, row(0, 1), row(201, 1)).result()
