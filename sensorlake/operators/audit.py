@@ -135,20 +135,20 @@ def withdrawal_effects(
     ``winners_before`` are the due winners with their ``filename``, implausible ones included. An
     hour is *restored* if it is in silver now, and a withdrawn file had won it.
     """
-    marks = withdrawn.select("filename", F.lit(True).alias("withdrawn")).distinct()
-    before = winners_before.join(marks, "filename", "left")
-    before = before.select(*READING_KEY, "withdrawn", is_plausible().alias("was_in_silver"))
+    lost = winners_before.join(withdrawn.select("filename").distinct(), "filename", "left_semi")
+    counted = {
+        "n_before": winners_before.where(is_plausible()),
+        "n_after": after,
+        "n_restored": lost.join(after, list(READING_KEY), "left_semi"),
+    }
+    marked = after.select(*READING_KEY, "pm2_5")
+    for name, hours in counted.items():
+        marks = hours.select(*READING_KEY, F.lit(True).alias(name))
+        marked = marked.unionByName(marks, allowMissingColumns=True)
     summarised = daily.groupBy("city_slug", "day").agg(F.sum("n_readings").alias("n_gold"))
     return (
-        before.join(after.select(*READING_KEY, "pm2_5"), list(READING_KEY), "full")
-        .where(F.col("was_in_silver") | F.col("pm2_5").isNotNull())
-        .groupBy("city_slug", utc_day().alias("day"))
-        .agg(
-            F.count_if("was_in_silver").alias("n_before"),
-            F.count("pm2_5").alias("n_after"),
-            F.count_if(F.col("withdrawn") & F.col("pm2_5").isNotNull()).alias("n_restored"),
-            F.avg("pm2_5").alias("pm2_5_mean"),
-        )
+        marked.groupBy("city_slug", utc_day().alias("day"))
+        .agg(*(F.count(name).alias(name) for name in counted), F.avg("pm2_5").alias("pm2_5_mean"))
         .join(summarised, ["city_slug", "day"], "left")
         .fillna({"n_gold": 0})
     )

@@ -20,8 +20,16 @@ from sensorlake.plans.lake import parsed_once
 from sensorlake.session import cached, run_together
 from sensorlake.sources.packed import TARGET_BYTES, Compaction, PackedTable
 from sensorlake.sources.raw_folder import FILENAME_PREFIX, RawFolder, unbundle
-from sensorlake.sources.storage import temporary_steps
-from sensorlake.sources.versioned import Slices, VersionedTable, slices_of, within
+from sensorlake.sources.storage import materialize, temporary_steps
+from sensorlake.sources.versioned import (
+    SLICE_ORDER,
+    Slices,
+    VersionedTable,
+    laid_out,
+    slices_of,
+    with_bucket,
+    within,
+)
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +82,17 @@ class BronzeLoader:
             if not new.isEmpty():
                 self._load(raw.snapshots(new))
 
-    def load_rows(self, rows: DataFrame) -> int:
-        """Take bronze rows that were flattened elsewhere, unless their file has been taken."""
+    def load_rows(self, rows: DataFrame, packed: bool = False) -> int:
+        """Take bronze rows that were flattened elsewhere, unless their file has been taken.
+
+        A whole archive is best stored ``packed`` at once, and not in a file per task and fetch day.
+        """
         new, number = self._untaken(rows, known_as="filename"), self.last_load + 1
-        files = self._write_bronze(self._loads, new, number).select("filename").distinct()
+        if packed:
+            written = self._loads.bronze.write_packed(new, number)
+        else:
+            written = self._write_bronze(self._loads, new, number)
+        files = written.select("filename").distinct()
         taken = files.selectExpr("filename", "filename AS stored_in", "'loaded' AS status")
         self._ledger.write(taken, number)
         return number
@@ -174,7 +189,7 @@ class SilverStore:
         rows = self._contenders(bronze_rows)
         touched = slices_of(rows)
         if not self.table.exists:
-            self.table.replace_days(silver.winners(rows, self.pollutants), touched)
+            self.table.replace_days(self._winners(rows), touched)
             return touched
         stored = self.table.read(touched).withColumn("is_stored", F.lit(True))
         rows = stored.unionByName(rows, allowMissingColumns=True)
@@ -183,11 +198,19 @@ class SilverStore:
             self.table.replace_days(within(winners, changed).drop("is_stored"), changed)
         return changed
 
+    @temporary_steps()
     def retract(self, files: DataFrame, other_rows: DataFrame) -> Slices:
-        """Choose anew, from the rest of bronze, the slices in which one of these files had won."""
-        affected = slices_of(self.table.read().join(files, "filename", "left_semi"))
-        contenders = within(self._contenders(other_rows), affected)
-        self.table.replace_days(silver.winners(contenders, self.pollutants), affected)
+        """Choose anew, from the rest of bronze, the city-days in which one of these files had won.
+
+        Returns their slices, whose other cities are copied as they lie.
+        """
+        won = self.table.read().join(files, "filename", "left_semi")
+        lost = materialize(won.select("city_slug", "day").distinct())
+        affected, listed = slices_of(lost), lost.toDF("lost_city", "lost_day")
+        is_lost = F.expr("city_slug <=> lost_city AND day = lost_day")
+        kept = with_bucket(self.table.read(affected).join(listed, is_lost, "left_anti"))
+        chosen = self._winners(self._contenders(other_rows).join(listed, is_lost, "left_semi"))
+        self.table.replace_days(chosen.unionByName(kept, allowMissingColumns=True), affected)
         return affected
 
     def read(self, now: datetime, days: Iterable[date] | None = None) -> DataFrame:
@@ -198,6 +221,10 @@ class SilverStore:
         """The unflagged rows of :meth:`read`."""
         return silver.good(self.read(now, days))
 
+    def _winners(self, rows: DataFrame, then_by: Iterable[str] = ()) -> DataFrame:
+        """One shuffle and one sort serve both the choice of the winners and their layout."""
+        return silver.winners(laid_out(rows), self.pollutants, then_by, SLICE_ORDER)
+
     @staticmethod
     def _contenders(bronze_rows: DataFrame) -> DataFrame:
         return bronze_rows.where(silver.can_win()).withColumn("day", utc_day())

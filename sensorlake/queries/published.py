@@ -82,7 +82,7 @@ def snapshot_withdrawal(
 ) -> DataFrame:
     """Publish all layers, withdraw the files that carried forecasts, and show what changed."""
     rows, layers = measurements(spark, data_dir), LiveLayers(spark, output(spark, out_dir).root)
-    layers.loader.load_rows(rows)
+    layers.loader.load_rows(rows, packed=True)
     layers.apply_new_loads(now)
     winners = silver.judge(layers.store.table.read(), now)
     before = materialize(winners.select(*READING_KEY, "pm2_5", "filename"))

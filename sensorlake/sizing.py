@@ -20,6 +20,11 @@ def spread_by_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(*_width(rows), *keys)
 
 
+def spread_by_range(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Like ``repartitionByRange``, over a number of tasks that grows with the input."""
+    return rows.repartitionByRange(*_width(rows), *keys)
+
+
 def _width(rows: DataFrame) -> list[int]:
     """The tasks that the rows' sources call for; none is given while one per core would do."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

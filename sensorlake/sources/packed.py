@@ -40,11 +40,20 @@ class PackedTable(PartedTable):
         self._own_folders: list[OwnFolder] = []
 
     def write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._replace_pack_of(number, {})
         if not Location(self.spark, self.part_path(number)).exists():
             name = f"{self.part_column}={number}"
             self._own_folders.append(OwnFolder(self.spark, self.path, name, add_id=False))
         return super().write(rows, number, partition_by)
 
+    def write_packed(self, rows: DataFrame, number: int) -> DataFrame:
+        """Like :meth:`write`, but as a pack of its own, which needs no sort by folder."""
+        pack = OwnFolder(self.spark, self.path, self._pack_label)
+        self._own_folders.append(pack)
+        written = write_table(rows.withColumn(self.part_column, F.lit(number)), pack.path)
+        self._replace_pack_of(number, {pack.name: [number]})
+        return written.drop(self.part_column)
+
     def parts(self) -> list[int]:
         return sorted(number for held in self._folders().values() for number in held)
 
@@ -102,6 +111,13 @@ class PackedTable(PartedTable):
     def _manifests(self) -> Manifests:
         return Manifests(self.spark, f"{self.path}/_{self._pack_label}")
 
+    def _replace_pack_of(self, number: int, new: dict[str, list[int]]) -> None:
+        """A pack that an earlier try at this part has left stops counting."""
+        manifests = self._manifests()
+        packs = {name: held for name, held in manifests.current.items() if held != [number]} | new
+        if packs != manifests.current:
+            manifests.publish(packs)
+
     def _folders(self) -> dict[str, list[int]]:
         """The folders that count, each with the parts that it holds."""
         packs = self._manifests().current

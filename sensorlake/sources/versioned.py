@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.session import few_listing_tasks, small_table
+from sensorlake.sizing import spread_by_range
 from sensorlake.sources.storage import Location, Manifests, OwnFolder
 
 N_BUCKETS = 32
 WHOLE_DAY = 2**N_BUCKETS - 1
 
+# The order of stored rows, so that Parquet's statistics skip the slices that a reader doesn't want.
+SLICE_ORDER = ("day", "bucket")
+
 # Day -> a mask with a bit for each of its buckets that is meant.
 Slices = dict[date, int]
 
@@ -59,6 +63,15 @@ def within(rows: DataFrame, slices: Slices, how: str = "left_semi") -> DataFrame
     return rows.join(F.broadcast(listed), _is_listed(_bucket(rows)), how)
 
 
+def laid_out(rows: DataFrame) -> DataFrame:
+    """Add ``bucket``, and deal the rows to tasks as they will be stored, each city's day whole."""
+    return spread_by_range(with_bucket(rows), *SLICE_ORDER, "city_slug")
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", _bucket(rows))
+
+
 def _bucket(rows: DataFrame) -> Column:
     if "city_slug" not in rows.columns:
         return F.lit(0)
@@ -131,7 +144,10 @@ class VersionedTable:
     def replace_days(
         self, rows: DataFrame, days: Iterable[date], drop_before: date = date.min, **notes: Any
     ) -> None:
-        """Make ``rows`` the whole content of ``days``; one of them without rows becomes empty."""
+        """Make ``rows`` the whole content of ``days``; one of them without rows becomes empty.
+
+        Rows that have their ``bucket`` count as :func:`laid_out`, and aren't shuffled again.
+        """
         self._replace(rows, _Folder(self.version + 1, as_slices(days)), drop_before, notes)
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
@@ -183,10 +199,10 @@ class VersionedTable:
             if rest := {day: mask for day, mask in rest.items() if mask and day >= first}:
                 folders[name] = folder._replace(slices=rest)
         if new.slices:
-            # Clustered, so that Parquet's statistics skip the slices that a reader doesn't want.
-            clustered = rows.withColumn("bucket", _bucket(rows)).hint("rebalance", "day")
-            folders[self._write(clustered.sortWithinPartitions("day", "bucket"))] = new
-        self._publish(rows.schema, folders, notes)
+            if "bucket" not in rows.columns:
+                rows = with_bucket(rows).hint("rebalance", "day")
+            folders[self._write(rows.sortWithinPartitions(*SLICE_ORDER))] = new
+        self._publish(rows.drop("bucket").schema, folders, notes)
 
     def _write(self, rows: DataFrame) -> str:
         folder = OwnFolder(self.spark, self.path, _LABEL)
