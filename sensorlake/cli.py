@@ -83,7 +83,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.every:
         job.follow(raw, args.every)
     else:
-        job.drain(raw.watch())
+        job.catch_up(raw)
         job.sweep(raw)
 
 

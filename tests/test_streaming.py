@@ -21,6 +21,7 @@ from tests.builders import (
     bronze,
     cities,
     city,
+    contents,
     filename,
     hourly,
     land,
@@ -97,6 +98,23 @@ def test_ingest_takes_every_file_once_also_late_and_empty_ones(spark, tmp_path):
     assert rows(job.loader.quarantine(), "body") == [("",), ("{",)]
 
 
+@pytest.mark.parametrize("began_with_listing", [False, True])
+def test_catching_up_takes_each_file_once_without_logging_its_name(
+    spark, tmp_path, began_with_listing
+):
+    raw, folder = RawFolder(spark, str(tmp_path / "raw")), str(tmp_path / "job")
+    land(tmp_path, raw_file(hourly({0: 1.0})))
+    if began_with_listing:
+        ingest.BronzeIngest(spark, folder).drain(raw.watch())
+    else:
+        ingest.BronzeIngest(spark, folder).catch_up(raw)
+    land(tmp_path, raw_file(hourly({0: 2.0}), fetched=-9000))
+    job = ingest.BronzeIngest(spark, folder)
+    job.catch_up(raw)
+    assert rows(job.result(), "pm2_5") == [(1,), (2,)]
+    assert (b"alpha" in b"".join(contents(job.checkpoint.path).values())) == began_with_listing
+
+
 def test_swept_files_outlast_the_rotation_of_their_day(spark, tmp_path):
     files = raw_files(raw_file(hourly({0: 3.0}), -9000, "_odd"), text_file("", -9000))
     copy = retention.RawCopy(files, str(tmp_path))
