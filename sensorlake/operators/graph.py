@@ -50,7 +50,8 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    """Links compress so well that Spark would otherwise broadcast all of them in every pass."""
+    return links.groupBy("node").agg(F.min("parent").alias("least")).hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -155,11 +155,11 @@ def grid_map(readings: DataFrame, cities: DataFrame, km: float = NEIGHBOURHOOD_K
 
 def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add each member's ``component``, which is its own ``node`` if unlinked, and its ``size``."""
-    grouped = members.join(components, "node", "left").withColumn(
+    grouped = members.join(components.hint("merge"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
-    return join_group_totals(grouped, sizes, ["component"])
+    return join_group_totals(grouped, sizes.hint("merge"), ["component"])
 
 
 def smog_events(
@@ -172,7 +172,7 @@ def smog_events(
     polluted = (
         daily_means(readings)
         .where(F.col("pm2_5") > limit + TOLERANCE)
-        .join(cities, "city_slug", "left_semi")
+        .join(cities.hint("merge"), "city_slug", "left_semi")
     )
     # A city's unbroken days are one node. Its name sorts by first day and then by city.
     first_day = F.min("day").over(Window.partitionBy("city_slug", "run"))

@@ -147,7 +147,7 @@ def hubs_in_reach(
     )
     same_hub = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*layer, *AXES, "part")]
     near = distance_km(F.col("a.point"), F.col("b.point")) <= km
-    return seeking.join(present, [*same_hub, near], "left_semi").select(
+    return seeking.join(present.hint("merge"), [*same_hub, near], "left_semi").select(
         *rows.columns, F.concat_ws(" ", *layer, *AXES).alias("hub")
     )
 

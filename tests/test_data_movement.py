@@ -5,9 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
+from sensorlake.operators import regional
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.sources.packed import PackedTable
-from tests.builders import NOW, at, bronze, row
+from tests.builders import NOW, at, bronze, cities, city, readings, row
 from tests.compare import physical_plan, rows
 
 
@@ -45,3 +46,10 @@ def test_a_packed_load_that_stopped_before_its_ledger_is_replaced(spark, tmp_pat
         loader.load_rows(bronze(row(0, 1)), packed=True)
     assert loader.load_rows(bronze(row(0, 1), row(1, 2)), packed) == 1
     assert rows(loader.bronze(), "pm2_5") == [(1,), (2,)]
+
+
+def test_smog_events_broadcast_neither_city_days_nor_links(spark, plans):
+    polluted = readings(alpha=[99] * 24, beta=[99] * 48)
+    events = regional.smog_events(polluted, cities(city("alpha"), city("beta", 20.1)))
+    assert "Broadcast" not in "".join([*plans, physical_plan(events)])
+    assert rows(events, "event_city", "event_size") == [("alpha", 3)] * 3
