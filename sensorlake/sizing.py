@@ -6,15 +6,41 @@ so left to itself it hands a task gigabytes of readings, which then spill.
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sensorlake.session import few_listing_tasks
 
 # So many stored bytes are about a million readings.
 TASK_BYTES = 8 * 2**20
 
+# As by Spark's defaults, a task opens no more small files than this.
+_TASK_FILES = 32
+
 # Where Spark knows no size, it estimates exabytes.
 _UNKNOWN_SIZE = 2**50
 
 
+def read_in_small_tasks(
+    spark: SparkSession, schema: StructType | None, *paths: str, **options: str | bool
+) -> DataFrame:
+    """Read Parquet with at most ``TASK_BYTES`` to a task, or less if the session asks for that.
+
+    A scan is cut when it runs, by the settings of the session that opened it. So a copy of the
+    session opens it, and the caller's other tables are cut as before.
+    """
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    settings = opener._jsparkSession.sessionState().conf()
+    if settings.filesMaxPartitionBytes() > TASK_BYTES:
+        opener.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
+        opener.conf.set("spark.sql.files.openCostInBytes", TASK_BYTES // _TASK_FILES)
+    reader = opener.read.options(**options)
+    with few_listing_tasks(opener):
+        rows = (reader.schema(schema) if schema else reader).parquet(*paths)
+    files = rows._jdf.queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+
+
 def spread_by_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Like ``repartition``, over a number of tasks that grows with the input."""
     return rows.repartition(*_width(rows), *keys)

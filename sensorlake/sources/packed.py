@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.session import few_listing_tasks
+from sensorlake.sizing import read_in_small_tasks
 from sensorlake.sources.parquet import PartedTable, write_table
 from sensorlake.sources.storage import Location, Manifests, OwnFolder
 
@@ -129,12 +130,11 @@ class PackedTable(PartedTable):
             return self.spark.read.schema(schema).parquet()
         packs = [f"{self.path}/{name}" for name in names if name.startswith(self._pack_label)]
         parts = [f"{self.path}/{name}" for name in names if not name.startswith(self._pack_label)]
-        scans = []
-        for paths, options in ((packs, {}), (parts, {"basePath": self.path})):
-            reader = self.spark.read.options(mergeSchema=True, **options)
-            if paths:
-                with few_listing_tasks(self.spark):
-                    scans.append((reader.schema(schema) if schema else reader).parquet(*paths))
+        scans = [
+            read_in_small_tasks(self.spark, schema, *paths, mergeSchema=True, **options)
+            for paths, options in ((packs, {}), (parts, {"basePath": self.path}))
+            if paths
+        ]
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
         return rows.select(*schema.names) if schema else rows
 

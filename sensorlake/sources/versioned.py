@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.session import few_listing_tasks, small_table
-from sensorlake.sizing import spread_by_range
+from sensorlake.session import small_table
+from sensorlake.sizing import read_in_small_tasks, spread_by_range
 from sensorlake.sources.storage import Location, Manifests, OwnFolder
 
 N_BUCKETS = 32
@@ -180,9 +180,8 @@ class VersionedTable:
     def _read_slices(self, current: list[tuple[date, int, str]], schema: StructType) -> DataFrame:
         days, masks, names = (sorted(set(values)) for values in zip(*current))
         stored = StructType(list(schema)).add("bucket", "integer").add("folder", "string")
-        with few_listing_tasks(self.spark):
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        paths = (f"{self.path}/{name}" for name in names)
+        rows = read_in_small_tasks(self.spark, stored, *paths, basePath=self.path)
         # The two filters reach the files. The join then drops what has since moved elsewhere.
         buckets = [str(n) for n in range(N_BUCKETS) if any(mask >> n & 1 for mask in masks)]
         dates = [f"DATE '{day}'" for day in days]

@@ -4,7 +4,9 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlake import sizing
 from sensorlake.operators import regional
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.sources.packed import PackedTable
@@ -26,6 +28,21 @@ def plans(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def archive(spark, monkeypatch):
+    """Bronze rows in three parts per core, each of which is as much as a task should get."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 5000)
+    parts = 3 * spark.sparkContext.defaultParallelism
+    values = {name: F.lit(value) for name, value in row(0, 5.0).items()}
+    values["city_slug"] = F.col("id")
+    columns = (values.get(f.name, F.lit(None)).cast(f.dataType) for f in bronze().schema)
+    return spark.range(100 * parts, numPartitions=parts).select(*columns).toDF(*bronze().columns)
+
+
+def most_in_a_task(frame):
+    return max(rows(frame.groupBy(F.spark_partition_id()).count(), "count"))[0]
+
+
 def shuffles(plan):
     return re.findall(r"\bExchange (\w+)", plan)
 
@@ -53,3 +70,13 @@ def test_smog_events_broadcast_neither_city_days_nor_links(spark, plans):
     events = regional.smog_events(polluted, cities(city("alpha"), city("beta", 20.1)))
     assert "Broadcast" not in "".join([*plans, physical_plan(events)])
     assert rows(events, "event_city", "event_size") == [("alpha", 3)] * 3
+
+
+def test_stored_bronze_and_silver_are_read_in_small_tasks(spark, tmp_path, archive):
+    loader, store = BronzeLoader(spark, str(tmp_path)), SilverStore(spark, str(tmp_path / "silver"))
+    loader.load_rows(archive)
+    store.merge(loader.bronze())
+    assert most_in_a_task(loader.bronze()) == 100
+    assert most_in_a_task(store.read(NOW)) < 200
+    assert store.read(NOW).sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
