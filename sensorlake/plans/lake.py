@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.config import POLLUTANTS, READING_KEY
+from sensorlake.config import POLLUTANTS
 from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.session import cached, run_together
+from sensorlake.sizing import spread_by_range
 from sensorlake.sources import payloads
 from sensorlake.sources.parquet import append_new, is_finished, read_finished, write_table
 from sensorlake.sources.storage import Location
@@ -95,15 +96,14 @@ class Lake:
     def write_silver(self, bronze_rows: DataFrame, now: datetime) -> DataFrame:
         """Build silver, laid out by time so that questions about recent days read little.
 
-        Adaptive execution splits a busy day over many files, and lets quiet days share one.
+        A busy day is split over many files, and quiet days share one. One shuffle and one sort
+        serve both the choice of the winners and this layout.
         """
-        rows = (
-            silver.build(self.without_withdrawn(bronze_rows), now, self.pollutants)
-            .withColumns({"month": F.trunc(utc_day(), "month"), "day": utc_day()})
-            .hint("rebalance", "day")
-            .sortWithinPartitions("month", "day", *READING_KEY)
-            .drop("day")
-        )
+        dates = {"month": F.trunc(utc_day(), "month"), "day": utc_day()}
+        dated = self.without_withdrawn(bronze_rows).withColumns(dates)
+        by_day = spread_by_range(dated, "day", "city_slug")
+        rows = silver.admit(silver.winners(by_day, self.pollutants, sorted_by=dates), now)
+        rows = rows.select(*silver.columns(self.pollutants), "month")
         return self.write(rows, "silver", partition_by=["month"])
 
     def silver(self, since: datetime | None = None, now: datetime | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake import sizing
 from sensorlake.operators import regional
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
+from sensorlake.plans.lake import Lake
 from sensorlake.sources.packed import PackedTable
 from tests.builders import NOW, at, bronze, cities, city, readings, row
 from tests.compare import physical_plan, rows
@@ -80,3 +81,9 @@ def test_stored_bronze_and_silver_are_read_in_small_tasks(spark, tmp_path, archi
     assert most_in_a_task(store.read(NOW)) < 200
     assert store.read(NOW).sparkSession is spark
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_silver_is_built_with_one_shuffle_and_one_sort(spark, tmp_path, plans):
+    written = Lake(spark, str(tmp_path)).write_silver(bronze(row(0, 1, 1), row(0, 2, 2)), NOW)
+    assert rows(written, "pm2_5") == [(2,)]
+    assert shuffles(plans[-1]) == ["rangepartitioning"] and plans[-1].count("Sort [") == 1
