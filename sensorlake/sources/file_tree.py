@@ -19,13 +19,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import default_setting
 from sensorlake.sources.storage import Location, materialize
 
 # A task reads about this much at most, as opening a small file costs far more than reading it.
 TASK_BYTES = 2**28
 TASK_FILES = 10_000
 
-# A task has this many files open at a time, and hands about this much to the JVM.
+# A task has this many files open at a time, and trades about this much with the JVM at once.
 _OPEN_FILES = 8
 _BATCH_BYTES = 8 * 2**20
 
@@ -87,7 +88,9 @@ class FileTree:
         """
         spread = files.select("path", "content").repartition(self._tasks, "path")
         counts = spread.mapInArrow(partial(_add_files, self.uri), "added long")
-        return counts.agg(F.sum("added")).first()[0] or 0
+        batch_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+        with default_setting(self.spark, batch_limit, str(_BATCH_BYTES)):
+            return counts.agg(F.sum("added")).first()[0] or 0
 
 
 def write_file(uri: str, path: str, content: bytes) -> None:

@@ -3,6 +3,7 @@
 import re
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from sensorlake import sizing
 from sensorlake.operators import regional
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
+from sensorlake.sources import file_tree
 from sensorlake.sources.packed import PackedTable
 from tests.builders import NOW, at, bronze, cities, city, readings, row
 from tests.compare import physical_plan, rows
@@ -87,3 +89,14 @@ def test_silver_is_built_with_one_shuffle_and_one_sort(spark, tmp_path, plans):
     written = Lake(spark, str(tmp_path)).write_silver(bronze(row(0, 1, 1), row(0, 2, 2)), NOW)
     assert rows(written, "pm2_5") == [(2,)]
     assert shuffles(plans[-1]) == ["rangepartitioning"] and plans[-1].count("Sort [") == 1
+
+
+def test_files_to_be_written_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def count_small(uri, batches):
+        yield pa.record_batch({"added": [sum(len(b) for b in batches if b.nbytes < 30_000)]})
+
+    monkeypatch.setattr(file_tree, "_BATCH_BYTES", 10_000)
+    monkeypatch.setattr(file_tree, "_add_files", count_small)
+    n_files = 100 * spark.sparkContext.defaultParallelism
+    files = spark.range(n_files).selectExpr("string(id) path", "binary(repeat('x', 1000)) content")
+    assert file_tree.FileTree(spark, str(tmp_path)).add(files) == n_files
