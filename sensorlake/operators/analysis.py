@@ -15,6 +15,7 @@ from sensorlake.functions.quality import OK
 from sensorlake.operators.attempts import with_listed_state
 from sensorlake.operators.ranking import top_per_group, with_place
 from sensorlake.operators.timeline import consecutive_runs, daily_means
+from sensorlake.sizing import spread_by_hash
 from sensorlake.sources.storage import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
@@ -72,7 +73,11 @@ def stability(readings: DataFrame, since: datetime) -> DataFrame:
 
 
 def correlations(readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS) -> DataFrame:
-    """Per city, the correlation of each pair of pollutants over the hours that have both."""
+    """Per city, the correlation of each pair of pollutants over the hours that have both.
+
+    Readings are paired after the shuffle. A city's hours lie scattered over the tasks, so partial
+    sums for every pair would be many times larger than the readings themselves.
+    """
     pairs = list(combinations(pollutants, 2))
     stacked = ", ".join(
         f"{number}, if(`{b}` IS NULL, NULL, `{a}`), if(`{a}` IS NULL, NULL, `{b}`)"
@@ -80,7 +85,8 @@ def correlations(readings: DataFrame, pollutants: Iterable[str] = POLLUTANTS) ->
     )
     names_a, names_b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     return (
-        readings.selectExpr("city_slug", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
+        spread_by_hash(readings, "city_slug")
+        .selectExpr("city_slug", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
         .groupBy("city_slug", "pair")
         .agg(F.count("a").alias("n_pairs"), pearson("a", "b").alias("correlation"))
         .select(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import sizing
-from sensorlake.operators import regional
+from sensorlake.operators import analysis, regional
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
 from sensorlake.sources import file_tree
@@ -100,3 +100,9 @@ def test_files_to_be_written_reach_python_in_small_batches(spark, tmp_path, monk
     n_files = 100 * spark.sparkContext.defaultParallelism
     files = spark.range(n_files).selectExpr("string(id) path", "binary(repeat('x', 1000)) content")
     assert file_tree.FileTree(spark, str(tmp_path)).add(files) == n_files
+
+
+def test_pollutants_are_paired_after_the_last_shuffle(spark):
+    plan = physical_plan(analysis.correlations(readings(alpha=[1, 2, 3])))
+    after_pairing, before_pairing = plan.split("Generate stack")
+    assert shuffles(after_pairing) == [] and shuffles(before_pairing) == ["hashpartitioning"]
