@@ -193,7 +193,7 @@ class SilverStore:
             return touched
         stored = self.table.read(touched).withColumn("is_stored", F.lit(True))
         rows = stored.unionByName(rows, allowMissingColumns=True)
-        with cached(silver.winners(rows, self.pollutants, then_by=["is_stored"])) as winners:
+        with cached(self._winners(rows, then_by=["is_stored"])) as winners:
             changed = slices_of(winners.where(F.col("is_stored").isNull()))
             self.table.replace_days(within(winners, changed).drop("is_stored"), changed)
         return changed

@@ -106,3 +106,11 @@ def test_pollutants_are_paired_after_the_last_shuffle(spark):
     plan = physical_plan(analysis.correlations(readings(alpha=[1, 2, 3])))
     after_pairing, before_pairing = plan.split("Generate stack")
     assert shuffles(after_pairing) == [] and shuffles(before_pairing) == ["hashpartitioning"]
+
+
+def test_an_upsert_shuffles_its_rows_only_into_their_layout(spark, tmp_path, plans):
+    store = SilverStore(spark, str(tmp_path))
+    store.merge(bronze(row(0, 1, 1), row(1, 1, 1)))
+    store.merge(bronze(row(0, 2, 2)))
+    assert set(shuffles(plans[-1])) == {"rangepartitioning"}
+    assert rows(store.read(NOW), "ts_utc", "pm2_5") == [(at(0), 2), (at(1), 1)]
