@@ -11,6 +11,7 @@ from sensorlake.functions.clock import time_literal, utc_day
 from sensorlake.functions.quality import first_match, is_plausible
 from sensorlake.operators import silver
 from sensorlake.operators.bronze import to_long
+from sensorlake.sizing import spread_by_hash
 
 
 def _fetch_day() -> Column:
@@ -158,10 +159,13 @@ def control_totals(bronze: DataFrame, pollutants: Iterable[str] = POLLUTANTS) ->
     """Figures per city and fetch day by which two copies of bronze can be compared."""
     n_values = sum(F.col(name).isNotNull().cast("long") for name in pollutants)
     abs_sum = sum(F.coalesce(F.abs(name), F.lit(0.0)) for name in pollutants)
-    return bronze.groupBy("city_slug", _fetch_day()).agg(
+    keys = ("city_slug", "fetch_day")
+    # Counting two columns' distinct values in one step would triple the rows.
+    days = spread_by_hash(bronze.withColumn("fetch_day", _fetch_day()), *keys).groupBy(*keys)
+    return days.agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("filename").alias("n_snapshots"),
-        F.count_distinct("ts_utc").alias("n_hours"),
+        F.size(F.collect_set("filename")).cast("long").alias("n_snapshots"),
+        F.size(F.collect_set("ts_utc")).cast("long").alias("n_hours"),
         F.sum(n_values).alias("n_values"),
         F.sum(abs_sum).alias("abs_sum"),
         F.max("fetched_at_utc").alias("last_fetch"),

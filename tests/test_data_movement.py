@@ -114,3 +114,12 @@ def test_an_upsert_shuffles_its_rows_only_into_their_layout(spark, tmp_path, pla
     store.merge(bronze(row(0, 2, 2)))
     assert set(shuffles(plans[-1])) == {"rangepartitioning"}
     assert rows(store.read(NOW), "ts_utc", "pm2_5") == [(at(0), 2), (at(1), 1)]
+
+
+def test_a_pack_is_sorted_in_short_runs(spark, tmp_path, archive, plans):
+    table = PackedTable(spark, str(tmp_path), "load_no", archive.schema)
+    table.write(archive, 1)
+    before, after = table.compact(1, "city_slug")
+    (n_runs,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plans[-1])
+    assert after == 1 and int(n_runs) > before / 2
+    assert table.read().count() == archive.count()
