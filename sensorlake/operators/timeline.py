@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.config import MIN_READINGS_PER_DAY
 from sensorlake.functions.clock import epoch_hour, utc_day
+from sensorlake.sizing import spread_by_hash
 
 BLOCK_HOURS = 120 * 24
 
@@ -25,7 +26,7 @@ def in_blocks(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame
     return (
         readings.withColumn("hour", epoch_hour(F.col("ts_utc")))
         .withColumn("block", F.explode(needed_in))
-        .repartition("city_slug", "block")
+        .transform(spread_by_hash, "city_slug", "block")
         .withColumn("own", F.floor(hour / BLOCK_HOURS) == F.col("block"))
     )
 

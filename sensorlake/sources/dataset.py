@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
+from sensorlake.sizing import read_in_small_tasks
 
 TABLES = {
     "measurements": schemas.bronze(),
@@ -16,7 +17,10 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name == "measurements":
+        return read_in_small_tasks(spark, TABLES[name], path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:

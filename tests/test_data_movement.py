@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import sizing
-from sensorlake.operators import analysis, regional
+from sensorlake.operators import analysis, regional, timeline
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
+from sensorlake.queries.common import measurements
 from sensorlake.sources import file_tree
 from sensorlake.sources.packed import PackedTable
 from tests.builders import NOW, at, bronze, cities, city, readings, row
@@ -123,3 +124,10 @@ def test_a_pack_is_sorted_in_short_runs(spark, tmp_path, archive, plans):
     (n_runs,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plans[-1])
     assert after == 1 and int(n_runs) > before / 2
     assert table.read().count() == archive.count()
+
+
+def test_measurements_are_scanned_and_cut_into_blocks_in_small_tasks(spark, tmp_path, archive):
+    archive.write.parquet(str(tmp_path / "measurements.parquet"))
+    stored = measurements(spark, str(tmp_path))
+    assert most_in_a_task(stored) == 100
+    assert most_in_a_task(timeline.in_blocks(stored)) < 200
