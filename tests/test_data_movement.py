@@ -14,7 +14,20 @@ from sensorlake.plans.lake import Lake
 from sensorlake.queries.common import measurements
 from sensorlake.sources import file_tree
 from sensorlake.sources.packed import PackedTable
-from tests.builders import NOW, at, bronze, cities, city, readings, row
+from sensorlake.streaming import ingest, replay
+from tests.builders import (
+    NOW,
+    at,
+    bronze,
+    cities,
+    city,
+    contents,
+    hourly,
+    raw_file,
+    raw_files,
+    readings,
+    row,
+)
 from tests.compare import physical_plan, rows
 
 
@@ -131,3 +144,12 @@ def test_measurements_are_scanned_and_cut_into_blocks_in_small_tasks(spark, tmp_
     stored = measurements(spark, str(tmp_path))
     assert most_in_a_task(stored) == 100
     assert most_in_a_task(timeline.in_blocks(stored)) < 200
+
+
+def test_the_whole_flow_keeps_no_raw_names_in_its_checkpoint(spark, tmp_path):
+    def open_job():
+        return ingest.RawToDashboard(spark, str(tmp_path), lambda: NOW)
+
+    job = replay.replay_files(raw_files(raw_file(hourly({199: 4.0}))), open_job, order=[0])
+    assert rows(job.layers.payload("hourly_trend"), "pm2_5") == [(4,)]
+    assert b"alpha" not in b"".join(contents(job.checkpoint.path).values())
