@@ -11,6 +11,7 @@ from sensorlake import sizing
 from sensorlake.operators import analysis, regional, timeline
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
+from sensorlake.queries.catalog import all_queries
 from sensorlake.queries.common import measurements
 from sensorlake.sources import file_tree
 from sensorlake.sources.packed import PackedTable
@@ -153,3 +154,22 @@ def test_the_whole_flow_keeps_no_raw_names_in_its_checkpoint(spark, tmp_path):
     job = replay.replay_files(raw_files(raw_file(hourly({199: 4.0}))), open_job, order=[0])
     assert rows(job.layers.payload("hourly_trend"), "pm2_5") == [(4,)]
     assert b"alpha" not in b"".join(contents(job.checkpoint.path).values())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pm25_day_ahead_forecast",
+    ],
+)
+def test_a_querys_scan_has_as_many_tasks_as_its_size_calls_for(spark, tmp_path, archive, name):
+    archive.write.parquet(str(tmp_path / "measurements.parquet"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        all_queries()[name](spark, str(tmp_path)).toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 3 * context.defaultParallelism
