@@ -167,6 +167,7 @@ def test_the_whole_flow_keeps_no_raw_names_in_its_checkpoint(spark, tmp_path):
         "silver_flag_summary",
         "silver_quarantine",
         "pm25_imputation",
+        "silver_change_feed",
     ],
 )
 def test_a_querys_scan_has_as_many_tasks_as_its_size_calls_for(spark, tmp_path, archive, name):
