@@ -49,7 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens, and decodes to an empty one.
     """
     vocabulary = bpe.Vocabulary(tokenizer_file(BPE_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(docs, vocabulary, staged=False), vocabulary)
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -86,12 +86,18 @@ class Vocabulary:
         return spark.createDataFrame(pa.table({"id": ids, "piece": list(pieces.values())}))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS, staged: bool = True
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``token_ids`` of its ``text``; none if that is null or empty.
 
     The ids are those of the tokenizers library without added begin and end tokens, and a special
     string in a text becomes its token. ``common_words`` bounds the words that are broadcast, and
     has no effect on the result.
+
+    Nor has ``staged``, which stores the rare words after each of their two shuffles, so that these
+    can be freed. That spares disk, but costs every such task a Parquet writer and, on a mounted
+    disk, the helper processes that Hadoop starts for each file.
     """
     if not 0 <= common_words < 128**_CODE_BYTES:
         raise ValueError(f"common_words must be below {128**_CODE_BYTES}")
@@ -126,16 +132,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     with freeing_shuffles(spark):
         table = materialize(word_table(docs, vocabulary))
         common = spark.sparkContext.broadcast(_commonest(table, common_words))
-        placed = materialize(
+        placed = (
             keyed.select("key", F.posexplode(rare_words("text")).alias("position", "word"))
             .join(table.hint("merge"), "word")
             .select("key", "position", "ids")
         )
-        discard(table)
+        if staged:
+            placed = materialize(placed)
+            discard(table)
         # A set, since repeated rows share their key.
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = materialize(placed.groupBy("key").agg(in_order.alias("rare_ids")))
-        discard(placed)
+        rare = placed.groupBy("key").agg(in_order.alias("rare_ids"))
+        if staged:
+            rare = materialize(rare)
+            discard(placed)
     skeletons = keyed.select("key", skeleton("text").alias("skeleton"))
     joined = skeletons.join(rare.hint("merge"), "key", "left")
     return joined.select("key.doc_id", fill("skeleton", "rare_ids").alias("token_ids"))
@@ -151,7 +161,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     a document's rows together and in order, so they are stitched together again without a shuffle.
     Handing a row on costs far more than a look-up, so each row joins several neighbouring ids.
     """
-    pieces = F.broadcast(materialize(vocabulary.pieces(encoded.sparkSession)))
+    pieces = F.broadcast(materialize(vocabulary.pieces(encoded.sparkSession).coalesce(1)))
     ids, start, places = F.col("token_ids"), F.col("start"), range(_IDS_PER_ROW)
     starts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
     rows = (
