@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from sensorlake import sizing
 from sensorlake.operators import analysis, regional, timeline
+from sensorlake.plans import refresh
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
 from sensorlake.plans.lake import Lake
 from sensorlake.queries.catalog import all_queries
 from sensorlake.queries.common import measurements
 from sensorlake.sources import file_tree
 from sensorlake.sources.packed import PackedTable
+from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming import ingest, replay
 from tests.builders import (
     NOW,
@@ -181,3 +183,18 @@ def test_a_querys_scan_has_as_many_tasks_as_its_size_calls_for(spark, tmp_path,
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) >= 3 * context.defaultParallelism
+
+
+def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tmp_path, plans):
+    store = SilverStore(spark, str(tmp_path / "silver"))
+    newest = VersionedTable(spark, str(tmp_path / "newest"))
+    for batch in (bronze(row(0, 5, 1), row(30, 6, 31)), bronze(row(30, -1, 32))):
+        store.merge(batch)
+        refresh.refresh_newest(store, newest, NOW)
+    assert rows(newest.read(), "pm2_5") == [(5,)]
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\], \[.*?\], (\w+)", "".join(plans))
+    assert {(re.sub(r"#\d+", "", keys), how) for keys, how in joins} == {
+        ("unix_date(day)", "LeftSemi"),
+        ("unix_date(day)", "LeftAnti"),
+        ("city_slug", "LeftSemi"),
+    }
