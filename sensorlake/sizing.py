@@ -20,6 +20,8 @@ _TASK_FILES = 32
 # Where Spark knows no size, it estimates exabytes.
 _UNKNOWN_SIZE = 2**50
 
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def read_in_small_tasks(
     spark: SparkSession, schema: StructType | None, *paths: str, **options: str | bool
@@ -27,7 +29,8 @@ def read_in_small_tasks(
     """Read Parquet with at most ``TASK_BYTES`` to a task, or less if the session asks for that.
 
     A scan is cut when it runs, by the settings of the session that opened it. So a copy of the
-    session opens it, and the caller's other tables are cut as before.
+    session opens it, and the caller's other tables are cut as before. The caller's shuffles are
+    widened if they are too narrow for the table, so that the tasks after them stay small too.
     """
     opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     settings = opener._jsparkSession.sessionState().conf()
@@ -38,7 +41,9 @@ def read_in_small_tasks(
     with few_listing_tasks(opener):
         rows = (reader.schema(schema) if schema else reader).parquet(*paths)
     files = rows._jdf.queryExecution().analyzed().relation()
-    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+    table = DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+    _widen_shuffles(table)
+    return table
 
 
 def spread_by_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -51,6 +56,18 @@ def spread_by_range(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(*_width(rows), *keys)
 
 
+def _widen_shuffles(rows: DataFrame) -> None:
+    """Have the shuffles that Spark plans begin with at least as many parts as the rows call for.
+
+    Unlike with ``repartition``, rows are still reduced before a shuffle, and parts that turn out
+    small are merged again. The setting stays in the session, as results are lazy.
+    """
+    settings = rows.sparkSession.conf
+    current = settings.get(_FIRST_WIDTH, None) or settings.get("spark.sql.shuffle.partitions")
+    if (tasks := max(_width(rows), default=0)) > int(current):
+        settings.set(_FIRST_WIDTH, tasks)
+
+
 def _width(rows: DataFrame) -> list[int]:
     """The tasks that the rows' sources call for; none is given while one per core would do."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

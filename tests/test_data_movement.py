@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorlake import sizing
@@ -56,7 +57,8 @@ def archive(spark, monkeypatch):
     values = {name: F.lit(value) for name, value in row(0, 5.0).items()}
     values["city_slug"] = F.col("id")
     columns = (values.get(f.name, F.lit(None)).cast(f.dataType) for f in bronze().schema)
-    return spark.range(100 * parts, numPartitions=parts).select(*columns).toDF(*bronze().columns)
+    yield spark.range(100 * parts, numPartitions=parts).select(*columns).toDF(*bronze().columns)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def most_in_a_task(frame):
@@ -198,3 +200,17 @@ def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tm
         ("unix_date(day)", "LeftAnti"),
         ("city_slug", "LeftSemi"),
     }
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pm25_day_ahead_forecast",
+    ],
+)
+def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive, plans, name):
+    archive.write.parquet(str(tmp_path / "measurements.parquet"))
+    with patch.object(DataFrameWriter, "parquet", side_effect=OSError), pytest.raises(OSError):
+        all_queries()[name](spark, str(tmp_path))
+    widths = re.findall(r"Exchange \w+\([^()]*ts_utc[^()]*, (\d+)\)", plans[-1])
+    assert widths and min(map(int, widths)) >= 2 * spark.sparkContext.defaultParallelism
