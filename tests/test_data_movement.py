@@ -206,6 +206,7 @@ def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tm
     "name",
     [
         "pm25_day_ahead_forecast",
+        "pm25_outlook",
     ],
 )
 def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive, plans, name):
