@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.config import POLLUTANTS
+from sensorlake.config import POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.session import cached, run_together
@@ -96,12 +96,12 @@ class Lake:
     def write_silver(self, bronze_rows: DataFrame, now: datetime) -> DataFrame:
         """Build silver, laid out by time so that questions about recent days read little.
 
-        A busy day is split over many files, and quiet days share one. One shuffle and one sort
-        serve both the choice of the winners and this layout.
+        A busy day is split over many files, down to the hours of a much-fetched city, and quiet
+        days share one. One shuffle and one sort serve both the choice of winners and this layout.
         """
         dates = {"month": F.trunc(utc_day(), "month"), "day": utc_day()}
         dated = self.without_withdrawn(bronze_rows).withColumns(dates)
-        by_day = spread_by_range(dated, "day", "city_slug")
+        by_day = spread_by_range(dated, "day", *READING_KEY)
         rows = silver.admit(silver.winners(by_day, self.pollutants, sorted_by=dates), now)
         rows = rows.select(*silver.columns(self.pollutants), "month")
         return self.write(rows, "silver", partition_by=["month"])

@@ -207,6 +207,7 @@ def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tm
     [
         "pm25_day_ahead_forecast",
         "pm25_outlook",
+        "archive_mean_30d",
     ],
 )
 def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive, plans, name):
@@ -215,3 +216,12 @@ def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive
         all_queries()[name](spark, str(tmp_path))
     widths = re.findall(r"Exchange \w+\([^()]*ts_utc[^()]*, (\d+)\)", plans[-1])
     assert widths and min(map(int, widths)) >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_several_tasks_build_the_silver_of_a_much_fetched_citys_day(spark, tmp_path, archive):
+    one_day = {"ts_utc": F.expr("timestampadd(HOUR, int(city_slug) % 24, ts_utc)")}
+    fetches = archive.withColumns(one_day | {"city_slug": F.lit("alpha")})
+    fetches.write.parquet(str(tmp_path / "measurements.parquet"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    written = lake.write_silver(measurements(spark, str(tmp_path)), NOW)
+    assert written.count() == 24 and len(written.inputFiles()) > 2
