@@ -209,6 +209,7 @@ def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tm
         "pm25_outlook",
         "archive_mean_30d",
         "dashboard_json_export",
+        "silver_build",
     ],
 )
 def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive, plans, name):
