@@ -212,6 +212,7 @@ def test_a_refresh_broadcasts_slices_by_number_and_shuffles_all_cities(spark, tm
         "silver_build",
         "silver_flag_summary",
         "silver_quarantine",
+        "pm25_imputation",
     ],
 )
 def test_a_querys_shuffle_by_hour_widens_with_its_input(spark, tmp_path, archive, plans, name):
