@@ -4,9 +4,11 @@ A reading takes about 7 bytes in Parquet and 300 in a sort. Spark sizes tasks by
 so left to itself it hands a task gigabytes of readings, which then spill.
 """
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.session import few_listing_tasks
@@ -14,6 +16,9 @@ from sensorlake.session import few_listing_tasks
 # So many stored bytes are about a million readings.
 TASK_BYTES = 8 * 2**20
 
+# So many readings take about 800 MB in a sort.
+TASK_ROWS = 3_000_000
+
 # As by Spark's defaults, a task opens no more small files than this.
 _TASK_FILES = 32
 
@@ -46,6 +51,25 @@ def read_in_small_tasks(
     return table
 
 
+def read_in_passes(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Like :func:`read_in_small_tasks`, for a table whose row groups may be of any size.
+
+    A task always gets whole row groups, and one of the usual 128 MB holds 18 million readings.
+    Such a table is read in several passes side by side, each of which keeps a share of about
+    ``TASK_ROWS`` to a task. That repeats the decoding, but none of the work after it.
+    """
+    table = read_in_small_tasks(spark, schema, path)
+    if _stored_bytes(table) <= TASK_BYTES or _largest_file(spark, path) <= TASK_BYTES:
+        return table
+    (most,) = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    passes = ceil((most or 0) / TASK_ROWS)
+    if passes < 2:
+        return table
+    # Shares are dealt in runs, so that neighbouring copies of an hour still meet in one task.
+    run = F.floor(F.col("_metadata.row_index") / ceil(TASK_ROWS / _TASK_FILES))
+    return reduce(DataFrame.union, (table.where(run % passes == n) for n in range(passes)))
+
+
 def spread_by_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Like ``repartition``, over a number of tasks that grows with the input."""
     return rows.repartition(*_width(rows), *keys)
@@ -70,7 +94,18 @@ def _widen_shuffles(rows: DataFrame) -> None:
 
 def _width(rows: DataFrame) -> list[int]:
     """The tasks that the rows' sources call for; none is given while one per core would do."""
+    tasks = ceil(_stored_bytes(rows) / TASK_BYTES)
+    return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+
+
+def _stored_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    tasks = ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / TASK_BYTES)
-    return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes of a table's largest file. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    with few_listing_tasks(spark):
+        return reader.load(path).agg(F.max("length")).first()[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.sizing import read_in_small_tasks
+from sensorlake.sizing import read_in_passes
 
 TABLES = {
     "measurements": schemas.bronze(),
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
     path = f"{data_dir}/{name}.parquet"
     if name == "measurements":
-        return read_in_small_tasks(spark, TABLES[name], path)
+        return read_in_passes(spark, TABLES[name], path)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 

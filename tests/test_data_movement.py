@@ -71,6 +71,22 @@ def rebuilt(spark, tmp_path, archive):
     return lake
 
 
+@pytest.fixture
+def one_row_group(tmp_path, archive, monkeypatch):
+    """A data folder that has the whole archive in a single row group."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
+    monkeypatch.setattr(sizing, "TASK_ROWS", archive.count() // 3, raising=False)
+    archive.coalesce(1).write.parquet(str(tmp_path / "measurements.parquet"))
+    return str(tmp_path)
+
+
+def shares_of_a_row_group(spark, plans, name, data_dir):
+    """Into how many shares the plan of the query's first write cuts a row group."""
+    with patch.object(DataFrameWriter, "parquet", side_effect=OSError), pytest.raises(OSError):
+        all_queries()[name](spark, data_dir)
+    return len(set(re.findall(r"Filter .*row_index.* % \d+\) = (\d+)", plans[0])))
+
+
 def most_tasks_in_a_stage(lake, name):
     context, tracker = lake.spark.sparkContext, lake.spark.sparkContext.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", lake.root)
@@ -273,3 +289,27 @@ def test_newly_built_silver_is_handed_on_in_small_tasks(spark, tmp_path, archive
     written = all_queries()["silver_build"](spark, str(tmp_path))
     assert written.columns == silver.columns() and written.count() == archive.count()
     assert most_in_a_task(written) < 200
+
+
+def test_a_large_row_group_is_shared_among_tasks_without_loss(spark, archive, one_row_group):
+    archive.limit(50).write.parquet(f"{one_row_group}/measurements.parquet", mode="append")
+    stored = measurements(spark, one_row_group)
+    assert most_in_a_task(stored) <= sizing.TASK_ROWS
+    whole = spark.read.parquet(f"{one_row_group}/measurements.parquet")
+    assert stored.schema == whole.schema and rows(stored) == rows(whole)
+
+
+def test_a_large_file_of_small_row_groups_is_read_once(spark, archive, one_row_group):
+    writer = archive.coalesce(1).write.option("parquet.block.size", 1000)
+    writer.parquet(f"{one_row_group}/measurements.parquet", mode="overwrite")
+    assert physical_plan(measurements(spark, one_row_group)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pm25_outlook",
+    ],
+)
+def test_a_query_shares_a_large_row_group_among_tasks(spark, one_row_group, plans, name):
+    assert shares_of_a_row_group(spark, plans, name, one_row_group) == 3
