@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorlake import sizing
 from sensorlake.session import few_listing_tasks
-from sensorlake.sizing import read_in_small_tasks
 from sensorlake.sources.storage import Location
 
 _WRITE_OPTIONS = {
@@ -21,8 +21,12 @@ class UnfinishedTableError(RuntimeError):
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ZSTD Parquet, and return it as read from there."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    """Replace the table at ``path`` with ZSTD Parquet, and return it as read from there.
+
+    Even a large file gets small row groups, as a reader's task takes whole ones.
+    """
+    writer = rows.write.options(**_WRITE_OPTIONS).option("parquet.block.size", sizing.TASK_BYTES)
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     with few_listing_tasks(rows.sparkSession):
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -48,7 +52,7 @@ def read_finished(spark: SparkSession, path: str, schema: StructType | None = No
     """
     if not is_finished(spark, path):
         raise UnfinishedTableError(f"{path} is missing or was only partly written")
-    return read_in_small_tasks(spark, schema, path)
+    return sizing.read_in_small_tasks(spark, schema, path)
 
 
 class PartedTable:

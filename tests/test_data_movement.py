@@ -310,7 +310,15 @@ def test_a_large_file_of_small_row_groups_is_read_once(spark, archive, one_row_g
     [
         "pm25_outlook",
         "dashboard_json_export",
+        "silver_quarantine",
     ],
 )
 def test_a_query_shares_a_large_row_group_among_tasks(spark, one_row_group, plans, name):
     assert shares_of_a_row_group(spark, plans, name, one_row_group) == 3
+
+
+def test_compacted_bronze_is_still_read_in_small_tasks(spark, tmp_path, archive):
+    table = PackedTable(spark, str(tmp_path), "load_no", archive.schema)
+    table.write(archive, 1)
+    assert table.compact(1, "city_slug").files_after == 1
+    assert most_in_a_task(table.read()) < archive.count() / 3
