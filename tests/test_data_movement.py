@@ -311,6 +311,7 @@ def test_a_large_file_of_small_row_groups_is_read_once(spark, archive, one_row_g
         "pm25_outlook",
         "dashboard_json_export",
         "silver_quarantine",
+        "pm25_imputation",
     ],
 )
 def test_a_query_shares_a_large_row_group_among_tasks(spark, one_row_group, plans, name):
