@@ -84,7 +84,7 @@ def shares_of_a_row_group(spark, plans, name, data_dir):
     """Into how many shares the plan of the query's first write cuts a row group."""
     with patch.object(DataFrameWriter, "parquet", side_effect=OSError), pytest.raises(OSError):
         all_queries()[name](spark, data_dir)
-    return len(set(re.findall(r"Filter .*row_index.* % \d+\) = (\d+)", plans[0])))
+    return len(set(re.findall(r"Filter .*row_index.* % \d+\) = (\d+)", "".join(plans))))
 
 
 def most_tasks_in_a_stage(lake, name):
@@ -310,6 +310,7 @@ def test_a_large_file_of_small_row_groups_is_read_once(spark, archive, one_row_g
     [
         "pm25_outlook",
         "dashboard_json_export",
+        "silver_build",
         "silver_quarantine",
         "pm25_imputation",
         "silver_change_feed",
