@@ -23,12 +23,12 @@ class UnfinishedTableError(RuntimeError):
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ZSTD Parquet, and return it as read from there.
 
-    Even a large file gets small row groups, as a reader's task takes whole ones.
+    It is read in small tasks, as the next step may sort or shuffle all that a task gets. Even a
+    large file gets small row groups, as a reader's task takes whole ones.
     """
     writer = rows.write.options(**_WRITE_OPTIONS).option("parquet.block.size", sizing.TASK_BYTES)
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    with few_listing_tasks(rows.sparkSession):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return sizing.read_in_small_tasks(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:

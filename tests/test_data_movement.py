@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorlake import sizing
+from sensorlake.models import imputation
 from sensorlake.operators import analysis, regional, silver, timeline
 from sensorlake.plans import refresh
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
@@ -326,3 +327,13 @@ def test_compacted_bronze_is_still_read_in_small_tasks(spark, tmp_path, archive)
     table.write(archive, 1)
     assert table.compact(1, "city_slug").files_after == 1
     assert most_in_a_task(table.read()) < archive.count() / 3
+
+
+def test_stored_examples_are_scored_in_small_tasks(spark, tmp_path, archive, monkeypatch):
+    values = (F.lit(5.0).alias(name) for name in ("actual", "pm10", "co", "no2"))
+    hours = archive.select("city_slug", "ts_utc", *values)
+    monkeypatch.setattr(imputation, "usable_hours", lambda *_: hours)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2500)
+    scored = imputation.impute(archive, NOW, at(-24), str(tmp_path)).predictions
+    assert scored.count() == archive.count()
+    assert most_in_a_task(scored) == 100
