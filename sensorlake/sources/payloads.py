@@ -43,12 +43,15 @@ def write_payload(
     path: str,
     records_per_piece: int = RECORDS_PER_PIECE,
 ) -> None:
-    """Make the payload at ``path`` hold the table. ``order`` is ascending and must be total."""
+    """Make the payload at ``path`` hold the table. ``order`` is ascending and must be total.
+
+    Records become JSON only after the sort, as their text takes about twice the memory.
+    """
     uri, old = Location(table.sparkSession, path).uri, _index(table.sparkSession, path)
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    records = as_records(table).select(F.struct(*order).alias("key"), text.alias("text"))
-    records = records.withColumn("piece", _old_piece(records, old))
-    kept = _unchanged(records, old) if old else []
+    records, key = as_records(table), F.struct(*order)
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("text")
+    old_piece = _old_piece(records, key, old)
+    kept = _unchanged(records.select(old_piece.alias("piece"), text), old) if old else []
     if old and len(kept) == len(old):
         return
 
@@ -59,12 +62,13 @@ def write_payload(
     in_use = {piece["path"].partition("/")[0] for piece in old}
     subfolder = next(name for name in map(str, count()) if name not in in_use)
     write = partial(_write_pieces, uri, subfolder, records_per_piece)
-    run_of = F.from_json(F.lit(json.dumps(runs)), "array<int>")
+    own_run = F.get(F.from_json(F.lit(json.dumps(runs)), "array<int>"), old_piece)
     written = (
-        records.withColumn("run", F.get(run_of, "piece"))
-        .where(F.col("run").isNotNull())
-        .orderBy("key")
-        .select("run", F.to_json("key"), "text", F.xxhash64("text"))
+        records.where(own_run.isNotNull())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(own_run.alias("run"), F.to_json(key).alias("key"), text)
+        .withColumn("hash", F.xxhash64("text"))
         .mapInArrow(write, "run long, piece string")
         .collect()
     )
@@ -96,16 +100,16 @@ def _write_index(uri: str, pieces: list[Piece]) -> None:
     write_file(uri, "index.json", json.dumps(index, indent=1).encode())
 
 
-def _old_piece(records: DataFrame, old: list[Piece]) -> Column:
+def _old_piece(records: DataFrame, key: Column, old: list[Piece]) -> Column:
     """The number of the piece in whose range a record's key lies, by binary search."""
     if len(old) < 2:
         return F.lit(0)
     keys = json.dumps([piece["first_key"] for piece in old])
-    firsts = F.from_json(F.lit(keys), ArrayType(records.schema["key"].dataType))
+    firsts = F.from_json(F.lit(keys), ArrayType(records.select(key).schema[0].dataType))
     return F.aggregate(
         F.lit([2**power for power in reversed(range(len(old).bit_length()))]),
         F.lit(0),
-        lambda at, step: F.when(F.get(firsts, at + step) <= F.col("key"), at + step).otherwise(at),
+        lambda at, step: F.when(F.get(firsts, at + step) <= key, at + step).otherwise(at),
     )
 
 

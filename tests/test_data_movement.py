@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorlake import sizing
 from sensorlake.models import imputation
-from sensorlake.operators import analysis, regional, silver, timeline
+from sensorlake.operators import analysis, gold, regional, silver, timeline
 from sensorlake.plans import refresh
 from sensorlake.plans.incremental import BronzeLoader, SilverStore
-from sensorlake.plans.lake import Lake
+from sensorlake.plans.lake import Lake, payload_order
 from sensorlake.queries.catalog import all_queries
 from sensorlake.queries.common import measurements
-from sensorlake.sources import file_tree
+from sensorlake.sources import file_tree, payloads
 from sensorlake.sources.packed import PackedTable
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming import ingest, replay
@@ -337,3 +337,27 @@ def test_stored_examples_are_scored_in_small_tasks(spark, tmp_path, archive, mon
     scored = imputation.impute(archive, NOW, at(-24), str(tmp_path)).predictions
     assert scored.count() == archive.count()
     assert most_in_a_task(scored) == 100
+
+
+def test_an_export_sorts_its_records_before_they_become_json(spark, tmp_path):
+    lake, trend = Lake(spark, str(tmp_path)), gold.hourly_trend(readings(alpha={99: 2, 98: 1}), NOW)
+    kind = type(trend)
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as write:
+        lake.export("hourly_trend", lake.write_gold("hourly_trend", trend))
+    after_sort, before_sort = physical_plan(write.call_args.args[0]).split("Sort [")
+    assert "json" in after_sort.lower() and "json" not in before_sort.lower()
+    assert rows(lake.payload("hourly_trend", like=trend), "seq", "pm2_5") == [(1, 1), (2, 2)]
+
+
+def test_a_payload_in_a_computed_order_is_brought_up_to_date(spark, tmp_path):
+    for changed in (5, 99):
+        table = gold.latest(readings(a=[10], b=[20], c=[changed], d=[0], e=[0]))
+        payloads.write_payload(table, payload_order("latest"), str(tmp_path), records_per_piece=1)
+    read_back = payloads.read_payload(spark, str(tmp_path), payloads.as_records(table).schema)
+    assert rows(read_back, "seq", "city_slug") == list(enumerate("cbade", start=1))
+
+
+def test_newly_written_gold_is_handed_on_in_small_tasks(spark, tmp_path, archive):
+    written = Lake(spark, str(tmp_path)).write_gold("latest", gold.present_latest(archive))
+    assert written.count() == archive.count()
+    assert most_in_a_task(written) == 100
