@@ -24,7 +24,7 @@ from sensorlake.config import POLLUTANTS, READING_KEY
 from sensorlake.functions.clock import as_utc, time_literal, utc_day
 from sensorlake.operators import bronze, silver, snapshots
 from sensorlake.session import cached, run_together
-from sensorlake.sizing import spread_by_range
+from sensorlake.sizing import spread_by_range, tasks_for_rows
 from sensorlake.sources import payloads
 from sensorlake.sources.parquet import append_new, is_finished, read_finished, write_table
 from sensorlake.sources.storage import Location
@@ -101,7 +101,7 @@ class Lake:
         """
         dates = {"month": F.trunc(utc_day(), "month"), "day": utc_day()}
         dated = self.without_withdrawn(bronze_rows).withColumns(dates)
-        by_day = spread_by_range(dated, "day", *READING_KEY)
+        by_day = spread_by_range(dated, "day", *READING_KEY, at_least=tasks_for_rows(bronze_rows))
         rows = silver.admit(silver.winners(by_day, self.pollutants, sorted_by=dates), now)
         rows = rows.select(*silver.columns(self.pollutants), "month")
         self.write(rows, "silver", partition_by=["month"])

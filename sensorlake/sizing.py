@@ -16,6 +16,9 @@ from sensorlake.session import few_listing_tasks
 # So many stored bytes are about a million readings.
 TASK_BYTES = 8 * 2**20
 
+# Where rows are counted, a task is meant to get so many.
+USUAL_ROWS = 1_000_000
+
 # So many readings take about 800 MB in a sort.
 TASK_ROWS = 3_000_000
 
@@ -75,9 +78,17 @@ def spread_by_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(*_width(rows), *keys)
 
 
-def spread_by_range(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_by_range(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Like ``repartitionByRange``, over a number of tasks that grows with the input."""
-    return rows.repartitionByRange(*_width(rows), *keys)
+    return rows.repartitionByRange(*_width(rows, at_least), *keys)
+
+
+def tasks_for_rows(table: DataFrame) -> int:
+    """The tasks that a stored table calls for by its rows, which are counted unless it is small.
+
+    Its bytes can mislead: frequent fetches repeat their values, and take under a byte a row.
+    """
+    return ceil(table.count() / USUAL_ROWS) if _stored_bytes(table) > TASK_BYTES else 1
 
 
 def _widen_shuffles(rows: DataFrame) -> None:
@@ -92,9 +103,9 @@ def _widen_shuffles(rows: DataFrame) -> None:
         settings.set(_FIRST_WIDTH, tasks)
 
 
-def _width(rows: DataFrame) -> list[int]:
+def _width(rows: DataFrame, at_least: int = 1) -> list[int]:
     """The tasks that the rows' sources call for; none is given while one per core would do."""
-    tasks = ceil(_stored_bytes(rows) / TASK_BYTES)
+    tasks = max(ceil(_stored_bytes(rows) / TASK_BYTES), at_least)
     return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
 
 

@@ -81,6 +81,16 @@ def one_row_group(tmp_path, archive, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.fixture
+def refetched(archive, monkeypatch):
+    """The archive fetched forty times. A part has enough rows for a task, in far fewer bytes."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 3000 * archive.rdd.getNumPartitions())
+    monkeypatch.setattr(sizing, "USUAL_ROWS", 4000, raising=False)
+    fetches = archive.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    fetched_at = F.expr("timestampadd(MINUTE, n, fetched_at_utc)")
+    return fetches.withColumn("fetched_at_utc", fetched_at).drop("n")
+
+
 def shares_of_a_row_group(spark, plans, name, data_dir):
     """Into how many shares the plan of the query's first write cuts a row group."""
     with patch.object(DataFrameWriter, "parquet", side_effect=OSError), pytest.raises(OSError):
@@ -361,3 +371,11 @@ def test_newly_written_gold_is_handed_on_in_small_tasks(spark, tmp_path, archive
     written = Lake(spark, str(tmp_path)).write_gold("latest", gold.present_latest(archive))
     assert written.count() == archive.count()
     assert most_in_a_task(written) == 100
+
+
+def test_silver_is_sorted_in_as_many_tasks_as_its_rows_call_for(spark, tmp_path, refetched, plans):
+    refetched.write.parquet(str(tmp_path / "measurements.parquet"))
+    written = all_queries()["silver_build"](spark, str(tmp_path))
+    (width,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plans[-1])
+    assert int(width) == refetched.count() / sizing.USUAL_ROWS
+    assert written.count() == refetched.count() / 40
