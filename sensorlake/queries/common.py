@@ -11,6 +11,7 @@ from sensorlake.functions.clock import time_literal
 from sensorlake.operators import gold, silver
 from sensorlake.plans import update, views
 from sensorlake.plans.lake import Lake
+from sensorlake.sizing import read_by_rows
 from sensorlake.sources.dataset import read_table
 from sensorlake.sources.raw_folder import RawFolder
 from sensorlake.sources.storage import Location, work_folder
@@ -28,7 +29,7 @@ def is_output_folder(spark: SparkSession, data_dir: str) -> bool:
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's bronze table."""
     if is_output_folder(spark, data_dir):
-        return views.published(spark, data_dir).bronze()
+        return read_by_rows(views.published(spark, data_dir).bronze)
     return read_table(spark, data_dir, "measurements")
 
 

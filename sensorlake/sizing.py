@@ -4,6 +4,8 @@ A reading takes about 7 bytes in Parquet and 300 in a sort. Spark sizes tasks by
 so left to itself it hands a task gigabytes of readings, which then spill.
 """
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import reduce
 from math import ceil
 
@@ -30,6 +32,9 @@ _UNKNOWN_SIZE = 2**50
 
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# How many tasks share ``TASK_BYTES`` of the table that is being opened.
+_DENSITY = ContextVar("density", default=1)
+
 
 def read_in_small_tasks(
     spark: SparkSession, schema: StructType | None, *paths: str, **options: str | bool
@@ -42,9 +47,9 @@ def read_in_small_tasks(
     """
     opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     settings = opener._jsparkSession.sessionState().conf()
-    if settings.filesMaxPartitionBytes() > TASK_BYTES:
-        opener.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
-        opener.conf.set("spark.sql.files.openCostInBytes", TASK_BYTES // _TASK_FILES)
+    if settings.filesMaxPartitionBytes() > _task_bytes():
+        opener.conf.set("spark.sql.files.maxPartitionBytes", _task_bytes())
+        opener.conf.set("spark.sql.files.openCostInBytes", _task_bytes() // _TASK_FILES)
     reader = opener.read.options(**options)
     with few_listing_tasks(opener):
         rows = (reader.schema(schema) if schema else reader).parquet(*paths)
@@ -54,6 +59,23 @@ def read_in_small_tasks(
     return table
 
 
+def read_by_rows(read: Callable[[], DataFrame]) -> DataFrame:
+    """Open a table with about ``USUAL_ROWS`` to a task, however well they compress.
+
+    ``read`` opens it through :func:`read_in_small_tasks`. If its bytes hold at least twice the
+    usual rows, it is opened again with as many times fewer bytes to a task.
+    """
+    table = read()
+    density = tasks_for_rows(table) * TASK_BYTES // max(_stored_bytes(table), TASK_BYTES)
+    if density < 2:
+        return table
+    token = _DENSITY.set(density)
+    try:
+        return read()
+    finally:
+        _DENSITY.reset(token)
+
+
 def read_in_passes(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """Like :func:`read_in_small_tasks`, for a table whose row groups may be of any size.
 
@@ -105,10 +127,14 @@ def _widen_shuffles(rows: DataFrame) -> None:
 
 def _width(rows: DataFrame, at_least: int = 1) -> list[int]:
     """The tasks that the rows' sources call for; none is given while one per core would do."""
-    tasks = max(ceil(_stored_bytes(rows) / TASK_BYTES), at_least)
+    tasks = max(ceil(_stored_bytes(rows) / _task_bytes()), at_least)
     return [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
 
 
+def _task_bytes() -> int:
+    return ceil(TASK_BYTES / _DENSITY.get())
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

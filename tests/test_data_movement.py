@@ -379,3 +379,11 @@ def test_silver_is_sorted_in_as_many_tasks_as_its_rows_call_for(spark, tmp_path,
     (width,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plans[-1])
     assert int(width) == refetched.count() / sizing.USUAL_ROWS
     assert written.count() == refetched.count() / 40
+
+
+def test_published_bronze_is_scanned_by_its_rows_and_not_its_bytes(spark, rebuilt, refetched):
+    dated = refetched.withColumn("fetch_month", F.lit(at(0).date()))
+    rebuilt.write(dated, "bronze", partition_by=["fetch_month"])
+    assert most_in_a_task(measurements(spark, rebuilt.root)) == sizing.USUAL_ROWS
+    summary = all_queries()["silver_flag_summary"](spark, rebuilt.root)
+    assert rows(summary, "quality_flag", "n_rows") == [("OK", refetched.count() / 40)]
