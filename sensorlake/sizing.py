@@ -77,13 +77,13 @@ def read_by_rows(read: Callable[[], DataFrame]) -> DataFrame:
 
 
 def read_in_passes(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Like :func:`read_in_small_tasks`, for a table whose row groups may be of any size.
+    """Like :func:`read_by_rows`, for a table whose row groups may be of any size.
 
     A task always gets whole row groups, and one of the usual 128 MB holds 18 million readings.
     Such a table is read in several passes side by side, each of which keeps a share of about
     ``TASK_ROWS`` to a task. That repeats the decoding, but none of the work after it.
     """
-    table = read_in_small_tasks(spark, schema, path)
+    table = read_by_rows(lambda: read_in_small_tasks(spark, schema, path))
     if _stored_bytes(table) <= TASK_BYTES or _largest_file(spark, path) <= TASK_BYTES:
         return table
     (most,) = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()

@@ -387,3 +387,11 @@ def test_published_bronze_is_scanned_by_its_rows_and_not_its_bytes(spark, rebuil
     assert most_in_a_task(measurements(spark, rebuilt.root)) == sizing.USUAL_ROWS
     summary = all_queries()["silver_flag_summary"](spark, rebuilt.root)
     assert rows(summary, "quality_flag", "n_rows") == [("OK", refetched.count() / 40)]
+
+
+def test_measurements_are_scanned_by_their_rows_and_not_their_bytes(spark, tmp_path, refetched):
+    refetched.write.parquet(str(tmp_path / "measurements.parquet"))
+    stored = measurements(spark, str(tmp_path))
+    assert stored.count() == refetched.count() and most_in_a_task(stored) == sizing.USUAL_ROWS
+    feed = all_queries()["silver_change_feed"](spark, str(tmp_path))
+    assert rows(feed.groupBy("change").count()) == [("insert", refetched.count() / 40)]
